@@ -1,0 +1,47 @@
+"""The Spark session and the inputs that all tests share."""
+
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from kerbstone.session import build_session
+from kerbstone.storage.target import Target
+from tests.odd_tables import write_odd_source
+from tests.support import sample_folder, write_source
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def target(spark, tmp_path) -> Target:
+    return Target(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture(scope="session")
+def sample() -> str:
+    return sample_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return write_odd_source(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"))

@@ -1 +1 @@
-(SELECT * REPLACE (nullif(fachada_m, 'NaN'::DOUBLE) AS fachada_m) FROM premises)
+(SELECT * REPLACE (CASE WHEN NOT isnan(fachada_m) THEN fachada_m END AS fachada_m) FROM premises)

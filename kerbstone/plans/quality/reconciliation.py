@@ -45,7 +45,8 @@ def orphan_premises_references(spark: SparkSession, source: str) -> DataFrame:
         (_rows_of("premises_next") > 0).alias("arrived_later"),
         _rows_of("premises"),
     )
-    return mentions.where(F.col("premises") == 0).drop("premises")
+    is_named = F.col("n_terrace_rows") + F.col("n_licence_rows") > 0
+    return mentions.where(is_named & (F.col("premises") == 0)).drop("premises")
 
 
 def shared_column_conflicts(spark: SparkSession, source: str) -> DataFrame:

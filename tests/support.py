@@ -2,18 +2,22 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.plain_sql import plain_sql
 
 TABLES = ("terraces", "premises", "licences", "books", "terrace_snapshots", "premises_next", "licences_next", "landing_lines")
 
+# Keeps small inputs spread over several tasks, as large ones would be.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -32,6 +36,33 @@ def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, Iterable[bytes]]) -> str:
+    """Make a folder of delivered files from their lines."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes(b"".join(line + b"\n" for line in lines))
+    return str(folder)
+
+
+def records(source: str, name: str) -> list[dict]:
+    return pq.read_table(f"{source}/{name}.parquet").to_pylist()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order with nulls first."""
     return _sorted(tuple(row.values()) for row in frame.toArrow().to_pylist())
