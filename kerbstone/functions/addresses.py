@@ -1,12 +1,10 @@
 """One spelling for the many ways of writing a street."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbstone.functions.names import ColumnOrName
-from kerbstone.functions.text import clean_or_null
+from kerbstone.functions.names import ColumnOrName, column
+from kerbstone.functions.text import translate
 
 # Spanish street types and their customary abbreviations.
 STREET_TYPES = {
@@ -21,14 +19,15 @@ STREET_TYPES = {
     "travesía": ("trva",),
 }
 
+_OPENING_WORD = r"\A([^./ ]++)[./ ]++(?:de )?(?=.)"
+
 
 def standard_street(street: ColumnOrName) -> Column:
-    """The cleaned street with its type spelt out and without the optional "de" that follows the type.
+    """A cleaned street with its type spelt out and without the optional "de" that follows the type.
 
-    "AVDA. Olmos" and "Avenida de Olmos" both become "avenida olmos". Blank text becomes null.
+    "avda. olmos" and "avenida de olmos" both become "avenida olmos".
     """
-    standard = clean_or_null(street)
-    for street_type, abbreviations in STREET_TYPES.items():
-        spellings = "|".join(map(re.escape, (street_type, *abbreviations)))
-        standard = F.regexp_replace(standard, rf"\A(?:{spellings})[./ ]++(?:de )?(?=.)", street_type + " ")
-    return standard
+    types = {spelling: full for full, abbreviations in STREET_TYPES.items() for spelling in (full, *abbreviations)}
+    street_type = translate(F.regexp_extract(column(street), _OPENING_WORD, 1), types)
+    standard = F.concat(street_type, F.regexp_replace(column(street), _OPENING_WORD, " "))
+    return F.coalesce(standard, column(street))

@@ -12,11 +12,15 @@ from kerbstone.functions.names import ColumnOrName, column
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 NESTED_TYPES = (ArrayType, MapType, StructType)
 
+_PRINTABLE_LATIN_1 = r"\A[ -~\xa1-\xff]*+\z"
+
 
 def clean(text: ColumnOrName, null_as: str | None = None) -> Column:
     """Lower-case, turn each run of white space into one space and trim. Null becomes `null_as`."""
-    # Most values are padded with plain spaces; cutting those first halves the pattern's work.
-    cleaned = F.lower(F.trim(F.regexp_replace(F.rtrim(column(text)), WHITE_SPACE + "+", " ")))
+    trimmed = F.trim(column(text))
+    # Most values need nothing but trimming, and finding that out is far cheaper than replacing.
+    is_tidy = F.rlike(trimmed, F.lit(_PRINTABLE_LATIN_1)) & ~F.contains(trimmed, F.lit("  "))
+    cleaned = F.lower(F.when(is_tidy, trimmed).otherwise(F.trim(F.regexp_replace(trimmed, WHITE_SPACE + "+", " "))))
     return cleaned if null_as is None else F.coalesce(cleaned, F.lit(null_as))
 
 
@@ -45,6 +49,11 @@ def as_text(value: ColumnOrName, data_type: DataType) -> Column:
     return F.to_json(column(value)) if isinstance(data_type, NESTED_TYPES) else column(value).cast("string")
 
 
+def translate(value: ColumnOrName, meanings: Mapping[str, object]) -> Column:
+    """What a small dictionary has for the value, or null if it has nothing."""
+    return F.create_map(*(F.lit(item) for entry in meanings.items() for item in entry))[column(value)]
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted list of the names whose condition holds."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    return F.array_remove(F.array(*(F.when(conditions[name], name).otherwise("") for name in sorted(conditions))), "")

@@ -1,15 +1,16 @@
 """Remove and count repeated rows. Nulls equal nulls throughout.
 
-Everything here is an aggregation, so each task reduces its own rows before the shuffle, and a key with a
-huge number of copies costs no more than any other.
+Each task reduces its own rows before the shuffle, so a key with a huge number of copies costs no more than
+any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.names import ColumnOrName, column
+from kerbstone.operators.joins import matching
 
 COPIES_PER_TASK = 100_000
 
@@ -23,13 +24,10 @@ def first_by(names: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName], am
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Keep, for each key, the whole row that comes first by `order_by`.
 
-    Every column of `rows` is shuffled, so select the needed ones beforehand.
+    Spark plans this as a group limit on both sides of the shuffle, so a task sends one row per key at most.
     """
-    others = [name for name in rows.columns if name not in keys]
-    if not others:
-        return rows.distinct()
-    firsts = rows.groupBy(*map(column, keys)).agg(first_by(others, order_by).alias("_first"))
-    return firsts.select(*map(column, keys), "_first.*").select(*map(column, rows.columns))
+    position = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*map(column, order_by)))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -45,6 +43,19 @@ def duplicate_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("n_duplicates", F.col("n_rows") - F.col("n_kept"))
 
 
+def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct offered rows that are not stored.
+
+    Only stored rows that share a hash with an offered one are compared, so a huge table meets a small offer
+    as a scan against a set of integers rather than as a shuffle of whole rows.
+    """
+    values = list(map(column, offered.columns))
+    hashed_offered, hashed_stored = (rows.withColumn("_hash", F.xxhash64(*values)) for rows in (offered, stored))
+    suspects = matching(hashed_stored, hashed_offered, ["_hash"]).select(*values, F.lit(True).alias("_stored"))
+    compared = offered.withColumn("_stored", F.lit(False)).unionByName(suspects).groupBy(*values)
+    return compared.agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
+
+
 def surplus_rows(offered: DataFrame, stored: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """The multiset difference: a row that is offered n times and stored m times comes n - m times.
 

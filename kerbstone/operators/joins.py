@@ -40,9 +40,14 @@ def unmatched(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame
     return null_safe_join(rows, other.select(*map(column, on)).distinct(), on, "left_anti")
 
 
+def smallest_keys(members: DataFrame, on: Sequence[str], key: str) -> DataFrame:
+    """Each distinct member once, with the smallest `key` that it has."""
+    return members.groupBy(*map(column, on)).agg(F.min(column(key)).alias(key))
+
+
 def look_up_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     """Add the smallest `key` among the members with the row's values, so repeated members multiply no rows."""
-    return attach(rows, members.groupBy(*map(column, on)).agg(F.min(column(key)).alias(key)), on)
+    return attach(rows, smallest_keys(members, on, key), on)
 
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:

@@ -85,5 +85,5 @@ def _by_file(ingested: list[DataFrame]) -> dict[str, DataFrame]:
 
 def _store_star_schema(raw_terraces: DataFrame, raw_licences: DataFrame, target: Target, scratch: Scratch) -> Table:
     warehouse = Warehouse(target)
-    warehouse.load(FactBatch.of(raw_terraces, raw_licences).kept_in(scratch))
+    warehouse.load(FactBatch.of(raw_terraces, raw_licences, scratch))
     return warehouse.fact_table

@@ -1,14 +1,11 @@
 """Learn which licences get refused."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import positive
-from kerbstone.functions.text import clean
-from kerbstone.plans.learning.training import HASHED_FEATURES, split, train, with_split
+from kerbstone.functions.text import clean, translate
+from kerbstone.plans.learning.training import split, store_predictions, train_logistic, with_probability, with_split
 from kerbstone.registers import licences
 from kerbstone.sources.tables import read_table
 from kerbstone.storage.scratch import Scratch
@@ -17,12 +14,13 @@ from kerbstone.storage.target import Target
 PENALTY = 0.002
 SCORE_DECIMALS = 4
 
+_MODEL = "licence_refusal"
+
 
 def learn_licence_refusal(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score every licence's risk of refusal by logistic regression on its type, capacity, district and site status.
 
-    All features are categories, so the many training rows collapse into a few weighted ones before the
-    iterations begin. The holdout's area under the ROC curve is logged.
+    The model and the scores are stored, and the holdout's area under the ROC curve is logged.
     """
     features = {
         "licence_type": clean("desc_tipo_licencia"),
@@ -30,25 +28,15 @@ def learn_licence_refusal(spark: SparkSession, source: str, target: str | None =
         "district": clean("desc_distrito_local"),
         "site_status": clean("desc_situacion_local"),
     }
-    outcomes = F.create_map(F.lit(licences.REFUSED), F.lit(True), F.lit(licences.GRANTED), F.lit(False))
-    raw = read_table(spark, source, "licences").withColumns({"refused": outcomes[licences.status()], **features})
+    refused = translate(licences.status(), {licences.REFUSED: True, licences.GRANTED: False})
+    described = read_table(spark, source, "licences").withColumns({"refused": refused, **features})
     output = Target(spark, target)
     with Scratch(spark) as scratch:
-        rows = with_split(scratch.keep(raw.select("row_no", "refused", *features)), "refused")
-        label = F.col("refused").cast("double").alias("label")
-        examples, n_examples = scratch.keep_counted(split(rows, "train").groupBy(label, *features).count())
-        if n_examples:
-            stages = [
-                FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=8 * HASHED_FEATURES),
-                LogisticRegression(weightCol="count", regParam=PENALTY, tol=1e-4, family="binomial"),
-            ]
-            model = train(stages, examples, output, "licence_refusal")
-            scored = model.transform(rows).withColumn("refusal_score", vector_to_array("probability")[1])
-        else:
-            scored = rows.withColumn("refusal_score", F.lit(None).cast("double"))
-        table = output.table("licence_refusal_predictions")
-        stored = table.store(scored.select("row_no", "split_name", "refused", "refusal_score"))
-    output.log("licence_refusal", **ranking_quality(split(stored, "holdout"), "refusal_score", "refused"))
+        rows = with_split(scratch.keep(described.select("row_no", "refused", *features)), "refused")
+        model = train_logistic(split(rows, "train"), list(features), "refused", F.lit(1), PENALTY, output, _MODEL)
+        scored = with_probability(rows, model, "refusal_score")
+        stored = store_predictions(scored, "refused", "refusal_score", output, _MODEL)
+    output.log(_MODEL, **ranking_quality(split(stored, "holdout"), "refusal_score", "refused"))
     return stored
 
 
@@ -59,4 +47,5 @@ def ranking_quality(rows: DataFrame, score: str, label: str) -> dict[str, float
     for _, true_here, false_here in sorted(bins.agg(F.count_if(label), F.count_if(~F.col(label))).collect()):
         n_ranked_right += true_here * (n_false + false_here / 2)
         n_true, n_false = n_true + true_here, n_false + false_here
-    return {"n_holdout": n_true + n_false, "roc_auc": n_ranked_right / (n_true * n_false) if n_true and n_false else None}
+    area = n_ranked_right / (n_true * n_false) if n_true and n_false else None
+    return {"n_holdout": n_true + n_false, "roc_auc": area}

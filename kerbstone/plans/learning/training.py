@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.storage.models import ModelStore
+from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 
 HOLDOUT_EVERY = 5
-HASHED_FEATURES = 512
+# Categories are hashed into this many features. Ridge regression holds a square matrix of that size.
+LOGISTIC_FEATURES = 4096
+RIDGE_FEATURES = 512
 RIDGE_PENALTY = 0.001
 # The exponential of anything within this bound is finite and above 0.
 MAX_LOGARITHM = 700.0
@@ -35,6 +40,30 @@ def train(stages: Sequence[Estimator | Transformer], examples: DataFrame, target
     return store.latest()
 
 
+def train_logistic(
+    examples: DataFrame, features: Sequence[str], label: str, weight: Column, penalty: float, target: Target, name: str
+) -> PipelineModel | None:
+    """Train and store a logistic regression of a boolean on categories. Without examples there is no model.
+
+    Examples that look alike are merged first, so the iterations run over a few weighted patterns.
+    """
+    alike = examples.groupBy(F.col(label).cast("double").alias("label"), *features)
+    stages = [
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=LOGISTIC_FEATURES),
+        LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4, family="binomial"),
+    ]
+    with Scratch(target.spark) as scratch:
+        patterns, n_patterns = scratch.keep_counted(alike.agg(F.sum(weight).alias("weight")))
+        return train(stages, patterns, target, name) if n_patterns else None
+
+
+def with_probability(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
+    """Add the probability that a logistic model gives each row, or null if there is no model."""
+    if model is None:
+        return rows.withColumn(name, F.lit(None).cast("double"))
+    return model.transform(rows).withColumn(name, vector_to_array("probability")[1])
+
+
 def regress_positive(
     rows: DataFrame, features: Sequence[str], label: str, prediction: str, target: Target, name: str
 ) -> DataFrame:
@@ -50,14 +79,14 @@ def regress_positive(
         scored = rows.withColumn(prediction, F.lit(None).cast("double"))
     else:
         stages = [
-            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
+            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=RIDGE_FEATURES),
             LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
         ]
         model = train(stages, examples.withColumn("label", F.log(label)), target, name)
         bounded = F.greatest(F.least("prediction", F.lit(MAX_LOGARITHM)), F.lit(-MAX_LOGARITHM))
         scored = model.transform(rows).withColumn(prediction, F.exp(bounded))
 
-    stored = target.table(f"{name}_predictions").store(scored.select("row_no", "split_name", label, prediction))
+    stored = store_predictions(scored, label, prediction, target, name)
     quality = split(stored, "holdout").agg(
         F.count("*").alias("n_holdout"),
         F.percentile_approx(F.abs(F.col(label) - F.col(prediction)), 0.5).alias("median_error"),
@@ -67,9 +96,14 @@ def regress_positive(
     return stored
 
 
+def store_predictions(scored: DataFrame, label: str, prediction: str, target: Target, name: str) -> DataFrame:
+    """Store and read back each row's number, split, label and prediction."""
+    return target.table(f"{name}_predictions").store(scored.select("row_no", "split_name", label, prediction))
+
+
 def store_classified(scored: DataFrame, label: str, prediction: str, target: Target, name: str) -> DataFrame:
     """Store predicted labels, and log the share of the holdout that they get right."""
-    stored = target.table(f"{name}_predictions").store(scored.select("row_no", "split_name", label, prediction))
+    stored = store_predictions(scored, label, prediction, target, name)
     correct = F.col(label).eqNullSafe(F.col(prediction)).cast("int")
     quality = split(stored, "holdout").agg(F.count("*").alias("n_holdout"), F.avg(correct).alias("accuracy"))
     target.log(name, **quality.first().asDict())

@@ -43,7 +43,7 @@ def load_dim_premises(spark: SparkSession, source: str, target: str | None = Non
 def extend_dimension_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Number the licence members of two snapshots like a database sequence: gapless, in order of first appearance."""
     warehouse = Warehouse(Target(spark, target))
-    for snapshot in read_tables(spark, source, "licences", "licences_next").values():
+    for snapshot in read_tables(spark, source, *licences.SNAPSHOTS).values():
         members = licences.described(snapshot).groupBy(*LICENCE.attributes).agg(F.min("row_no").alias("first_row_no"))
         warehouse.extend(LICENCE, members, order_by=["first_row_no"])
     return warehouse.members(LICENCE)

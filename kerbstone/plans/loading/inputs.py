@@ -1,28 +1,37 @@
-"""Read the batch of facts that a source folder stands for."""
+"""Read the batches of facts that a source folder stands for."""
+
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
 from kerbstone.plans.cleaning.datasets import quarantine_licences, quarantine_terraces
-from kerbstone.session import together
+from kerbstone.session import for_each, together
 from kerbstone.sources.tables import read_tables
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 from kerbstone.warehouse.batch import FactBatch
 
 
-def read_batch(spark: SparkSession, source: str, snapshot: str = "licences") -> FactBatch:
-    """Declare the batch made of the terraces and one licence snapshot. Nothing is computed yet."""
-    return FactBatch.of(*read_tables(spark, source, "terraces", snapshot).values())
+def read_batch(
+    spark: SparkSession, source: str, snapshot: str = "licences", scratch: Scratch | None = None
+) -> FactBatch:
+    """The batch made of the terraces and one licence snapshot. With `scratch` it is computed at once."""
+    return FactBatch.of(*read_tables(spark, source, "terraces", snapshot).values(), scratch)
 
 
-def admit_batch(source: str, target: Target, scratch: Scratch, snapshot: str = "licences") -> FactBatch:
-    """Compute a batch once for a full load, and quarantine the rows that it leaves out as unreadable."""
-    raw_terraces, raw_licences = read_tables(target.spark, source, "terraces", snapshot).values()
-    declared = FactBatch.of(raw_terraces, raw_licences)
-    batch, *_ = together(
-        target.spark,
-        lambda: declared.kept_in(scratch),
-        lambda: quarantine_terraces(raw_terraces, target),
-        lambda: quarantine_licences(raw_licences, target, snapshot),
+def admit_batches(source: str, target: Target, scratch: Scratch, snapshots: Collection[str]) -> dict[str, FactBatch]:
+    """Compute the batch of each licence snapshot, and quarantine the rows that are left out as unreadable."""
+    spark = target.spark
+    raw = read_tables(spark, source, "terraces", *snapshots)
+    batches, *_ = together(
+        spark,
+        lambda: for_each(spark, lambda name: FactBatch.of(raw["terraces"], raw[name], scratch), snapshots),
+        lambda: for_each(spark, lambda name: quarantine_licences(raw[name], target, name), snapshots),
+        lambda: quarantine_terraces(raw["terraces"], target),
     )
-    return batch
+    return dict(zip(snapshots, batches, strict=True))
+
+
+def admit_batch(source: str, target: Target, scratch: Scratch, snapshot: str = "licences") -> FactBatch:
+    """`admit_batches` for one snapshot."""
+    return admit_batches(source, target, scratch, [snapshot])[snapshot]

@@ -1,6 +1,7 @@
 """Look up dimension keys for facts, and find the facts that have none."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,8 @@ _MISSING_FLAGS = {"missing_date": DATE, "missing_licence": LICENCE, "missing_loc
 
 def unresolved_dimension_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the pairs of the later snapshot whose date, licence or location no pair of the first one has."""
-    known = read_batch(spark, source)
-    checked = read_batch(spark, source, "licences_next").with_keys(
-        lambda dimension: known.members(dimension).withColumn(dimension.key, F.lit(True))
-    )
+    known, later = for_each(spark, partial(read_batch, spark, source, scratch=Scratch(spark)), licences.SNAPSHOTS)
+    checked = later.with_keys(lambda dimension: known.members(dimension).withColumn(dimension.key, F.lit(True)))
     flags = [F.col(dimension.key).isNull().alias(flag) for flag, dimension in _MISSING_FLAGS.items()]
     return checked.pairs().select(*ROW_NUMBERS, "id_local", *flags).where(F.greatest(*_MISSING_FLAGS))
 
@@ -72,7 +71,7 @@ def publish_fact_table(spark: SparkSession, source: str, target: str | None = No
     """Store the keyed dimensions with keys in attribute order, publish all facts or none, and return them as stored."""
     warehouse = Warehouse(Target(spark, target))
     with Scratch(spark) as scratch:
-        batch = read_batch(spark, source).kept_in(scratch)
+        batch = read_batch(spark, source, scratch=scratch)
 
         def extend(dimension: Dimension) -> None:
             members = batch.members(dimension).withColumn("order", F.struct(*dimension.attributes))
@@ -84,6 +83,6 @@ def publish_fact_table(spark: SparkSession, source: str, target: str | None = No
 
 
 def _keyed_pairs(spark: SparkSession, source: str, dimensions: Sequence[Dimension]) -> DataFrame:
-    batch = read_batch(spark, source).kept_in(Scratch(spark))
+    batch = read_batch(spark, source, scratch=Scratch(spark))
     built = for_each(spark, lambda dimension: with_sorted_keys(batch.members(dimension), dimension), dimensions)
     return batch.with_keys(dict(zip(dimensions, built, strict=True)).get, dimensions).pairs()

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from kerbstone.errors import UnresolvedFactsError
 from kerbstone.operators.snapshots import stack
-from kerbstone.plans.loading.inputs import admit_batch
+from kerbstone.plans.loading.inputs import admit_batch, admit_batches
+from kerbstone.registers import licences
+from kerbstone.session import small_table
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
-from kerbstone.session import small_table
 from kerbstone.warehouse.batch import FactBatch
 from kerbstone.warehouse.model import KEYED_DIMENSIONS, TERRACE
 from kerbstone.warehouse.resumable import LOAD_ORDER, ResumableLoad
@@ -37,7 +38,7 @@ def refresh_warehouse(
     """
     warehouse = Warehouse(Target(spark, target))
     with Scratch(spark) as scratch:
-        batches = {name: admit_batch(source, warehouse.target, scratch, name) for name in dict.fromkeys(snapshots)}
+        batches = admit_batches(source, warehouse.target, scratch, set(snapshots))
         for name in snapshots:
             warehouse.target.log("refresh_warehouse", dataset=name, n_rows=warehouse.refresh(batches[name]))
     return warehouse.facts()
@@ -50,20 +51,20 @@ def publish_facts_all_or_nothing(spark: SparkSession, source: str, target: str |
     """
     warehouse = Warehouse(Target(spark, target))
     with Scratch(spark) as scratch:
-        base, later = (admit_batch(source, warehouse.target, scratch, name) for name in ("licences", "licences_next"))
+        base, later = admit_batches(source, warehouse.target, scratch, licences.SNAPSHOTS).values()
         warehouse.extend_dimensions(base, KEYED_DIMENSIONS)
-        outcomes = [("base", *_offer(warehouse, base)), ("next", *_offer(warehouse, later))]
+        outcomes = [_offer(warehouse, base, "base"), _offer(warehouse, later, "next")]
     schema = "batch_name string, n_pairs bigint, n_unresolved bigint, published boolean, facts_after bigint"
     return small_table(spark, outcomes, schema)
 
 
-def _offer(warehouse: Warehouse, batch: FactBatch) -> tuple[int, int, bool, int]:
+def _offer(warehouse: Warehouse, batch: FactBatch, name: str) -> tuple[str, int, int, bool, int]:
     try:
-        n_pairs, n_unresolved = warehouse.publish(batch), 0
+        n_pairs, n_unresolved = warehouse.publish(batch, name), 0
     except UnresolvedFactsError as refusal:
         n_pairs, n_unresolved = batch.pairs().count(), refusal.n_unresolved
     facts = warehouse.fact_table
-    return n_pairs, n_unresolved, not n_unresolved, facts.read().count() if facts.exists() else 0
+    return name, n_pairs, n_unresolved, not n_unresolved, facts.read().count() if facts.exists() else 0
 
 
 def resume_warehouse_load(

@@ -9,7 +9,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.text import names_where
+from kerbstone.functions.text import names_where, translate
 from kerbstone.operators.aggregates import majority
 from kerbstone.operators.joins import attach, matching, null_safe_join
 from kerbstone.operators.snapshots import stack
@@ -71,10 +71,9 @@ def standardise(rows: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _vote(rows: DataFrame) -> DataFrame:
     """One row per place. Ballots are text, and the two coordinates stand as one candidate."""
-    weight = F.create_map(*(F.lit(item) for entry in VOTES.items() for item in entry))[F.col("dataset")]
     point = F.concat(F.col("x").cast("string"), F.lit(" "), F.col("y").cast("string"))
     ballots = rows.withColumns({"house_number": F.col("house_number").cast("string"), "point": point})
-    voted = majority(ballots, _PLACE, [*PARTS, "point"], weight)
+    voted = majority(ballots, _PLACE, [*PARTS, "point"], translate("dataset", VOTES))
     coordinates = {axis: F.get(F.split("point", " "), index).cast("double") for index, axis in enumerate("xy")}
     return voted.withColumns(coordinates).drop("point")
 

@@ -1,26 +1,15 @@
-"""Find the premises of licences that name none, or name one that the register lacks.
-
-Candidates come from *clues*: combinations of name, address and position. A clue nominates a premises only
-if it fits no other, so a market hall or a chain, whose clues fit thousands, cannot multiply the work; its
-members are told apart by the clues that do single them out. A logistic regression, trained on the licences
-that are linked already, then judges each candidate.
-"""
+"""Find the premises of licences that name none, or name one that the register lacks."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import ratio
-from kerbstone.functions.text import clean_or_null, words
-from kerbstone.operators.duplicates import first_by, keep_first
-from kerbstone.operators.joins import attach, matching, null_safe_join, unmatched
-from kerbstone.plans.learning.training import HASHED_FEATURES, split, train, with_split
-from kerbstone.registers import premises
-from kerbstone.registers.addresses import read_address
-from kerbstone.session import for_each
+from kerbstone.operators.duplicates import keep_first
+from kerbstone.operators.joins import attach, matching, unmatched
+from kerbstone.plans.learning.training import split, train_logistic, with_probability, with_split
+from kerbstone.plans.masterdata.candidates import GRADES, details, graded_candidates
+from kerbstone.session import for_each, together
 from kerbstone.sources.tables import read_tables
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
@@ -28,39 +17,32 @@ from kerbstone.storage.target import Target
 MIN_SCORE = 0.8
 # Training hides one premises in this many, so that the model learns what it looks like when no candidate is right.
 HIDE_ONE_IN = 4
+PENALTY = 0.0001
 
-_POINT = ("x", "y")
-_DOOR = ("neighbourhood", "street", "house_number")
-_CLUES = (
-    _POINT,
-    (*_POINT, "name"),
-    _DOOR,
-    ("street", "house_number", "name"),
-    ("neighbourhood", "street", "name"),
-    ("neighbourhood", "name"),
-)
-_DETAILS = ("name", *_DOOR, *_POINT)
-_FEATURES = ("name_likeness", "position", "same_neighbourhood", "same_street", "number_gap", "name_by_position")
+_MODEL = "licence_matching"
 
 
 def match_licences_to_premises(
     spark: SparkSession, source: str, target: str | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Store and return one row per licence whose `link_status` is 'missing' (no id) or 'unknown' (not registered).
+    """Suggest a premises for each licence whose `link_status` is 'missing' (no id) or 'unknown' (not registered).
 
-    `match_score` is the best candidate's probability, and `matched_id_local` is that candidate if the score
-    reaches `min_score`. Precision and recall on held-out linked licences are logged.
+    A logistic regression, trained on the licences that are linked already, judges the candidates.
+    `match_score` is the best one's probability, and `matched_id_local` is that candidate if the score reaches
+    `min_score`. The result is stored, and precision and recall on held-out linked licences are logged.
     """
     output = Target(spark, target)
     with Scratch(spark) as scratch:
         raw = read_tables(spark, source, "licences", "premises").values()
-        licences, register = for_each(spark, lambda rows: scratch.keep(_details(rows)), raw)
+        licences, register = for_each(spark, lambda rows: scratch.keep(details(rows)), raw)
         register = register.dropna(subset="id_local")
-        model = _learn(matching(licences, register, ["id_local"]), register, min_score, output, scratch)
-
-        unlinked = scratch.keep(unmatched(licences, register, ["id_local"]))
-        best = _best(_candidates(unlinked, register), model).select("row_no", "candidate", "score")
-        matches = attach(unlinked, best, ["row_no"]).select(
+        linked, unlinked = matching(licences, register, ["id_local"]), unmatched(licences, register, ["id_local"])
+        model, candidates = together(
+            spark,
+            lambda: _learn(linked, register, min_score, output, scratch),
+            lambda: scratch.keep(graded_candidates(scratch.keep(unlinked), register, witnesses=linked)),
+        )
+        matches = attach(unlinked, _best(candidates, model).drop("id_local"), ["row_no"]).select(
             "row_no",
             "id_local",
             F.when(F.isnull("id_local"), "missing").otherwise("unknown").alias("link_status"),
@@ -70,87 +52,32 @@ def match_licences_to_premises(
         return output.table("licence_matches").store(matches)
 
 
-def _details(raw: DataFrame) -> DataFrame:
-    name = F.nullif(clean_or_null("rotulo"), F.lit(premises.UNNAMED)).alias("name")
-    return read_address(raw, name).select("row_no", "id_local", *_DETAILS)
-
+def _learn(
+    linked: DataFrame, register: DataFrame, min_score: float, target: Target, scratch: Scratch
+) -> PipelineModel | None:
+    """Let half of the linked licences be witnesses and the other half examples, so that none vouches for itself."""
+    is_visible = F.pmod(F.xxhash64("id_local"), F.lit(HIDE_ONE_IN)) != 0
+    is_witness = F.xxhash64("row_no") < 0
+    examples = linked.where(~is_witness)
+    graded = graded_candidates(examples, register.where(is_visible), witnesses=linked.where(is_witness & is_visible))
+    graded = with_split(scratch.keep(graded), "id_local")
 
-def _learn(linked: DataFrame, register: DataFrame, min_score: float, target: Target, scratch: Scratch) -> PipelineModel | None:
-    """Train on the candidates of linked licences, and log how the model does on those that were held out."""
-    visible = F.pmod(F.xxhash64("id_local"), F.lit(HIDE_ONE_IN)) != 0
-    judged = with_split(scratch.keep(_candidates(linked, register.where(visible))), "id_local")
+    # The square root keeps a premises with a great many licences from dominating.
     is_right = F.col("candidate") == F.col("id_local")
-    # Counting premises, not licences, keeps a premises with a great many licences from dominating.
-    patterns = split(judged, "train").groupBy(is_right.cast("double").alias("label"), *_FEATURES)
-    examples, n_examples = scratch.keep_counted(patterns.agg(F.count_distinct("id_local").alias("weight")))
-    if not n_examples:
-        return None
-    stages = [
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=8 * HASHED_FEATURES),
-        LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, family="binomial"),
-    ]
-    model = train(stages, examples, target, "licence_matching")
+    per_premises = split(graded, "train").groupBy(is_right.alias("is_right"), "id_local", *GRADES).count()
+    model = train_logistic(per_premises, GRADES, "is_right", F.sqrt("count"), PENALTY, target, _MODEL)
 
-    accepted = _best(split(judged, "holdout"), model).where(F.col("score") >= min_score)
-    n_findable = split(with_split(linked.where(visible), "id_local"), "holdout").count()
+    n_findable = split(with_split(examples.where(is_visible), "id_local"), "holdout").count()
+    accepted = _best(split(graded, "holdout"), model).where(F.col("score") >= min_score)
     quality = accepted.agg(
         ratio(F.count_if(is_right), F.count("*")).alias("precision"),
         ratio(F.count_if(is_right), F.lit(n_findable)).alias("recall"),
     )
-    target.log("licence_matching", n_holdout=n_findable, **quality.first().asDict())
+    target.log(_MODEL, n_holdout=n_findable, **quality.first().asDict())
     return model
 
 
-def _with_clues(rows: DataFrame, identity: Column) -> DataFrame:
-    """One row per complete clue, as a hash. Each word of the name is also a clue together with the point or door."""
-
-    def clue(names: tuple[str, ...], *more: Column) -> Column:
-        complete = F.least(*map(F.isnotnull, names))
-        return F.when(complete, F.xxhash64(F.lit(f"{names} {len(more)}"), *names, *more))
-
-    def per_word(names: tuple[str, ...]) -> Column:
-        return F.transform(words("name"), lambda word: clue(names, word))
-
-    clues = F.concat(F.array(*map(clue, _CLUES)), per_word(_POINT), per_word(_DOOR))
-    return rows.select(identity, F.explode(clues).alias("clue")).dropna(subset="clue")
-
-
-def _candidates(licences: DataFrame, register: DataFrame) -> DataFrame:
-    """One row per licence and nominated premises, with how the two compare."""
-    candidate = F.col("id_local").alias("candidate")
-    fits = _with_clues(register, candidate).groupBy("clue").agg(F.min("candidate").alias("candidate"), F.max("candidate").alias("last"))
-    telling = fits.where(F.col("candidate") == F.col("last"))
-    nominated = null_safe_join(_with_clues(licences, F.col("row_no")), telling, ["clue"]).select("row_no", "candidate").distinct()
-    listed = register.groupBy(candidate).agg(first_by(_DETAILS, ["row_no"]).alias("listed"))
-    compared = attach(null_safe_join(nominated, licences, ["row_no"]), listed, ["candidate"]).withColumns(_comparisons())
-    both = F.concat_ws(" ", "name_likeness", "position")
-    return compared.withColumn("name_by_position", both).select("row_no", "id_local", "candidate", *_FEATURES)
-
-
-def _comparisons() -> dict[str, Column]:
-    """How a licence compares with the struct `listed`, in coarse grades. A grade is null if either side is silent."""
-    listed = F.col("listed")
-    own_words, listed_words = words("name"), words(listed["name"])
-    shared_words = ratio(F.size(F.array_intersect(own_words, listed_words)), F.size(F.array_union(own_words, listed_words)))
-    distance = F.hypot(F.col("x") - listed["x"], F.col("y") - listed["y"])
-    return {
-        "name_likeness": F.when(F.col("name") == listed["name"], "same")
-        .when(F.levenshtein("name", listed["name"], 2) >= 0, "misspelt")
-        .when(shared_words >= 0.5, "similar")
-        .when(F.col("name") != listed["name"], "other"),
-        "position": F.when(distance == 0, "exact").when(distance <= 25, "near").when(distance > 25, "far"),
-        "same_neighbourhood": F.col("neighbourhood") == listed["neighbourhood"],
-        "same_street": F.col("street") == listed["street"],
-        "number_gap": F.when(F.col("house_number") == listed["house_number"], "none")
-        .when(F.abs(F.col("house_number") - listed["house_number"]) <= 2, "next door")
-        .when(F.col("house_number") != listed["house_number"], "wide"),
-    }
-
-
 def _best(candidates: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Each licence's highest-scoring candidate. Without a model nothing can be scored."""
-    if model:
-        scored = model.transform(candidates).withColumn("score", vector_to_array("probability")[1])
-    else:
-        scored = candidates.withColumn("score", F.lit(None).cast("double"))
-    return keep_first(scored.select("row_no", "id_local", "candidate", "score"), ["row_no"], [-F.col("score"), "candidate"])
+    """Each licence's highest-scoring candidate."""
+    scored = with_probability(candidates, model, "score").select("row_no", "id_local", "candidate", "score")
+    return keep_first(scored, ["row_no"], [-F.col("score"), "candidate"])

@@ -37,7 +37,7 @@ def approx_dimension_sizes(spark: SparkSession, source: str) -> DataFrame:
         per_column = melt(summary, [], {name: name for name in summary.columns})
         return per_column.select(F.explode(F.lit([dataset, "both"])).alias("dataset"), "column_name", "value.*")
 
-    snapshots = read_tables(spark, source, "licences", "licences_next")
+    snapshots = read_tables(spark, source, *licences.SNAPSHOTS)
     return (
         stack(sketches(dataset, raw) for dataset, raw in snapshots.items())
         .groupBy("dataset", "column_name")

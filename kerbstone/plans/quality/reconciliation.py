@@ -15,7 +15,7 @@ from kerbstone.sources.tables import read_tables
 def join_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Group premises by the shape of their join, to show where the integration loses rows or multiplies them."""
     raw_terraces, raw_licences = read_tables(spark, source, "terraces", "licences").values()
-    rows = _tagged(t=terraces.screen(raw_terraces).accepted, l=licences.prepare_only(raw_licences))
+    rows = _tagged(t=terraces.screen(raw_terraces).accepted, l=licences.prepare(raw_licences))
     n_terraces, n_licences = F.col("t"), F.col("l")
 
     def amount(n_rows: Column) -> Column:
@@ -52,7 +52,7 @@ def orphan_premises_references(spark: SparkSession, source: str) -> DataFrame:
 def shared_column_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Count, for each site column, the pairs in which terrace and licence agree, disagree or lack a value."""
     raw_terraces, raw_licences = read_tables(spark, source, "terraces", "licences").values()
-    paired = licences.prepare_only(pairs.licences_with_terrace(raw_licences, raw_terraces), *sites.COLUMNS)
+    paired = licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces))
     values = {name: _comparable(name) for name in sites.COLUMNS}
     cells = _tagged(
         "column_name", "value", t=melt(terraces.prepare(raw_terraces), pairs.KEY, values), l=melt(paired, pairs.KEY, values)

@@ -62,7 +62,7 @@ def smallest_neighbourhood(spark: SparkSession, source: str) -> DataFrame:
 
 def largest_terraces_per_neighbourhood(spark: SparkSession, source: str) -> DataFrame:
     """List the three largest terraces of each neighbourhood, with their share of its terrace area."""
-    listed = terraces.each_once(read_table(spark, source, "terraces"), *_INPUT)
+    listed = terraces.each_once(read_table(spark, source, "terraces"))
     readings = {"desc_barrio": clean_or_null("desc_barrio_local"), "superficie_es": terraces.known_area()}
     sized = evaluate_once(listed, readings).dropna(subset=list(readings))
     largest = top_per_group(sized, ["desc_barrio"], [F.desc("superficie_es"), F.asc("id_terraza")], PODIUM, "place")
@@ -75,7 +75,7 @@ def largest_terraces_per_neighbourhood(spark: SparkSession, source: str) -> Data
 def neighbourhood_area_trend(spark: SparkSession, source: str) -> DataFrame:
     """Follow each neighbourhood's terraces and total area from one snapshot to the next in which it appears."""
     key = ["snapshot_month", "id_terraza"]
-    rows = read_table(spark, source, "terrace_snapshots").dropna(subset="id_terraza").select(*key, "row_no", *_INPUT)
+    rows = read_table(spark, source, "terrace_snapshots").dropna(subset="id_terraza")
     named = evaluate_once(keep_first(rows, key, ["row_no"]), {"desc_barrio": clean_or_null("desc_barrio_local")})
     totals = named.dropna(subset="desc_barrio").groupBy("desc_barrio", "snapshot_month").agg(
         F.count("*").alias("n_terraces"),

@@ -8,7 +8,7 @@ from kerbstone.functions.numbers import highest_first, positive, total
 from kerbstone.functions.text import clean
 from kerbstone.operators.columns import convert, evaluate_once
 from kerbstone.operators.duplicates import first_by
-from kerbstone.operators.joins import attach
+from kerbstone.operators.joins import attach, null_safe_join
 from kerbstone.operators.tiling import tiled_join
 from kerbstone.plans.loading.inputs import read_batch
 from kerbstone.registers import licences, pairs, terraces
@@ -31,12 +31,14 @@ def warehouse_licence_rollup(spark: SparkSession, source: str) -> DataFrame:
     years = licence_side.groupBy(*pairs.KEY, "anio").agg(F.count("*").alias("n_licences"))
     by_terrace = tiled_join(terrace_side, years, pairs.KEY, grids)
     by_licence = tiled_join(terrace_side.select(*pairs.KEY, *area).distinct(), licence_side, pairs.KEY, grids)
+
     levels = (*area, "anio")
-    report = by_terrace.unionByName(by_licence, allowMissingColumns=True).rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("grain"),
-        F.sum(F.col("n_rows") * F.col("n_licences")).alias("n_facts"),
-        F.count_distinct("id_terraza").alias("n_terraces"),
-        F.count_distinct("ref_licencia").alias("n_references"),
+    grain = (len(levels) - F.bit_count(F.grouping_id())).alias("grain")
+    n_facts = F.sum(F.col("n_rows") * F.col("n_licences")).alias("n_facts")
+    report = null_safe_join(
+        by_terrace.rollup(*levels).agg(grain, n_facts, F.count_distinct("id_terraza").alias("n_terraces")),
+        by_licence.rollup(*levels).agg(grain, F.count_distinct("ref_licencia").alias("n_references")),
+        ["grain", *levels],
     )
     return report.select("grain", *levels, "n_facts", "n_terraces", "n_references")
 
@@ -45,7 +47,7 @@ def licensed_capacity_by_neighbourhood(spark: SparkSession, source: str) -> Data
     """Total the area, tables and chairs per neighbourhood, with and without a granted licence; each terrace once."""
     raw_terraces, raw_licences = read_tables(spark, source, "terraces", "licences").values()
     granted = raw_licences.where(licences.status() == licences.GRANTED).select("id_local").dropna().distinct()
-    listed = terraces.each_once(raw_terraces, "id_local", "desc_barrio_local", "superficie_es", "mesas_es", "sillas_es")
+    listed = terraces.each_once(raw_terraces)
     return (
         attach(listed, granted.withColumn("granted", F.lit(True)), pairs.KEY)
         .groupBy(clean("desc_barrio_local").alias("desc_barrio"), F.col("granted").isNotNull().alias("licensed"))
@@ -60,7 +62,7 @@ def licensed_capacity_by_neighbourhood(spark: SparkSession, source: str) -> Data
 
 def monthly_licence_decisions(spark: SparkSession, source: str) -> DataFrame:
     """Count decisions and refusals per licence type and month, with the total of the last twelve calendar months."""
-    kept = licences.prepare_only(read_table(spark, source, "licences"), *licences.DESCRIPTION)
+    kept = licences.prepare(read_table(spark, source, "licences"))
     monthly = (
         kept.where(F.col("fecha_dec_lic") != licences.UNDECIDED)
         .groupBy(clean("desc_tipo_licencia").alias("desc_tipo_licencia"), F.trunc("fecha_dec_lic", "month").alias("month_start"))

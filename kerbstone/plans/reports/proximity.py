@@ -21,7 +21,7 @@ def nearby_terrace_seating(spark: SparkSession, source: str, radius: float = NEA
     """Count the terraces and their chairs within 50 metres of each premises."""
     raw_premises, raw_terraces = read_tables(spark, source, "premises", "terraces").values()
     premises = sites.located(raw_premises.select("row_no", "id_local", *sites.COORDINATES))
-    spots = sites.located(terraces.each_once(raw_terraces, *sites.COORDINATES, "sillas_es")).groupBy(*_POINT).agg(
+    spots = sites.located(terraces.each_once(raw_terraces)).groupBy(*_POINT).agg(
         F.count("*").alias("n_terraces"), total(positive("sillas_es")).alias("sillas")
     )
     measures = {"n_terraces": F.sum, "sillas": F.sum}
@@ -36,7 +36,7 @@ def terrace_zones(spark: SparkSession, source: str, radius: float = TOUCHING_MET
     A zone is named after its smallest terrace id. The graph's nodes are not terraces but plots so small that
     all terraces on one touch, which leaves a node only a few edges however dense the street is.
     """
-    listed = terraces.each_once(read_table(spark, source, "terraces"), *sites.COORDINATES, "superficie_es")
+    listed = terraces.each_once(read_table(spark, source, "terraces"))
     plot = grid_cell(radius / 1.5).cast("string")
     placed = materialise(
         sites.located(listed).select("id_terraza", *_POINT, plot.alias("node"), terraces.known_area().alias("area"))

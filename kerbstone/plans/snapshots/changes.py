@@ -9,7 +9,7 @@ from kerbstone.functions.text import clean, names_where
 from kerbstone.operators.columns import convert
 from kerbstone.operators.duplicates import keep_first
 from kerbstone.operators.snapshots import side_by_side, versions
-from kerbstone.registers import licences, sites
+from kerbstone.registers import licences, sites, terraces
 from kerbstone.sources.tables import read_tables
 from kerbstone.storage.table import Table
 from kerbstone.storage.target import Target
@@ -19,7 +19,6 @@ FIRST_TERRACE_MONTH = 202104
 
 _LICENCE_TEXTS = ("rotulo", "desc_tipo_licencia", licences.STATUS)
 _LICENCE_VALUES = (*_LICENCE_TEXTS, "fecha_dec_lic")
-_TRACKED = ("id_local", "desc_situacion_terraza", "superficie_es", "mesas_es", "sillas_es")
 
 
 def upsert_current_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -28,7 +27,7 @@ def upsert_current_licences(spark: SparkSession, source: str, target: str | None
     `outcome` says what the merge did to a licence: 'inserted', 'updated', 'unchanged', or 'retained' if the
     later snapshot no longer lists it.
     """
-    first, later = read_tables(spark, source, "licences", "licences_next").values()
+    first, later = read_tables(spark, source, *licences.SNAPSHOTS).values()
     table = Target(spark, target).table("current_licences")
     if not table.exists():
         merge_licences(first, table)
@@ -77,7 +76,7 @@ def licence_status_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Count how licences moved between statuses, new and vanished licences included."""
     old, new = (
         licences.identified(raw.select("row_no", *licences.IDENTITY, licences.status().alias("status")))
-        for raw in read_tables(spark, source, "licences", "licences_next").values()
+        for raw in read_tables(spark, source, *licences.SNAPSHOTS).values()
     )
     moves = side_by_side(old, new, licences.IDENTITY, ["status"], ["row_no"]).groupBy(
         _by_presence("old_only", "new_only", "both").alias("presence"),
@@ -93,14 +92,12 @@ def terrace_history(
 ) -> DataFrame:
     """Store a versioned terrace dimension: one row per unbroken run of snapshots in which a terrace stayed the same."""
     first, later = read_tables(spark, source, "terraces", "terrace_snapshots").values()
-    names = ["id_terraza", "snapshot_month", "is_later", "row_no", *_TRACKED]
+    names = ["id_terraza", "snapshot_month", "is_later", "row_no", *terraces.STATE]
     first = first.withColumns({"snapshot_month": F.lit(first_month), "is_later": F.lit(False)}).select(*names)
     rows = first.unionByName(later.withColumn("is_later", F.lit(True)).select(*names))
 
     listed = keep_first(rows.dropna(subset="id_terraza"), ["id_terraza", "snapshot_month"], ["is_later", "row_no"])
-    listings = listed.drop("is_later", "row_no").withColumns(
-        {"desc_situacion_terraza": clean("desc_situacion_terraza"), "superficie_es": parse_number("superficie_es")}
-    )
+    listings = terraces.read_state(listed.drop("is_later", "row_no"))
     history = versions(listings, "id_terraza", "snapshot_month", calendar=rows)
     return Target(spark, target).table("terrace_history").store(history)
 

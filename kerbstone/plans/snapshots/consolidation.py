@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.snapshots import consolidate, stack, union_by_name
+from kerbstone.registers import licences
 from kerbstone.registers.sites import LINEAGE
 from kerbstone.session import together
 from kerbstone.sources.tables import read_tables
@@ -19,7 +20,7 @@ from kerbstone.storage.target import Target
 
 def consolidate_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the licence snapshots, whose columns differ in order and number."""
-    snapshots = read_tables(spark, source, "licences", "licences_next")
+    snapshots = read_tables(spark, source, *licences.SNAPSHOTS)
     return store_merged("licences", snapshots, Target(spark, target)).read()
 
 
@@ -42,7 +43,7 @@ def consolidate_books(spark: SparkSession, source: str, target: str | None = Non
 
 def stacked_licence_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """All rows of both licence snapshots with their lineage, aligned by column name and not deduplicated."""
-    return union_by_name(list(read_tables(spark, source, "licences", "licences_next").values()))
+    return union_by_name(list(read_tables(spark, source, *licences.SNAPSHOTS).values()))
 
 
 def store_merged(dataset: str, snapshots: Mapping[str, DataFrame], target: Target) -> Table:

@@ -12,12 +12,13 @@ PARTS = ("district", "neighbourhood", "street", "house_number")
 
 def read_address(raw: DataFrame, *others: str | Column) -> DataFrame:
     """Each row's number, premises id, address parts and point, plus `others`. Blanks and placeholders are null."""
-    return sites.with_point(raw).select(
+    placed = sites.with_point(raw).withColumn("street", clean_or_null("desc_vial_edificio"))
+    return placed.select(
         "row_no",
         "id_local",
         clean_or_null("desc_distrito_local").alias("district"),
         clean_or_null("desc_barrio_local").alias("neighbourhood"),
-        standard_street("desc_vial_edificio").alias("street"),
+        standard_street("street").alias("street"),
         positive("num_edificio").alias("house_number"),
         "x",
         "y",

@@ -22,6 +22,9 @@ COLUMNS = {
 OPTIONAL = ("aforo", "nombre_agrupacion", "canal_solicitud", "observaciones")
 REQUIRED = ("row_no", *COLUMNS)
 
+# The source tables that hold full snapshots of the register, oldest first.
+SNAPSHOTS = ("licences", "licences_next")
+
 # Rows that agree in these, exactly as written, are duplicates.
 DUPLICATE_KEY = ("id_local", "ref_licencia", "rotulo")
 # What identifies a licence from one snapshot to the next; see `identified`.
@@ -50,11 +53,6 @@ def prepare(raw: DataFrame) -> DataFrame:
     return sites.parse_coordinates(without_duplicates(screen(raw).accepted))
 
 
-def prepare_only(raw: DataFrame, *names: str) -> DataFrame:
-    """Like `prepare`, but reading and shuffling nothing except the key, the date and the named columns."""
-    return prepare(raw.select(*dict.fromkeys(("row_no", *DUPLICATE_KEY, "fecha_dec_lic", *names))))
-
-
 def identified(raw: DataFrame) -> DataFrame:
     """The rows that name both a premises and a licence reference, the latter cleaned."""
     return evaluate_once(raw, {"ref_licencia": clean_or_null("ref_licencia")}).dropna(subset=IDENTITY)

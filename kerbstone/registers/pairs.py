@@ -20,11 +20,6 @@ def licences_with_terrace(raw_licences: DataFrame, raw_terraces: DataFrame) -> D
     return matching(raw_licences, terraces.screen(raw_terraces).accepted, KEY)
 
 
-def terraces_with_licence(raw_terraces: DataFrame, raw_licences: DataFrame) -> DataFrame:
-    """The raw terraces that can be part of a pair."""
-    return matching(raw_terraces, licences.screen(raw_licences).accepted, KEY)
-
-
 def integrate(raw_terraces: DataFrame, raw_licences: DataFrame) -> DataFrame:
     """One row per pair, with clean text. Shared columns end in _x for the terrace and _y for the licence."""
     prepared = terraces.prepare(raw_terraces), licences.prepare(licences_with_terrace(raw_licences, raw_terraces))

@@ -1,10 +1,10 @@
 """The register of pavement terraces."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from kerbstone.functions.names import ColumnOrName, column
 from kerbstone.functions.numbers import parse_number, positive, ratio
+from kerbstone.functions.text import clean
 from kerbstone.operators.cleaning import Screened, parse_or_reject
 from kerbstone.operators.duplicates import keep_first
 from kerbstone.registers import sites
@@ -25,6 +25,8 @@ COLUMNS = {
 OPTIONAL = ("hora_cierre", "superficie_ra", "mesas_ra", "sillas_ra", "observaciones")
 REQUIRED = ("row_no", *COLUMNS)
 DERIVED = ("superficie_to", "ratio_superficie_id")
+# What is followed from one snapshot to the next.
+STATE = ("id_local", "desc_situacion_terraza", "superficie_es", "mesas_es", "sillas_es")
 
 
 def screen(raw: DataFrame) -> Screened:
@@ -49,7 +51,12 @@ def prepare(raw: DataFrame) -> DataFrame:
     )
 
 
-def each_once(raw: DataFrame, *names: str) -> DataFrame:
-    """One row per terrace id, with the named columns of its first row. Rows without an id are left out."""
-    identified = raw.where(F.col("id_terraza").isNotNull()).select("id_terraza", "row_no", *names)
-    return keep_first(identified, ["id_terraza"], ["row_no"]).drop("row_no")
+def read_state(raw: DataFrame) -> DataFrame:
+    """Make the `STATE` columns comparable: the status cleaned and the area a number, null if unreadable."""
+    status = "desc_situacion_terraza"
+    return raw.withColumns({status: clean(status), "superficie_es": parse_number("superficie_es")})
+
+
+def each_once(raw: DataFrame) -> DataFrame:
+    """The first row in file order of each terrace id. Rows without an id are left out."""
+    return keep_first(raw.dropna(subset="id_terraza"), ["id_terraza"], ["row_no"])

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.text import translate
 from kerbstone.operators.cleaning import Screened
 from kerbstone.operators.columns import evaluate_once
 from kerbstone.sources.delimited import declared_types
@@ -63,8 +64,7 @@ def parse_json_lines(lines: DataFrame, columns: Mapping[str, Column] | None = No
 
 def field_types(lines: DataFrame) -> DataFrame:
     """One row per top-level field of each valid line: `file_name`, `field_name` and `json_type`."""
-    kind = F.regexp_extract(F.schema_of_variant("value"), r"\A[A-Z]+", 0)
-    json_type = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))[kind]
+    json_type = translate(F.regexp_extract(F.schema_of_variant("value"), r"\A[A-Z]+", 0), _JSON_TYPES)
     huge = _huge_integer(F.col("value"), F.col("key")).isNotNull()
     return _entries(_judged(lines)).select(
         "file_name", F.col("key").alias("field_name"), F.when(huge, "integer").otherwise(json_type).alias("json_type")

@@ -68,9 +68,9 @@ class Table:
         """The folders that hold the current rows, for tools that read plain files."""
         return self._folders(self.version())
 
-    def read(self) -> DataFrame:
-        """The rows committed so far. Later commits do not change the returned frame."""
-        version = self.version()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later commits do not change the returned frame."""
+        version = version or self.version()
         if not version.number:
             raise StorageError(f"Nothing has been committed to {self.path}")
         return self._format.read(self.spark, self._folders(version), StructType.fromJson(version.schema))

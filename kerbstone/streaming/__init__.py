@@ -3,6 +3,6 @@
 Files can be months late and rows can come twice, so there are no watermarks, and every job is written so
 that neither the order of arrival nor a replayed batch can change its result.
 
-Each job comes in two forms. A class takes streaming DataFrames and gives a stream writer, to be started with
-any trigger. A function `(spark, source, target)` backfills that job by replaying stored tables through it.
+Each job comes in two forms. A `StreamJob` takes streaming DataFrames and runs with any trigger. A function
+`(spark, source, target)` backfills that job by replaying stored tables through it.
 """

@@ -1,82 +1,42 @@
-"""Read arriving Parquet files as a stream, and replay a stored table as such a feed."""
+"""The feeds: folders in which Parquet files of register rows arrive."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from kerbstone.session import for_each, session_settings
-from kerbstone.storage.folder import Folder, OwnFolder
-from kerbstone.storage.target import Target
+from kerbstone.registers import licences, premises, terraces
 
-DELIVERIES = 3
 
-# State that may never be dropped outgrows any heap, so it is kept on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+@dataclass(frozen=True)
+class Feed:
+    """The declared columns of a feed, and the source table that holds its past deliveries."""
 
+    table: str
+    columns: Mapping[str, str]
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder. `options` go to the file source."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(str(folder))
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def only(self, *names: str) -> Self:
+        """The same feed with just the named columns, the row number and the arrival time."""
+        return replace(self, columns={name: self.columns[name] for name in ("row_no", "landed_at", *names)})
 
-def write_batches(stream: DataFrame, store: Callable[[DataFrame, int], None], target: Target, name: str) -> DataStreamWriter:
-    """A writer that passes each batch's new or changed rows to `store`, with its checkpoint in the target."""
-    checkpoint = target.folder(f"checkpoints/{name}").path
-    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
+    def read(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
+        """A stream of the files that appear anywhere under a folder. `options` go to Spark's file source."""
+        return spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options).parquet(str(folder))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream, from its checkpoint if it has one."""
-    with session_settings(spark, STATE_SETTINGS):
-        return writer.start()
+_DELIVERY = {"row_no": "bigint", "source_file": "string", "landed_at": "timestamp_ntz"}
 
-
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start a stream, take in whatever has arrived since its last run, and stop."""
-    query = start(spark, writer.trigger(availableNow=True))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def replay(
-    tables: Mapping[str, DataFrame], writer: Callable[..., DataStreamWriter], target: Target, n_deliveries: int = DELIVERIES
-) -> None:
-    """Deliver stored tables again in order of `landed_at`, starting and stopping a stream after each delivery.
-
-    `writer` gets one stream per table. Deliveries that the target's feeds hold already are not repeated.
-    """
-    spark = target.spark
-    feeds = {name: target.folder(f"feeds/{name}") for name in tables}
-    depot = OwnFolder(spark, target.folder("depot").path)
-    try:
-        for_each(spark, lambda name: _split_by_arrival(tables[name], depot / name, n_deliveries), tables)
-        for number in range(n_deliveries):
-            for name, feed in feeds.items():
-                if not feed.has(str(number)):
-                    feed.move_in(depot / f"{name}/delivery={number}", str(number))
-            drain(spark, writer(*(read_feed(spark, feed.path, tables[name].schema) for name, feed in feeds.items())))
-    finally:
-        depot.remove()
-
-
-def _split_by_arrival(rows: DataFrame, path: str, n_deliveries: int) -> None:
-    """Write a table in one pass as deliveries of about equal size, the earliest arrivals first."""
-    arrival = F.unix_micros(F.col("landed_at").cast("timestamp"))
-    shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
-    written = Folder(rows.sparkSession, path)
-    for name in (f"delivery={number}" for number in range(n_deliveries)):
-        if not written.has(name):
-            rows.limit(0).write.parquet(written / name)
+LICENCE_FEED = Feed(
+    "licences_next",
+    {**_DELIVERY, **licences.COLUMNS, "aforo": "bigint", "canal_solicitud": "string", "observaciones": "string"},
+)
+PREMISES_FEED = Feed(
+    "premises_next",
+    {**_DELIVERY, **premises.COLUMNS, "num_edificio": "string", "fachada_m": "double"},
+)
+TERRACE_FEED = Feed("terrace_snapshots", {**_DELIVERY, "snapshot_month": "int", **terraces.COLUMNS})

@@ -1,35 +1,36 @@
 """Take in raw snapshot files as they appear in a folder."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.sources.families import Family
 from kerbstone.sources.landing import LINE_ID, LandedFiles
 from kerbstone.storage.keyed_table import KeyedTable
 from kerbstone.storage.target import Target
-from kerbstone.streaming.feeds import write_batches
-from kerbstone.streaming.licences import MergedRows
+from kerbstone.streaming.job import StreamJob
+from kerbstone.streaming.licences import append_new_rows
 
 
-class SnapshotIntake:
+class SnapshotIntake(StreamJob):
     """Parses each new file of a family by its own header and adds its new rows to the merged table.
 
-    The stream carries only file names, and its checkpoint remembers them, so a file is read once. Files
-    must appear in the folder whole, for instance by a rename.
+    Start it with `arrivals()`. That stream carries only file names, and its checkpoint remembers them, so a
+    file is read once. Files must appear in the folder whole, for instance by a rename.
     """
 
     def __init__(self, target: Target, landing: LandedFiles, family: Family):
-        self.target = target
-        self.merged = MergedRows(target, family.dataset)
+        super().__init__(target, f"{family.dataset}_merged")
         self.rejected = KeyedTable(target.quarantine(f"{family.dataset}_arrivals"), LINE_ID, LINE_ID)
         self._landing = landing
         self._family = family
 
-    def writer(self) -> DataStreamWriter:
-        names = self._landing.arriving_file_names(self._family.prefix)
-        return write_batches(names, self.add, self.target, f"{self._family.dataset}_arrivals")
+    def arrivals(self) -> DataFrame:
+        """The stream of the names of new files."""
+        return self._landing.arriving_file_names(self._family.prefix)
 
-    def add(self, file_names: DataFrame, batch_id: int) -> None:
-        accepted, rejected = self._family.parse(self._landing.lines(self._family.prefix, only=file_names))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        accepted, rejected = self._family.parse(self._landing.lines(self._family.prefix, only=batch))
         self.rejected.upsert(rejected)
-        self.merged.add(accepted.drop(*LINE_ID), batch_id)
+        append_new_rows(self.table, accepted.drop(*LINE_ID))
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -2,114 +2,106 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.functions.dates import parse_date
-from kerbstone.functions.numbers import highest_first, parse_number
+from kerbstone.functions.numbers import parse_number
 from kerbstone.functions.validity import unreadable
-from kerbstone.operators.joins import matching, null_safe_join
-from kerbstone.operators.snapshots import consolidate
+from kerbstone.operators.duplicates import new_rows
+from kerbstone.operators.snapshots import consolidate, union_by_name
 from kerbstone.registers import licences, sites
-from kerbstone.session import together
-from kerbstone.sources.tables import read_tables
+from kerbstone.session import small_table, together
+from kerbstone.sources.tables import read_table
 from kerbstone.storage.keyed_table import KeyedTable
+from kerbstone.storage.table import Table
 from kerbstone.storage.target import Target
-from kerbstone.streaming.feeds import replay, write_batches
+from kerbstone.streaming.backfill import backfill
+from kerbstone.streaming.feeds import LICENCE_FEED
+from kerbstone.streaming.job import RunningTotals, StreamJob
 
 INTAKE_WINDOW = "15 minutes"
 
 
 def stream_consolidate_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Start from the first licence snapshot and add each arriving row that the merged table does not hold yet."""
-    first, later = read_tables(spark, source, "licences", "licences_next").values()
-    job = MergedRows(Target(spark, target), "licences")
-    job.seed(first, like=later)
-    replay({"licences_next": later}, job.writer, job.target)
-    return job.table.read()
+    job = MergedLicences(Target(spark, target))
+    job.seed(read_table(spark, source, "licences"))
+    return backfill(job, source)
 
 
 def stream_first_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Deduplicate arriving licences so that the first row in file order wins, even if its file comes last."""
-    job = FirstLicences(Target(spark, target))
-    replay(read_tables(spark, source, "licences_next"), job.writer, job.target)
-    return job.winners.read()
+    return backfill(FirstLicences(Target(spark, target)), source)
 
 
 def stream_intake_quality(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count arriving licence rows, missing keys and unreadable values per quarter of an hour."""
-    job = IntakeQuality(Target(spark, target))
-    replay(read_tables(spark, source, "licences_next"), job.writer, job.target)
-    return job.counters.read().drop("batch_id")
+    return backfill(IntakeQuality(Target(spark, target)), source)
 
 
-def rejected_licences(target: Target, job: str) -> KeyedTable:
+def append_new_rows(table: Table, rows: DataFrame) -> None:
+    """Append the distinct rows that a table lacks. Columns that `rows` lacks are null."""
+    stored = table.read() if table.exists() else rows.limit(0)
+    table.append(new_rows(union_by_name([stored.limit(0), rows]), stored))
+
+
+def rejected_licences(target: Target, name: str) -> KeyedTable:
     """A stream's quarantine, which holds each rejected row once however often it is delivered."""
-    return KeyedTable(target.quarantine(job), ["row_no"], ["row_no"])
+    return KeyedTable(target.quarantine(name), ["row_no"], ["row_no"])
 
 
-class MergedRows:
-    """Appends the distinct rows of a feed to a merged table. The table itself is the only state."""
+class MergedLicences(StreamJob):
+    """Keeps the distinct licence rows of all snapshots. The table itself is the only state."""
 
-    def __init__(self, target: Target, dataset: str):
-        self.target = target
-        self._name = f"{dataset}_merged"
-        self.table = target.table(self._name)
+    feeds = (LICENCE_FEED,)
 
-    def seed(self, snapshot: DataFrame, like: DataFrame) -> None:
+    def __init__(self, target: Target):
+        super().__init__(target, "licences_merged")
+
+    def seed(self, snapshot: DataFrame) -> None:
         """Start the table from a snapshot, with room for the feed's columns. An existing table stays as it is."""
         if not self.table.exists():
-            self.table.append(consolidate([snapshot, like.limit(0)], ignore=sites.LINEAGE))
+            feed_columns = small_table(self.target.spark, [], LICENCE_FEED.schema)
+            self.table.append(consolidate([snapshot, feed_columns], ignore=sites.LINEAGE))
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return write_batches(feed, self.add, self.target, self._name)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(self.table, batch.drop(*sites.LINEAGE))
 
-    def add(self, batch: DataFrame, _batch_id: int) -> None:
-        """Append the rows that the table lacks. Hashes of the batch thin the table out before rows are compared."""
-        stored = self.table.read() if self.table.exists() else batch.drop(*sites.LINEAGE).limit(0)
-        offered = consolidate([stored.limit(0), batch], ignore=sites.LINEAGE)
-        stored, hashed = (rows.withColumn("_hash", F.xxhash64(*offered.columns)) for rows in (stored, offered))
-        suspects = matching(stored, hashed, ["_hash"]).drop("_hash")
-        self.table.append(null_safe_join(offered, suspects, offered.columns, "left_anti"))
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
-class FirstLicences:
+class FirstLicences(StreamJob):
     """Keeps the row with the lowest row number of each premises, licence reference and trade name."""
 
-    _COLUMNS = ("row_no", "id_local", "rotulo", *licences.DESCRIPTION, "fecha_dec_lic")
+    feeds = (LICENCE_FEED,)
 
     def __init__(self, target: Target):
-        self.target = target
-        self.winners = KeyedTable(target.table("first_licences"), licences.DUPLICATE_KEY, ["row_no"])
+        super().__init__(target, "first_licences")
         self.rejected = rejected_licences(target, "first_licences")
+        self._winners = KeyedTable(self.table, licences.DUPLICATE_KEY, ["row_no"])
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return write_batches(feed, self.add, self.target, "first_licences")
-
-    def add(self, batch: DataFrame, _batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = licences.screen(batch)
-        together(
-            batch.sparkSession,
-            lambda: self.winners.upsert(accepted.select(*self._COLUMNS)),
-            lambda: self.rejected.upsert(rejected),
-        )
+        offered = accepted.select("row_no", "id_local", "rotulo", *licences.DESCRIPTION, "fecha_dec_lic")
+        together(batch.sparkSession, lambda: self._winners.upsert(offered), lambda: self.rejected.upsert(rejected))
+
+    def read(self) -> DataFrame:
+        return self._winners.read()
 
 
-class IntakeQuality:
-    """Keeps counters per window of arrival time. Spark's state holds the totals; the latest of each is stored."""
+class IntakeQuality(RunningTotals):
+    """Keeps counters per window of arrival time. Every delivery counts, repeated or not."""
+
+    feeds = (LICENCE_FEED.only(*licences.IDENTITY, "fecha_dec_lic", *sites.COORDINATES),)
 
     def __init__(self, target: Target):
-        self.target = target
-        self.counters = KeyedTable(target.table("intake_quality"), ["window_start"], [highest_first("batch_id")])
+        super().__init__(target, "intake_quality", ["window_start"])
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
+    def transform(self, stream: DataFrame) -> DataFrame:
         bad_x, bad_y = (unreadable(name, parse_number) for name in sites.COORDINATES)
-        counters = feed.groupBy(F.window("landed_at", INTAKE_WINDOW)["start"].alias("window_start")).agg(
+        return stream.groupBy(F.window("landed_at", INTAKE_WINDOW)["start"].alias("window_start")).agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull("id_local") | F.isnull("ref_licencia")).alias("n_missing_key"),
             F.count_if(unreadable("fecha_dec_lic", parse_date)).alias("n_bad_date"),
             F.count_if(bad_x | bad_y).alias("n_bad_coordinates"),
         )
-        return write_batches(counters, self._store, self.target, "intake_quality")
-
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.counters.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))

@@ -2,71 +2,60 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from kerbstone.functions.numbers import highest_first, parse_number, total
-from kerbstone.functions.text import clean
+from kerbstone.functions.numbers import highest_first, total
 from kerbstone.registers import terraces
-from kerbstone.sources.tables import read_tables
 from kerbstone.storage.keyed_table import KeyedTable
 from kerbstone.storage.target import Target
-from kerbstone.streaming.feeds import replay, write_batches
+from kerbstone.streaming.backfill import backfill
+from kerbstone.streaming.feeds import TERRACE_FEED
+from kerbstone.streaming.job import RunningTotals, StreamJob
+
+_REPORT_KEY = ("snapshot_month", "desc_barrio_local")
 
 
 def stream_current_terraces(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the latest known state of every terrace. An old file that arrives late overwrites nothing newer."""
-    job = CurrentTerraces(Target(spark, target))
-    replay(read_tables(spark, source, "terrace_snapshots"), job.writer, job.target)
-    return job.current.read()
+    return backfill(CurrentTerraces(Target(spark, target)), source)
 
 
 def stream_area_by_neighbourhood(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each snapshot's area report up to date, counting a row once however often it is delivered."""
-    job = AreaReport(Target(spark, target))
-    replay(read_tables(spark, source, "terrace_snapshots"), job.writer, job.target)
-    return job.report.read().drop("batch_id")
+    return backfill(AreaReport(Target(spark, target)), source)
 
 
-class CurrentTerraces:
+class CurrentTerraces(StreamJob):
     """Keeps, per terrace, the first row of its latest snapshot."""
 
+    feeds = (TERRACE_FEED.only("id_terraza", "snapshot_month", *terraces.STATE),)
+
     def __init__(self, target: Target):
-        self.target = target
-        newest_first = [highest_first("snapshot_month"), "row_no"]
-        self.current = KeyedTable(target.table("current_terraces"), ["id_terraza"], newest_first)
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        states = feed.dropna(subset="id_terraza").select(
-            "id_terraza",
-            "snapshot_month",
-            "row_no",
-            "id_local",
-            clean("desc_situacion_terraza").alias("desc_situacion_terraza"),
-            parse_number("superficie_es").alias("superficie_es"),
-            "mesas_es",
-            "sillas_es",
-        )
-        return write_batches(states, lambda batch, _: self.current.upsert(batch), self.target, "current_terraces")
+        super().__init__(target, "current_terraces")
+        self._current = KeyedTable(self.table, ["id_terraza"], [highest_first("snapshot_month"), "row_no"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        identified = stream.dropna(subset="id_terraza")
+        return terraces.read_state(identified.select("id_terraza", "snapshot_month", "row_no", *terraces.STATE))
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._current.upsert(batch)
 
-class AreaReport:
+    def read(self) -> DataFrame:
+        return self._current.read()
+
+
+class AreaReport(RunningTotals):
     """Keeps totals per snapshot and raw neighbourhood name. Spark's state remembers the row numbers seen."""
 
-    _KEY = ("snapshot_month", "desc_barrio_local")
+    feeds = (TERRACE_FEED.only(*_REPORT_KEY, "superficie_es"),)
 
     def __init__(self, target: Target):
-        self.target = target
-        self.report = KeyedTable(target.table("area_by_snapshot"), self._KEY, [highest_first("batch_id")])
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        accepted = terraces.screen(feed.select("row_no", *self._KEY, "superficie_es")).accepted
-        totals = (
-            accepted.dropna(subset="desc_barrio_local")
-            .dropDuplicates(["row_no"])
-            .groupBy(*self._KEY)
+        super().__init__(target, "area_by_snapshot", _REPORT_KEY)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        accepted = terraces.screen(stream).accepted.dropna(subset="desc_barrio_local")
+        return (
+            accepted.dropDuplicates(["row_no"])
+            .groupBy(*_REPORT_KEY)
             .agg(F.count("*").alias("n_rows"), total(terraces.total_area()).alias("superficie_to"))
         )
-        return write_batches(totals, self._store, self.target, "area_by_snapshot")
-
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.report.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))

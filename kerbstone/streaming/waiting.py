@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.functions.text import clean
 from kerbstone.operators.joins import attach
-from kerbstone.sources.tables import read_tables
 from kerbstone.storage.keyed_table import KeyedTable
 from kerbstone.storage.target import Target
-from kerbstone.streaming.feeds import replay, write_batches
+from kerbstone.streaming.backfill import backfill
+from kerbstone.streaming.feeds import LICENCE_FEED, PREMISES_FEED
+from kerbstone.streaming.job import StreamJob
 
 _LICENCE = ("row_no", "id_local", "landed_at")
 
@@ -19,37 +19,36 @@ def stream_licences_await_premises(spark: SparkSession, source: str, target: str
 
     The last three columns are null for a licence that is still waiting.
     """
-    job = LicencesAwaitingPremises(Target(spark, target))
-    replay(read_tables(spark, source, "licences_next", "premises_next"), job.writer, job.target)
-    return job.read()
+    return backfill(LicencesAwaitingPremises(Target(spark, target)), source)
 
 
-class LicencesAwaitingPremises:
+class LicencesAwaitingPremises(StreamJob):
     """Joins two feeds through two stored tables.
 
     A stream-stream join could not show a waiting licence without a watermark, and would keep all licences of
     a busy premises in one partition of its state. Here licences are keyed by their own row number.
     """
 
+    feeds = (LICENCE_FEED.only("id_local"), PREMISES_FEED.only("id_local", "desc_barrio_local"))
+
     def __init__(self, target: Target):
-        self.target = target
+        super().__init__(target, "awaiting_licences")
         # `match` is a struct that sorts by arrival and then by row number.
         self._premises = KeyedTable(target.table("earliest_premises"), ["id_local"], ["match"])
-        self._licences = KeyedTable(target.table("awaiting_licences"), ["row_no"], [F.isnull("match"), "match"])
+        self._licences = KeyedTable(self.table, ["row_no"], [F.isnull("match"), "match"])
 
-    def writer(self, licence_feed: DataFrame, premises_feed: DataFrame) -> DataStreamWriter:
+    def transform(self, licence_stream: DataFrame, premises_stream: DataFrame) -> DataFrame:
         match = F.struct("landed_at", "row_no", clean("desc_barrio_local").alias("desc_barrio")).alias("match")
-        premises = premises_feed.dropna(subset="id_local").select("id_local", match)
-        both = licence_feed.select(*_LICENCE).unionByName(premises, allowMissingColumns=True)
-        return write_batches(both, self.add, self.target, "awaiting_licences")
+        premises = premises_stream.dropna(subset="id_local").select("id_local", match)
+        return licence_stream.select(*_LICENCE).unionByName(premises, allowMissingColumns=True)
 
-    def add(self, batch: DataFrame, _batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's premises, then match its licences and the stored licences of those premises."""
         new_premises = batch.where(F.isnotnull("match")).select("id_local", "match")
         self._premises.upsert(new_premises)
 
         licences = batch.where(F.isnull("match")).withColumn("is_new", F.lit(True))
-        if self._licences.table.exists():
+        if self.table.exists():
             affected = self._licences.read_matching(new_premises, ["id_local"])
             licences = licences.unionByName(affected.withColumn("is_new", F.lit(False)))
         earliest = self._premises.read_matching(batch, ["id_local"])

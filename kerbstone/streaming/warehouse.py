@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from kerbstone.registers import licences, terraces
+from kerbstone.plans.cleaning.datasets import quarantine_terraces
+from kerbstone.registers import licences
 from kerbstone.registers.pairs import ROW_NUMBERS
 from kerbstone.session import together
-from kerbstone.sources.tables import read_table, read_tables
+from kerbstone.sources.tables import read_table
 from kerbstone.storage.keyed_table import KeyedTable
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
-from kerbstone.streaming.feeds import replay, write_batches
+from kerbstone.streaming.backfill import backfill
+from kerbstone.streaming.feeds import LICENCE_FEED
+from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.licences import rejected_licences
-from kerbstone.warehouse.batch import FactBatch
+from kerbstone.warehouse.batch import TERRACE_INPUT, FactBatch
 from kerbstone.warehouse.model import FACT_COLUMNS, FACT_TABLE, NATURAL_KEYS, with_attributes
 from kerbstone.warehouse.store import Warehouse
 
@@ -22,49 +24,42 @@ _LIVE_FACTS = f"{FACT_TABLE}_live"
 
 def stream_load_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Join arriving licences to the terraces, store new members and then the facts; one fact per pair."""
-    job = LiveWarehouse(Target(spark, target), read_table(spark, source, "terraces"))
-    job.quarantine_terraces()
-    replay(read_tables(spark, source, "licences_next"), job.writer, job.target)
-    return job.read().select(
+    raw_terraces, output = read_table(spark, source, "terraces", TERRACE_INPUT), Target(spark, target)
+    quarantine_terraces(raw_terraces, output)
+    return backfill(LiveWarehouse(output, raw_terraces), source).select(
         *ROW_NUMBERS, *NATURAL_KEYS, "fecha", "ref_licencia", licences.STATUS, "desc_barrio", "superficie_to"
     )
 
 
-class LiveWarehouse:
-    """The warehouse's dimensions, and a fact table that a late row can correct.
+class LiveWarehouse(StreamJob):
+    """Keeps the warehouse's dimensions, and a fact table that a late row can correct.
 
     A fact is identified by its terrace row and its licence's duplicate key, and the lowest licence row number
     wins. So a late first row replaces the facts of the duplicate that arrived before it, in one commit.
-    Members that only a replaced fact used stay in their dimension.
+    Dimensions only grow, so they keep the members of duplicates that lost.
     """
 
+    feeds = (LICENCE_FEED,)
+
     def __init__(self, target: Target, raw_terraces: DataFrame):
-        self.target = target
+        super().__init__(target, _LIVE_FACTS)
         self.warehouse = Warehouse(target)
-        self.facts = KeyedTable(target.table(_LIVE_FACTS), ["terrace_row_no", "licence_key"], ["licence_row_no"])
         self.rejected = rejected_licences(target, _LIVE_FACTS)
+        self._facts = KeyedTable(self.table, ["terrace_row_no", "licence_key"], ["licence_row_no"])
         self._terraces = raw_terraces
 
-    def quarantine_terraces(self) -> None:
-        """Set aside the terraces with an unreadable area. They do not change, so once is enough."""
-        self.target.quarantine("terraces").replace(terraces.screen(self._terraces).rejected)
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return write_batches(feed, self.add, self.target, _LIVE_FACTS)
-
-    def add(self, arrived: DataFrame, _batch_id: int) -> None:
-        together(
-            arrived.sparkSession, lambda: self._load(arrived), lambda: self.rejected.upsert(licences.screen(arrived).rejected)
-        )
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        rejected = licences.screen(batch).rejected
+        together(batch.sparkSession, lambda: self._load(batch), lambda: self.rejected.upsert(rejected))
 
     def read(self) -> DataFrame:
         """The current facts with their members' attributes."""
-        return with_attributes(self.facts.read(), self.warehouse.members)
+        return with_attributes(self._facts.read(), self.warehouse.members)
 
     def _load(self, arrived: DataFrame) -> None:
         identified = arrived.withColumn("licence_key", F.struct(*licences.DUPLICATE_KEY))
         with Scratch(self.target.spark) as scratch:
-            batch = FactBatch.of(self._terraces, identified, carry=["licence_key"]).kept_in(scratch)
+            batch = FactBatch.of(self._terraces, identified, scratch, carry=["licence_key"])
             self.warehouse.extend_dimensions(batch)
             pairs = batch.with_keys(self.warehouse.members).pairs()
-            self.facts.upsert(pairs.select(*ROW_NUMBERS, "licence_key", *FACT_COLUMNS))
+            self._facts.upsert(pairs.select(*ROW_NUMBERS, "licence_key", *FACT_COLUMNS))

@@ -6,13 +6,14 @@ the sides, once per input row, so that only narrow rows of keys and measures are
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from kerbstone.operators.cleaning import normalise_text
 from kerbstone.operators.columns import require_columns
-from kerbstone.operators.joins import look_up_key
+from kerbstone.operators.joins import attach, matching
 from kerbstone.operators.tiling import Grid, plan_grids, tiled_join
 from kerbstone.registers import licences, pairs, sites, terraces
 from kerbstone.session import together
@@ -26,31 +27,38 @@ LICENCE_INPUT = ("row_no", "id_local", *licences.DESCRIPTION, "fecha_dec_lic", "
 
 @dataclass(frozen=True)
 class FactBatch:
-    """The cleaned terraces and licences that are part of at least one pair, under the warehouse's names."""
+    """The cleaned terraces and licences that are part of at least one pair, under the warehouse's names.
+
+    `grids` says how to spread the pairs of heavy premises. It costs a job the first time it is called.
+    """
 
     terraces: DataFrame
     licences: DataFrame
     grids: Callable[[], Sequence[Grid]]
 
     @classmethod
-    def of(cls, raw_terraces: DataFrame, raw_licences: DataFrame, carry: Sequence[str] = ()) -> Self:
-        """Declare the batch of two raw registers. The licence columns in `carry` pass through untouched."""
+    def of(
+        cls, raw_terraces: DataFrame, raw_licences: DataFrame, scratch: Scratch | None = None, carry: Sequence[str] = ()
+    ) -> Self:
+        """The batch of two raw registers. The licence columns in `carry` pass through untouched.
+
+        With `scratch`, both sides are computed now and kept there, for loads that use them several times.
+        """
         raw_terraces = require_columns(raw_terraces, TERRACE_INPUT, "terraces").select(*TERRACE_INPUT)
         raw_licences = require_columns(raw_licences, LICENCE_INPUT, "licences").select(*LICENCE_INPUT, *carry)
-        terrace_side = terraces.prepare(pairs.terraces_with_licence(raw_terraces, raw_licences))
-        licence_side = licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces))
-        return cls(
-            normalise_text(terrace_side, sites.MISSING_TEXT).withColumnsRenamed(TERRACE_NAMES),
-            normalise_text(licence_side, sites.MISSING_TEXT, exclude=carry).withColumnsRenamed(LICENCE_NAMES),
-            lambda: plan_grids(raw_terraces, raw_licences, pairs.KEY),
-        )
-
-    def kept_in(self, scratch: Scratch) -> Self:
-        """The same batch computed once, for loads that use it several times."""
-        terrace_side, licence_side, grids = together(
-            scratch.spark, lambda: scratch.keep(self.terraces), lambda: scratch.keep(self.licences), self.grids
-        )
-        return replace(self, terraces=terrace_side, licences=licence_side, grids=lambda: grids)
+
+        paired = licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces))
+        licence_side = normalise_text(paired, sites.MISSING_TEXT, exclude=carry).withColumnsRenamed(LICENCE_NAMES)
+        if scratch:
+            licence_side = scratch.keep(licence_side)
+
+        licensed = licence_side if scratch else licences.screen(raw_licences).accepted
+        paired = terraces.prepare(matching(raw_terraces, licensed, pairs.KEY))
+        terrace_side = normalise_text(paired, sites.MISSING_TEXT).withColumnsRenamed(TERRACE_NAMES)
+        grids = cache(partial(plan_grids, raw_terraces, licensed, pairs.KEY))
+        if scratch:
+            terrace_side, _ = together(scratch.spark, partial(scratch.keep, terrace_side), grids)
+        return cls(terrace_side, licence_side, grids)
 
     def pairs(self) -> DataFrame:
         """One row per fact, with all columns of both sides."""
@@ -68,12 +76,16 @@ class FactBatch:
         return tiled_join(*parts, pairs.KEY, self.grids()).select(*dimension.attributes)
 
     def with_keys(self, members: MemberSource, dimensions: Sequence[Dimension] = KEYED_DIMENSIONS) -> Self:
-        """Add each dimension's key to the side that has its attributes. It is null where no member matches."""
+        """Add each dimension's key to the side that has its attributes. It is null where no member matches.
+
+        `members` must give each member once.
+        """
 
         def keyed(side: DataFrame) -> DataFrame:
             for dimension in dimensions:
                 if set(dimension.attributes) <= set(side.columns):
-                    side = look_up_key(side, members(dimension), dimension.attributes, dimension.key)
+                    keys = members(dimension).select(dimension.key, *dimension.attributes)
+                    side = attach(side, keys, dimension.attributes)
             return side
 
         return replace(self, terraces=keyed(self.terraces), licences=keyed(self.licences))

@@ -54,9 +54,16 @@ class Warehouse:
         self.extend_dimensions(batch)
         return self.fact_table.commit(self.stage_facts(batch, beyond_stored=True))
 
-    def publish(self, batch: FactBatch) -> int:
-        """Append all facts of a batch if the dimensions, as they are, know all their members."""
-        return self.fact_table.commit(self.stage_facts(batch))
+    def publish(self, batch: FactBatch, name: str) -> int:
+        """Append all facts of a batch if the dimensions, as they are, know all their members.
+
+        Returns their number. A batch that was published under this name before is not appended again.
+        """
+        mark = f"batch {name}"
+        if mark not in self.fact_table.version().marks:
+            part = self.stage_facts(batch)
+            self.fact_table.commit(part, marks={mark: part.n_rows})
+        return self.fact_table.version().marks[mark]
 
     def extend_dimensions(self, batch: FactBatch, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
         """Add the batch's new members to several dimensions at once."""

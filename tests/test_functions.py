@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.addresses import standard_street
 from kerbstone.functions.dates import calendar_date, parse_date
 from kerbstone.functions.numbers import log_scaled, parse_integer, parse_number, ratio
-from kerbstone.functions.text import clean, clean_elements, is_blank, words
+from kerbstone.functions.text import clean, clean_elements, clean_or_null, is_blank, words
 from kerbstone.functions.validity import strictly
 from kerbstone.session import small_table
 from tests.support import assert_same_rows, overridden
@@ -97,4 +97,4 @@ def test_street_types_are_spelt_out(spark):
         "Plaza": "plaza",
         " ": None,
     }
-    check(spark, standard_street, cases)
+    check(spark, lambda name: standard_street(clean_or_null(name)), cases)

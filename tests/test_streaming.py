@@ -12,129 +12,134 @@ from pyspark.errors import StreamingQueryException
 from kerbstone.sources.families import LICENCES
 from kerbstone.sources.landing import LandedFiles
 from kerbstone.sources.tables import read_table
-from kerbstone.storage.table import Table
-from kerbstone.streaming.feeds import drain, read_feed
+from kerbstone.streaming.backfill import backfill
+from kerbstone.streaming.feeds import LICENCE_FEED, PREMISES_FEED, TERRACE_FEED, Feed
 from kerbstone.streaming.files import SnapshotIntake
-from kerbstone.streaming.licences import FirstLicences, IntakeQuality, MergedRows, stream_intake_quality
+from kerbstone.streaming.job import StreamJob
+from kerbstone.streaming.licences import FirstLicences, IntakeQuality, MergedLicences, stream_intake_quality
 from kerbstone.streaming.terraces import AreaReport, CurrentTerraces
 from kerbstone.streaming.waiting import LicencesAwaitingPremises
 from kerbstone.streaming.warehouse import LiveWarehouse
 from kerbstone.warehouse.model import DATE
-from tests.support import rows_of, sample_table, write_files, write_source
+from tests.support import assert_matches_sql, rows_of, sample_table, write_files, write_source
 
 NOON = datetime(2022, 4, 2, 12)
 
 
 class Inbox:
-    """A folder in which files with the columns of a sample table arrive."""
+    """A folder in which the files of a feed arrive."""
 
-    def __init__(self, spark, sample: str, parent: Path, table: str):
-        self._folder, self._schema = parent / table, sample_table(table).schema
+    def __init__(self, spark, parent: Path, feed: Feed):
+        self._folder, self._schema = parent / feed.table, sample_table(feed.table).schema
         self._folder.mkdir()
-        self.feed = read_feed(spark, self._folder, read_table(spark, sample, table).schema)
+        self.stream = feed.read(spark, self._folder)
 
     def land(self, *rows: dict) -> None:
-        pq.write_table(pa.Table.from_pylist(list(rows), self._schema), self._folder / f"{uuid4().hex}.parquet")
+        hidden = self._folder / ".arriving"
+        pq.write_table(pa.Table.from_pylist(list(rows), self._schema), hidden)
+        hidden.rename(self._folder / f"{uuid4().hex}.parquet")
 
 
 @pytest.fixture
-def inbox(spark, sample, tmp_path):
-    return lambda table: Inbox(spark, sample, tmp_path, table)
+def licences(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path, LICENCE_FEED)
 
 
 @pytest.fixture
-def crash(spark, monkeypatch):
-    """Run a stream that dies right after committing to a table, so that its restart replays the batch."""
+def terraces(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path, TERRACE_FEED)
 
-    def run(writer, after_committing: Table) -> None:
-        commit = Table.commit
 
-        def commit_and_die(table, *arguments, **options):
-            n_rows = commit(table, *arguments, **options)
-            if table.path == after_committing.path:
-                raise ConnectionError("simulated crash")
-            return n_rows
+def crash(job: StreamJob, run) -> None:
+    """Let a run die after it has stored a batch but before the checkpoint says so. The restart replays the batch."""
+    store = job.store
 
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="simulated crash"):
-            patched.setattr(Table, "commit", commit_and_die)
-            drain(spark, writer)
+    def store_and_die(batch, batch_id):
+        store(batch, batch_id)
+        raise ConnectionError("simulated crash")
 
-    return run
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="simulated crash"):
+        patched.setattr(job, "store", store_and_die)
+        run()
 
 
-def test_merged_rows_recognise_a_repeat_however_late_it_comes(spark, target, inbox, crash):
-    job, licences = MergedRows(target, "licences"), inbox("licences_next")
+def test_merged_rows_recognise_a_repeat_however_late_it_comes(target, licences):
+    job = MergedLicences(target)
     licences.land({"row_no": 1, "rotulo": "Bar"}, {"row_no": 2, "rotulo": "Bar"}, {"row_no": 3})
-    crash(job.writer(licences.feed), job.table)
+    crash(job, lambda: job.catch_up(licences.stream))
     licences.land({"row_no": 4, "rotulo": "Bar"}, {"row_no": 5, "ref_licencia": "Bar"}, {"row_no": 6})
-    drain(spark, job.writer(licences.feed))
-    assert rows_of(job.table.read().select("rotulo", "ref_licencia")) == [(None, None), (None, "Bar"), ("Bar", None)]
+    job.catch_up(licences.stream)
+    assert rows_of(job.read().select("rotulo", "ref_licencia")) == [(None, None), (None, "Bar"), ("Bar", None)]
 
 
-def test_a_late_first_row_replaces_the_winner(spark, target, inbox, crash):
-    job, licences = FirstLicences(target), inbox("licences_next")
-    unreadable = {"row_no": 1, "id_local": 1, "fecha_dec_lic": "soon"}
+def test_a_late_first_row_replaces_the_winner(target, licences):
+    job, unreadable = FirstLicences(target), {"row_no": 1, "id_local": 1, "fecha_dec_lic": "soon"}
     licences.land({"row_no": 5, "id_local": 1}, {"row_no": 6, "id_local": 2}, unreadable)
-    crash(job.writer(licences.feed), job.winners.table)
+    crash(job, lambda: job.catch_up(licences.stream))
     licences.land({"row_no": 2, "id_local": 1}, {"row_no": 7, "id_local": 2}, unreadable)
-    drain(spark, job.writer(licences.feed))
-    assert rows_of(job.winners.read().select("row_no", "id_local")) == [(2, 1), (6, 2)]
+    job.catch_up(licences.stream)
+    assert rows_of(job.read().select("row_no", "id_local")) == [(2, 1), (6, 2)]
     assert rows_of(job.rejected.read().select("row_no", "reason")) == [(1, "unreadable fecha_dec_lic")]
 
 
-def test_intake_counters_survive_a_replayed_batch(spark, target, inbox, crash):
-    job, licences = IntakeQuality(target), inbox("licences_next")
-    quarter = timedelta(minutes=15)
+def test_intake_counters_survive_a_replayed_batch(target, licences):
+    job, quarter = IntakeQuality(target), timedelta(minutes=15)
     licences.land({"landed_at": NOON}, {"landed_at": NOON + quarter})
-    crash(job.writer(licences.feed), job.counters.table)
+    crash(job, lambda: job.catch_up(licences.stream))
     licences.land({"landed_at": NOON + quarter - timedelta(microseconds=1)})
-    drain(spark, job.writer(licences.feed))
-    assert rows_of(job.counters.read().select("window_start", "n_rows")) == [(NOON, 2), (NOON + quarter, 1)]
+    job.catch_up(licences.stream)
+    assert rows_of(job.read().select("window_start", "n_rows")) == [(NOON, 2), (NOON + quarter, 1)]
 
 
-def test_a_late_old_snapshot_overwrites_nothing(spark, target, inbox):
-    job, terraces = CurrentTerraces(target), inbox("terrace_snapshots")
-    for row_no, month, tables in [(9, 202204, None), (1, 202107, 4)]:
-        terraces.land({"id_terraza": 1, "row_no": row_no, "snapshot_month": month, "mesas_es": tables})
-        drain(spark, job.writer(terraces.feed))
-    assert rows_of(job.current.read().select("snapshot_month", "mesas_es")) == [(202204, None)]
+def test_a_late_old_snapshot_overwrites_nothing_in_a_running_stream(target, terraces):
+    job = CurrentTerraces(target)
+    query = job.start(terraces.stream)
+    try:
+        for row_no, month, tables in [(9, 202204, None), (1, 202107, 4)]:
+            terraces.land({"id_terraza": 1, "row_no": row_no, "snapshot_month": month, "mesas_es": tables})
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    job.catch_up(terraces.stream)
+    assert rows_of(job.read().select("snapshot_month", "mesas_es")) == [(202204, None)]
 
 
-def test_the_area_report_counts_a_row_once_across_batches(spark, target, inbox, crash):
-    job, terraces = AreaReport(target), inbox("terrace_snapshots")
+def test_the_area_report_counts_a_row_once_across_batches(target, terraces):
+    job = AreaReport(target)
     row = {"row_no": 1, "snapshot_month": 202107, "desc_barrio_local": "Sol", "superficie_es": "1,5"}
     terraces.land(row)
-    drain(spark, job.writer(terraces.feed))
-    assert rows_of(job.report.read().drop("batch_id")) == [(202107, "Sol", 1, 3.0)]
+    job.catch_up(terraces.stream)
+    assert rows_of(job.read()) == [(202107, "Sol", 1, 3.0)]
     terraces.land(row, {**row, "row_no": 2})
-    crash(job.writer(terraces.feed), job.report.table)
-    drain(spark, job.writer(terraces.feed))
-    assert rows_of(job.report.read().drop("batch_id")) == [(202107, "Sol", 2, 6.0)]
+    crash(job, lambda: job.catch_up(terraces.stream))
+    job.catch_up(terraces.stream)
+    assert rows_of(job.read()) == [(202107, "Sol", 2, 6.0)]
 
 
-def test_licences_wait_for_their_premises_and_take_the_earliest_record(spark, target, inbox):
-    job, licences, premises = LicencesAwaitingPremises(target), inbox("licences_next"), inbox("premises_next")
+def test_licences_wait_for_their_premises_and_take_the_earliest_record(spark, tmp_path, target, licences):
+    job, premises = LicencesAwaitingPremises(target), Inbox(spark, tmp_path, PREMISES_FEED)
 
     def state() -> list[tuple]:
-        drain(spark, job.writer(licences.feed, premises.feed))
+        job.catch_up(licences.stream, premises.stream)
         return rows_of(job.read().select("row_no", "premises_row_no", "wait_seconds"))
 
     licences.land({"row_no": 1, "id_local": 1, "landed_at": NOON}, {"row_no": 2, "landed_at": NOON})
     assert state() == [(1, None, None), (2, None, None)]
-    premises.land({"row_no": 8, "id_local": 1, "landed_at": NOON + timedelta(seconds=1.9)}, {"row_no": 7, "landed_at": NOON})
+    premises.land({"row_no": 8, "id_local": 1, "landed_at": NOON + timedelta(seconds=1.9)})
+    premises.land({"row_no": 7, "landed_at": NOON})
     assert state() == [(1, 8, 1), (2, None, None)]
     premises.land({"row_no": 9, "id_local": 1, "landed_at": NOON - timedelta(days=1)})
     assert state() == [(1, 9, 0), (2, None, None)]
 
 
-def test_a_late_first_licence_replaces_its_facts_and_members_keep_their_keys(spark, tmp_path, target, inbox, crash):
+def test_a_late_first_licence_replaces_its_facts_and_members_keep_their_keys(spark, tmp_path, target, licences):
     source = write_source(tmp_path / "source", terraces=[{"id_local": 1}, {"id_local": 1}])
-    job, licences = LiveWarehouse(target, read_table(spark, source, "terraces")), inbox("licences_next")
+    job = LiveWarehouse(target, read_table(spark, source, "terraces"))
     licences.land({"row_no": 5, "id_local": 1, "fecha_dec_lic": "2/2/2022"})
-    drain(spark, job.writer(licences.feed))
+    job.catch_up(licences.stream)
     licences.land({"row_no": 3, "id_local": 1, "fecha_dec_lic": "1/1/2021"})
-    crash(job.writer(licences.feed), job.facts.table)
-    drain(spark, job.writer(licences.feed))
+    crash(job, lambda: job.catch_up(licences.stream))
+    job.catch_up(licences.stream)
     facts = job.read().select("terrace_row_no", "licence_row_no", "fecha")
     assert rows_of(facts) == [(1, 3, date(2021, 1, 1)), (2, 3, date(2021, 1, 1))]
     assert rows_of(job.warehouse.members(DATE).select("id_fecha", "anio")) == [(1, 2022), (2, 2021)]
@@ -143,19 +148,19 @@ def test_a_late_first_licence_replaces_its_facts_and_members_keep_their_keys(spa
 def test_raw_files_are_read_once_each_by_their_own_header(spark, tmp_path, target):
     folder = write_files(tmp_path / "in", {"Licencias_Locales_1.csv": [b"id_local;rotulo", b"1;Bar", b"uno;Bar"]})
     intake = SnapshotIntake(target, LandedFiles(spark, folder), LICENCES)
-    drain(spark, intake.writer())
+    intake.catch_up(intake.arrivals())
     later = {
         "Licencias_Locales_1.csv": [b"id_local", b"99"],
         "Licencias_Locales_2.csv": [b"rotulo;id_local", b"Bar;1", b"Bar;2"],
         "Copia_Licencias_Locales_2.csv": [b"id_local", b"98"],
     }
     write_files(tmp_path / "in", later)
-    drain(spark, intake.writer())
-    assert rows_of(intake.merged.table.read().select("id_local", "rotulo")) == [(1, "Bar"), (2, "Bar")]
+    intake.catch_up(intake.arrivals())
+    assert rows_of(intake.read().select("id_local", "rotulo")) == [(1, "Bar"), (2, "Bar")]
     assert rows_of(intake.rejected.read().select("line_no", "reason")) == [(3, "unreadable id_local")]
 
 
-def test_a_second_backfill_delivers_nothing_again(spark, sample, target):
-    first = rows_of(stream_intake_quality(spark, sample, target.path))
-    assert target.table("intake_quality").version().number == 3
-    assert rows_of(stream_intake_quality(spark, sample, target.path)) == first
+def test_an_interrupted_backfill_goes_on_with_the_deliveries_that_it_planned(spark, sample, target):
+    job = IntakeQuality(target)
+    crash(job, lambda: backfill(job, sample, n_deliveries=2))
+    assert_matches_sql(backfill(job, sample, n_deliveries=5), stream_intake_quality, sample)

@@ -28,7 +28,7 @@ def batches(spark, tmp_path_factory) -> tuple[FactBatch, FactBatch]:
         licences=[licence("A", "Bar"), licence("A", "BAR"), licence("Gone", "Bar", None)],
         licences_next=[licence("A", "Bar"), licence("A", "BAR"), licence("A", "bar"), licence("New", "Bar", "10/10/1582")],
     )
-    return tuple(read_batch(spark, source, name).kept_in(Scratch(spark)) for name in ("licences", "licences_next"))
+    return tuple(read_batch(spark, source, name, Scratch(spark)) for name in ("licences", "licences_next"))
 
 
 def test_a_refresh_keeps_keys_and_appends_only_surplus_facts(target, batches):
@@ -48,12 +48,19 @@ def test_a_batch_with_an_unknown_member_is_refused_whole(target, batches):
     warehouse.load(first)
     before = warehouse.fact_table.version()
     with pytest.raises(UnresolvedFactsError, match="1 facts"):
-        warehouse.publish(later)
+        warehouse.publish(later, "may")
     assert warehouse.fact_table.version() == before
     set_aside = target.quarantine(FACT_TABLE).read().select("licence_row_no", "reason")
     assert rows_of(set_aside) == [(4, "no member in dim_fecha, dim_licencia")]
 
 
+def test_a_named_batch_is_published_once(target, batches):
+    warehouse, batch = Warehouse(target), batches[0]
+    warehouse.extend_dimensions(batch)
+    assert [warehouse.publish(batch, "april") for _ in range(2)] == [3, 3]
+    assert warehouse.facts().count() == 3
+
+
 def test_a_second_attempt_finishes_a_load_without_touching_finished_tables(target, batches):
     batch = batches[0]
     attempt = ResumableLoad(Warehouse(target), "april").attempt(batch)
