@@ -48,7 +48,7 @@ def _run(job: Job, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kerbstone", description="Clean, integrate and warehouse municipal registers.")
+    parser = argparse.ArgumentParser("kerbstone", description="Clean, integrate and warehouse municipal registers.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job")

@@ -27,6 +27,11 @@ def date_parts(date: ColumnOrName) -> tuple[Column, Column, Column]:
     return F.dayofmonth(column(date)), F.month(column(date)), F.year(column(date))
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The whole seconds from one clock time to another, whatever the session's time zone."""
+    return (column(end) - column(start)).cast("bigint")
+
+
 def month_number(date: ColumnOrName) -> Column:
     """A count of calendar months, so that consecutive months differ by one across years too."""
     return F.year(column(date)) * 12 + F.month(column(date))

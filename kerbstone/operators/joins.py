@@ -2,8 +2,8 @@
 
 A hot key on one side is left to adaptive execution, which splits its shuffle partition. It does so only
 if both sides are shuffled for the join itself. A plain join to an aggregate misses that, as it reuses the
-aggregate's partitioning; a null-safe join always qualifies. For keys that are frequent on both sides, see
-`kerbstone.operators.tiling`.
+aggregate's partitioning. A null-safe join qualifies, unless one side comes straight out of another such join
+on the same key. For keys that are frequent on both sides, see `kerbstone.operators.tiling`.
 """
 
 from collections.abc import Sequence

@@ -37,7 +37,8 @@ def sigma_clip(
         return F.when(~column(value).between(cut["_low"], cut["_high"]), cut["_pass"])
 
     cuts = stack(passes).groupBy(column(group)).agg(F.collect_list(F.struct("_pass", "_low", "_high")).alias("_cuts"))
-    return attach(rows, cuts, [group]).withColumn(removed_in, F.array_min(F.transform("_cuts", excluding_pass))).drop("_cuts")
+    first_excluding_pass = F.array_min(F.transform("_cuts", excluding_pass))
+    return attach(rows, cuts, [group]).withColumn(removed_in, first_excluding_pass).drop("_cuts")
 
 
 def _narrowed(remaining: DataFrame, group: str, sigmas: float, tolerance: float) -> DataFrame:

@@ -82,7 +82,8 @@ def _split(sites: DataFrame, crowds: DataFrame, measures: Measures) -> DataFrame
         return F.coalesce(F.rint(F.try_divide(F.col(axis) - low, high - low) * (SPLITS_PER_AXIS - 1)), F.lit(0.0))
 
     crowded = null_safe_join(sites, crowds.drop(*measures), _CELL)
-    return crowded.select("x", "y", *measures, F.col("_crowd").alias("_parent"), _pair(*map(index, "xy")).alias("_cell"))
+    sub_cell = _pair(index("x"), index("y"))
+    return crowded.select("x", "y", *measures, F.col("_crowd").alias("_parent"), sub_cell.alias("_cell"))
 
 
 def _pair(first: Column, second: Column) -> Column:

@@ -30,13 +30,16 @@ class Grid(NamedTuple):
     right_slices: int
 
 
-def plan_grids(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE) -> list[Grid]:
+def plan_grids(
+    left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE
+) -> list[Grid]:
     """Grids for the heaviest keys, at most `MAX_TILED_KEYS`, from one pass over the key columns.
 
     Grids affect only how work is spread, so they may be planned on cheaper, rougher forms of the two sides.
     """
     sides = left.select(_key(on).alias("key"), F.lit(True).alias("is_left")).union(right.select(_key(on), F.lit(False)))
-    sizes = sides.groupBy("key").agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+    is_left = F.col("is_left")
+    sizes = sides.groupBy("key").agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
     n_pairs = F.col("n_left").cast("double") * F.col("n_right")
     heavy = sizes.where(n_pairs > pairs_per_tile).orderBy(n_pairs.desc()).limit(MAX_TILED_KEYS)
     return [

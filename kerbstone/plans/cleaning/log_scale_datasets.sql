@@ -6,7 +6,8 @@ WITH cells AS (
     UNION ALL
     SELECT 'licences', row_no, column_name, amount
     FROM (SELECT * REPLACE (@read_coordinates) FROM licences)
-    UNPIVOT INCLUDE NULLS (amount FOR column_name IN (id_local, num_edificio, coordenada_x_local, coordenada_y_local, aforo))
+    UNPIVOT INCLUDE NULLS (amount
+                           FOR column_name IN (id_local, num_edificio, coordenada_x_local, coordenada_y_local, aforo))
     UNION ALL
     SELECT 'books', row_no, 'page_count', page_count FROM books
 )

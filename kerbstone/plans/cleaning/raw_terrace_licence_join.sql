@@ -1 +1,3 @@
-SELECT x.id_local, @suffixed(x), @suffixed(y) FROM terraces x JOIN licences y ON x.id_local IS NOT DISTINCT FROM y.id_local
+SELECT x.id_local, @suffixed(x), @suffixed(y)
+FROM terraces x
+JOIN licences y ON x.id_local IS NOT DISTINCT FROM y.id_local

@@ -25,7 +25,8 @@ def drop_sparse_columns(spark: SparkSession, source: str, target: str | None = N
         return [(dataset, name, profile.n_rows, n, name not in sparse) for name, n in profile.n_filled.items()]
 
     decisions = [decision for of_dataset in for_each(spark, store, DATASETS) for decision in of_dataset]
-    return small_table(spark, decisions, "dataset string, column_name string, n_rows bigint, n_filled bigint, kept boolean")
+    schema = "dataset string, column_name string, n_rows bigint, n_filled bigint, kept boolean"
+    return small_table(spark, decisions, schema)
 
 
 def sparse_column_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,7 @@
-WITH terraces AS MATERIALIZED (SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_no, * FROM (@ingest_terraces_csv)),
-     licences AS MATERIALIZED (SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_no, * FROM (@ingest_licences_csv))
+WITH terraces AS MATERIALIZED (SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_no, *
+                               FROM (@ingest_terraces_csv)),
+     licences AS MATERIALIZED (SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_no, *
+                               FROM (@ingest_licences_csv))
 SELECT 'prepare_terraces' AS job_name, count(*) AS n_rows FROM @prepared_terraces
 UNION ALL SELECT 'dedup_licences', count(*) FROM @kept_licences(licences)
 UNION ALL SELECT 'clean_books', count(*) FROM (@ingest_books_jsonl)

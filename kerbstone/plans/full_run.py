@@ -12,7 +12,7 @@ from kerbstone.operators.snapshots import stack
 from kerbstone.plans.cleaning.datasets import store_clean_books, store_deduplicated_licences, store_prepared_terraces
 from kerbstone.plans.cleaning.integration import store_integrated
 from kerbstone.plans.cleaning.scaling import SCALED_COPIES, store_scaled, store_scaled_premises
-from kerbstone.plans.intake.ingest import load_family
+from kerbstone.plans.intake.ingest import FamilyLoader
 from kerbstone.plans.reports.areas import store_area_report
 from kerbstone.plans.snapshots.consolidation import store_merged
 from kerbstone.session import for_each, small_table, together
@@ -25,12 +25,15 @@ from kerbstone.warehouse import model
 from kerbstone.warehouse.batch import FactBatch
 from kerbstone.warehouse.store import Warehouse
 
-_DIMENSION_JOBS = {
-    "load_dim_date": model.DATE,
-    "load_dim_licence": model.LICENCE,
-    "load_dim_location": model.LOCATION,
-    "load_dim_terrace": model.TERRACE,
-    "load_dim_premises": model.PREMISES,
+Datasets = Mapping[str, DataFrame]
+
+_WAREHOUSE_TABLES = {
+    "load_dim_date": model.DATE.name,
+    "load_dim_licence": model.LICENCE.name,
+    "load_dim_location": model.LOCATION.name,
+    "load_dim_terrace": model.TERRACE.name,
+    "load_dim_premises": model.PREMISES.name,
+    "load_star_schema": model.FACT_TABLE,
 }
 
 
@@ -41,28 +44,18 @@ def etl_full_run(spark: SparkSession, source: str, target: str | None = None) ->
     the same target replaces every output and keeps the dimension keys. Returns the stored rows per job.
     """
     landing, output = open_landing(spark, source), Target(spark, target)
-    ingested = for_each(spark, lambda family: load_family(landing, family, output), FAMILIES)
+    loaded = for_each(spark, lambda family: FamilyLoader(landing, family, output).load_all(), FAMILIES)
+    ingested = {family.dataset: rows for family, rows in zip(FAMILIES, loaded, strict=True)}
     with Scratch(spark) as scratch:
-        raw = _in_file_order(dict(zip((family.dataset for family in FAMILIES), ingested, strict=True)), scratch)
-        jobs = {
-            "prepare_terraces": partial(store_prepared_terraces, raw["terraces"], output),
-            "dedup_licences": partial(store_deduplicated_licences, raw["licences"], output),
-            "clean_books": partial(store_clean_books, raw["books"], output),
-            "log_scale_premises": partial(store_scaled_premises, raw["premises"], output),
-            "integrate_licences_terraces": partial(store_integrated, raw["terraces"], raw["licences"], output),
-            "area_by_neighbourhood": partial(store_area_report, raw["terraces"], output),
-            "load_star_schema": partial(_store_star_schema, raw["terraces"], raw["licences"], output, scratch),
-        }
-        scaled_copies = (partial(store_scaled, raw[dataset], dataset, output) for dataset in SCALED_COPIES)
-        merges = (partial(store_merged, dataset, {dataset: rows}, output) for dataset, rows in _by_file(ingested).items())
-        stored = dict(zip(jobs, together(spark, *jobs.values(), *scaled_copies, *merges), strict=False))
-
-    stored |= {job: output.table(dimension.name) for job, dimension in _DIMENSION_JOBS.items()}
-    counts = [(job, table.version().n_rows) for job, table in stored.items()]
+        raw = _in_file_order(ingested, scratch)
+        cleaned, warehoused, _ = together(
+            spark, lambda: _clean(raw, output), lambda: _load(raw, output, scratch), lambda: _merge(ingested, output)
+        )
+    counts = [(job, table.version().n_rows) for job, table in (cleaned | warehoused).items()]
     return small_table(spark, counts, "job_name string, n_rows bigint")
 
 
-def _in_file_order(ingested: Mapping[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
+def _in_file_order(ingested: Datasets, scratch: Scratch) -> Datasets:
     """Replace file name and line number by a `row_no` that sorts the same way and is cheap to shuffle."""
     lines = stack(rows.select(*LINE_ID) for rows in ingested.values())
     lengths = lines.groupBy("file_name").agg(F.max("line_no").alias("n_lines"))
@@ -76,14 +69,32 @@ def _in_file_order(ingested: Mapping[str, DataFrame], scratch: Scratch) -> dict[
     }
 
 
-def _by_file(ingested: list[DataFrame]) -> dict[str, DataFrame]:
-    return {
-        family.dataset: rows.drop("line_no").withColumnRenamed("file_name", "source_file")
-        for family, rows in zip(FAMILIES, ingested, strict=True)
+def _clean(raw: Datasets, target: Target) -> dict[str, Table]:
+    """Store the cleaned, log-scaled and integrated tables and the area report."""
+    jobs = {
+        "prepare_terraces": partial(store_prepared_terraces, raw["terraces"], target),
+        "dedup_licences": partial(store_deduplicated_licences, raw["licences"], target),
+        "clean_books": partial(store_clean_books, raw["books"], target),
+        "log_scale_premises": partial(store_scaled_premises, raw["premises"], target),
+        "integrate_licences_terraces": partial(store_integrated, raw["terraces"], raw["licences"], target),
+        "area_by_neighbourhood": partial(store_area_report, raw["terraces"], target),
     }
+    scaled_copies = [partial(store_scaled, raw[dataset], dataset, target) for dataset in SCALED_COPIES]
+    tables = together(target.spark, *jobs.values(), *scaled_copies)
+    return dict(zip(jobs, tables[: len(jobs)], strict=True))
+
+
+def _load(raw: Datasets, target: Target, scratch: Scratch) -> dict[str, Table]:
+    """Load the five dimensions, then all facts or none."""
+    Warehouse(target).load(FactBatch.of(raw["terraces"], raw["licences"], scratch))
+    return {job: target.table(name) for job, name in _WAREHOUSE_TABLES.items()}
+
+
+def _merge(ingested: Datasets, target: Target) -> None:
+    """Store one table without repeated rows per family."""
 
+    def merge(dataset: str) -> None:
+        rows = ingested[dataset].drop("line_no").withColumnRenamed("file_name", "source_file")
+        store_merged(dataset, {dataset: rows}, target)
 
-def _store_star_schema(raw_terraces: DataFrame, raw_licences: DataFrame, target: Target, scratch: Scratch) -> Table:
-    warehouse = Warehouse(target)
-    warehouse.load(FactBatch.of(raw_terraces, raw_licences, scratch))
-    return warehouse.fact_table
+    for_each(target.spark, merge, ingested)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.joins import null_safe_join
 from kerbstone.operators.snapshots import stack
 from kerbstone.session import for_each, session_settings
-from kerbstone.sources.families import BOOKS, REGISTER_FAMILIES, RegisterFamily, family_of_file, month_of_file
+from kerbstone.sources.families import BOOKS, FAMILIES, REGISTER_FAMILIES, RegisterFamily, family_of_file, month_of_file
 from kerbstone.sources.json_lines import JSON_SETTINGS, field_types
 from kerbstone.sources.landing import open_landing
 from kerbstone.storage.scratch import materialise
@@ -16,7 +16,9 @@ def source_files_by_family(spark: SparkSession, source: str) -> DataFrame:
     """List every delivered file with its family, month and size. Stray files have no family."""
     size = F.length("raw_line")
     files = open_landing(spark, source).lines().groupBy("file_name")
-    sizes = files.agg(F.count("*").alias("n_lines"), F.count_if(size == 0).alias("n_empty"), F.sum(size).alias("n_bytes"))
+    sizes = files.agg(
+        F.count("*").alias("n_lines"), F.count_if(size == 0).alias("n_empty"), F.sum(size).alias("n_bytes")
+    )
     return sizes.select(
         "file_name", family_of_file().alias("file_family"), month_of_file().alias("snapshot_month"), *sizes.columns[1:]
     )
@@ -40,6 +42,15 @@ def infer_json_field_types(spark: SparkSession, source: str) -> DataFrame:
         return materialise(fields.agg(F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files")))
 
 
+def rejected_lines_by_reason(spark: SparkSession, source: str) -> DataFrame:
+    """Count the lines that a load would reject, per file and reason, to tell each supplier what to fix."""
+    landing = open_landing(spark, source)
+    with session_settings(spark, JSON_SETTINGS):
+        rejected = for_each(spark, lambda family: family.parse(landing.lines(family.prefix)).rejected, FAMILIES)
+        reasons = stack(rejected).groupBy("file_name", "reason")
+        return materialise(reasons.agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")))
+
+
 def snapshot_header_drift(spark: SparkSession, source: str) -> DataFrame:
     """Show which columns each delimited file adds, lacks or reorders compared with its family's first file."""
     landing = open_landing(spark, source)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import unmatched
-from kerbstone.session import for_each, session_settings, together
+from kerbstone.session import session_settings, together
 from kerbstone.sources.families import BOOKS, LICENCES, PREMISES, TERRACES, Family
-from kerbstone.sources.json_lines import JSON_SETTINGS
 from kerbstone.sources.landing import Landing, open_landing
+from kerbstone.storage.table import Table
 from kerbstone.storage.target import Target
 
 _INTAKE = "intake"
@@ -15,65 +15,86 @@ _INTAKE = "intake"
 
 def ingest_terraces_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the Latin-1 terrace files, whatever the order of their columns; one row per accepted line."""
-    return load_family(open_landing(spark, source), TERRACES, Target(spark, target)).drop(*TERRACES.optional)
+    loader = FamilyLoader(open_landing(spark, source), TERRACES, Target(spark, target))
+    return loader.load_all().drop(*TERRACES.optional)
 
 
 def ingest_premises_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load those Latin-1 premises files that no earlier run has loaded, and return the whole stored table."""
-    return load_new_files(open_landing(spark, source), PREMISES, Target(spark, target)).drop(*PREMISES.optional)
+    loader = FamilyLoader(open_landing(spark, source), PREMISES, Target(spark, target))
+    return loader.load_new().drop(*PREMISES.optional)
 
 
 def ingest_licences_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the UTF-8 licence files of all months into one table; one row per accepted line."""
-    return load_family(open_landing(spark, source), LICENCES, Target(spark, target)).drop(*LICENCES.optional)
+    loader = FamilyLoader(open_landing(spark, source), LICENCES, Target(spark, target))
+    return loader.load_all().drop(*LICENCES.optional)
 
 
 def ingest_books_jsonl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the catalogue's JSON Lines files. A field of the wrong type becomes null and its book stays."""
-    return load_family(open_landing(spark, source), BOOKS, Target(spark, target))
-
-
-def load_family(landing: Landing, family: Family, target: Target) -> DataFrame:
-    """Replace a family's table and quarantine with what its files hold now, and return the table."""
-    table, quarantine = target.table(family.dataset), target.quarantine(f"{family.dataset}_lines")
-    with session_settings(target.spark, JSON_SETTINGS if family is BOOKS else {}):
-        accepted, rejected = family.parse(landing.lines(family.prefix))
-        counts = together(target.spark, lambda: table.replace(accepted), lambda: quarantine.replace(rejected))
-    target.log("ingest", dataset=family.dataset, n_rows=counts[0], n_rejected=counts[1])
-    return table.read()
-
-
-def load_new_files(landing: Landing, family: Family, target: Target) -> DataFrame:
-    """Append the files of a family that are not loaded yet, and return the whole table.
-
-    A run first records its files in a ledger, under an intake number, and commits that number again with
-    the rows. A run that died in between is finished by the next one, so no file is lost or loaded twice.
-    """
-    ledger = target.table(f"{family.dataset}_files")
-    outputs = target.table(family.dataset), target.quarantine(f"{family.dataset}_lines")
-
-    def finish_latest_intake() -> None:
-        intake = ledger.version().number
-        behind = [index for index, table in enumerate(outputs) if table.version().marks.get(_INTAKE, 0) < intake]
-        if not behind:
-            return
-        parsed = family.parse(landing.lines(family.prefix, only=ledger.read().where(F.col(_INTAKE) == intake)))
-
-        def store(index: int) -> None:
-            # The first intake covers every file, so it supersedes whatever a full load left in the table.
-            outputs[index].commit(outputs[index].stage(parsed[index]), replace=intake == 1, marks={_INTAKE: intake})
-
-        for_each(target.spark, store, behind)
-
-    finish_latest_intake()
-    files = landing.file_names(family.prefix)
-    if ledger.exists():
-        files = unmatched(files, ledger.read(), ["file_name"])
-    new_files = ledger.stage(files.withColumn(_INTAKE, F.lit(ledger.version().number + 1)))
-    if new_files.n_rows or not ledger.exists():
-        ledger.commit(new_files)
-        finish_latest_intake()
-    else:
-        new_files.folder.remove()
-    target.log("ingest", dataset=family.dataset, n_new_files=new_files.n_rows, n_rows=outputs[0].version().n_rows)
-    return outputs[0].read()
+    return FamilyLoader(open_landing(spark, source), BOOKS, Target(spark, target)).load_all()
+
+
+class FamilyLoader:
+    """Loads one family's accepted lines into its table and its rejected lines into its quarantine."""
+
+    def __init__(self, landing: Landing, family: Family, target: Target):
+        self._landing = landing
+        self._family = family
+        self._target = target
+        self._table = target.table(family.dataset)
+        self._quarantine = target.quarantine(f"{family.dataset}_lines")
+        self._ledger = target.table(f"{family.dataset}_files")
+
+    def load_all(self) -> DataFrame:
+        """Replace what is stored by what the files hold now, and return the table."""
+        with session_settings(self._target.spark, self._family.settings):
+            accepted, rejected = self._family.parse(self._landing.lines(self._family.prefix))
+            # Intake 0 says that the ledger no longer describes the stored rows.
+            together(
+                self._target.spark,
+                lambda: self._table.replace(accepted, {_INTAKE: 0}),
+                lambda: self._quarantine.replace(rejected, {_INTAKE: 0}),
+            )
+        return self._report()
+
+    def load_new(self) -> DataFrame:
+        """Append the files that are not loaded yet, and return the whole table.
+
+        A run first enters its new files in a ledger under the next intake number. Table and quarantine each
+        commit their rows together with the last intake that they hold, and catch up from there. So whenever
+        a run dies, the next one neither loses a file nor loads one twice.
+        """
+        self._enter_new_files()
+        with session_settings(self._target.spark, self._family.settings):
+            for held in {_last_intake(self._table), _last_intake(self._quarantine)} - {self._ledger.version().number}:
+                self._catch_up(held)
+        return self._report()
+
+    def _enter_new_files(self) -> None:
+        files = self._landing.file_names(self._family.prefix)
+        if self._ledger.exists():
+            files = unmatched(files, self._ledger.read(), ["file_name"])
+        if not (self._ledger.exists() and files.isEmpty()):
+            self._ledger.append(files.withColumn(_INTAKE, F.lit(self._ledger.version().number + 1)))
+
+    def _catch_up(self, held: int) -> None:
+        """Bring whichever outputs stop at the intake `held` up to the end of the ledger."""
+        files, marks = self._ledger.read().where(F.col(_INTAKE) > held), {_INTAKE: self._ledger.version().number}
+        accepted, rejected = self._family.parse(self._landing.lines(self._family.prefix, only=files))
+
+        def extend(output: Table, rows: DataFrame) -> None:
+            if _last_intake(output) == held:
+                output.commit(output.stage(rows), replace=not held, marks=marks)
+
+        together(self._target.spark, lambda: extend(self._table, accepted), lambda: extend(self._quarantine, rejected))
+
+    def _report(self) -> DataFrame:
+        n_rows, n_rejected = self._table.version().n_rows, self._quarantine.version().n_rows
+        self._target.log("ingest", dataset=self._family.dataset, n_rows=n_rows, n_rejected=n_rejected)
+        return self._table.read()
+
+
+def _last_intake(output: Table) -> int:
+    return output.version().marks.get(_INTAKE, 0)

@@ -31,7 +31,8 @@ def learn_page_counts(spark: SparkSession, source: str, target: str | None = Non
     )
     features = ("kind", "category", "status", "log_edition")
     output = Target(spark, target)
-    return regress_positive(with_split(rows, "known_pages"), features, "page_count", "predicted_pages", output, "page_counts")
+    rows = with_split(rows, "known_pages")
+    return regress_positive(rows, features, "page_count", "predicted_pages", output, "page_counts")
 
 
 def learn_book_category(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -49,8 +50,9 @@ def learn_book_category(spark: SparkSession, source: str, target: str | None = N
     if len(categories) < 2:
         scored = rows.withColumn("predicted_category", F.lit(min(categories, default=None)).cast("string"))
     else:
+        n_features = min(WORD_FEATURES, MAX_WEIGHTS // len(categories))
         stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=min(WORD_FEATURES, MAX_WEIGHTS // len(categories))),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=n_features),
             NaiveBayes(modelType="complement"),
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
         ]

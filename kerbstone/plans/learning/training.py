@@ -26,7 +26,8 @@ MAX_LOGARITHM = 700.0
 def with_split(rows: DataFrame, label: str) -> DataFrame:
     """Add `split_name`: 'unknown' without a label, 'holdout' for every fifth row number, otherwise 'train'."""
     held_out = F.col("row_no") % HOLDOUT_EVERY == 0
-    return rows.withColumn("split_name", F.when(F.isnull(label), "unknown").when(held_out, "holdout").otherwise("train"))
+    split_name = F.when(F.isnull(label), "unknown").when(held_out, "holdout").otherwise("train")
+    return rows.withColumn("split_name", split_name)
 
 
 def split(rows: DataFrame, name: str) -> DataFrame:

@@ -48,7 +48,8 @@ def member_values(raw_licences: DataFrame) -> DataFrame:
 
 def licences_without_member(spark: SparkSession, source: str) -> DataFrame:
     """List the paired licences of the later snapshot that the licence dimension of the first one lacks."""
-    later = read_batch(spark, source, "licences_next").licences.select("licence_row_no", "id_local", *LICENCE.attributes)
+    paired = read_batch(spark, source, "licences_next").licences
+    later = paired.select("licence_row_no", "id_local", *LICENCE.attributes)
     return unmatched(later, read_batch(spark, source).members(LICENCE), LICENCE.attributes)
 
 

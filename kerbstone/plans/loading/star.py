@@ -91,7 +91,9 @@ def resume_warehouse_load(
         load.finish(admit_batch(source, output, scratch))
     return stack(
         output.table(name).read().agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.lit(load.finished_in(name)).alias("finished_in")
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.lit(load.finished_in(name)).alias("finished_in"),
         )
         for name in LOAD_ORDER
     )

@@ -49,7 +49,7 @@ def standardise_addresses(spark: SparkSession, source: str, target: str | None =
 def standardise(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Standardise rows that have a `dataset` and the columns of `read_address`."""
     rows = rows.withColumn("loose_row", F.when(F.isnull("id_local"), F.struct("dataset", "row_no")))
-    places = _fill_from_neighbours(scratch.keep(_vote(rows)))
+    places = scratch.keep(_fill_from_neighbours(scratch.keep(_vote(rows))))
     stated = rows.select("dataset", "row_no", *_PLACE, F.struct(*PARTS).alias("own"))
     complete = F.least(*map(F.isnotnull, PARTS))
 

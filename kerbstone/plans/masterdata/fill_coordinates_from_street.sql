@@ -4,7 +4,8 @@ WITH parsed AS (
          FROM premises
      ),
      located AS (SELECT * FROM parsed WHERE x > 0 AND y > 0),
-     buildings AS (SELECT barrio, street, num_edificio, avg(x) AS x, avg(y) AS y FROM located WHERE num_edificio > 0 GROUP BY ALL),
+     buildings AS (SELECT barrio, street, num_edificio, avg(x) AS x, avg(y) AS y FROM located WHERE num_edificio > 0
+                   GROUP BY ALL),
      streets AS (SELECT barrio, street, avg(x) AS x, avg(y) AS y FROM located GROUP BY ALL)
 SELECT p.row_no, p.id_local, coalesce(own.x, b.x, s.x) AS x, coalesce(own.y, b.y, s.y) AS y,
        CASE WHEN own.x IS NOT NULL THEN 'own' WHEN b.x IS NOT NULL THEN 'building' WHEN s.x IS NOT NULL THEN 'street'

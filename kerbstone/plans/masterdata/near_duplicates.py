@@ -26,8 +26,9 @@ def near_duplicate_licences(spark: SparkSession, source: str, max_edits: int = M
     rows = materialise(evaluate_once(repeated, {"rotulo": clean_or_null("rotulo")}).dropna(subset="rotulo"))
 
     respelt = rows.groupBy(*identity, "rotulo").count().where(F.col("count") > 1)
+    with_itself = {"text_a": F.col("rotulo"), "text_b": F.col("rotulo"), "n_edits": F.lit(0)}
     name_pairs = close_texts(rows, identity, "rotulo", max_edits).unionByName(
-        respelt.select(*identity, F.col("rotulo").alias("text_a"), F.col("rotulo").alias("text_b"), F.lit(0).alias("n_edits"))
+        respelt.withColumns(with_itself).drop("rotulo", "count")
     )
     row_pairs = name_pairs
     for side in "ab":

@@ -37,7 +37,7 @@ def fill_coordinates_from_street(spark: SparkSession, source: str) -> DataFrame:
 
     `origin` says where a row's position comes from: 'own', 'building', 'street' or 'none'.
     """
-    raw = read_table(spark, source, "premises").select("row_no", "id_local", *_STREET, "num_edificio", *sites.COORDINATES)
+    raw = read_table(spark, source, "premises")
     rows = sites.with_point(raw)
     address = {**{name: clean_or_null(name) for name in _STREET}, "num_edificio": positive("num_edificio")}
     own, lost = rows.where(F.col("x").isNotNull()), rows.where(F.col("x").isNull())
@@ -69,6 +69,9 @@ def premises_linked_by_licence(spark: SparkSession, source: str) -> DataFrame:
 
     linked = connected_components(edges).withColumnRenamed("node", "id_local")
     groups = linked.groupBy("component").agg(F.min("id_local").alias("group_id"), F.count("*").alias("group_size"))
-    return attach(raw.select("id_local").dropna().distinct(), attach(linked, groups, ["component"]), ["id_local"]).select(
-        "id_local", F.coalesce("group_id", "id_local").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    all_premises = raw.select("id_local").dropna().distinct()
+    return attach(all_premises, attach(linked, groups, ["component"]), ["id_local"]).select(
+        "id_local",
+        F.coalesce("group_id", "id_local").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

@@ -1,5 +1,6 @@
 WITH ballots AS (
-         SELECT id_local, @filled(rotulo) AS rotulo, @filled(desc_situacion_local) AS status, @filled(desc_barrio_local) AS barrio
+         SELECT id_local, @filled(rotulo) AS rotulo, @filled(desc_situacion_local) AS status,
+                @filled(desc_barrio_local) AS barrio
          FROM (SELECT * FROM premises UNION ALL BY NAME SELECT * FROM terraces UNION ALL BY NAME SELECT * FROM licences)
          WHERE id_local IS NOT NULL
      ),
@@ -11,6 +12,7 @@ WITH ballots AS (
      )
 SELECT id_local, first(rotulo ORDER BY for_name DESC, rotulo) AS rotulo,
        first(status ORDER BY for_status DESC, status) AS desc_situacion_local,
-       first(barrio ORDER BY for_barrio DESC, barrio) AS desc_barrio_local, count(DISTINCT rotulo) AS n_names, count(*) AS n_rows
+       first(barrio ORDER BY for_barrio DESC, barrio) AS desc_barrio_local, count(DISTINCT rotulo) AS n_names,
+       count(*) AS n_rows
 FROM counted
 GROUP BY id_local

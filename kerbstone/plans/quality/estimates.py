@@ -41,7 +41,10 @@ def approx_dimension_sizes(spark: SparkSession, source: str) -> DataFrame:
     return (
         stack(sketches(dataset, raw) for dataset, raw in snapshots.items())
         .groupBy("dataset", "column_name")
-        .agg(F.sum("n_values").alias("n_values"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"))
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
     )
 
 
@@ -56,7 +59,7 @@ def approx_area_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_hot_premises(spark: SparkSession, source: str) -> DataFrame:
     """Spot the premises that hold about 1% or more of all licence rows and would dominate a join."""
-    most_frequent = F.call_function("approx_top_k", F.col("id_local"), F.lit(int(2 / HOT_SHARE)), F.lit(TRACKED_PREMISES))
+    most_frequent = F.expr(f"approx_top_k(id_local, {int(2 / HOT_SHARE)}, {TRACKED_PREMISES})")
     summary = read_table(spark, source, "licences").dropna(subset="id_local").agg(
         most_frequent.alias("candidates"), F.count("*").alias("total_rows")
     )

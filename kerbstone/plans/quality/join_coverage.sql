@@ -3,6 +3,7 @@ SELECT CASE WHEN l = 0 THEN 'terrace_only' WHEN t = 0 THEN 'licence_only' WHEN t
        count(*) AS n_keys, sum(t)::BIGINT AS n_terraces, sum(l)::BIGINT AS n_licences, sum(t * l)::BIGINT AS n_pairs,
        max(t * l)::BIGINT AS max_pairs
 FROM (SELECT sum(t) AS t, sum(l) AS l
-      FROM (SELECT id_local, 1 AS t, 0 AS l FROM @prepared_terraces UNION ALL SELECT id_local, 0, 1 FROM @kept_licences(licences))
+      FROM (SELECT id_local, 1 AS t, 0 AS l FROM @prepared_terraces
+            UNION ALL SELECT id_local, 0, 1 FROM @kept_licences(licences))
       GROUP BY id_local)
 GROUP BY 1

@@ -55,7 +55,10 @@ def shared_column_conflicts(spark: SparkSession, source: str) -> DataFrame:
     paired = licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces))
     values = {name: _comparable(name) for name in sites.COLUMNS}
     cells = _tagged(
-        "column_name", "value", t=melt(terraces.prepare(raw_terraces), pairs.KEY, values), l=melt(paired, pairs.KEY, values)
+        "column_name",
+        "value",
+        t=melt(terraces.prepare(raw_terraces), pairs.KEY, values),
+        l=melt(paired, pairs.KEY, values),
     )
 
     def filled(side: str) -> Column:

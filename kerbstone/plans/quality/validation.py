@@ -30,7 +30,9 @@ _AUDIT_SCHEMA = (
 )
 
 
-def strict_parse_rejects(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def strict_parse_rejects(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store every area, date and coordinate that cannot be read. With `strict`, then fail on any fatal one."""
 
     def findings_of(dataset: str, raw: DataFrame) -> DataFrame:
@@ -76,5 +78,5 @@ def cleaning_run_audit(spark: SparkSession, source: str, target: str | None = No
         }.get(dataset, (0, 0))
         counters.append((dataset, *dropped_counts(profile).values(), *losses, profile.n_rows - sum(losses)))
     audit = small_table(spark, counters, _AUDIT_SCHEMA)
-    Target(spark, target).table("cleaning_runs").append(audit.coalesce(1).withColumn("run_at", F.lit(datetime.now(UTC))))
+    Target(spark, target).table("cleaning_runs").append(audit.withColumn("run_at", F.lit(datetime.now(UTC))))
     return audit

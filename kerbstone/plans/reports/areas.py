@@ -21,7 +21,7 @@ _INPUT = ("desc_barrio_local", "superficie_es")
 
 
 def area_by_neighbourhood(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the total terrace area of each neighbourhood, spelt as in the register. Unreadable areas are quarantined."""
+    """Export the total terrace area per neighbourhood, spelt as in the register, and quarantine unreadable areas."""
     raw, output = read_table(spark, source, "terraces", _INPUT), Target(spark, target)
     report, _ = together(spark, lambda: store_area_report(raw, output), lambda: quarantine_terraces(raw, output))
     return report.read()

@@ -10,7 +10,8 @@ WITH once AS (
      credits AS (SELECT unnest(authors) AS author, pages, categories FROM tidy),
      favourites AS (
          SELECT author, first(category ORDER BY n DESC, category) AS top_category
-         FROM (SELECT author, category, count(*) AS n FROM (SELECT author, unnest(categories) AS category FROM credits) GROUP BY ALL)
+         FROM (SELECT author, category, count(*) AS n FROM (SELECT author, unnest(categories) AS category FROM credits)
+               GROUP BY ALL)
          GROUP BY author
      )
 SELECT author, count(*) AS n_books, coalesce(sum(pages) FILTER (pages > 0), 0)::BIGINT AS total_pages, top_category

@@ -26,7 +26,9 @@ def books_by_author(spark: SparkSession, source: str) -> DataFrame:
         F.array_prepend(clean_elements("categories"), F.lit(None).cast("string")).alias("categories"),
         positive("page_count").alias("pages"),
     ).withColumn("category", F.explode("categories"))
-    per_category = credits.groupBy("author", "category").agg(F.count("*").alias("n_books"), F.sum("pages").alias("pages"))
+    per_category = credits.groupBy("author", "category").agg(
+        F.count("*").alias("n_books"), F.sum("pages").alias("pages")
+    )
     whole_book = F.col("category").isNull()
     return per_category.groupBy("author").agg(
         total(F.when(whole_book, F.col("n_books"))).alias("n_books"),

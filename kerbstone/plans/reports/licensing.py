@@ -65,7 +65,8 @@ def monthly_licence_decisions(spark: SparkSession, source: str) -> DataFrame:
     kept = licences.prepare(read_table(spark, source, "licences"))
     monthly = (
         kept.where(F.col("fecha_dec_lic") != licences.UNDECIDED)
-        .groupBy(clean("desc_tipo_licencia").alias("desc_tipo_licencia"), F.trunc("fecha_dec_lic", "month").alias("month_start"))
+        .withColumn("desc_tipo_licencia", clean("desc_tipo_licencia"))
+        .groupBy("desc_tipo_licencia", F.trunc("fecha_dec_lic", "month").alias("month_start"))
         .agg(F.count("*").alias("n_licences"), F.count_if(licences.status() == licences.REFUSED).alias("n_refused"))
     )
     by_type = Window.partitionBy("desc_tipo_licencia").orderBy(month_number("month_start"))

@@ -52,8 +52,9 @@ def premises_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
 
     Coordinates are compared as numbers and the rest as cleaned text, so a new spelling is not a change.
     """
+    site_as_text = [F.col(name).cast("string") for name in sites.COLUMNS]
     old, new = (
-        raw.dropna(subset="id_local").select("row_no", "id_local", *(F.col(name).cast("string") for name in sites.COLUMNS))
+        raw.dropna(subset="id_local").select("row_no", "id_local", *site_as_text)
         for raw in read_tables(spark, source, "premises", "premises_next").values()
     )
 

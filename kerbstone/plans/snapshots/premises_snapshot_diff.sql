@@ -1,4 +1,5 @@
-SELECT id_local, change_type, coalesce(list(column_name ORDER BY column_name) FILTER (change_type = 'changed'), []) AS changed_columns
+SELECT id_local, change_type,
+       coalesce(list(column_name ORDER BY column_name) FILTER (change_type = 'changed'), []) AS changed_columns
 FROM (SELECT id_local, column_name,
              CASE WHEN e.row_no IS NULL THEN 'added' WHEN l.row_no IS NULL THEN 'removed'
                   WHEN e.cell IS DISTINCT FROM l.cell THEN 'changed' END AS change_type

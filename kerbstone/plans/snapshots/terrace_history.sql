@@ -21,5 +21,6 @@ WITH deliveries AS (
                FROM listings JOIN calendar USING (snapshot_month))
          GROUP BY id_terraza, state, island
      )
-SELECT id_terraza, row_number() OVER (PARTITION BY id_terraza ORDER BY valid_from)::INT AS version_no, valid_from, valid_to, state.*
+SELECT id_terraza, row_number() OVER (PARTITION BY id_terraza ORDER BY valid_from)::INT AS version_no, valid_from,
+       valid_to, state.*
 FROM runs

@@ -96,7 +96,8 @@ class Delimited:
         """
         scratch = Scratch(lines.sparkSession)
         headers, n_files = scratch.keep_counted(self._headers(lines))
-        widths = broadcast_if_small(headers.select("file_name", F.size("names").alias("width")), n_files * BYTES_PER_FILE)
+        widths = headers.select("file_name", F.size("names").alias("width"))
+        widths = broadcast_if_small(widths, n_files * BYTES_PER_FILE)
         records = self._with_fields(null_safe_join(_data_lines(lines), widths, ["file_name"]))
         cells = records.where(F.size("fields") <= F.col("width")).select("file_name", F.posexplode("fields"))
 

@@ -1,7 +1,9 @@
 """The four families of delivered files, and how each is read."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +11,34 @@ from pyspark.sql import functions as F
 from kerbstone.operators.cleaning import Screened
 from kerbstone.registers import licences, premises, terraces
 from kerbstone.sources.delimited import Delimited
-from kerbstone.sources.json_lines import digits_field, integer_field, parse_json_lines, string_field, string_list_field
+from kerbstone.sources.json_lines import (
+    JSON_SETTINGS,
+    digits_field,
+    integer_field,
+    parse_json_lines,
+    string_field,
+    string_list_field,
+)
 from kerbstone.sources.landing import LATIN_1, UTF_8
 
 
 @dataclass(frozen=True)
-class RegisterFamily:
-    """The delimited files of a register. Optional columns are read as text and never get a line rejected."""
+class Family(ABC):
+    """The files of one dataset, known by the start of their names. `settings` should hold while they are read."""
 
     dataset: str
     prefix: str
+    settings: ClassVar[Mapping[str, str]] = {}
+
+    @abstractmethod
+    def parse(self, lines: DataFrame) -> Screened:
+        """Turn the family's lines into rows with its declared columns, and set broken lines aside."""
+
+
+@dataclass(frozen=True)
+class RegisterFamily(Family):
+    """The delimited files of a register. Optional columns are read as text and never get a line rejected."""
+
     file_format: Delimited
     columns: Mapping[str, str]
     optional: Sequence[str]
@@ -27,12 +47,10 @@ class RegisterFamily:
         return self.file_format.parse(lines, {**self.columns, **dict.fromkeys(self.optional, "string")})
 
 
-@dataclass(frozen=True)
-class CatalogueFamily:
+class CatalogueFamily(Family):
     """The JSON Lines files of the book catalogue."""
 
-    dataset: str
-    prefix: str
+    settings = JSON_SETTINGS
 
     def parse(self, lines: DataFrame) -> Screened:
         columns = {
@@ -49,8 +67,6 @@ class CatalogueFamily:
         return parse_json_lines(lines, columns)
 
 
-Family = RegisterFamily | CatalogueFamily
-
 TERRACES = RegisterFamily("terraces", "Terrazas", Delimited(LATIN_1), terraces.COLUMNS, terraces.OPTIONAL)
 PREMISES = RegisterFamily("premises", "Locales", Delimited(LATIN_1), premises.COLUMNS, premises.OPTIONAL)
 LICENCES = RegisterFamily("licences", "Licencias_Locales", Delimited(UTF_8), licences.COLUMNS, licences.OPTIONAL)

@@ -71,13 +71,16 @@ class LandedFiles(Landing):
     def lines(self, prefix: str = "", only: DataFrame | None = None) -> DataFrame:
         """Read the files once, in splits, and number each split's lines after those of the splits before it."""
         scanned = self._scan("text", prefix).select(
-            _file_name(), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("raw_line")
+            _file_name(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").cast("binary").alias("raw_line"),
         )
         scratch = Scratch(self._spark)
         placed = scratch.keep(_of_files(scanned, only, place="place"))
         sizes = placed.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
         lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-        shifts, n_splits = scratch.keep_counted(sizes.select("file_name", "split", (lines_so_far - F.col("last")).alias("shift")))
+        shift = (lines_so_far - F.col("last")).alias("shift")
+        shifts, n_splits = scratch.keep_counted(sizes.select("file_name", "split", shift))
         shifted = null_safe_join(placed, broadcast_if_small(shifts, n_splits * BYTES_PER_FILE), ["file_name", "split"])
         return shifted.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "raw_line")
 

@@ -1,6 +1,6 @@
 """Upserts whose cost follows the size of the batch, not of the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,16 +36,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(lambda rows: rows)
+        version = self.table.version()
+        rows = self.table.read(version)
+        return self._settle(rows) if len(version.parts) > 1 else rows
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that match `wanted` on columns whose value never changes for a key."""
-        return self._current(lambda rows: matching(rows, wanted, on))
-
-    def _current(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        version = self.table.version()
-        rows = choose(self.table.read(version))
-        return self._settle(rows) if len(version.parts) > 1 else rows
+        return self._settle(matching(self.table.read(), wanted, on))
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self.keys, self.order_by)

@@ -5,8 +5,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.dates import seconds_between
 from kerbstone.session import for_each
-from kerbstone.sources.tables import read_table
 from kerbstone.storage.folder import Folder, OwnFolder
 from kerbstone.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ def backfill(job: StreamJob, source: str, n_deliveries: int = DELIVERIES) -> Dat
     """
     spark = job.target.spark
     home = Folder(spark, f"{job.table.path}/_backfill")
-    tables = {feed.table: read_table(spark, source, feed.table, feed.columns).select(*feed.columns) for feed in job.feeds}
+    tables = {feed.table: feed.past_deliveries(spark, source) for feed in job.feeds}
     if not home.has(_PLAN):
         home.create_text(_PLAN, json.dumps(_even_cutoffs(tables[job.feeds[0].table], n_deliveries)))
     cutoffs = json.loads(home.read_text(_PLAN))
@@ -42,8 +42,7 @@ def backfill(job: StreamJob, source: str, n_deliveries: int = DELIVERIES) -> Dat
 
 
 def _arrival() -> Column:
-    """The arrival time in seconds, whatever the session's time zone."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("landed_at"))
+    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), "landed_at")
 
 
 def _even_cutoffs(rows: DataFrame, n_deliveries: int) -> list[int]:

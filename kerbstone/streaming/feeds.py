@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.registers import licences, premises, terraces
+from kerbstone.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,10 @@ class Feed:
         """The same feed with just the named columns, the row number and the arrival time."""
         return replace(self, columns={name: self.columns[name] for name in ("row_no", "landed_at", *names)})
 
+    def past_deliveries(self, spark: SparkSession, source: str) -> DataFrame:
+        """The feed's columns of its source table."""
+        return read_table(spark, source, self.table, self.columns).select(*self.columns)
+
     def read(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
         """A stream of the files that appear anywhere under a folder. `options` go to Spark's file source."""
         return spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options).parquet(str(folder))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.functions.dates import seconds_between
 from kerbstone.functions.text import clean
 from kerbstone.operators.joins import attach
 from kerbstone.storage.keyed_table import KeyedTable
@@ -59,7 +60,7 @@ class LicencesAwaitingPremises(StreamJob):
     def read(self) -> DataFrame:
         """Every licence so far, with its premises record and the whole seconds that it waited for it."""
         match = F.col("match")
-        waited = F.timestamp_diff("SECOND", F.col("landed_at"), match["landed_at"])
+        waited = seconds_between("landed_at", match["landed_at"])
         return self._licences.read().select(
             "row_no",
             "id_local",

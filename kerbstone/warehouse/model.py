@@ -23,6 +23,11 @@ class Dimension:
     key: str | None = None
     derived: Callable[[], dict[str, Column]] = dict
 
+    @property
+    def referred_to_by(self) -> str:
+        """The column that facts share with the dimension: its generated key, or else the register's own id."""
+        return self.key or self.attributes[0]
+
     def with_derived(self, members: DataFrame) -> DataFrame:
         return members.select("*", *(value.alias(name) for name, value in self.derived().items()))
 

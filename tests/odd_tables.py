@@ -88,7 +88,8 @@ def _with_odd_rows(table, chance: random.Random) -> list[dict]:
         row = {**original, "row_no": last + number if number % 2 else -number}
         for field in table.schema:
             if field.name not in LINEAGE and chance.random() < 0.2:
-                row[field.name] = chance.choice(ODD_VALUES.get(field.name, TEXTS if field.type == "string" else ODD_INTEGERS))
+                by_type = TEXTS if field.type == "string" else ODD_INTEGERS
+                row[field.name] = chance.choice(ODD_VALUES.get(field.name, by_type))
         if "landed_at" in row:
             row["landed_at"] += timedelta(days=chance.choice((-90, 0, 90)))
             rows.append(row)

@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.plain_sql import plain_sql
 
-TABLES = ("terraces", "premises", "licences", "books", "terrace_snapshots", "premises_next", "licences_next", "landing_lines")
+TABLES = (
+    "terraces",
+    "premises",
+    "licences",
+    "books",
+    "terrace_snapshots",
+    "premises_next",
+    "licences_next",
+    "landing_lines",
+)
 
 # Keeps small inputs spread over several tasks, as large ones would be.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -27,7 +27,8 @@ def test_components_are_exact_when_no_task_sees_much_of_the_graph(spark):
     scattered = [(chance.randrange(2000, 2400), chance.randrange(2000, 2400)) for _ in range(220)]
     edges = [*chain, *hub, *scattered, (-5, -5), (-1, None)]
     with overridden(spark, MANY_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
-        labelled = rows_of(connected_components(small_table(spark, edges, "source bigint, target bigint"), batches_per_chunk=2))
+        graph = small_table(spark, edges, "source bigint, target bigint")
+        labelled = rows_of(connected_components(graph, batches_per_chunk=2))
 
     found = defaultdict(set)
     for node, component in labelled:
@@ -44,7 +45,8 @@ def test_radius_search_is_exact_in_crowded_cells(spark):
     crowded = [(chance.gauss(5, 4), chance.gauss(5, 4)) for _ in range(300)]
     in_a_line = [(20.0, index / 1000) for index in range(40)]
     points = [*spread_out, *crowded, *in_a_line, (105.0, 0.0), (115.0, 0.0), (1e300, 1e300)]
-    table = small_table(spark, [(*point, index) for index, point in enumerate(points)], "x double, y double, weight bigint")
+    weighted = [(*point, index) for index, point in enumerate(points)]
+    table = small_table(spark, weighted, "x double, y double, weight bigint")
 
     blocks = within_radius(table.withColumnRenamed("weight", "probe"), table, 10.0, {"weight": F.sum}, max_sites=8)
     expected = [
@@ -73,8 +75,11 @@ def test_signatures_find_exactly_the_close_pairs(spark, max_edits, short):
 
 
 def test_near_duplicate_licences(spark, odd, tmp_path):
-    names = [f"BAR {stem}{number}" for stem in ("SOL", "SOLÉ", "LUNA") for number in range(12)] + ["bar  sol1", "Bar Sol1"]
-    busy = [{"row_no": 10_000 + n, "id_local": 9, "ref_licencia": "R" + " " * (n % 2), "rotulo": name} for n, name in enumerate(names)]
+    names = [f"BAR {stem}{number}" for stem in ("SOL", "SOLÉ", "LUNA") for number in range(12)]
+    busy = [
+        {"row_no": 10_000 + n, "id_local": 9, "ref_licencia": "R" + " " * (n % 2), "rotulo": name}
+        for n, name in enumerate([*names, "bar  sol1", "Bar Sol1"])
+    ]
     rows = records(odd, "licences") + busy
 
     first = {}
@@ -94,7 +99,8 @@ def test_near_duplicate_licences(spark, odd, tmp_path):
 
 
 def test_premises_linked_by_licence(spark, odd):
-    holdings = {(row["id_local"], cleaned(row["ref_licencia"])) for row in records(odd, "licences") if row["id_local"] is not None}
+    rows = records(odd, "licences")
+    holdings = {(row["id_local"], cleaned(row["ref_licencia"])) for row in rows if row["id_local"] is not None}
     links = [(a, b) for (a, licence), (b, other) in combinations(holdings, 2) if licence and licence == other]
     expected = [(node, min(group), len(group)) for node, group in groups({node for node, _ in holdings}, links).items()]
     assert max(size for *_, size in expected) > 2
@@ -106,16 +112,24 @@ def test_terrace_zones(spark, odd, tmp_path):
     square = [(chance.uniform(1000, 1070), chance.uniform(1000, 1070)) for _ in range(400)]
     promenade = [(2000 + 25 * step, 500) for step in range(30)] + [(2750.01, 500)]
     added = [
-        {"row_no": 10_000 + n, "id_terraza": 10_000 - n, "coordenada_x_local": str(x), "coordenada_y_local": str(y), "superficie_es": "2,5"}
+        {
+            "row_no": 10_000 + n,
+            "id_terraza": 10_000 - n,
+            "coordenada_x_local": str(x),
+            "coordenada_y_local": str(y),
+            "superficie_es": "2,5",
+        }
         for n, (x, y) in enumerate(square + promenade)
     ]
     rows = records(odd, "terraces") + added
 
-    once = {row["id_terraza"]: row for row in sorted(rows, key=lambda row: -row["row_no"]) if row["id_terraza"] is not None}
+    last_first = sorted(rows, key=lambda row: -row["row_no"])
+    once = {row["id_terraza"]: row for row in last_first if row["id_terraza"] is not None}
     points = {key: [positive_number(row[f"coordenada_{axis}_local"]) for axis in "xy"] for key, row in once.items()}
     points = {key: point for key, point in points.items() if all(point)}
     zones = groups(points, [(a, b) for a, b in combinations(points, 2) if math.dist(points[a], points[b]) <= 25])
-    areas = {zone: sum(positive_number(once[key]["superficie_es"]) or 0.0 for key in zone) for zone in set(zones.values())}
+    area_of = {key: positive_number(row["superficie_es"]) or 0.0 for key, row in once.items()}
+    areas = {zone: sum(map(area_of.get, zone)) for zone in set(zones.values())}
     expected = [(key, min(zone), len(zone), areas[zone]) for key, zone in zones.items()]
     assert_same_rows(rows_of(terrace_zones(spark, write_source(tmp_path, terraces=rows))), expected)
 

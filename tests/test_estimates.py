@@ -31,7 +31,7 @@ def test_quantiles_are_within_one_percent_of_rank(spark):
         if area := positive_number(row["superficie_es"]):
             areas[cleaned(row["desc_distrito_local"])].append(area)
     estimates = rows_of(approx_area_quantiles(spark, source))
-    assert {district: n_areas for district, n_areas, *_ in estimates} == {key: len(found) for key, found in areas.items()}
+    assert {row[:2] for row in estimates} == {(district, len(found)) for district, found in areas.items()}
     for district, n_areas, *quantiles in estimates:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert estimate in areas[district]
@@ -42,6 +42,7 @@ def test_quantiles_are_within_one_percent_of_rank(spark):
 def test_hot_premises_are_found_among_more_ids_than_the_sketch_tracks(spark, tmp_path):
     sizes = {2**62 + 1: 30_000, -2: 1_000, -3: 499, None: 5_000}
     ids = [*range(68_501), *(id_local for id_local, size in sizes.items() for _ in range(size))]
-    found = rows_of(approx_hot_premises(spark, write_source(tmp_path, licences=[{"id_local": key} for key in reversed(ids)])))
+    source = write_source(tmp_path, licences=[{"id_local": key} for key in reversed(ids)])
+    found = rows_of(approx_hot_premises(spark, source))
     assert [(id_local, total) for id_local, _, total in found] == [(-2, 100_000), (2**62 + 1, 100_000)]
     assert all(abs(estimate - sizes[id_local]) <= 250 for id_local, estimate, _ in found)

@@ -1,13 +1,13 @@
 import math
 import sys
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from kerbstone.functions.addresses import standard_street
-from kerbstone.functions.dates import calendar_date, parse_date
+from kerbstone.functions.dates import calendar_date, parse_date, seconds_between
 from kerbstone.functions.numbers import log_scaled, parse_integer, parse_number, ratio
 from kerbstone.functions.text import clean, clean_elements, clean_or_null, is_blank, words
 from kerbstone.functions.validity import strictly
@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, overridden
 def check(spark, function, cases, input_type="string"):
     """Apply a column function to the keys of `cases` and expect its values."""
     cases = list(cases.items() if isinstance(cases, dict) else cases)
-    inputs = small_table(spark, [(index, given) for index, (given, _) in enumerate(cases)], f"index int, given {input_type}")
+    numbered = [(index, given) for index, (given, _) in enumerate(cases)]
+    inputs = small_table(spark, numbered, f"index int, given {input_type}")
     results = inputs.select("index", function("given")).collect()
     assert_same_rows(results, [(index, wanted) for index, (_, wanted) in enumerate(cases)])
 
@@ -26,7 +27,8 @@ def check(spark, function, cases, input_type="string"):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_take_comma_or_point_and_nothing_else(spark, ansi):
     readable = {"1,5": 1.5, "1.5": 1.5, ",5": 0.5, "7,": 7.0, " -3 ": -3.0, "+1,5E2": 150.0, "1" * 30: float("1" * 30)}
-    unreadable = [None, "", " ", ",", "1.234,5", "1.5d", "1f", "NaN", "Infinity", "1e999", "9" * 400, "\t1", "1\n", "٣", "0x10"]
+    malformed = ["", " ", ",", "1.234,5", "1.5d", "1f", "\t1", "1\n", "٣", "0x10"]
+    unreadable = [None, *malformed, "NaN", "Infinity", "1e999", "9" * 400]
     with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         check(spark, parse_number, readable | dict.fromkeys(unreadable))
 
@@ -48,8 +50,14 @@ def test_strict_parsing_keeps_missing_values_and_fails_on_bad_ones(spark):
 
 @pytest.mark.parametrize("policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
 def test_dates_are_real_day_month_year_dates(spark, policy):
-    readable = {"01/02/2021": date(2021, 2, 1), "1/2/2021": date(2021, 2, 1), "29/2/2000": date(2000, 2, 29), "1/1/0001": date.min}
-    unreadable = [None, "", "31/02/2021", "29/2/1900", "3/4/19", "2019-04-03", "1/1/0000", " 1/2/2021", "1/2/2021\n", "1/13/2021"]
+    readable = {
+        "01/02/2021": date(2021, 2, 1),
+        "1/2/2021": date(2021, 2, 1),
+        "29/2/2000": date(2000, 2, 29),
+        "1/1/0001": date.min,
+    }
+    malformed = ["", "3/4/19", "2019-04-03", " 1/2/2021", "1/2/2021\n"]
+    unreadable = [None, *malformed, "31/02/2021", "29/2/1900", "1/1/0000", "1/13/2021"]
     with overridden(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
         check(spark, parse_date, readable | dict.fromkeys(unreadable))
 
@@ -58,6 +66,13 @@ def test_calendar_date_reads_iso_text(spark):
     check(spark, calendar_date, {"2021-02-01": date(2021, 2, 1), "2021-02-01T23:59:00": date(2021, 2, 1), "soon": None})
 
 
+def test_seconds_between_clock_times_ignore_daylight_saving(spark):
+    start = F.lit("2022-03-27 01:59:00").cast("timestamp_ntz")
+    cases = {datetime(2022, 3, 27, 2, 0, 0, 999_999): 60, datetime(2022, 3, 27, 3): 3660, None: None}
+    with overridden(spark, {"spark.sql.session.timeZone": "Europe/Madrid"}):
+        check(spark, lambda name: seconds_between(start, name), cases, "timestamp_ntz")
+
+
 def test_log_scale_treats_placeholders_as_missing(spark):
     missing = dict.fromkeys([0.0, -1.0, -2.0, math.nan, None])
     check(spark, log_scaled, {-0.5: math.log(0.5), 1.0: math.log(2)} | missing, "double")
@@ -80,7 +95,8 @@ def test_white_space_is_exactly_what_python_calls_white_space(spark):
 
 
 def test_list_elements_are_cleaned_and_counted_once(spark):
-    check(spark, clean_elements, [([" Ana", "ANA", None, " ", "b"], ["ana", "b"]), (None, []), ([], [])], "array<string>")
+    cases = [([" Ana", "ANA", None, " ", "b"], ["ana", "b"]), (None, []), ([], [])]
+    check(spark, clean_elements, cases, "array<string>")
 
 
 def test_words_are_runs_of_letters_and_digits(spark):

@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 from kerbstone.plans.intake import scans
-from kerbstone.plans.intake.discovery import infer_json_field_types
+from kerbstone.plans.intake.discovery import infer_json_field_types, rejected_lines_by_reason
 from kerbstone.plans.intake.ingest import ingest_books_jsonl, ingest_licences_csv, ingest_premises_csv
 from kerbstone.sources import landing
 from kerbstone.sources.delimited import Delimited
 from kerbstone.sources.landing import LandedFiles
 from kerbstone.storage.table import Table
+from tests.odd_tables import ODD_FILES
 from tests.support import overridden, rows_of, write_files
 
 
@@ -34,7 +35,8 @@ def test_files_can_be_chosen_by_a_list_or_by_a_join(spark, tmp_path, monkeypatch
 def test_rejected_lines_are_quarantined_with_their_bytes_and_a_reason(spark, tmp_path, target):
     lines = [b"rotulo;ID_LOCAL", b'"a;""b""";1', b"Caf\xe9;2", b"x;3;", b"x;tres", b"", b" N/A"]
     accepted = ingest_licences_csv(spark, write_files(tmp_path / "in", {"Licencias_Locales.csv": lines}), target.path)
-    assert rows_of(accepted.select("line_no", "id_local", "rotulo", "ref_licencia")) == [(2, 1, 'a;"b"', None), (7, None, " N/A", None)]
+    values = accepted.select("line_no", "id_local", "rotulo", "ref_licencia")
+    assert rows_of(values) == [(2, 1, 'a;"b"', None), (7, None, " N/A", None)]
     assert rows_of(target.quarantine("licences_lines").read().drop("file_name")) == [
         (3, b"Caf\xe9;2", "not valid UTF-8"),
         (4, b"x;3;", "more fields than the header"),
@@ -42,6 +44,17 @@ def test_rejected_lines_are_quarantined_with_their_bytes_and_a_reason(spark, tmp
     ]
 
 
+def test_rejected_lines_are_counted_per_file_and_reason(spark, tmp_path):
+    assert rows_of(rejected_lines_by_reason(spark, write_files(tmp_path, ODD_FILES))) == [
+        ("Licencias_Locales extra+1.csv", "not valid UTF-8", 1, 4),
+        ("Licencias_Locales extra+1.csv", "unreadable id_local", 1, 6),
+        ("Terrazas_1234567_202301.csv", "more fields than the header", 1, 5),
+        ("Terrazas_1234567_202301.csv", "unreadable id_local", 2, 6),
+        ("books_odd.json", "not a JSON object", 5, 4),
+        ("books_odd.json", "not valid UTF-8", 1, 7),
+    ]
+
+
 def test_a_huge_quoted_field_and_another_separator(spark, tmp_path):
     note = 'say "hi"| ' * 50_000
     source = write_files(tmp_path, {"notes": [b'"Note"|n', b'"%s"|1' % note.replace('"', '""').encode()]})
@@ -65,7 +78,11 @@ def test_scans_infer_columns_and_types_across_changing_headers(spark, tmp_path):
 
 
 def test_the_json_scan_infers_types_and_turns_mixed_fields_into_text(spark, tmp_path):
-    lines = [b'{"id": 1, "n": 1, "tags": [], "ok": true}', b'{"id": {"$oid": "f"}, "n": 2.5, "tags": ["a"], "ok": null}', b"{"]
+    lines = [
+        b'{"id": 1, "n": 1, "tags": [], "ok": true}',
+        b'{"id": {"$oid": "f"}, "n": 2.5, "tags": ["a"], "ok": null}',
+        b"{",
+    ]
     books = scans.scan_json_files(spark, write_files(tmp_path, {"books.json": lines})).drop("file_name", "line_no")
     assert books.dtypes == [("id", "string"), ("n", "double"), ("ok", "boolean"), ("tags", "array<string>")]
     assert rows_of(books) == [("1", 1.0, True, []), ('{"$oid":"f"}', 2.5, None, ["a"])]
@@ -73,14 +90,20 @@ def test_the_json_scan_infers_types_and_turns_mixed_fields_into_text(spark, tmp_
 
 def test_huge_integers_and_repeated_fields_in_json(spark, tmp_path):
     huge = "9" * 45
-    lines = [f'{{"_id": {huge}, "pageCount": {2**63}}}'.encode(), b'{"_id": 100000000000000000000.0, "pageCount": 1, "pageCount": 2}']
+    lines = [
+        f'{{"_id": {huge}, "pageCount": {2**63}}}'.encode(),
+        b'{"_id": 100000000000000000000.0, "pageCount": 1, "pageCount": 2}',
+    ]
     source = write_files(tmp_path, {"books.json": lines})
-    assert rows_of(ingest_books_jsonl(spark, source).select("line_no", "source_id", "page_count")) == [(1, huge, None), (2, None, 2)]
-    assert rows_of(infer_json_field_types(spark, source)) == [("_id", "float", 1, 1), ("_id", "integer", 1, 1), ("pageCount", "integer", 2, 1)]
+    books = ingest_books_jsonl(spark, source).select("line_no", "source_id", "page_count")
+    assert rows_of(books) == [(1, huge, None), (2, None, 2)]
+    types = infer_json_field_types(spark, source)
+    assert rows_of(types) == [("_id", "float", 1, 1), ("_id", "integer", 1, 1), ("pageCount", "integer", 2, 1)]
 
 
 def premises_ids(spark, source: Path, target) -> list[int]:
-    return [id_local for (id_local,) in rows_of(ingest_premises_csv(spark, str(source), target.path).select("id_local"))]
+    stored = ingest_premises_csv(spark, str(source), target.path)
+    return sorted(row.id_local for row in stored.collect())
 
 
 def test_a_later_run_takes_in_only_new_files(spark, tmp_path, target):

@@ -24,14 +24,15 @@ LABELLED = [
 ]
 
 
-def train_and_holdout(frame):
-    rows = frame.toPandas()
+def train_and_holdout(job, target):
+    result = job(target.spark, sample_folder("sf0.01"), target.path)
+    rows = result.toDF("row_no", "split_name", "known", "guess").toPandas()
     return rows[rows.split_name == "train"], rows[rows.split_name == "holdout"]
 
 
 @pytest.mark.parametrize(("job", "allowed"), [(learn_page_counts, 0.7), (learn_terrace_area, 0.5)])
 def test_regressions_beat_the_mean(spark, target, job, allowed):
-    train, holdout = train_and_holdout(job(spark, sample_folder("sf0.01"), target.path).toDF("row_no", "split_name", "known", "guess"))
+    train, holdout = train_and_holdout(job, target)
     error = (holdout.known - holdout.guess).abs().median()
     assert error <= allowed * (holdout.known - train.known.mean()).abs().median()
     assert target.read_log().first().median_error == pytest.approx(error, rel=0.1)
@@ -39,15 +40,15 @@ def test_regressions_beat_the_mean(spark, target, job, allowed):
 
 @pytest.mark.parametrize("job", [learn_book_category, learn_neighbourhood])
 def test_classifiers_get_most_of_the_holdout_right(spark, target, job):
-    train, holdout = train_and_holdout(job(spark, sample_folder("sf0.01"), target.path).toDF("row_no", "split_name", "known", "guess"))
+    train, holdout = train_and_holdout(job, target)
     accuracy = (holdout.known == holdout.guess).mean()
     assert accuracy >= 0.75 and set(holdout.guess) <= set(train.known)
     assert target.read_log().first().accuracy == pytest.approx(accuracy)
 
 
 def test_refused_licences_score_higher(spark, target):
-    _, holdout = train_and_holdout(learn_licence_refusal(spark, sample_folder("sf0.01"), target.path))
-    refused, granted = (holdout.refusal_score[holdout.refused == label].to_numpy() for label in (True, False))
+    _, holdout = train_and_holdout(learn_licence_refusal, target)
+    refused, granted = (holdout.guess[holdout.known == label].to_numpy() for label in (True, False))
     auc = (np.sign(refused[:, None] - granted).mean() + 1) / 2
     assert auc >= 0.7
     assert target.read_log().first().roc_auc == pytest.approx(auc, abs=0.005)
@@ -55,10 +56,12 @@ def test_refused_licences_score_higher(spark, target):
 
 
 @pytest.mark.parametrize(("job", "table", "label", "prediction"), LABELLED)
-def test_every_odd_row_is_predicted_and_holdout_labels_change_nothing(spark, odd, tmp_path, job, table, label, prediction):
+def test_odd_rows_are_predicted_and_holdout_labels_change_nothing(spark, odd, tmp_path, job, table, label, prediction):
     relabelled = [{**row, **label} if row["row_no"] % 5 == 0 else row for row in records(odd, table)]
-    before, after = ([(row[0], row[-1]) for row in rows_of(job(spark, source))] for source in (odd, write_source(tmp_path, **{table: relabelled})))
-    assert all(isinstance(guess, type(prediction)) and (isinstance(guess, str) or 0 < guess < math.inf) for _, guess in before)
+    sources = odd, write_source(tmp_path, **{table: relabelled})
+    before, after = ([(row[0], row[-1]) for row in rows_of(job(spark, source))] for source in sources)
+    assert all(isinstance(guess, type(prediction)) for _, guess in before)
+    assert all(isinstance(guess, str) or 0 < guess < math.inf for _, guess in before)
     assert_same_rows(after, before)
 
 

@@ -18,7 +18,12 @@ def site(id_local, street, number, x=None, neighbourhood="SOL  ") -> dict:
 def test_addresses_are_respelt_outvoted_and_filled(spark, tmp_path, target):
     source = write_source(
         tmp_path / "in",
-        premises=[site(1, "AVDA. Olmos", 7, "1080"), site(2, None, 9, "1090", " "), site(3, "C/ Pez", 2), site(4, None, 0, "9000")],
+        premises=[
+            site(1, "AVDA. Olmos", 7, "1080"),
+            site(2, None, 9, "1090", " "),
+            site(3, "C/ Pez", 2),
+            site(4, None, 0, "9000"),
+        ],
         terraces=[site(1, "Avenida de Olmos", 5, "0")],
         licences=[site(1, None, 5), site(None, None, 0, "1080,5"), site(3, "Calle Pez", 4)],
     )
@@ -39,22 +44,27 @@ def test_addresses_are_respelt_outvoted_and_filled(spark, tmp_path, target):
 
 def test_every_odd_row_gets_the_one_address_of_its_premises(spark, odd):
     standard = standardise_addresses(spark, odd)
-    expected = sorted((name, row["row_no"]) for name in ("premises", "terraces", "licences") for row in records(odd, name))
+    datasets = ("premises", "terraces", "licences")
+    expected = sorted((name, row["row_no"]) for name in datasets for row in records(odd, name))
     assert rows_of(standard.select("dataset", "row_no")) == expected
     identified = standard.dropna(subset="id_local")
-    assert identified.select("id_local", "address_id").distinct().count() == identified.select("id_local").distinct().count()
+    n_premises = identified.select("id_local").distinct().count()
+    assert identified.select("id_local", "address_id").distinct().count() == n_premises
 
 
 def test_erased_links_are_found_again_and_absent_premises_are_not_invented(spark, tmp_path, target):
     licences, premises = (records(sample_folder("sf0.01"), name) for name in ("licences", "premises"))
     premises = [row for row in premises if row["row_no"] % 20]
     registered = {row["id_local"] for row in premises} - {None}
-    erased = {row["row_no"]: row["id_local"] for row in licences if row["id_local"] in registered and row["row_no"] % 7 == 0}
+    linked = [row for row in licences if row["id_local"] in registered]
+    erased = {row["row_no"]: row["id_local"] for row in linked if row["row_no"] % 7 == 0}
     licences = [{**row, "id_local": None} if row["row_no"] in erased else row for row in licences]
 
-    found = match_licences_to_premises(spark, write_source(tmp_path / "in", licences=licences, premises=premises), target.path).collect()
+    source = write_source(tmp_path / "in", licences=licences, premises=premises)
+    found = match_licences_to_premises(spark, source, target.path).collect()
     assert {row.row_no for row in found} == {row["row_no"] for row in licences if row["id_local"] not in registered}
-    verdicts = [row.matched_id_local == erased[row.row_no] for row in found if row.row_no in erased and row.matched_id_local]
+    matched = [row for row in found if row.row_no in erased and row.matched_id_local]
+    verdicts = [row.matched_id_local == erased[row.row_no] for row in matched]
     assert sum(verdicts) >= 0.98 * len(verdicts) and sum(verdicts) >= 0.85 * len(erased)
     absent = [row.matched_id_local for row in found if row.link_status == "unknown"]
     assert len(absent) > 100 and absent.count(None) >= 0.9 * len(absent)
@@ -62,5 +72,7 @@ def test_erased_links_are_found_again_and_absent_premises_are_not_invented(spark
 
 
 def test_without_linked_licences_nothing_is_matched(spark, tmp_path):
-    source = write_source(tmp_path, licences=[site(None, "Calle Pez", 2), site(8, None, None)], premises=[site(1, "Calle Pez", 2)])
-    assert rows_of(match_licences_to_premises(spark, source)) == [(1, None, "missing", None, None), (2, 8, "unknown", None, None)]
+    licences = [site(None, "Calle Pez", 2), site(8, None, None)]
+    source = write_source(tmp_path, licences=licences, premises=[site(1, "Calle Pez", 2)])
+    found = match_licences_to_premises(spark, source)
+    assert rows_of(found) == [(1, None, "missing", None, None), (2, 8, "unknown", None, None)]

@@ -17,15 +17,19 @@ from kerbstone.session import small_table
 from tests.support import MANY_PARTITIONS, overridden, rows_of
 
 
-@pytest.mark.parametrize(("n_rows", "n_filled", "kept"), [(4, 2, True), (4, 1, False), (5, 3, True), (5, 2, False), (0, 0, True)])
+@pytest.mark.parametrize(
+    ("n_rows", "n_filled", "kept"), [(4, 2, True), (4, 1, False), (5, 3, True), (5, 2, False), (0, 0, True)]
+)
 def test_a_column_is_kept_if_at_least_half_filled(spark, n_rows, n_filled, kept):
-    rows = spark.range(n_rows).withColumn("odd.name", F.when(F.col("id") < n_filled, 1.0).when(F.col("id") % 2 == 0, math.nan))
+    value = F.when(F.col("id") < n_filled, 1.0).when(F.col("id") % 2 == 0, math.nan)
+    rows = spark.range(n_rows).withColumn("odd.name", value)
     assert ("odd.name" in drop_sparse(rows).columns) == kept
     assert "odd.name" in drop_sparse(rows, keep=["odd.name"]).columns
 
 
 def test_rejected_rows_keep_their_raw_value_and_get_a_reason(spark):
-    accepted, rejected = parse_or_reject(small_table(spark, [("1,5",), (None,), ("x",)], "area string"), "area", parse_number)
+    rows = small_table(spark, [("1,5",), (None,), ("x",)], "area string")
+    accepted, rejected = parse_or_reject(rows, "area", parse_number)
     assert rows_of(accepted) == [(None,), (1.5,)]
     assert rows_of(rejected) == [("x", "unreadable area")]
 
@@ -50,14 +54,16 @@ def test_zeros_become_the_truncated_mean(spark, pages, filled):
 
 
 def test_text_normalisation_spells_out_nested_values_and_is_idempotent(spark):
-    rows = small_table(spark, [(" A ", ["X", None], {"a": None, "b": 2}, 1), (None, None, None, None)], "t string, l array<string>, s struct<a:int,b:int>, n int")
+    values = [(" A ", ["X", None], {"a": None, "b": 2}, 1), (None, None, None, None)]
+    rows = small_table(spark, values, "t string, l array<string>, s struct<a:int,b:int>, n int")
     once = normalise_text(rows, "nan")
     assert rows_of(once) == [("a", '["x",null]', '{"b":2}', 1), ("nan", "nan", "nan", None)]
     assert rows_of(normalise_text(once, "nan")) == rows_of(once)
 
 
 def test_the_first_row_of_each_raw_key_survives_whole(spark):
-    rows = small_table(spark, [(2, None, "x"), (1, None, None), (3, "A", "y"), (4, "a", "z")], "n int, name string, note string")
+    values = [(2, None, "x"), (1, None, None), (3, "A", "y"), (4, "a", "z")]
+    rows = small_table(spark, values, "n int, name string, note string")
     assert rows_of(keep_first(rows.repartition(3), ["name"], ["n"])) == [(1, None, None), (3, "A", "y"), (4, "a", "z")]
     assert rows_of(duplicate_counts(rows, ["name"])) == [(4, 3, 1)]
 
@@ -101,15 +107,17 @@ def test_extremes_break_near_ties_by_the_smallest_key(spark):
 
 
 def test_majority_ignores_nulls_and_breaks_ties_by_the_smallest_value(spark):
-    rows = small_table(spark, [(1, "b", None, 3), (1, "a", None, 1), (1, None, None, 9)], "id int, name string, note string, weight int")
+    values = [(1, "b", None, 3), (1, "a", None, 1), (1, None, None, 9)]
+    rows = small_table(spark, values, "id int, name string, note string, weight int")
     assert rows_of(majority(rows, ["id"], ["name", "note"])) == [(1, "a", None)]
     assert rows_of(majority(rows, ["id"], ["name"], F.col("weight"))) == [(1, "b")]
 
 
 def test_numbers_are_gapless_across_partitions(spark):
-    rows = spark.range(0, 3000, 3, numPartitions=7).select((-F.col("id")).alias("position"), F.lit("old").alias("number"))
+    rows = spark.range(0, -3000, -3, numPartitions=7).toDF("position").withColumn("number", F.lit("old"))
     with overridden(spark, MANY_PARTITIONS):
-        assert rows_of(number_rows(rows, "number", ["position"], start=10)) == [(10 + n, 3 * n - 2997) for n in range(1000)]
+        numbered = number_rows(rows, "number", ["position"], start=10)
+        assert rows_of(numbered) == [(10 + n, 3 * n - 2997) for n in range(1000)]
         thinned = rows.where("position > -100 OR position < -2900")
         assert [number for number, _ in rows_of(number_rows(thinned, "number"))] == list(range(1, thinned.count() + 1))
 
@@ -133,11 +141,13 @@ def test_consolidation_ignores_lineage_order_and_repetition(spark):
 def test_side_by_side_tells_an_absent_row_from_an_empty_one(spark):
     old = small_table(spark, [(1, 2, "later"), (1, 1, None), (2, 3, "gone")], "id int, n int, name string")
     new = small_table(spark, [(1, 9, "new")], "id int, n int, name string")
-    assert rows_of(side_by_side(old, new, ["id"], ["name"], ["n"])) == [(1, {"name": None}, {"name": "new"}), (2, {"name": "gone"}, None)]
+    compared = side_by_side(old, new, ["id"], ["name"], ["n"])
+    assert rows_of(compared) == [(1, {"name": None}, {"name": "new"}), (2, {"name": "gone"}, None)]
 
 
 def test_a_change_or_an_absence_ends_a_version(spark):
-    listings = small_table(spark, [(7, 1, None), (7, 2, None), (7, 3, "open"), (7, 5, "open")], "id int, month int, status string")
+    values = [(7, 1, None), (7, 2, None), (7, 3, "open"), (7, 5, "open")]
+    listings = small_table(spark, values, "id int, month int, status string")
     calendar = small_table(spark, [(month,) for month in range(1, 6)], "month int")
     history = versions(listings, "id", "month", calendar)
     assert rows_of(history) == [(7, 1, 1, 3, None), (7, 2, 3, 4, "open"), (7, 3, 5, None, "open")]

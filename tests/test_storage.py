@@ -30,7 +30,9 @@ def test_staged_rows_are_invisible_until_committed(spark, target):
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, target):
     table = target.table("numbers")
     before = table.store(spark.range(2))
+    first_folders = table.folders()
     after = table.store(before.withColumn("id", F.col("id") + 10))
+    assert table.superseded_folders() == first_folders
     assert (rows_of(before), rows_of(after)) == ([(0,), (1,)], [(10,), (11,)])
 
 
@@ -63,7 +65,8 @@ def test_csv_exports_lose_nothing_and_other_readers_agree(spark, target):
     texts = [None, "", " a ", "NA", "a,b", '"', '""', "\\", 'a\\"', "a\nb", "a\r\nb", "\r", "\x00", "﻿#", "ñ😀" * 50_000]
     rows = [(n, text, date(1, 1, 1), datetime(2022, 4, 2, 0, 30, 0, 123456), 1e-7) for n, text in enumerate(texts)]
     export = target.export("notes")
-    assert rows_of(export.store(small_table(spark, rows, "n int, note string, day date, at timestamp_ntz, x double"))) == rows
+    schema = "n int, note string, day date, at timestamp_ntz, x double"
+    assert rows_of(export.store(small_table(spark, rows, schema))) == rows
 
     csv.field_size_limit(1_000_000)
     read = {}

@@ -11,6 +11,7 @@ from kerbstone.cli import main
 from kerbstone.errors import SchemaError, UnreadableValuesError
 from kerbstone.plans.cleaning.datasets import dedup_licences, export_licences_csv, prepare_terraces
 from kerbstone.plans.cleaning.integration import integrate_licences_terraces
+from kerbstone.plans.cleaning.scaling import log_scale_datasets
 from kerbstone.plans.cleaning.sparse_columns import drop_sparse_columns
 from kerbstone.plans.full_run import etl_full_run
 from kerbstone.plans.quality.validation import cleaning_run_audit, strict_parse_rejects
@@ -35,7 +36,8 @@ def test_the_full_run_reads_real_files_and_a_rerun_doubles_nothing(spark, sample
         n_rows = target.table(dataset).read().count()
         assert 0 < target.table(f"{dataset}_merged").read().count() <= n_rows
         assert target.table(f"{dataset}_log_scaled").read().count() == n_rows
-    assert target.export("licences_terraces_integrated").read().count() == target.table("fact_licencias_terrazas").read().count()
+    n_facts = target.table("fact_licencias_terrazas").read().count()
+    assert target.export("licences_terraces_integrated").read().count() == n_facts
 
 
 def test_prepared_terraces_lose_only_unneeded_sparse_columns(spark, tmp_path, target):
@@ -43,7 +45,8 @@ def test_prepared_terraces_lose_only_unneeded_sparse_columns(spark, tmp_path, ta
     assert prepare_terraces(spark, write_source(tmp_path / "in", terraces=terraces), target.path).count() == 3
     exported = set(target.export("terraces_prepared").read().columns)
     assert {"hora_cierre", "cod_postal"} <= exported and not {"observaciones", "mesas_ra"} & exported
-    assert rows_of(target.quarantine("terraces").read().select("row_no", "superficie_es", "reason")) == [(4, "s/d", "unreadable superficie_es")]
+    rejected = target.quarantine("terraces").read().select("row_no", "superficie_es", "reason")
+    assert rows_of(rejected) == [(4, "s/d", "unreadable superficie_es")]
 
 
 def test_deduplication_rejects_first_and_logs_its_counts(spark, tmp_path, target):
@@ -71,7 +74,8 @@ def test_the_area_report_is_a_sorted_csv(spark, sample, target):
 
 def test_a_second_export_replaces_the_first(spark, sample, tmp_path, target):
     export_licences_csv(spark, sample, target.path)
-    export_licences_csv(spark, write_source(tmp_path / "in", licences=[{"rotulo": "NA", "observaciones": ""}]), target.path)
+    newer = write_source(tmp_path / "in", licences=[{"rotulo": "NA", "observaciones": ""}])
+    export_licences_csv(spark, newer, target.path)
     assert rows_of(target.export("licences").read().select("rotulo", "observaciones")) == [("NA", None)]
 
 
@@ -82,6 +86,12 @@ def test_dense_tables_have_all_rows_and_the_kept_columns(spark, sample, target):
     assert dense.count() == len(sample_table("licences"))
 
 
+def test_a_dataset_without_dense_numbers_has_no_scaled_values(spark, tmp_path, target):
+    source = write_source(tmp_path / "in", books=[{"title": "Atlas"}], licences=[{"coordenada_x_local": "?"}])
+    assert rows_of(log_scale_datasets(spark, source, target.path)) == [("licences", 1, "coordenada_x_local", None)]
+    assert target.table("books_log_scaled").read().columns == ["row_no", "source_file", "title"]
+
+
 def test_a_merge_reports_each_source(spark, tmp_path, target):
     source = write_source(tmp_path / "in", licences=[{}], licences_next=[{"source_file": name} for name in "aab"])
     assert consolidate_licences(spark, source, target.path).count() == 1
@@ -105,7 +115,8 @@ def test_a_strict_run_fails_only_on_fatal_findings(spark, tmp_path, target):
     harmless = write_source(tmp_path / "harmless", premises=[{"coordenada_x_local": "?"}])
     assert strict_parse_rejects(spark, harmless, target.path, strict=True).count() == 1
     with pytest.raises(UnreadableValuesError):
-        strict_parse_rejects(spark, write_source(tmp_path / "fatal", terraces=[{"superficie_es": "?"}]), target.path, strict=True)
+        fatal = write_source(tmp_path / "fatal", terraces=[{"superficie_es": "?"}])
+        strict_parse_rejects(spark, fatal, target.path, strict=True)
     assert rows_of(target.table("unreadable_values").read()) == [("terraces", 1, "superficie_es", "?", True)]
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from kerbstone.errors import SchemaError, UnresolvedFactsError
 from kerbstone.plans.loading.inputs import read_batch
+from kerbstone.plans.loading.integrity import warehouse_integrity
 from kerbstone.sources.tables import read_tables
 from kerbstone.storage.database import embedded_database
 from kerbstone.storage.scratch import Scratch
@@ -26,7 +27,7 @@ def batches(spark, tmp_path_factory) -> tuple[FactBatch, FactBatch]:
         tmp_path_factory.mktemp("snapshots"),
         terraces=[{"id_terraza": 7, "id_local": 1, "superficie_es": "10,5"}],
         licences=[licence("A", "Bar"), licence("A", "BAR"), licence("Gone", "Bar", None)],
-        licences_next=[licence("A", "Bar"), licence("A", "BAR"), licence("A", "bar"), licence("New", "Bar", "10/10/1582")],
+        licences_next=[*(licence("A", name) for name in ("Bar", "BAR", "bar")), licence("New", "Bar", "10/10/1582")],
     )
     return tuple(read_batch(spark, source, name, Scratch(spark)) for name in ("licences", "licences_next"))
 
@@ -37,7 +38,8 @@ def test_a_refresh_keeps_keys_and_appends_only_surplus_facts(target, batches):
     keys = rows_of(warehouse.members(LICENCE))
     assert (warehouse.refresh(later), warehouse.refresh(later)) == (2, 0)
     assert rows_of(warehouse.members(LICENCE)) == [*keys, (3, "new", "nan", "nan", 2)]
-    assert rows_of(warehouse.facts().select("ref_licencia", "load_run")) == [("a", 1), ("a", 1), ("a", 2), ("gone", 1), ("new", 2)]
+    facts = warehouse.facts().select("ref_licencia", "load_run")
+    assert rows_of(facts) == [("a", 1), ("a", 1), ("a", 2), ("gone", 1), ("new", 2)]
 
     assert warehouse.load(later) == warehouse.facts().count() == 4
     assert warehouse.members(TERRACE).count() == 1
@@ -89,7 +91,24 @@ def test_the_database_load_uses_existing_tables_and_their_generated_keys(spark,
         assert [warehouse.load(batch) for batch in (first, later)] == [3, 2]
         stored_keys = database.read("Fact_Licencias_Terrazas", DATE.key).select(DATE.key)
         assert rows_of(stored_keys) == [(500,), (500,), (500,), (502,), (503,)]
-        assert rows_of(warehouse.facts().select("fecha").distinct()) == [(None,), (date(1582, 10, 10),), (date(2021, 2, 1),)]
+        dates = warehouse.facts().select("fecha").distinct()
+        assert rows_of(dates) == [(None,), (date(1582, 10, 10),), (date(2021, 2, 1),)]
+
+
+def test_the_integrity_check_passes_a_load_and_finds_damage(spark, odd, target):
+    def violations() -> list[tuple]:
+        return rows_of(warehouse_integrity(spark, odd, target.path).where("n_violations > 0 AND is_error"))
+
+    assert violations() == []
+    dates, licences = target.table(DATE.name), target.table(LICENCE.name)
+    n_orphans = target.table(FACT_TABLE).read().where("id_fecha = 1").count()
+    dates.replace(dates.read().where("id_fecha > 1"))
+    licences.append(licences.read().where("id_licencia <= 2"))
+    assert violations() == [
+        ("dim_fecha", "facts without a member", n_orphans, True),
+        ("dim_licencia", "repeated keys", 2, True),
+        ("dim_licencia", "repeated members", 2, True),
+    ]
 
 
 def test_missing_columns_are_named(spark, sample):
