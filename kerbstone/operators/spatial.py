@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import null_safe_join, unmatched
+from kerbstone.operators.joins import matching, null_safe_join, unmatched
 from kerbstone.operators.snapshots import stack
 from kerbstone.storage.scratch import Scratch
 
@@ -54,8 +54,12 @@ def within_radius(
         found.append(met.where(whole).select(*own_columns, *measures))
         if not n_crowds:
             return stack(found)
-        probes = scratch.keep(met.where(~whole).select(*own_columns, F.col("_crowd").alias("_parent")))
-        sites = scratch.keep(_split(sites, crowds, measures))
+
+        cut = met.where(F.isnotnull("_crowd") & ~whole).select(*own_columns, F.col("_crowd").alias("_parent"))
+        probes, n_cut = scratch.keep_counted(cut)
+        if not n_cut:
+            return stack(found)
+        sites = scratch.keep(matching(_split(sites, crowds, measures), probes, ["_parent"]))
 
 
 def _crowds(sites: DataFrame, measures: Measures, max_sites: int) -> DataFrame:

@@ -8,14 +8,15 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.errors import SchemaError
+from kerbstone.functions.names import column
 from kerbstone.functions.numbers import parse_integer, parse_number
-from kerbstone.functions.validity import unreadable
+from kerbstone.functions.validity import strictly
 from kerbstone.operators.cleaning import Screened
-from kerbstone.operators.columns import evaluate_once
+from kerbstone.operators.columns import convert, evaluate_once, project
 from kerbstone.operators.joins import attach, broadcast_if_small, null_safe_join
 from kerbstone.sources.landing import BYTES_PER_FILE, UTF_8, decoded, split_by_reason
 from kerbstone.storage.scratch import Scratch
@@ -72,21 +73,20 @@ class Delimited:
         if it has more fields than the header, or if a numeric field is unreadable.
         """
         columns = declared_types(self.column_types(lines)) if columns is None else columns
-        fields = {
-            name: _present(F.get("fields", F.col("positions")[index])) for index, name in enumerate(columns)
-        }
+        records = self._with_fields(attach(_data_lines(lines), self._layouts(lines, list(columns)), ["file_name"]))
         reason = (
-            F.when(F.col("width").isNull(), "file has no header")
-            .when(F.col("fields").isNull(), f"not valid {self.encoding}")
+            F.when(F.isnull("width"), "file has no header")
+            .when(F.isnull("fields"), f"not valid {self.encoding}")
             .when(F.size("fields") > F.col("width"), "more fields than the header")
         )
-        values = dict(fields)
-        for name, kind in columns.items():
+        values = []
+        for index, (name, kind) in enumerate(columns.items()):
+            value = F.get("fields", F.get("positions", index))
             if kind != "string":
-                reason = reason.when(unreadable(fields[name], _PARSERS[kind]), f"unreadable {name}")
-                values[name] = _PARSERS[kind](fields[name])
-        records = self._with_fields(attach(_data_lines(lines), self._layouts(lines, list(columns)), ["file_name"]))
-        return split_by_reason(records.withColumn("reason", reason), [v.alias(name) for name, v in values.items()])
+                text, value = value, _PARSERS[kind](value)
+                reason = reason.when(F.isnotnull(text) & F.isnull(value), f"unreadable {name}")
+            values.append(value.alias(name))
+        return split_by_reason(records.withColumn("reason", reason), values)
 
     def column_types(self, lines: DataFrame) -> DataFrame:
         """Per `column_name` in any header: its `n_values`, and the `inferred_type` that fits all of them.
@@ -104,7 +104,7 @@ class Delimited:
         kinds = ["bigint", "double", "string"]
         plain_number = ~F.col("col").contains(",") & parse_number("col").isNotNull()
         narrowest = F.when(parse_integer("col").isNotNull(), 0).when(plain_number, 1).otherwise(2)
-        found = cells.where(_present(F.col("col")).isNotNull()).groupBy("file_name", "pos")
+        found = cells.dropna(subset="col").groupBy("file_name", "pos")
         per_file = found.agg(F.count("*").alias("n_values"), F.max(narrowest).alias("kind"))
         named = headers.select("file_name", F.posexplode("names").alias("pos", "column_name"))
         return (
@@ -116,6 +116,20 @@ class Delimited:
             )
         )
 
+    def read_multiline(self, spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+        """Read files whose quoted fields hold line breaks, which `parse` would take for the end of a record.
+
+        Such files cannot be split or skipped into, so each is read by one task and nothing is set aside:
+        differing headers, a line of the wrong length or an unreadable number fail the query.
+        """
+        options = {"sep": self.separator, "encoding": self.encoding, "escape": '"', "mode": "FAILFAST"}
+        fields = spark.read.csv(path, header=True, multiLine=True, enforceSchema=False, **options)
+        fields = fields.toDF(*(name.lower() for name in fields.columns))
+        present = {name: _present(column(name)) for name in fields.columns if name in columns}
+        texts = project(fields, dict.fromkeys(columns, F.lit(None).cast("string")) | present)
+        numeric = [name for name, kind in columns.items() if kind != "string"]
+        return convert(texts, numeric, lambda name: strictly(name, _PARSERS[columns[name]]))
+
     def _headers(self, lines: DataFrame) -> DataFrame:
         return self.header_lines(lines).select("file_name", self._split(F.col("header")).alias("names"))
 
@@ -127,8 +141,9 @@ class Delimited:
         return broadcast_if_small(layouts, n_files * (BYTES_PER_FILE + 4 * len(wanted)))
 
     def _with_fields(self, lines: DataFrame) -> DataFrame:
+        """Add `fields`, with null for missing values. It is null itself if the line cannot be decoded."""
         texts = lines.withColumn("text", decoded(F.col("raw_line"), self.encoding))
-        return evaluate_once(texts, {"fields": self._split(F.col("text"))})
+        return evaluate_once(texts, {"fields": F.transform(self._split(F.col("text")), _present)})
 
     def _split(self, text: Column) -> Column:
         separator = re.escape(self.separator)

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from kerbstone.functions.names import ColumnOrName
 from kerbstone.operators.duplicates import keep_first
 from kerbstone.operators.joins import matching
-from kerbstone.storage.table import Table
-
-MAX_PARTS = 64
+from kerbstone.storage.table import MAX_PARTS, Table
 
 
 @dataclass(frozen=True)

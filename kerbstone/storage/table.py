@@ -16,6 +16,8 @@ from kerbstone.errors import SchemaError, StorageError
 from kerbstone.storage.folder import Folder, OwnFolder
 from kerbstone.storage.formats import PARQUET, FileFormat
 
+MAX_PARTS = 64
+
 Marks = Mapping[str, int]
 
 
@@ -93,6 +95,11 @@ class Table:
         self.replace(rows)
         return self.read()
 
+    def compact(self) -> None:
+        """Rewrite the table as one part if frequent appends have left more than a reader can list quickly."""
+        if len(self.version().parts) > MAX_PARTS:
+            self.replace(self.read())
+
     def stage(self, rows: DataFrame) -> Part:
         """Write rows where no reader finds them."""
         follows = self.version()

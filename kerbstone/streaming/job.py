@@ -3,12 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbstone.functions.numbers import highest_first
-from kerbstone.session import session_settings
+from kerbstone.session import is_single_process, session_settings
 from kerbstone.storage.keyed_table import KeyedTable
 from kerbstone.storage.target import Target
 from kerbstone.streaming.feeds import Feed
@@ -22,6 +22,12 @@ STATE_SETTINGS = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition gets a state store of its own, so a single machine is given just one per core."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | (per_core if is_single_process(spark) else {})
+
+
 class StreamJob(ABC):
     """A job that reads one stream per entry of `feeds` and keeps the table `name` of a target up to date."""
 
@@ -47,7 +53,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start from the checkpoint, with a trigger such as `processingTime="15 minutes"`."""
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.store)
-        with session_settings(self.target.spark, STATE_SETTINGS):
+        with session_settings(self.target.spark, _state_settings(self.target.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> None:

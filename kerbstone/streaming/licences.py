@@ -42,6 +42,7 @@ def append_new_rows(table: Table, rows: DataFrame) -> None:
     """Append the distinct rows that a table lacks. Columns that `rows` lacks are null."""
     stored = table.read() if table.exists() else rows.limit(0)
     table.append(new_rows(union_by_name([stored.limit(0), rows]), stored))
+    table.compact()
 
 
 def rejected_licences(target: Target, name: str) -> KeyedTable:

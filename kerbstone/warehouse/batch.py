@@ -55,7 +55,7 @@ class FactBatch:
         licensed = licence_side if scratch else licences.screen(raw_licences).accepted
         paired = terraces.prepare(matching(raw_terraces, licensed, pairs.KEY))
         terrace_side = normalise_text(paired, sites.MISSING_TEXT).withColumnsRenamed(TERRACE_NAMES)
-        grids = cache(partial(plan_grids, raw_terraces, licensed, pairs.KEY))
+        grids = cache(partial(plan_grids, raw_terraces, licence_side if scratch else raw_licences, pairs.KEY))
         if scratch:
             terrace_side, _ = together(scratch.spark, partial(scratch.keep, terrace_side), grids)
         return cls(terrace_side, licence_side, grids)

@@ -27,7 +27,7 @@ from kerbstone.warehouse.model import (
 
 
 class Warehouse:
-    """Five append-only dimensions and a fact table. Every row has `load_run`, the load of its table that stored it.
+    """Five append-only dimensions and a fact table. A row's `load_run` is the version of its table that added it.
 
     Dimensions are committed before facts, so a reader never finds a fact without its members.
     """
@@ -71,7 +71,9 @@ class Warehouse:
 
     def extend(self, dimension: Dimension, members: DataFrame, order_by: Sequence[str] = ()) -> int:
         """Add those of some distinct members that the dimension lacks, and return their number."""
-        return self.target.table(dimension.name).commit(self.stage_members(dimension, members, order_by))
+        table = self.target.table(dimension.name)
+        table.compact()
+        return table.commit(self.stage_members(dimension, members, order_by))
 
     def stage_members(self, dimension: Dimension, members: DataFrame, order_by: Sequence[str] = ()) -> Part:
         """Write the members that the dimension lacks, with keys that continue the stored ones without a gap.

@@ -9,7 +9,7 @@ from kerbstone.plans.intake.discovery import infer_json_field_types, rejected_li
 from kerbstone.plans.intake.ingest import ingest_books_jsonl, ingest_licences_csv, ingest_premises_csv
 from kerbstone.sources import landing
 from kerbstone.sources.delimited import Delimited
-from kerbstone.sources.landing import LandedFiles
+from kerbstone.sources.landing import LATIN_1, LandedFiles
 from kerbstone.storage.table import Table
 from tests.odd_tables import ODD_FILES
 from tests.support import overridden, rows_of, write_files
@@ -62,6 +62,12 @@ def test_a_huge_quoted_field_and_another_separator(spark, tmp_path):
     assert rows_of(parsed.accepted) == [("notes", 2, note, 1)]
 
 
+def test_files_with_line_breaks_inside_quotes_can_be_read_whole(spark, tmp_path):
+    source = write_files(tmp_path, {"notes.csv": [b"N;Note", b'1;"ca\xf1a', b'""dos"""', b"NA;null"]})
+    rows = Delimited(LATIN_1).read_multiline(spark, source, {"note": "string", "n": "bigint", "absent": "double"})
+    assert rows_of(rows) == [(None, None, None), ('caña\n"dos"', 1, None)]
+
+
 def test_scans_infer_columns_and_types_across_changing_headers(spark, tmp_path):
     files = {
         "Terrazas_1.csv": [b"Id;Area;m.2;Name", b"1;1,5;2;CA\xd1\xd3N"],

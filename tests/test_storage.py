@@ -54,6 +54,16 @@ def test_the_slower_of_two_writers_is_refused(spark, target):
     assert rows_of(table.read()) == [(0,)]
 
 
+def test_many_appends_are_compacted(spark, target, monkeypatch):
+    monkeypatch.setattr("kerbstone.storage.table.MAX_PARTS", 2)
+    table, n_parts = target.table("numbers"), []
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+        table.compact()
+        n_parts.append(len(table.folders()))
+    assert n_parts == [1, 2, 1] and rows_of(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_appending_other_columns_is_refused(spark, target):
     table = target.table("numbers")
     table.append(spark.range(1))
