@@ -19,8 +19,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     jobs, parser = all_jobs(), _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:36}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()))
         return 0
 
     job = jobs.get(options.job) or parser.error(f"there is no job {options.job}; see `kerbstone list`")

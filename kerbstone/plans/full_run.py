@@ -4,11 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import broadcast_if_small, null_safe_join
-from kerbstone.operators.numbering import number_rows
-from kerbstone.operators.snapshots import stack
 from kerbstone.plans.cleaning.datasets import store_clean_books, store_deduplicated_licences, store_prepared_terraces
 from kerbstone.plans.cleaning.integration import store_integrated
 from kerbstone.plans.cleaning.scaling import SCALED_COPIES, store_scaled, store_scaled_premises
@@ -17,7 +13,7 @@ from kerbstone.plans.reports.areas import store_area_report
 from kerbstone.plans.snapshots.consolidation import store_merged
 from kerbstone.session import for_each, small_table, together
 from kerbstone.sources.families import FAMILIES
-from kerbstone.sources.landing import BYTES_PER_FILE, LINE_ID, open_landing
+from kerbstone.sources.landing import open_landing
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.table import Table
 from kerbstone.storage.target import Target
@@ -41,34 +37,21 @@ def etl_full_run(spark: SparkSession, source: str, target: str | None = None) ->
     """Take delivered files through ingestion, cleaning, integration, reporting and merging to the star schema.
 
     Steps that do not depend on each other run at the same time. Any error fails the run; a second run on
-    the same target replaces every output and keeps the dimension keys. Returns the stored rows per job.
+    the same target replaces every output and keeps the dimension keys. Afterwards the target can be the source
+    of other jobs. Returns the stored rows per job.
     """
     landing, output = open_landing(spark, source), Target(spark, target)
-    loaded = for_each(spark, lambda family: FamilyLoader(landing, family, output).load_all(), FAMILIES)
-    ingested = {family.dataset: rows for family, rows in zip(FAMILIES, loaded, strict=True)}
     with Scratch(spark) as scratch:
-        raw = _in_file_order(ingested, scratch)
+        in_file_order = landing.file_order(scratch)
+        loaded = for_each(spark, lambda family: FamilyLoader(landing, family, output).load_all(in_file_order), FAMILIES)
+        raw = {family.dataset: rows for family, rows in zip(FAMILIES, loaded, strict=True)}
         cleaned, warehoused, _ = together(
-            spark, lambda: _clean(raw, output), lambda: _load(raw, output, scratch), lambda: _merge(ingested, output)
+            spark, lambda: _clean(raw, output), lambda: _load(raw, output, scratch), lambda: _merge(raw, output)
         )
     counts = [(job, table.version().n_rows) for job, table in (cleaned | warehoused).items()]
     return small_table(spark, counts, "job_name string, n_rows bigint")
 
 
-def _in_file_order(ingested: Datasets, scratch: Scratch) -> Datasets:
-    """Replace file name and line number by a `row_no` that sorts the same way and is cheap to shuffle."""
-    lines = stack(rows.select(*LINE_ID) for rows in ingested.values())
-    lengths = lines.groupBy("file_name").agg(F.max("line_no").alias("n_lines"))
-    files = number_rows(lengths, "file_no", ["file_name"], start=0, scratch=scratch)
-    n_files, longest = files.agg(F.count("*"), F.max("n_lines")).first()
-    files = broadcast_if_small(files.drop("n_lines"), n_files * BYTES_PER_FILE)
-    row_no = (F.col("file_no") * (longest or 0) + F.col("line_no")).alias("row_no")
-    return {
-        dataset: null_safe_join(rows, files, ["file_name"]).select(row_no, *rows.drop(*LINE_ID).columns)
-        for dataset, rows in ingested.items()
-    }
-
-
 def _clean(raw: Datasets, target: Target) -> dict[str, Table]:
     """Store the cleaned, log-scaled and integrated tables and the area report."""
     jobs = {
@@ -90,11 +73,6 @@ def _load(raw: Datasets, target: Target, scratch: Scratch) -> dict[str, Table]:
     return {job: target.table(name) for job, name in _WAREHOUSE_TABLES.items()}
 
 
-def _merge(ingested: Datasets, target: Target) -> None:
+def _merge(raw: Datasets, target: Target) -> None:
     """Store one table without repeated rows per family."""
-
-    def merge(dataset: str) -> None:
-        rows = ingested[dataset].drop("line_no").withColumnRenamed("file_name", "source_file")
-        store_merged(dataset, {dataset: rows}, target)
-
-    for_each(target.spark, merge, ingested)
+    for_each(target.spark, lambda dataset: store_merged(dataset, {dataset: raw[dataset]}, target), raw)

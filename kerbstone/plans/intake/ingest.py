@@ -1,5 +1,7 @@
 """Load each family of delivered files into a typed table, setting broken lines aside."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +49,14 @@ class FamilyLoader:
         self._quarantine = target.quarantine(f"{family.dataset}_lines")
         self._ledger = target.table(f"{family.dataset}_files")
 
-    def load_all(self) -> DataFrame:
-        """Replace what is stored by what the files hold now, and return the table."""
+    def load_all(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Replace what is stored by what the files hold now, passed through `finish`, and return the table."""
         with session_settings(self._target.spark, self._family.settings):
             accepted, rejected = self._family.parse(self._landing.lines(self._family.prefix))
             # Intake 0 says that the ledger no longer describes the stored rows.
             together(
                 self._target.spark,
-                lambda: self._table.replace(accepted, {_INTAKE: 0}),
+                lambda: self._table.replace(finish(accepted), {_INTAKE: 0}),
                 lambda: self._quarantine.replace(rejected, {_INTAKE: 0}),
             )
         return self._report()

@@ -25,7 +25,7 @@ def integrate(raw_terraces: DataFrame, raw_licences: DataFrame) -> DataFrame:
     prepared = terraces.prepare(raw_terraces), licences.prepare(licences_with_terrace(raw_licences, raw_terraces))
     # Text is cleaned once per input row rather than once per pair.
     left, right = (
-        normalise_text(side, sites.MISSING_TEXT).withColumnRenamed("row_no", name)
+        normalise_text(side, sites.MISSING_TEXT, exclude=sites.LINEAGE).withColumnRenamed("row_no", name)
         for side, name in zip(prepared, ROW_NUMBERS, strict=True)
     )
     joined = join_suffixed(left, right, KEY, plan_grids(raw_terraces, raw_licences, KEY))

@@ -5,12 +5,14 @@ the exact bytes of a broken line for the quarantine.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.cleaning import Screened
 from kerbstone.operators.joins import broadcast_if_small, matching, null_safe_join
+from kerbstone.operators.numbering import number_rows
 from kerbstone.sources.tables import read_table
 from kerbstone.storage.folder import Folder
 from kerbstone.storage.scratch import Scratch
@@ -23,6 +25,8 @@ LATIN_1 = "ISO-8859-1"
 BYTES_PER_FILE = 1024
 # Up to this many files are selected by a literal list, which lets the scan skip all others.
 MAX_LISTED_FILES = 1_000
+# Leaves room for nine million files of a trillion lines each.
+ROW_NUMBERS_PER_FILE = 10**12
 
 _LINES_TABLE = "landing_lines"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,6 +43,14 @@ class Landing(ABC):
     def lines(self, prefix: str = "", only: DataFrame | None = None) -> DataFrame:
         """The lines of a family's files, or of those among them that `only` names."""
 
+    def file_order(self, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+        """A step that replaces `file_name` and `line_no` by `source_file` and a `row_no` that sorts like the two."""
+        files = number_rows(self.file_names(), "file_no", ["file_name"], start=0, scratch=scratch)
+        files = broadcast_if_small(files, files.count() * BYTES_PER_FILE)
+        row_no = F.col("file_no") * ROW_NUMBERS_PER_FILE + F.col("line_no")
+        lineage = row_no.alias("row_no"), F.col("file_name").alias("source_file")
+        return lambda rows: null_safe_join(rows, files, ["file_name"]).select(*lineage, *rows.drop(*LINE_ID).columns)
+
 
 class LandedLines(Landing):
     """Files that are stored as a table of their lines."""

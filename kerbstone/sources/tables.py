@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators.columns import require_columns
 from kerbstone.session import for_each
+from kerbstone.storage.target import Target
 
 
 def read_table(spark: SparkSession, source: str, name: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read `<source>/<name>.parquet`, failing with their names if required columns are absent."""
-    return require_columns(spark.read.parquet(f"{source}/{name}.parquet"), required, name)
+    """Read a table, failing with their names if required columns are absent.
+
+    The table is `<source>/<name>.parquet`, unless `source` is the target of a run that stored one of that name.
+    """
+    stored = Target(spark, source).table(name)
+    rows = stored.read() if stored.exists() else spark.read.parquet(f"{source}/{name}.parquet")
+    return require_columns(rows, required, name)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:

@@ -25,7 +25,8 @@ class Target:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else f"{shared_folder(spark)}/runs/{_unique_name()}"
-        logger.info("Results are kept in %s", self.path)
+        if not path:
+            logger.info("Results are kept in %s", self.path)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/tables/{name}")

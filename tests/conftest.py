@@ -17,7 +17,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "3",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
