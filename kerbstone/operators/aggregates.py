@@ -1,6 +1,6 @@
 """Totals, extremes and majority votes per group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from kerbstone.functions.numbers import total
 from kerbstone.operators.cleaning import nans_as_null
 from kerbstone.operators.columns import melt, require_columns
 from kerbstone.operators.duplicates import first_by
+from kerbstone.operators.snapshots import stack
 
 
 def sum_by(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -18,6 +19,15 @@ def sum_by(rows: DataFrame, key: str, value: str) -> DataFrame:
     return known.groupBy(column(key)).agg(total(value).alias(value))
 
 
+def count_per_table(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key of any table, with each table's number of rows for it in a column named after the table.
+
+    One aggregation does the work of a count per table and a full outer join.
+    """
+    tagged = stack(rows.select(*map(column, keys), F.lit(name).alias("_table")) for name, rows in tables.items())
+    return tagged.groupBy(*map(column, keys)).agg(*(F.count_if(F.col("_table") == name).alias(name) for name in tables))
+
+
 def extremes(rows: DataFrame, key: str, value: str, decimals: int = 4) -> DataFrame:
     """The keys with the largest and the smallest value, marked 'max' and 'min' in the column `extreme`.
 

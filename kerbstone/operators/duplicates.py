@@ -4,8 +4,10 @@ Each task reduces its own rows before the shuffle, so a key with a huge number o
 any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,20 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return grouped.drop("_copies")
 
 
+def drop_streamed_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Let each value of a never-null integer `key` through once, however long after its first row a copy comes.
+
+    Unlike a batch aggregation, streaming deduplication shuffles every row. So the copies within each Arrow
+    batch are dropped first, which keeps a flood of one row from reaching a single task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def duplicate_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: `n_rows`, the distinct keys as `n_kept`, and their difference as `n_duplicates`."""
     copies = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_copies"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.names import column
+from kerbstone.operators.aggregates import count_per_table
 from kerbstone.operators.joins import null_safe_join
 from kerbstone.session import small_table
 
@@ -37,14 +38,12 @@ def plan_grids(
 
     Grids affect only how work is spread, so they may be planned on cheaper, rougher forms of the two sides.
     """
-    sides = left.select(_key(on).alias("key"), F.lit(True).alias("is_left")).union(right.select(_key(on), F.lit(False)))
-    is_left = F.col("is_left")
-    sizes = sides.groupBy("key").agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
+    sizes = count_per_table({"n_left": left, "n_right": right}, on)
     n_pairs = F.col("n_left").cast("double") * F.col("n_right")
     heavy = sizes.where(n_pairs > pairs_per_tile).orderBy(n_pairs.desc()).limit(MAX_TILED_KEYS)
     return [
         Grid(key_hash, *_slices(n_left, n_right, pairs_per_tile))
-        for key_hash, n_left, n_right in heavy.select(_hash(F.col("key")), "n_left", "n_right").collect()
+        for key_hash, n_left, n_right in heavy.select(_hash(_key(on)), "n_left", "n_right").collect()
     ]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import total
+from kerbstone.operators.aggregates import count_per_table
 from kerbstone.operators.columns import melt
 from kerbstone.operators.duplicates import duplicate_counts
 from kerbstone.operators.snapshots import stack
@@ -29,9 +30,7 @@ def warehouse_integrity(spark: SparkSession, source: str, target: str | None = N
 
 
 def _findings(dimension: Dimension, members: DataFrame, facts: DataFrame) -> DataFrame:
-    key, is_fact = dimension.referred_to_by, F.col("is_fact")
-    uses = facts.select(key, F.lit(True).alias("is_fact")).union(members.select(key, F.lit(False)))
-    per_key = uses.groupBy(key).agg(F.count_if(is_fact).alias("n_facts"), F.count_if(~is_fact).alias("n_members"))
+    per_key = count_per_table({"n_facts": facts, "n_members": members}, [dimension.referred_to_by])
     of_keys = per_key.agg(
         total(F.when(F.col("n_members") == 0, F.col("n_facts"))).alias("facts without a member"),
         F.count_if(F.col("n_members") > 1).alias("repeated keys"),

@@ -27,7 +27,7 @@ def match_licences_to_premises(
 ) -> DataFrame:
     """Suggest a premises for each licence whose `link_status` is 'missing' (no id) or 'unknown' (not registered).
 
-    A logistic regression, trained on the licences that are linked already, judges the candidates.
+    A logistic regression, trained on the licences that are linked already, scores the candidates.
     `match_score` is the best one's probability, and `matched_id_local` is that candidate if the score reaches
     `min_score`. The result is stored, and precision and recall on held-out linked licences are logged.
     """

@@ -7,7 +7,9 @@ from kerbstone.functions.text import clean_or_null
 from kerbstone.operators.columns import evaluate_once
 from kerbstone.operators.joins import matching, null_safe_join
 from kerbstone.operators.similarity import close_texts
+from kerbstone.operators.tiling import plan_grids, tiled_join
 from kerbstone.registers import licences
+from kerbstone.registers.licences import IDENTITY
 from kerbstone.sources.tables import read_table
 from kerbstone.storage.scratch import materialise
 
@@ -19,21 +21,23 @@ def near_duplicate_licences(spark: SparkSession, source: str, max_edits: int = M
 
     Each distinct name is compared once, however many rows spell it, and only with names that can be close.
     """
-    identity = list(licences.IDENTITY)
-    kept = read_table(spark, source, "licences").groupBy(*licences.DUPLICATE_KEY).agg(F.min("row_no").alias("row_no"))
-    identified = licences.identified(kept)
-    repeated = matching(identified, identified.groupBy(*identity).count().where(F.col("count") > 1), identity)
-    rows = materialise(evaluate_once(repeated, {"rotulo": clean_or_null("rotulo")}).dropna(subset="rotulo"))
-
-    respelt = rows.groupBy(*identity, "rotulo").count().where(F.col("count") > 1)
+    rows = materialise(_rows_of_repeated_licences(read_table(spark, source, "licences")))
+    respelt = rows.groupBy(*IDENTITY, "rotulo").count().where(F.col("count") > 1)
     with_itself = {"text_a": F.col("rotulo"), "text_b": F.col("rotulo"), "n_edits": F.lit(0)}
-    name_pairs = close_texts(rows, identity, "rotulo", max_edits).unionByName(
+    name_pairs = close_texts(rows, IDENTITY, "rotulo", max_edits).unionByName(
         respelt.withColumns(with_itself).drop("rotulo", "count")
     )
-    row_pairs = name_pairs
-    for side in "ab":
-        spelling = rows.withColumnsRenamed({"rotulo": f"text_{side}", "row_no": side})
-        row_pairs = null_safe_join(row_pairs, spelling, [*identity, f"text_{side}"])
+
+    rows_a, rows_b = (rows.withColumnsRenamed({"rotulo": f"text_{side}", "row_no": side}) for side in "ab")
+    halves, on = null_safe_join(name_pairs, rows_a, [*IDENTITY, "text_a"]), [*IDENTITY, "text_b"]
+    row_pairs = tiled_join(halves, rows_b, on, plan_grids(rows_b, rows_b, on))
     return row_pairs.where((F.col("n_edits") > 0) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("row_no_a"), F.greatest("a", "b").alias("row_no_b"), *identity, "n_edits"
+        F.least("a", "b").alias("row_no_a"), F.greatest("a", "b").alias("row_no_b"), *IDENTITY, "n_edits"
     )
+
+
+def _rows_of_repeated_licences(raw: DataFrame) -> DataFrame:
+    """The cleaned, named rows of the few licences that have several rows left after exact deduplication."""
+    kept = licences.identified(raw.groupBy(*licences.DUPLICATE_KEY).agg(F.min("row_no").alias("row_no")))
+    repeated = matching(kept, kept.groupBy(*IDENTITY).count().where(F.col("count") > 1), IDENTITY)
+    return evaluate_once(repeated, {"rotulo": clean_or_null("rotulo")}).dropna(subset="rotulo")

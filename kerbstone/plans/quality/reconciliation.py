@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import total
 from kerbstone.functions.text import clean
+from kerbstone.operators.aggregates import count_per_table
 from kerbstone.operators.columns import melt
-from kerbstone.operators.snapshots import stack
 from kerbstone.registers import licences, pairs, sites, terraces
 from kerbstone.session import small_table
 from kerbstone.sources.tables import read_tables
@@ -15,8 +15,8 @@ from kerbstone.sources.tables import read_tables
 def join_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Group premises by the shape of their join, to show where the integration loses rows or multiplies them."""
     raw_terraces, raw_licences = read_tables(spark, source, "terraces", "licences").values()
-    rows = _tagged(t=terraces.screen(raw_terraces).accepted, l=licences.prepare(raw_licences))
-    n_terraces, n_licences = F.col("t"), F.col("l")
+    sides = {"n_terraces": terraces.prepare(raw_terraces), "n_licences": licences.prepare(raw_licences)}
+    n_terraces, n_licences = map(F.col, sides)
 
     def amount(n_rows: Column) -> Column:
         return F.when(n_rows == 1, "one").otherwise("many")
@@ -26,8 +26,8 @@ def join_coverage(spark: SparkSession, source: str) -> DataFrame:
         .when(n_terraces == 0, "licence_only")
         .otherwise(F.concat_ws("_to_", amount(n_terraces), amount(n_licences)))
     )
-    per_key = rows.groupBy("id_local").agg(_rows_of("t"), _rows_of("l"))
-    return per_key.groupBy(shape.alias("shape")).agg(
+    per_premises = count_per_table(sides, pairs.KEY)
+    return per_premises.groupBy(shape.alias("shape")).agg(
         F.count("*").alias("n_keys"),
         F.sum(n_terraces).alias("n_terraces"),
         F.sum(n_licences).alias("n_licences"),
@@ -38,37 +38,36 @@ def join_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def orphan_premises_references(spark: SparkSession, source: str) -> DataFrame:
     """Find the premises that terraces or licences name but the register lacks, and whether they arrived later."""
-    rows = _tagged(**read_tables(spark, source, "terraces", "licences", "premises", "premises_next"))
-    mentions = rows.dropna(subset="id_local").groupBy("id_local").agg(
-        _rows_of("terraces").alias("n_terrace_rows"),
-        _rows_of("licences").alias("n_licence_rows"),
-        (_rows_of("premises_next") > 0).alias("arrived_later"),
-        _rows_of("premises"),
+    tables = read_tables(spark, source, "terraces", "licences", "premises", "premises_next")
+    mentions = count_per_table(tables, ["id_local"]).dropna(subset="id_local")
+    return mentions.where((F.col("terraces") + F.col("licences") > 0) & (F.col("premises") == 0)).select(
+        "id_local",
+        F.col("terraces").alias("n_terrace_rows"),
+        F.col("licences").alias("n_licence_rows"),
+        (F.col("premises_next") > 0).alias("arrived_later"),
     )
-    is_named = F.col("n_terrace_rows") + F.col("n_licence_rows") > 0
-    return mentions.where(is_named & (F.col("premises") == 0)).drop("premises")
 
 
 def shared_column_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Count, for each site column, the pairs in which terrace and licence agree, disagree or lack a value."""
     raw_terraces, raw_licences = read_tables(spark, source, "terraces", "licences").values()
-    paired = licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces))
     values = {name: _comparable(name) for name in sites.COLUMNS}
-    cells = _tagged(
-        "column_name",
-        "value",
-        t=melt(terraces.prepare(raw_terraces), pairs.KEY, values),
-        l=melt(paired, pairs.KEY, values),
-    )
-
-    def filled(side: str) -> Column:
-        return total(F.when(F.col("value").isNotNull(), F.col(side)))
-
-    per_value = cells.groupBy("id_local", "column_name", "value").agg(_rows_of("t"), _rows_of("l"))
-    per_premises = per_value.withColumn("both", F.col("t") * F.col("l")).groupBy("id_local", "column_name").agg(
-        filled("both").alias("n_equal"),
-        (filled("t") * filled("l") - filled("both")).alias("n_different"),
-        (F.sum("t") * F.sum("l") - filled("t") * filled("l")).alias("n_missing"),
+    cells = {
+        "terraces": melt(terraces.prepare(raw_terraces), pairs.KEY, values),
+        "licences": melt(licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces)), pairs.KEY, values),
+    }
+
+    def with_value(n_rows: Column) -> Column:
+        return total(F.when(F.isnotnull("value"), n_rows))
+
+    n_terraces, n_licences = map(F.col, cells)
+    n_equal = with_value(n_terraces * n_licences)
+    n_comparable = with_value(n_terraces) * with_value(n_licences)
+    per_value = count_per_table(cells, [*pairs.KEY, "column_name", "value"])
+    per_premises = per_value.groupBy(*pairs.KEY, "column_name").agg(
+        n_equal.alias("n_equal"),
+        (n_comparable - n_equal).alias("n_different"),
+        (F.sum(n_terraces) * F.sum(n_licences) - n_comparable).alias("n_missing"),
     )
     every_column = small_table(spark, [(name,) for name in sites.COLUMNS], "column_name string")
     return (
@@ -83,12 +82,3 @@ def _comparable(name: str) -> Column:
     if name in sites.COORDINATES or sites.COLUMNS[name] != "string":
         return (F.col(name) + 0).cast("string")
     return clean(name)
-
-
-def _tagged(*others: str, **tables: DataFrame) -> DataFrame:
-    """The premises id and `others` of all rows of some tables, with the table's name in `side`."""
-    return stack(rows.select(F.lit(name).alias("side"), "id_local", *others) for name, rows in tables.items())
-
-
-def _rows_of(side: str) -> Column:
-    return F.count_if(F.col("side") == side).alias(side)

@@ -56,22 +56,22 @@ def parse_json_lines(lines: DataFrame, columns: Mapping[str, Column] | None = No
     Without `columns`, every top-level field becomes a column of the narrowest type that fits all its values;
     objects and mixed fields become text. Empty lines are skipped and all other lines are rejected.
     """
-    judged = _judged(lines)
+    checked = _checked(lines)
     if columns is None:
-        columns = {name: _field(name).cast(kind) for name, kind in declared_types(_column_types(judged)).items()}
-    return split_by_reason(judged, [value.alias(name) for name, value in columns.items()])
+        columns = {name: _field(name).cast(kind) for name, kind in declared_types(_column_types(checked)).items()}
+    return split_by_reason(checked, [value.alias(name) for name, value in columns.items()])
 
 
 def field_types(lines: DataFrame) -> DataFrame:
     """One row per top-level field of each valid line: `file_name`, `field_name` and `json_type`."""
     json_type = translate(F.regexp_extract(F.schema_of_variant("value"), r"\A[A-Z]+", 0), _JSON_TYPES)
     huge = _huge_integer(F.col("value"), F.col("key")).isNotNull()
-    return _entries(_judged(lines)).select(
+    return _entries(_checked(lines)).select(
         "file_name", F.col("key").alias("field_name"), F.when(huge, "integer").otherwise(json_type).alias("json_type")
     )
 
 
-def _judged(lines: DataFrame) -> DataFrame:
+def _checked(lines: DataFrame) -> DataFrame:
     """The non-empty lines with their `text`, and either a `record` of fields or a `reason`."""
     texts = lines.where(F.length("raw_line") > 0).withColumn("text", decoded(F.col("raw_line"), UTF_8))
     # The parser ignores whatever follows a value. Inside a list, only a single whole value lets the seal come second.
@@ -83,13 +83,13 @@ def _judged(lines: DataFrame) -> DataFrame:
     return evaluate_once(texts.withColumn("sealed", sealed), {"record": record}).withColumn("reason", reason)
 
 
-def _entries(judged: DataFrame) -> DataFrame:
-    return judged.select("file_name", "text", F.explode("record"))
+def _entries(checked: DataFrame) -> DataFrame:
+    return checked.select("file_name", "text", F.explode("record"))
 
 
-def _column_types(judged: DataFrame) -> DataFrame:
+def _column_types(checked: DataFrame) -> DataFrame:
     kind = F.col("kind")
-    entries = _entries(judged).select(F.col("key").alias("column_name"), F.schema_of_variant("value").alias("kind"))
+    entries = _entries(checked).select(F.col("key").alias("column_name"), F.schema_of_variant("value").alias("kind"))
 
     def always(pattern: str) -> Column:
         return F.every(kind.rlike(rf"\A(?:VOID|{pattern})\z"))

@@ -112,11 +112,11 @@ def decoded(raw: Column, encoding: str) -> Column:
     return F.try_validate_utf8(raw.cast("string")) if encoding == UTF_8 else F.decode(raw, encoding)
 
 
-def split_by_reason(judged: DataFrame, values: list[Column]) -> Screened:
+def split_by_reason(checked: DataFrame, values: list[Column]) -> Screened:
     """Lines without a `reason` become records of `values`; the others are rejected with their bytes."""
     return Screened(
-        accepted=judged.where(F.col("reason").isNull()).select(*LINE_ID, *values),
-        rejected=judged.where(F.col("reason").isNotNull()).select(*LINE_ID, "raw_line", "reason"),
+        accepted=checked.where(F.col("reason").isNull()).select(*LINE_ID, *values),
+        rejected=checked.where(F.col("reason").isNotNull()).select(*LINE_ID, "raw_line", "reason"),
     )
 
 

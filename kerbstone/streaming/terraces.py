@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import highest_first, total
+from kerbstone.operators.duplicates import drop_streamed_copies
 from kerbstone.registers import terraces
 from kerbstone.storage.keyed_table import KeyedTable
 from kerbstone.storage.target import Target
@@ -55,7 +56,7 @@ class AreaReport(RunningTotals):
     def transform(self, stream: DataFrame) -> DataFrame:
         accepted = terraces.screen(stream).accepted.dropna(subset="desc_barrio_local")
         return (
-            accepted.dropDuplicates(["row_no"])
+            drop_streamed_copies(accepted.select("row_no", *_REPORT_KEY, "superficie_es"), "row_no")
             .groupBy(*_REPORT_KEY)
             .agg(F.count("*").alias("n_rows"), total(terraces.total_area()).alias("superficie_to"))
         )

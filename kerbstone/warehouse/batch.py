@@ -6,7 +6,7 @@ the sides, once per input row, so that only narrow rows of keys and measures are
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -47,18 +47,19 @@ class FactBatch:
         raw_terraces = require_columns(raw_terraces, TERRACE_INPUT, "terraces").select(*TERRACE_INPUT)
         raw_licences = require_columns(raw_licences, LICENCE_INPUT, "licences").select(*LICENCE_INPUT, *carry)
 
-        paired = licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces))
-        licence_side = normalise_text(paired, sites.MISSING_TEXT, exclude=carry).withColumnsRenamed(LICENCE_NAMES)
-        if scratch:
-            licence_side = scratch.keep(licence_side)
+        licence_side = _licence_side(raw_licences, raw_terraces, carry)
+        if scratch is None:
+            terrace_side = _terrace_side(raw_terraces, licences.screen(raw_licences).accepted)
+            return cls(terrace_side, licence_side, cache(lambda: plan_grids(raw_terraces, raw_licences, pairs.KEY)))
 
-        licensed = licence_side if scratch else licences.screen(raw_licences).accepted
-        paired = terraces.prepare(matching(raw_terraces, licensed, pairs.KEY))
-        terrace_side = normalise_text(paired, sites.MISSING_TEXT).withColumnsRenamed(TERRACE_NAMES)
-        grids = cache(partial(plan_grids, raw_terraces, licence_side if scratch else raw_licences, pairs.KEY))
-        if scratch:
-            terrace_side, _ = together(scratch.spark, partial(scratch.keep, terrace_side), grids)
-        return cls(terrace_side, licence_side, grids)
+        # The licences are by far the larger register, so they are read once and the rest builds on the result.
+        kept = scratch.keep(licence_side)
+        terrace_side, grids = together(
+            scratch.spark,
+            lambda: scratch.keep(_terrace_side(raw_terraces, kept)),
+            lambda: plan_grids(raw_terraces, kept, pairs.KEY),
+        )
+        return cls(terrace_side, kept, lambda: grids)
 
     def pairs(self) -> DataFrame:
         """One row per fact, with all columns of both sides."""
@@ -89,3 +90,13 @@ class FactBatch:
             return side
 
         return replace(self, terraces=keyed(self.terraces), licences=keyed(self.licences))
+
+
+def _licence_side(raw_licences: DataFrame, raw_terraces: DataFrame, carry: Sequence[str]) -> DataFrame:
+    paired = licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces))
+    return normalise_text(paired, sites.MISSING_TEXT, exclude=carry).withColumnsRenamed(LICENCE_NAMES)
+
+
+def _terrace_side(raw_terraces: DataFrame, accepted_licences: DataFrame) -> DataFrame:
+    paired = terraces.prepare(matching(raw_terraces, accepted_licences, pairs.KEY))
+    return normalise_text(paired, sites.MISSING_TEXT).withColumnsRenamed(TERRACE_NAMES)

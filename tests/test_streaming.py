@@ -107,7 +107,7 @@ def test_a_late_old_snapshot_overwrites_nothing_in_a_running_stream(target, terr
 def test_the_area_report_counts_a_row_once_across_batches(target, terraces):
     job = AreaReport(target)
     row = {"row_no": 1, "snapshot_month": 202107, "desc_barrio_local": "Sol", "superficie_es": "1,5"}
-    terraces.land(row)
+    terraces.land(row, row)
     job.catch_up(terraces.stream)
     assert rows_of(job.read()) == [(202107, "Sol", 1, 3.0)]
     terraces.land(row, {**row, "row_no": 2})
