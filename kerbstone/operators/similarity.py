@@ -16,12 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import null_safe_join
+from kerbstone.operators.joins import attach, null_safe_join
 from kerbstone.operators.snapshots import stack
-from kerbstone.storage.scratch import materialise
+from kerbstone.storage.scratch import Scratch
 
 HANDFUL = 16
 SHORT_TEXT = 64
+TEXTS_PER_TASK = 10_000
 
 
 def close_texts(
@@ -33,22 +34,31 @@ def close_texts(
     """
     texts = rows.select(*group, F.col(text).alias("_text")).dropna(subset="_text").distinct()
     sizes = texts.groupBy(*group).agg(F.count("*").alias("_n_texts")).where(F.col("_n_texts") > 1)
-    texts = materialise(null_safe_join(texts, sizes, group))
+    numbered = null_safe_join(texts, sizes, group).withColumn("_id", F.monotonically_increasing_id())
+    texts, n_texts = Scratch(rows.sparkSession).keep_counted(numbered)
 
+    signatures = _signatures(texts.repartition(n_texts // TEXTS_PER_TASK + 1, "_id"), max_edits, handful, short)
+    signed = signatures.select(F.xxhash64(*group, "_signature").alias("_signature"), "_id")
+    # Spark does not foresee how much signing multiplies the rows, and must not be left to broadcast them.
+    met = signed.toDF("_signature", "_a").join(signed.toDF("_signature", "_b").hint("merge"), "_signature")
+    candidates = met.where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct()
+
+    first, second = (texts.select(*group, "_id", "_text").toDF(*group, f"_{side}", f"text_{side}") for side in "ab")
+    paired = attach(attach(candidates, first, ["_a"]), second, [*group, "_b"])
+    measured = paired.select(*group, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("n_edits"))
+    ordered = measured.withColumns({"text_a": F.least("text_a", "text_b"), "text_b": F.greatest("text_a", "text_b")})
+    return ordered.where(F.col("n_edits") >= 0)
+
+
+def _signatures(texts: DataFrame, max_edits: int, handful: int, short: int) -> DataFrame:
     few, length = F.col("_n_texts") <= handful, F.length("_text")
     # The two ranges of length overlap, so that a close pair always falls into one of them together.
-    signed = stack(
-        part.select(*group, "_text", "_signature")
-        for part in (
-            texts.where(few).withColumn("_signature", F.lit(0)),
-            _deletion_signatures(texts.where(~few & (length <= short + max_edits)), max_edits),
-            _segment_signatures(texts.where(~few & (length > short)), max_edits),
-        )
+    kinds = (
+        texts.where(few).withColumn("_signature", F.lit(0)),
+        _deletion_signatures(texts.where(~few & (length <= short + max_edits)), max_edits),
+        _segment_signatures(texts.where(~few & (length > short)), max_edits),
     )
-    first, second = (signed.withColumnRenamed("_text", name) for name in ("text_a", "text_b"))
-    candidates = null_safe_join(first, second, [*group, "_signature"]).where(F.col("text_a") < F.col("text_b"))
-    measured = candidates.drop("_signature").withColumn("n_edits", F.levenshtein("text_a", "text_b", max_edits))
-    return measured.where(F.col("n_edits") >= 0).distinct()
+    return stack(kind.select(*texts.columns, "_signature") for kind in kinds)
 
 
 def _each(low: Column | int, high: Column | int) -> Column:

@@ -49,7 +49,8 @@ def within_radius(
         if not found:
             blocks = blocks.withColumn("_parent", F.explode(_cells_around(F.col("_parent"))))
 
-        met = null_safe_join(probes, blocks, ["_parent"]).where(_nearest() <= radius)
+        # Spark's estimate misses the nine copies of each block, so it must not be left to broadcast them.
+        met = null_safe_join(probes, blocks.hint("merge"), ["_parent"]).where(_nearest() <= radius)
         whole = (_farthest() <= radius) & (_diagonal() <= radius)
         found.append(met.where(whole).select(*own_columns, *measures))
         if not n_crowds:

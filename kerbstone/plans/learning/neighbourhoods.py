@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.text import clean_or_null
 from kerbstone.operators.aggregates import most_voted
-from kerbstone.operators.joins import attach, null_safe_join
+from kerbstone.operators.joins import attach
 from kerbstone.operators.spatial import grid_cell
 from kerbstone.plans.learning.training import split, store_classified, with_split
 from kerbstone.registers import sites
@@ -42,8 +42,9 @@ def fit_map(examples: DataFrame) -> DataFrame:
 
 def read_map(model: DataFrame, plots: DataFrame) -> DataFrame:
     """The `predicted_barrio` of each plot, from the finest grid whose model has the plot's cell."""
-    known_cells = null_safe_join(_in_every_grid(plots), model, ["grid", "cell"])
-    return known_cells.groupBy("plot").agg(F.min_by("barrio", "grid").alias("predicted_barrio"))
+    cells = attach(_in_every_grid(plots), model, ["grid", "cell"])
+    finest_known = F.min_by("barrio", F.when(F.isnotnull("barrio"), F.col("grid")))
+    return cells.groupBy("plot").agg(finest_known.alias("predicted_barrio"))
 
 
 def _in_every_grid(plots: DataFrame) -> DataFrame:

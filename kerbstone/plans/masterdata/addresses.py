@@ -49,7 +49,7 @@ def standardise_addresses(spark: SparkSession, source: str, target: str | None =
 def standardise(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Standardise rows that have a `dataset` and the columns of `read_address`."""
     rows = rows.withColumn("loose_row", F.when(F.isnull("id_local"), F.struct("dataset", "row_no")))
-    places = scratch.keep(_fill_from_neighbours(scratch.keep(_vote(rows))))
+    places = scratch.keep(_fill_from_neighbours(scratch.keep(_vote(rows)), scratch))
     stated = rows.select("dataset", "row_no", *_PLACE, F.struct(*PARTS).alias("own"))
     complete = F.least(*map(F.isnotnull, PARTS))
 
@@ -78,11 +78,11 @@ def _vote(rows: DataFrame) -> DataFrame:
     return voted.withColumns(coordinates).drop("point")
 
 
-def _fill_from_neighbours(places: DataFrame) -> DataFrame:
+def _fill_from_neighbours(places: DataFrame, scratch: Scratch) -> DataFrame:
     """Fill each gap with the majority of the smallest square that has one. Only squares with a gap are tallied."""
     squares = F.posexplode(F.array(*map(grid_cell, LENDABLE))).alias("size", "square")
     located = places.dropna(subset="x").select("*", squares)
-    wanting = located.where(F.greatest(*map(F.isnull, PARTS))).select(*_PLACE, "size", "square")
+    wanting = scratch.keep(located.where(F.greatest(*map(F.isnull, PARTS))).select(*_PLACE, "size", "square"))
     opinions = majority(matching(located, wanting, ["size", "square"]), ["size", "square"], PARTS)
 
     def closest(part: str) -> Column:

@@ -14,6 +14,7 @@ from kerbstone.operators.duplicates import keep_first
 from kerbstone.operators.joins import attach, matching, null_safe_join
 from kerbstone.registers import premises
 from kerbstone.registers.addresses import read_address
+from kerbstone.storage.scratch import Scratch
 
 # How a licence and a candidate compare, in coarse grades. A grade is null if either side is silent.
 GRADES = ("name_likeness", "position", "same_street", "number_gap", "place_votes", "place_share", "name_by_position")
@@ -31,13 +32,13 @@ def details(raw: DataFrame) -> DataFrame:
     return read_address(raw, name).select("row_no", "id_local", *_DETAILS)
 
 
-def graded_candidates(licences: DataFrame, register: DataFrame, witnesses: DataFrame) -> DataFrame:
+def graded_candidates(licences: DataFrame, register: DataFrame, witnesses: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per licence and nominated `candidate`, with the licence's own `id_local` and the `GRADES`.
 
-    All three inputs are `details`. `witnesses` are other licences, whose premises is in the register. They
+    All three tables are `details`. `witnesses` are other licences, whose premises is in the register. They
     vote along with it, which brings in former names and shows who gets the licences at a shared address.
     """
-    asked = _clues(licences, "row_no")
+    asked = scratch.keep(_clues(licences, "row_no"))
     ballots = _clues(register.unionByName(witnesses), "id_local")
     votes = matching(ballots, asked, ["clue"]).groupBy("clue", "id_local").count()
     meanings = votes.groupBy("clue").agg(
@@ -45,7 +46,7 @@ def graded_candidates(licences: DataFrame, register: DataFrame, witnesses: DataF
         F.max("count").alias("votes"),
         (F.max("count") / F.sum("count")).alias("share"),
     )
-    nominations = null_safe_join(asked, meanings.where(F.col("share") > 0.5), ["clue"])
+    nominations = null_safe_join(asked, scratch.keep(meanings.where(F.col("share") > 0.5)), ["clue"])
 
     place_kind = F.when(F.col("kind") < len(_PLACE_CLUES), F.col("kind"))
     evidence = nominations.groupBy("row_no", "candidate").agg(

@@ -31,16 +31,15 @@ def match_licences_to_premises(
     `match_score` is the best one's probability, and `matched_id_local` is that candidate if the score reaches
     `min_score`. The result is stored, and precision and recall on held-out linked licences are logged.
     """
-    output = Target(spark, target)
+    licences, premises = read_tables(spark, source, "licences", "premises").values()
+    premises, output = premises.dropna(subset="id_local"), Target(spark, target)
+    parts = premises, matching(licences, premises, ["id_local"]), unmatched(licences, premises, ["id_local"])
     with Scratch(spark) as scratch:
-        raw = read_tables(spark, source, "licences", "premises").values()
-        licences, register = for_each(spark, lambda rows: scratch.keep(details(rows)), raw)
-        register = register.dropna(subset="id_local")
-        linked, unlinked = matching(licences, register, ["id_local"]), unmatched(licences, register, ["id_local"])
+        register, linked, unlinked = for_each(spark, lambda rows: scratch.keep(details(rows)), parts)
         model, candidates = together(
             spark,
             lambda: _learn(linked, register, min_score, output, scratch),
-            lambda: scratch.keep(graded_candidates(scratch.keep(unlinked), register, witnesses=linked)),
+            lambda: scratch.keep(graded_candidates(unlinked, register, linked, scratch)),
         )
         matches = attach(unlinked, _best(candidates, model).drop("id_local"), ["row_no"]).select(
             "row_no",
@@ -58,8 +57,8 @@ def _learn(
     """Let half of the linked licences be witnesses and the other half examples, so that none vouches for itself."""
     is_visible = F.pmod(F.xxhash64("id_local"), F.lit(HIDE_ONE_IN)) != 0
     is_witness = F.xxhash64("row_no") < 0
-    examples = linked.where(~is_witness)
-    graded = graded_candidates(examples, register.where(is_visible), witnesses=linked.where(is_witness & is_visible))
+    examples, witnesses = linked.where(~is_witness), linked.where(is_witness & is_visible)
+    graded = graded_candidates(examples, register.where(is_visible), witnesses, scratch)
     graded = with_split(scratch.keep(graded), "id_local")
 
     # The square root keeps a premises with a great many licences from dominating.

@@ -61,5 +61,5 @@ class LiveWarehouse(StreamJob):
         with Scratch(self.target.spark) as scratch:
             batch = FactBatch.of(self._terraces, identified, scratch, carry=["licence_key"])
             self.warehouse.extend_dimensions(batch)
-            pairs = batch.with_keys(self.warehouse.members).pairs()
+            pairs = batch.with_keys(lambda each: self.warehouse.members_for(each, batch.members(each), scratch)).pairs()
             self._facts.upsert(pairs.select(*ROW_NUMBERS, "licence_key", *FACT_COLUMNS))

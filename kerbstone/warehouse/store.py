@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.errors import UnresolvedFactsError
 from kerbstone.functions.text import names_where
 from kerbstone.operators.duplicates import surplus_rows
-from kerbstone.operators.joins import unmatched
+from kerbstone.operators.joins import matching, unmatched
 from kerbstone.operators.numbering import number_rows
 from kerbstone.session import for_each
 from kerbstone.storage.scratch import Scratch
@@ -25,6 +25,8 @@ from kerbstone.warehouse.model import (
     with_attributes,
 )
 
+LARGE_DIMENSION = 10_000_000
+
 
 class Warehouse:
     """Five append-only dimensions and a fact table. A row's `load_run` is the version of its table that added it.
@@ -40,6 +42,15 @@ class Warehouse:
         """The stored members of a dimension."""
         return self.target.table(dimension.name).read()
 
+    def members_for(self, dimension: Dimension, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+        """Stored members that include all stored ones among `wanted`.
+
+        A large dimension is cut down to those first, so that a small batch costs a scan of it, not a shuffle.
+        """
+        if self.target.table(dimension.name).version().n_rows <= LARGE_DIMENSION:
+            return self.members(dimension)
+        return scratch.keep(matching(self.members(dimension), wanted, dimension.attributes))
+
     def facts(self) -> DataFrame:
         """The stored facts, with their members' attributes in place of the generated keys."""
         return with_attributes(self.fact_table.read(), self.members)
@@ -82,11 +93,12 @@ class Warehouse:
         """
         table = self.target.table(dimension.name)
         n_stored = table.version().n_rows
-        new = unmatched(members, table.read(), dimension.attributes) if n_stored else members
         with Scratch(self.target.spark) as scratch:
+            if n_stored:
+                members = unmatched(members, self.members_for(dimension, members, scratch), dimension.attributes)
             if dimension.key:
-                new = number_rows(new, dimension.key, order_by, start=n_stored + 1, scratch=scratch)
-            return table.stage(_with_load_run(dimension.with_derived(new.drop(*order_by)), table))
+                members = number_rows(members, dimension.key, order_by, start=n_stored + 1, scratch=scratch)
+            return table.stage(_with_load_run(dimension.with_derived(members.drop(*order_by)), table))
 
     def stage_facts(self, batch: FactBatch, beyond_stored: bool = False) -> Part:
         """Write a batch's facts with keys from the stored dimensions, and check what was written.

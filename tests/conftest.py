@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

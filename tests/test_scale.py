@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from kerbstone.operators import joins
 from kerbstone.operators.aggregates import top_per_group
 from kerbstone.operators.duplicates import keep_first, surplus_rows
+from kerbstone.operators.similarity import close_texts
+from kerbstone.operators.spatial import within_radius
 from kerbstone.operators.tiling import plan_grids, tiled_join
 from kerbstone.plans.loading.inputs import read_batch
 from kerbstone.plans.masterdata.premises import fill_coordinates_from_street, premises_golden_record
@@ -97,6 +99,13 @@ def test_no_cross_join_single_partition_or_python(spark, sample, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(job(spark, sample)))
 
 
+def test_rows_that_were_multiplied_are_never_broadcast(spark):
+    texts = spark.range(40).select(F.lit(1).alias("id"), F.col("id").cast("string").alias("name"))
+    assert re.search(r"SortMergeJoin \[_signature", plan_of(close_texts(texts, ["id"], "name", 2)))
+    points = spark.range(5).select(F.col("id").cast("double").alias("x"), F.lit(1.0).alias("y"))
+    assert "Broadcast" not in plan_of(within_radius(points, points, 1.0, {}))
+
+
 def test_scans_read_only_the_needed_columns(spark, sample):
     def columns_read(frame: DataFrame) -> set[str]:
         return set(re.findall(r"(\w+)#", " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plan_of(frame)))))

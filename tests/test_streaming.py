@@ -132,7 +132,8 @@ def test_licences_wait_for_their_premises_and_take_the_earliest_record(spark, tm
     assert state() == [(1, 9, 0), (2, None, None)]
 
 
-def test_a_late_first_licence_replaces_its_facts_and_members_keep_their_keys(spark, tmp_path, target, licences):
+def test_a_late_first_licence_replaces_its_facts_and_keys_stay(spark, tmp_path, target, licences, monkeypatch):
+    monkeypatch.setattr("kerbstone.warehouse.store.LARGE_DIMENSION", 0)
     source = write_source(tmp_path / "source", terraces=[{"id_local": 1}, {"id_local": 1}])
     job = LiveWarehouse(target, read_table(spark, source, "terraces"))
     licences.land({"row_no": 5, "id_local": 1, "fecha_dec_lic": "2/2/2022"})
