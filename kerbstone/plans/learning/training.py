@@ -31,6 +31,7 @@ def with_split(rows: DataFrame, label: str) -> DataFrame:
 
 
 def split(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of one split."""
     return rows.where(F.col("split_name") == name)
 
 

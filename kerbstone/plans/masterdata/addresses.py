@@ -3,18 +3,20 @@
 1. Spelling: text is cleaned, street types are spelt out, and blanks and placeholders become gaps.
 2. Vote: all rows of a premises vote on each part, which outvotes wrong house numbers and closes most gaps.
    The premises register breaks ties. A row without a premises id is a place of its own.
-3. Neighbours: gaps that remain are filled from the places around, the closest first.
+3. Doors: places at exactly the same point of a street agree on one house number, if theirs are next door.
+4. Neighbours: gaps that remain are filled from the places around, the closest first.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.text import names_where, translate
-from kerbstone.operators.aggregates import majority
-from kerbstone.operators.joins import attach, matching, null_safe_join
+from kerbstone.operators.aggregates import majority, tally, winners
+from kerbstone.operators.joins import attach, matching
 from kerbstone.operators.snapshots import stack
 from kerbstone.operators.spatial import grid_cell
-from kerbstone.registers.addresses import PARTS, read_address
+from kerbstone.registers.addresses import NEXT_DOOR, PARTS, read_address
+from kerbstone.session import together
 from kerbstone.sources.tables import read_tables
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
@@ -23,9 +25,15 @@ from kerbstone.storage.target import Target
 VOTES = {"premises": 3, "terraces": 2, "licences": 2}
 
 # The parts that places in the same square, by its side in metres, may lend each other.
-LENDABLE = {4.0: PARTS, 12.0: PARTS[:3], 36.0: PARTS[:3], 108.0: PARTS[:2]}
+LENDABLE = {
+    4.0: ("district", "neighbourhood", "street", "house_number"),
+    12.0: ("district", "neighbourhood", "street"),
+    36.0: ("district", "neighbourhood", "street"),
+    108.0: ("district", "neighbourhood"),
+}
 
 _PLACE = ["id_local", "loose_row"]
+_SQUARE = ["size", "square"]
 
 
 def standardise_addresses(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -38,25 +46,30 @@ def standardise_addresses(spark: SparkSession, source: str, target: str | None =
     with Scratch(spark) as scratch:
         rows = scratch.keep(stack(read_address(raw, F.lit(name).alias("dataset")) for name, raw in registers.items()))
         standard = output.table("row_addresses").store(standardise(rows, scratch))
-    addresses = standard.dropna(subset="address_id").groupBy("address_id", *PARTS)
-    n_addresses = output.table("addresses").replace(
-        addresses.agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n_rows"))
+
+    by_address = standard.dropna(subset="address_id").groupBy("address_id", *PARTS)
+    addresses = by_address.agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n_rows"))
+    changes = standard.agg(
+        F.count_if(F.size("filled") > 0).alias("n_filled"),
+        F.count_if(F.size("corrected") > 0).alias("n_corrected"),
+        F.count_if(F.isnull("address_id")).alias("n_incomplete"),
     )
-    output.log("standardise_addresses", n_addresses=n_addresses)
+    n_addresses, counts = together(spark, lambda: output.table("addresses").replace(addresses), changes.first)
+    output.log("standardise_addresses", n_addresses=n_addresses, **counts.asDict())
     return standard
 
 
 def standardise(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Standardise rows that have a `dataset` and the columns of `read_address`."""
     rows = rows.withColumn("loose_row", F.when(F.isnull("id_local"), F.struct("dataset", "row_no")))
-    places = scratch.keep(_fill_from_neighbours(scratch.keep(_vote(rows)), scratch))
-    stated = rows.select("dataset", "row_no", *_PLACE, F.struct(*PARTS).alias("own"))
-    complete = F.least(*map(F.isnotnull, PARTS))
-
-    def own(part: str) -> Column:
-        return F.col("own")[part]
+    places = scratch.keep(_vote(rows))
+    filled = {part: F.coalesce(part, F.col("lent")[part]) for part in PARTS}
+    lent = attach(_agree_on_doors(places), _loans_from_neighbours(places, scratch), _PLACE)
+    places = scratch.keep(lent.withColumns(filled).drop("lent"))
+    places = places.withColumn("house_number", F.col("house_number").cast("bigint"))
 
-    return attach(stated, places.withColumn("house_number", F.col("house_number").cast("bigint")), _PLACE).select(
+    own, complete = F.col("own"), F.least(*map(F.isnotnull, PARTS))
+    return attach(rows.select("dataset", "row_no", *_PLACE, F.struct(*PARTS).alias("own")), places, _PLACE).select(
         "dataset",
         "row_no",
         "id_local",
@@ -64,32 +77,42 @@ def standardise(rows: DataFrame, scratch: Scratch) -> DataFrame:
         *PARTS,
         "x",
         "y",
-        names_where({part: own(part).isNull() & F.isnotnull(part) for part in PARTS}).alias("filled"),
-        names_where({part: own(part) != F.col(part) for part in PARTS}).alias("corrected"),
+        names_where({part: F.isnull(own[part]) & F.isnotnull(part) for part in PARTS}).alias("filled"),
+        names_where({part: own[part] != F.col(part) for part in PARTS}).alias("corrected"),
     )
 
 
 def _vote(rows: DataFrame) -> DataFrame:
-    """One row per place. Ballots are text, and the two coordinates stand as one candidate."""
+    """One row per place, with the votes for its house number. All parts are text, and a point is one candidate."""
     point = F.concat(F.col("x").cast("string"), F.lit(" "), F.col("y").cast("string"))
     ballots = rows.withColumns({"house_number": F.col("house_number").cast("string"), "point": point})
-    voted = majority(ballots, _PLACE, [*PARTS, "point"], translate("dataset", VOTES))
+    names = [*PARTS, "point"]
+    for_a_number = F.when((F.col("column_name") == "house_number") & F.isnotnull("value"), F.col("votes"))
+    counted = tally(ballots, _PLACE, names, translate("dataset", VOTES)).groupBy(*_PLACE)
+    voted = counted.agg(*winners(names), F.max(for_a_number).alias("number_votes"))
     coordinates = {axis: F.get(F.split("point", " "), index).cast("double") for index, axis in enumerate("xy")}
     return voted.withColumns(coordinates).drop("point")
 
 
-def _fill_from_neighbours(places: DataFrame, scratch: Scratch) -> DataFrame:
-    """Fill each gap with the majority of the smallest square that has one. Only squares with a gap are tallied."""
-    squares = F.posexplode(F.array(*map(grid_cell, LENDABLE))).alias("size", "square")
+def _agree_on_doors(places: DataFrame) -> DataFrame:
+    """Numbers further apart are left alone: their point is more likely a default than a shared door."""
+    door = ["x", "y", "street"]
+    agreed = majority(places.dropna(subset=[*door, "house_number"]), door, ["house_number"], F.col("number_votes"))
+    gap = F.abs(F.col("agreed").cast("double") - F.col("house_number").cast("double"))
+    number = F.when(gap <= NEXT_DOOR, F.col("agreed")).otherwise(F.col("house_number"))
+    informed = attach(places, agreed.withColumnRenamed("house_number", "agreed"), door)
+    return informed.withColumn("house_number", number).drop("agreed")
+
+
+def _loans_from_neighbours(places: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each place with a gap, the struct `lent`: per part, the majority of the smallest square that has one."""
+    squares = F.posexplode(F.array(*map(grid_cell, LENDABLE))).alias(*_SQUARE)
     located = places.dropna(subset="x").select("*", squares)
-    wanting = scratch.keep(located.where(F.greatest(*map(F.isnull, PARTS))).select(*_PLACE, "size", "square"))
-    opinions = majority(matching(located, wanting, ["size", "square"]), ["size", "square"], PARTS)
+    wanting = scratch.keep(located.where(F.greatest(*map(F.isnull, PARTS))).select(*_PLACE, *_SQUARE))
+    offers = attach(wanting, majority(matching(located, wanting, _SQUARE), _SQUARE, PARTS), _SQUARE)
 
     def closest(part: str) -> Column:
         sizes = [index for index, parts in enumerate(LENDABLE.values()) if part in parts]
         return F.min_by(part, F.when(F.isnotnull(part) & F.col("size").isin(sizes), F.col("size"))).alias(part)
 
-    offers = null_safe_join(wanting, opinions, ["size", "square"])
-    loans = offers.groupBy(*_PLACE).agg(F.struct(*map(closest, PARTS)).alias("lent"))
-    filled = {part: F.coalesce(part, F.col("lent")[part]) for part in PARTS}
-    return attach(places, loans, _PLACE).withColumns(filled).drop("lent")
+    return offers.groupBy(*_PLACE).agg(F.struct(*map(closest, PARTS)).alias("lent"))

@@ -13,11 +13,14 @@ from kerbstone.functions.text import clean_or_null, words
 from kerbstone.operators.duplicates import keep_first
 from kerbstone.operators.joins import attach, matching, null_safe_join
 from kerbstone.registers import premises
-from kerbstone.registers.addresses import read_address
+from kerbstone.registers.addresses import NEXT_DOOR, read_address
 from kerbstone.storage.scratch import Scratch
 
 # How a licence and a candidate compare, in coarse grades. A grade is null if either side is silent.
 GRADES = ("name_likeness", "position", "same_street", "number_gap", "place_votes", "place_share", "name_by_position")
+# Metres up to which two points are near, and edits up to which two names are one, misspelt.
+NEAR = 25
+TYPING_SLIPS = 2
 
 _POINT = ("x", "y")
 _DOOR = ("neighbourhood", "street", "house_number")
@@ -78,18 +81,18 @@ def _grades() -> dict[str, Column]:
     both = words(name), words(listed["name"])
     shared_words = ratio(F.size(F.array_intersect(*both)), F.size(F.array_union(*both)))
     distance = F.hypot(F.col("x") - listed["x"], F.col("y") - listed["y"])
-    gap = F.abs(number - listed["house_number"])
+    gap = F.abs(number.cast("double") - listed["house_number"])
     return {
         "name_likeness": (
             F.when(name == listed["name"], "same")
-            .when(F.levenshtein(name, listed["name"], 2) >= 0, "misspelt")
+            .when(F.levenshtein(name, listed["name"], TYPING_SLIPS) >= 0, "misspelt")
             .when(F.col("name_seen"), "former")
             .when(shared_words >= 0.5, "similar")
             .when(name != listed["name"], "other")
         ),
-        "position": F.when(distance == 0, "exact").when(distance <= 25, "near").when(distance > 25, "far"),
+        "position": F.when(distance == 0, "exact").when(distance <= NEAR, "near").when(distance > NEAR, "far"),
         "same_street": (F.col("street") == listed["street"]) & (F.col("neighbourhood") == listed["neighbourhood"]),
-        "number_gap": F.when(gap == 0, "none").when(gap <= 2, "next door").when(gap > 2, "wide"),
+        "number_gap": F.when(gap == 0, "none").when(gap <= NEXT_DOOR, "next door").when(gap > NEXT_DOOR, "wide"),
         "place_votes": F.floor(F.log(4.0, "votes")).cast("string"),
         "place_share": F.round("share", 1).cast("string"),
     }

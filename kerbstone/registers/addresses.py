@@ -8,6 +8,8 @@ from kerbstone.functions.text import clean_or_null
 from kerbstone.registers import sites
 
 PARTS = ("district", "neighbourhood", "street", "house_number")
+# The difference between the numbers of neighbouring houses on one side of a street.
+NEXT_DOOR = 2
 
 
 def read_address(raw: DataFrame, *others: str | Column) -> DataFrame:

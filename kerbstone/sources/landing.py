@@ -24,7 +24,7 @@ LATIN_1 = "ISO-8859-1"
 # A generous bound on one row of a per-file table: a file name and a few dozen numbers.
 BYTES_PER_FILE = 1024
 # Up to this many files are selected by a literal list, which lets the scan skip all others.
-MAX_LISTED_FILES = 1_000
+MAX_LISTED_FILES = 10_000
 # Leaves room for nine million files of a trillion lines each.
 ROW_NUMBERS_PER_FILE = 10**12
 
@@ -66,11 +66,12 @@ class LandedLines(Landing):
 
 
 class LandedFiles(Landing):
-    """The files that lie directly in a folder."""
+    """The files that lie directly in a folder. Lines that have been read are kept in `scratch`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, scratch: Scratch | None = None):
         self._spark = spark
         self._folder = str(folder)
+        self._scratch = scratch or Scratch(spark)
 
     def file_names(self, prefix: str = "") -> DataFrame:
         return self._scan("binaryFile", prefix).select(_file_name())
@@ -87,12 +88,11 @@ class LandedFiles(Landing):
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").cast("binary").alias("raw_line"),
         )
-        scratch = Scratch(self._spark)
-        placed = scratch.keep(_of_files(scanned, only, place="place"))
+        placed = self._scratch.keep(_of_files(scanned, only, place="place"))
         sizes = placed.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
         lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
         shift = (lines_so_far - F.col("last")).alias("shift")
-        shifts, n_splits = scratch.keep_counted(sizes.select("file_name", "split", shift))
+        shifts, n_splits = self._scratch.keep_counted(sizes.select("file_name", "split", shift))
         shifted = null_safe_join(placed, broadcast_if_small(shifts, n_splits * BYTES_PER_FILE), ["file_name", "split"])
         return shifted.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "raw_line")
 

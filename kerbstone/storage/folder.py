@@ -1,5 +1,6 @@
 """Small bookkeeping files on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,13 +21,19 @@ class Folder:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._files.exists(self._to_path(self / name))
 
     def count(self, pattern: str) -> int:
         """The number of entries whose name matches a glob pattern."""
-        return len(self._files.globStatus(self._to_path(self / pattern)) or ())
+        return len(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._to_path(self / name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -49,17 +56,24 @@ class Folder:
         if self.has(name) or not self._files.rename(self._to_path(origin), self._to_path(self / name)):
             raise StorageError(f"Could not create {self / name}; another writer may have been first")
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._to_path(self / pattern)) or ()
+
 
 class OwnFolder(Folder):
     """A new folder with a random name. Being this run's own, it is the only kind that can be removed."""
 
+    NAME_PATTERN = "[0-9a-f]" * 32
+
     def __init__(self, spark: SparkSession, parent: str):
         self.name = uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
+        """Remove the folder with all that this run put in it."""
         self._files.cancelDeleteOnExit(self._to_path(self.path))
         self._files.delete(self._to_path(self.path), True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
         self._files.deleteOnExit(self._to_path(self.path))

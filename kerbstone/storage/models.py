@@ -14,11 +14,13 @@ class ModelStore:
         self._folder = target.folder(f"models/{name}")
 
     def save(self, model: PipelineModel) -> None:
+        """Store a model as the next version."""
         home = OwnFolder(self._folder.spark, self._folder.path)
         model.save(home.path)
         self._folder.create_text(f"{self._folder.count('*.version') + 1}.version", home.name)
 
     def latest(self) -> PipelineModel:
+        """Load the newest version."""
         number = self._folder.count("*.version")
         if not number:
             raise StorageError(f"No model has been saved in {self._folder.path}")

@@ -60,20 +60,21 @@ class Table:
 
     def version(self) -> Version:
         """The latest committed state."""
-        return self._version(self._versions.count("*.json"))
+        number = self._versions.count("*.json")
+        return Version(**json.loads(self._versions.read_text(_file_name(number)))) if number else Version()
 
     def exists(self) -> bool:
+        """Whether anything has been committed, even if it was no rows."""
         return self._versions.has(_file_name(1))
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read plain files."""
         return self._folders(self.version())
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions use. A retention job may remove them once no reader is that old."""
-        latest = self.version()
-        earlier = {folder for number in range(latest.number) for folder in self._folders(self._version(number))}
-        return sorted(earlier - set(self._folders(latest)))
+    def unused_folders(self) -> list[str]:
+        """The parts that were replaced or never committed. They may be removed once no running job is that old."""
+        parts = set(Folder(self.spark, self.path).names(OwnFolder.NAME_PATTERN)) - set(self.version().parts)
+        return [f"{self.path}/{name}" for name in sorted(parts)]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits do not change the returned frame."""
@@ -128,9 +129,6 @@ class Table:
             part.folder.remove()
         return part.n_rows
 
-    def _version(self, number: int) -> Version:
-        return Version(**json.loads(self._versions.read_text(_file_name(number)))) if number else Version()
-
     def _folders(self, version: Version) -> list[str]:
         return [f"{self.path}/{name}" for name in version.parts]
 

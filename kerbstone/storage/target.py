@@ -29,6 +29,7 @@ class Target:
             logger.info("Results are kept in %s", self.path)
 
     def table(self, name: str) -> Table:
+        """A Parquet table, for later jobs."""
         return Table(self.spark, f"{self.path}/tables/{name}")
 
     def export(self, name: str) -> Table:
@@ -40,6 +41,7 @@ class Target:
         return Table(self.spark, f"{self.path}/quarantine/{name}")
 
     def folder(self, name: str) -> Folder:
+        """A subfolder for bookkeeping."""
         return Folder(self.spark, f"{self.path}/{name}")
 
     def log(self, step: str, **figures) -> None:

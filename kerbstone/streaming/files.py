@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from kerbstone.session import session_settings
 from kerbstone.sources.families import Family
 from kerbstone.sources.landing import LINE_ID, LandedFiles
 from kerbstone.storage.keyed_table import KeyedTable
+from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.licences import append_new_rows
@@ -17,20 +19,23 @@ class SnapshotIntake(StreamJob):
     file is read once. Files must appear in the folder whole, for instance by a rename.
     """
 
-    def __init__(self, target: Target, landing: LandedFiles, family: Family):
+    def __init__(self, target: Target, folder: str, family: Family):
         super().__init__(target, f"{family.dataset}_merged")
         self.rejected = KeyedTable(target.quarantine(f"{family.dataset}_arrivals"), LINE_ID, LINE_ID)
-        self._landing = landing
+        self._folder = folder
         self._family = family
 
     def arrivals(self) -> DataFrame:
         """The stream of the names of new files."""
-        return self._landing.arriving_file_names(self._family.prefix)
+        return LandedFiles(self.target.spark, self._folder).arriving_file_names(self._family.prefix)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = self._family.parse(self._landing.lines(self._family.prefix, only=batch))
-        self.rejected.upsert(rejected)
-        append_new_rows(self.table, accepted.drop(*LINE_ID))
+        spark = self.target.spark
+        with Scratch(spark) as scratch, session_settings(spark, self._family.settings):
+            lines = LandedFiles(spark, self._folder, scratch).lines(self._family.prefix, only=batch)
+            accepted, rejected = self._family.parse(lines)
+            self.rejected.upsert(rejected)
+            append_new_rows(self.table, accepted.drop(*LINE_ID))
 
     def read(self) -> DataFrame:
         return self.table.read()

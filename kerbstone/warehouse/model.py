@@ -29,6 +29,7 @@ class Dimension:
         return self.key or self.attributes[0]
 
     def with_derived(self, members: DataFrame) -> DataFrame:
+        """Members with the derived columns added."""
         return members.select("*", *(value.alias(name) for name, value in self.derived().items()))
 
 

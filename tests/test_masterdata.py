@@ -42,6 +42,12 @@ def test_addresses_are_respelt_outvoted_and_filled(spark, tmp_path, target):
     assert rows_of(addresses) == [("avenida olmos", 5, 4), ("avenida olmos", 9, 1), ("calle pez", 2, 2)]
 
 
+def test_premises_at_one_point_agree_on_a_number_unless_theirs_are_far_apart(spark, tmp_path):
+    premises = [site(id_local, "Calle Pez", number, "1080") for id_local, number in enumerate([8, 8, 6, 90])]
+    standard = standardise_addresses(spark, write_source(tmp_path, premises=premises))
+    assert rows_of(standard.select("id_local", "house_number")) == [(0, 8), (1, 8), (2, 8), (3, 90)]
+
+
 def test_every_odd_row_gets_the_one_address_of_its_premises(spark, odd):
     standard = standardise_addresses(spark, odd)
     datasets = ("premises", "terraces", "licences")

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from kerbstone.plans.snapshots.changes import premises_snapshot_diff
 from kerbstone.sources.families import LICENCES
 from kerbstone.sources.landing import open_landing
 from kerbstone.warehouse.model import DATE
+from kerbstone.warehouse.store import Warehouse
 from tests.support import MANY_PARTITIONS, overridden, rows_of
 
 # No side is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -106,6 +108,20 @@ def test_rows_that_were_multiplied_are_never_broadcast(spark):
     assert "Broadcast" not in plan_of(within_radius(points, points, 1.0, {}))
 
 
+def test_tasks_that_die_halfway_leave_counts_and_keys_exact(spark, target):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("simulated loss of an executor")
+
+    dates = spark.range(900, numPartitions=3).select(F.date_from_unix_date(F.col("id").cast("int")).alias("fecha"))
+    warehouse = Warehouse(target)
+    assert warehouse.extend(DATE, dates.mapInArrow(die_on_the_first_attempt, dates.schema)) == 900
+    assert rows_of(warehouse.members(DATE).select(DATE.key)) == [(key,) for key in range(1, 901)]
+    assert target.table("dates").append(dates.mapInArrow(die_on_the_first_attempt, dates.schema)) == 900
+    assert rows_of(target.table("dates").read()) == rows_of(dates)
+
+
 def test_scans_read_only_the_needed_columns(spark, sample):
     def columns_read(frame: DataFrame) -> set[str]:
         return set(re.findall(r"(\w+)#", " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plan_of(frame)))))

@@ -32,7 +32,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, target):
     before = table.store(spark.range(2))
     first_folders = table.folders()
     after = table.store(before.withColumn("id", F.col("id") + 10))
-    assert table.superseded_folders() == first_folders
+    assert table.unused_folders() == first_folders
     assert (rows_of(before), rows_of(after)) == ([(0,), (1,)], [(10,), (11,)])
 
 

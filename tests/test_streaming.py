@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbstone.sources.families import LICENCES
-from kerbstone.sources.landing import LandedFiles
 from kerbstone.sources.tables import read_table
 from kerbstone.streaming.backfill import backfill
 from kerbstone.streaming.feeds import LICENCE_FEED, PREMISES_FEED, TERRACE_FEED, Feed
@@ -146,9 +145,9 @@ def test_a_late_first_licence_replaces_its_facts_and_keys_stay(spark, tmp_path,
     assert rows_of(job.warehouse.members(DATE).select("id_fecha", "anio")) == [(1, 2022), (2, 2021)]
 
 
-def test_raw_files_are_read_once_each_by_their_own_header(spark, tmp_path, target):
+def test_raw_files_are_read_once_each_by_their_own_header(tmp_path, target):
     folder = write_files(tmp_path / "in", {"Licencias_Locales_1.csv": [b"id_local;rotulo", b"1;Bar", b"uno;Bar"]})
-    intake = SnapshotIntake(target, LandedFiles(spark, folder), LICENCES)
+    intake = SnapshotIntake(target, folder, LICENCES)
     intake.catch_up(intake.arrivals())
     later = {
         "Licencias_Locales_1.csv": [b"id_local", b"99"],
