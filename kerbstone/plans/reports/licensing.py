@@ -9,10 +9,12 @@ from kerbstone.functions.text import clean
 from kerbstone.operators.columns import convert, evaluate_once
 from kerbstone.operators.duplicates import first_by
 from kerbstone.operators.joins import attach, null_safe_join
-from kerbstone.operators.tiling import tiled_join
+from kerbstone.operators.tiling import plan_grids, tiled_join
 from kerbstone.plans.loading.inputs import read_batch
 from kerbstone.registers import licences, pairs, terraces
+from kerbstone.session import for_each
 from kerbstone.sources.tables import read_table, read_tables
+from kerbstone.storage.scratch import materialise
 
 TRAILING_MONTHS = 12
 
@@ -23,10 +25,13 @@ def warehouse_licence_rollup(spark: SparkSession, source: str) -> DataFrame:
     `grain` is the number of those three that a row groups by. Facts are never built: terraces meet their
     premises' years, and licence references meet their premises' neighbourhoods.
     """
-    batch = read_batch(spark, source)
-    grids, area = batch.grids(), ("desc_distrito", "desc_barrio")
-    terrace_side = batch.terraces.groupBy(*pairs.KEY, *area, "id_terraza").agg(F.count("*").alias("n_rows"))
-    licence_side = batch.licences.select(*pairs.KEY, F.year("fecha").alias("anio"), "ref_licencia")
+    batch, area = read_batch(spark, source), ("desc_distrito", "desc_barrio")
+    sides = (
+        batch.terraces.groupBy(*pairs.KEY, *area, "id_terraza").agg(F.count("*").alias("n_rows")),
+        batch.licences.select(*pairs.KEY, F.year("fecha").alias("anio"), "ref_licencia"),
+    )
+    terrace_side, licence_side = for_each(spark, materialise, sides)
+    grids = plan_grids(terrace_side, licence_side, pairs.KEY)
 
     years = licence_side.groupBy(*pairs.KEY, "anio").agg(F.count("*").alias("n_licences"))
     by_terrace = tiled_join(terrace_side, years, pairs.KEY, grids)

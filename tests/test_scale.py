@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a job survives a huge or badly skewed input."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
@@ -13,7 +14,9 @@ from kerbstone.operators.duplicates import keep_first, surplus_rows
 from kerbstone.operators.similarity import close_texts
 from kerbstone.operators.spatial import within_radius
 from kerbstone.operators.tiling import plan_grids, tiled_join
+from kerbstone.plans.loading.dimensions import load_dim_premises
 from kerbstone.plans.loading.inputs import read_batch
+from kerbstone.plans.loading.star import load_star_schema
 from kerbstone.plans.masterdata.premises import fill_coordinates_from_street, premises_golden_record
 from kerbstone.plans.quality.profiles import column_profile
 from kerbstone.plans.quality.reconciliation import join_coverage, shared_column_conflicts
@@ -23,9 +26,10 @@ from kerbstone.plans.reports.proximity import nearby_terrace_seating
 from kerbstone.plans.snapshots.changes import premises_snapshot_diff
 from kerbstone.sources.families import LICENCES
 from kerbstone.sources.landing import open_landing
-from kerbstone.warehouse.model import DATE
+from kerbstone.storage.scratch import Scratch
+from kerbstone.warehouse.model import DATE, PREMISES
 from kerbstone.warehouse.store import Warehouse
-from tests.support import MANY_PARTITIONS, overridden, rows_of
+from tests.support import MANY_PARTITIONS, assert_matches_sql, overridden, rows_of
 
 # No side is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -71,6 +75,16 @@ def test_tiles_spread_the_pairs_of_a_heavy_key_and_lose_none(spark):
         assert largest_task_share(tiled) < 0.2
 
 
+def test_a_tiled_load_stores_the_same_facts_and_members(spark, odd, target):
+    batch = read_batch(spark, odd, scratch=Scratch(spark))
+    grids = plan_grids(batch.terraces, batch.licences, ["id_local"], pairs_per_tile=5)
+    assert len(grids) > 3
+    warehouse = Warehouse(target)
+    warehouse.load(replace(batch, grids=lambda: grids))
+    assert_matches_sql(warehouse.facts().drop("load_run"), load_star_schema, odd)
+    assert_matches_sql(warehouse.members(PREMISES).drop("load_run"), load_dim_premises, odd)
+
+
 def test_surplus_copies_of_one_row_are_spread_over_tasks(spark):
     copies = spark.range(10_000).select(F.lit("same").alias("name"))
     with overridden(spark, AS_IF_HUGE | MANY_PARTITIONS):
