@@ -64,10 +64,12 @@ def _leaders(edges: DataFrame, step: int, batches_per_chunk: int) -> DataFrame:
             nodes, codes = ends.dictionary, ends.indices.to_numpy()
             ranks = np.empty(len(nodes), np.int64)
             ranks[codes] = np.concatenate([chunk["source_rank"].to_numpy(), chunk["target_rank"].to_numpy()])
+            # Nodes are numbered by rank, so the root of each piece is its best-ranked node.
             by_rank = np.argsort(ranks)
             parent = np.arange(len(nodes))
             links = np.argsort(by_rank)[codes].reshape(2, -1)
             while links.size:
+                # Hook each root under the lowest that it has a link to, flatten, and drop the links inside a piece.
                 np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
                 while not np.array_equal(grandparent := parent[parent], parent):
                     parent = grandparent

@@ -37,7 +37,8 @@ def close_texts(
     numbered = null_safe_join(texts, sizes, group).withColumn("_id", F.monotonically_increasing_id())
     texts, n_texts = Scratch(rows.sparkSession).keep_counted(numbered)
 
-    signatures = _signatures(texts.repartition(n_texts // TEXTS_PER_TASK + 1, "_id"), max_edits, handful, short)
+    n_tasks = max(n_texts // TEXTS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    signatures = _signatures(texts.repartition(n_tasks, "_id"), max_edits, handful, short)
     signed = signatures.select(F.xxhash64(*group, "_signature").alias("_signature"), "_id")
     # Spark does not foresee how much signing multiplies the rows, and must not be left to broadcast them.
     met = signed.toDF("_signature", "_a").join(signed.toDF("_signature", "_b").hint("merge"), "_signature")

@@ -68,7 +68,8 @@ def _crowds(sites: DataFrame, measures: Measures, max_sites: int) -> DataFrame:
     cells = sites.groupBy(*_CELL).agg(
         F.count("*").alias("_n_sites"),
         F.min(_pair(F.col("x"), F.col("y"))).alias("_crowd"),
-        *(end(axis).alias(f"_{axis}_{end.__name__}") for axis in "xy" for end in (F.min, F.max)),
+        *(F.min(axis).alias(f"_{axis}_min") for axis in "xy"),
+        *(F.max(axis).alias(f"_{axis}_max") for axis in "xy"),
         *(combine(name).alias(name) for name, combine in measures.items()),
     )
     return cells.where(F.col("_n_sites") > max_sites).drop("_n_sites")

@@ -42,6 +42,7 @@ def terrace_zones(spark: SparkSession, source: str, radius: float = TOUCHING_MET
         sites.located(listed).select("id_terraza", *_POINT, plot.alias("node"), terraces.known_area().alias("area"))
     )
     spots = placed.select(*_POINT, "node").distinct()
+    # The spots of a block touch each other, so an edge to one of them reaches them all.
     edges = within_radius(
         spots.withColumnRenamed("node", "source"), spots.withColumnRenamed("node", "target"), radius, {"target": F.min}
     )

@@ -20,7 +20,7 @@ class SnapshotIntake(StreamJob):
     """
 
     def __init__(self, target: Target, folder: str, family: Family):
-        super().__init__(target, f"{family.dataset}_merged")
+        super().__init__(target, f"{family.dataset}_merged", checkpoint_name=f"{family.dataset}_arrivals")
         self.rejected = KeyedTable(target.quarantine(f"{family.dataset}_arrivals"), LINE_ID, LINE_ID)
         self._folder = folder
         self._family = family

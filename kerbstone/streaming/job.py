@@ -33,10 +33,10 @@ class StreamJob(ABC):
 
     feeds: Sequence[Feed] = ()
 
-    def __init__(self, target: Target, name: str):
+    def __init__(self, target: Target, name: str, checkpoint_name: str | None = None):
         self.target = target
         self.table = target.table(name)
-        self._checkpoint = target.folder(f"checkpoints/{name}").path
+        self._checkpoint = target.folder(f"checkpoints/{checkpoint_name or name}").path
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""

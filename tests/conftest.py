@@ -28,6 +28,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def without_a_real_database() -> Iterator[None]:
+    """Whatever database the shell names, tests load only into embedded ones."""
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("DB_URL", "DB_HOST", "DB_NAME"):
+            patched.delenv(name, raising=False)
+        yield
+
+
 @pytest.fixture
 def target(spark, tmp_path) -> Target:
     return Target(spark, str(tmp_path / "target"))

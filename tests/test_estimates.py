@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from kerbstone.plans.quality.estimates import approx_area_quantiles, approx_dimension_sizes, approx_hot_premises
 from tests.brute_force import cleaned, positive_number
 from tests.support import records, rows_of, sample_folder, write_source
@@ -25,8 +27,9 @@ def test_blank_text_is_a_value_and_null_is_not(spark, tmp_path):
     assert rows_of(both) == [("id_local", 0, 0), ("ref_licencia", 0, 0), ("rotulo", 3, 2)]
 
 
-def test_quantiles_are_within_one_percent_of_rank(spark):
-    source, areas = sample_folder("sf0.1"), defaultdict(list)
+@pytest.mark.parametrize("large", [False, True])
+def test_quantiles_are_within_one_percent_of_rank(spark, odd, large):
+    source, areas = sample_folder("sf0.1") if large else odd, defaultdict(list)
     for row in records(source, "terraces"):
         if area := positive_number(row["superficie_es"]):
             areas[cleaned(row["desc_distrito_local"])].append(area)

@@ -14,6 +14,7 @@ from kerbstone.plans.cleaning.integration import integrate_licences_terraces
 from kerbstone.plans.cleaning.scaling import log_scale_datasets
 from kerbstone.plans.cleaning.sparse_columns import drop_sparse_columns
 from kerbstone.plans.full_run import etl_full_run
+from kerbstone.plans.loading.database import load_warehouse_database
 from kerbstone.plans.quality.reconciliation import join_coverage
 from kerbstone.plans.quality.validation import cleaning_run_audit, strict_parse_rejects
 from kerbstone.plans.reports.areas import area_by_neighbourhood
@@ -40,6 +41,7 @@ def test_the_full_run_reads_real_files_and_a_rerun_doubles_nothing(spark, sample
     n_facts = target.table("fact_licencias_terrazas").read().count()
     assert target.export("licences_terraces_integrated").read().count() == n_facts
     assert sum(shape.n_pairs for shape in join_coverage(spark, target.path).collect()) == n_facts
+    assert load_warehouse_database(spark, target.path).count() == n_facts
 
 
 def test_prepared_terraces_lose_only_unneeded_sparse_columns(spark, tmp_path, target):
