@@ -24,19 +24,31 @@ EXPORTED_LICENCE_COLUMNS = (
 
 
 def prepare_terraces(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Give terraces numeric areas and coordinates, a total area and an area ratio. Unreadable areas are rejected."""
+    """Give terraces numeric areas and coordinates, a total area and an area ratio. Unreadable areas are rejected.
+
+    The export `terraces_prepared` also has every optional column that is at least half filled. Returns its core
+    columns as read back.
+    """
     raw = read_table(spark, source, "terraces", terraces.REQUIRED)
     return store_prepared_terraces(raw, Target(spark, target)).read().select(*terraces.REQUIRED, *terraces.DERIVED)
 
 
 def dedup_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep the first licence row of each premises, reference and trade name. Unreadable dates are rejected."""
+    """Keep the first licence row of each premises, reference and trade name. Unreadable dates are rejected.
+
+    Rejection comes first, so a broken row never displaces a readable duplicate. The result is exported as
+    `licences_deduplicated`, and the number of duplicates is logged.
+    """
     raw = read_table(spark, source, "licences", licences.REQUIRED)
     return store_deduplicated_licences(raw, Target(spark, target)).read().select(*licences.REQUIRED)
 
 
 def clean_books(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Renumber the books without gaps, fill unknown page counts with the mean and clean all text."""
+    """Renumber the books without gaps, fill unknown page counts with the mean and clean all text.
+
+    Lists and structs become compact JSON text, so that the export `books_clean` is plain CSV. Repeated books
+    stay.
+    """
     raw = read_table(spark, source, "books", ("row_no", *books.COLUMNS))
     return store_clean_books(raw, Target(spark, target)).read().select("book_id", "row_no", *books.COLUMNS)
 

@@ -19,7 +19,10 @@ SCALED_COPIES = ("terraces", "licences", "books")
 
 
 def log_scale_premises(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the premises with every number, coordinates included, replaced by ln(1 + x)."""
+    """Store the premises with every number, coordinates included, replaced by ln(1 + x).
+
+    The placeholders 0 and -1, NaN and anything below -1 become null, so that they cannot pass for measurements.
+    """
     raw = read_table(spark, source, "premises", premises.REQUIRED)
     return store_scaled_premises(raw, Target(spark, target)).read().select(*premises.REQUIRED)
 

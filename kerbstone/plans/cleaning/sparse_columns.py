@@ -14,7 +14,11 @@ DATASETS = ("terraces", "premises", "licences", "books")
 
 
 def drop_sparse_columns(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store each dataset without its sparse columns, and return the count and the decision for every column."""
+    """Store each dataset without its sparse columns, and return the count and the decision for every column.
+
+    A column is kept if at least half of the rows hold something other than null or NaN. Nothing is parsed first,
+    so blank text and placeholders count as filled. No row is removed.
+    """
     output = Target(spark, target)
 
     def store(dataset: str) -> list[tuple]:

@@ -52,7 +52,10 @@ def rejected_lines_by_reason(spark: SparkSession, source: str) -> DataFrame:
 
 
 def snapshot_header_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Show which columns each delimited file adds, lacks or reorders compared with its family's first file."""
+    """Show which columns each delimited file adds, lacks or reorders compared with its family's first file.
+
+    Names are compared without regard to case. `reordered` is about the names that both headers have.
+    """
     landing = open_landing(spark, source)
     headers = stack(
         family.file_format.header_lines(landing.lines(family.prefix)).select(

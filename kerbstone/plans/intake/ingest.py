@@ -16,19 +16,29 @@ _INTAKE = "intake"
 
 
 def ingest_terraces_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the Latin-1 terrace files, whatever the order of their columns; one row per accepted line."""
+    """Load the Latin-1 terrace files, whatever the order of their columns; one row per accepted line.
+
+    Areas and coordinates stay text, since what is readable is for the cleaning jobs to say. The table `terraces`
+    also has the optional columns; broken lines go to the quarantine `terraces_lines`.
+    """
     loader = FamilyLoader(open_landing(spark, source), TERRACES, Target(spark, target))
     return loader.load_all().drop(*TERRACES.optional)
 
 
 def ingest_premises_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load those Latin-1 premises files that no earlier run has loaded, and return the whole stored table."""
+    """Load those Latin-1 premises files that no earlier run has loaded, and return the whole stored table.
+
+    A file is known by its name, so the result is the same however the files are spread over runs.
+    """
     loader = FamilyLoader(open_landing(spark, source), PREMISES, Target(spark, target))
     return loader.load_new().drop(*PREMISES.optional)
 
 
 def ingest_licences_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the UTF-8 licence files of all months into one table; one row per accepted line."""
+    """Load the UTF-8 licence files of all months into one table; one row per accepted line.
+
+    A line in another encoding is quarantined rather than loaded with garbled names.
+    """
     loader = FamilyLoader(open_landing(spark, source), LICENCES, Target(spark, target))
     return loader.load_all().drop(*LICENCES.optional)
 

@@ -22,7 +22,10 @@ _MISSING_FLAGS = {"missing_date": DATE, "missing_licence": LICENCE, "missing_loc
 
 
 def unresolved_dimension_keys(spark: SparkSession, source: str) -> DataFrame:
-    """List the pairs of the later snapshot whose date, licence or location no pair of the first one has."""
+    """List the pairs of the later snapshot whose date, licence or location no pair of the first one has.
+
+    These are the facts that would get the batch refused. Three flags say which dimensions must be extended first.
+    """
     known, later = for_each(spark, partial(read_batch, spark, source, scratch=Scratch(spark)), licences.SNAPSHOTS)
     checked = later.with_keys(lambda dimension: known.members(dimension).withColumn(dimension.key, F.lit(True)))
     flags = [F.col(dimension.key).isNull().alias(flag) for flag, dimension in _MISSING_FLAGS.items()]

@@ -14,7 +14,10 @@ from kerbstone.sources.tables import read_table, read_tables
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count the missing, distinct and placeholder values of every register column, and find its longest text."""
+    """Count the missing, distinct and placeholder values of every register column, and find its longest text.
+
+    Values are taken as delivered. A placeholder is 0 or -1 in a numeric column and blank text in a text column.
+    """
     registers = read_tables(spark, source, "terraces", "premises", "licences")
     return stack(
         profile_columns(raw.drop("row_no")).select(F.lit(dataset).alias("dataset"), "*")

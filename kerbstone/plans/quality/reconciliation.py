@@ -13,7 +13,11 @@ from kerbstone.sources.tables import read_tables
 
 
 def join_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Group premises by the shape of their join, to show where the integration loses rows or multiplies them."""
+    """Group premises by the shape of their join, to show where the integration loses rows or multiplies them.
+
+    A shape is 'terrace_only', 'licence_only', or terraces to licences as in 'one_to_many'. `n_pairs` adds up to
+    the rows of the integrated table, and `max_pairs` shows the heaviest premises.
+    """
     raw_terraces, raw_licences = read_tables(spark, source, "terraces", "licences").values()
     sides = {"n_terraces": terraces.prepare(raw_terraces), "n_licences": licences.prepare(raw_licences)}
     n_terraces, n_licences = map(F.col, sides)

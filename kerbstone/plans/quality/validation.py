@@ -33,7 +33,10 @@ _AUDIT_SCHEMA = (
 def strict_parse_rejects(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Store every area, date and coordinate that cannot be read. With `strict`, then fail on any fatal one."""
+    """Store every area, date and coordinate that cannot be read. With `strict`, then fail on any fatal one.
+
+    A finding is `fatal` if a load would reject its row: an area or a date, but not a coordinate.
+    """
 
     def findings_of(dataset: str, raw: DataFrame) -> DataFrame:
         checks = FATAL_CHECKS[dataset] | dict.fromkeys(sites.COORDINATES, parse_number)

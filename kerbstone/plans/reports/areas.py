@@ -21,7 +21,11 @@ _INPUT = ("desc_barrio_local", "superficie_es")
 
 
 def area_by_neighbourhood(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the total terrace area per neighbourhood, spelt as in the register, and quarantine unreadable areas."""
+    """Export the total terrace area per neighbourhood, spelt as in the register, and quarantine unreadable areas.
+
+    Names are not cleaned, so two spellings of a neighbourhood are two rows; `neighbourhood_area_trend` and
+    `licensed_capacity_by_neighbourhood` merge them.
+    """
     raw, output = read_table(spark, source, "terraces", _INPUT), Target(spark, target)
     report, _ = together(spark, lambda: store_area_report(raw, output), lambda: quarantine_terraces(raw, output))
     return report.read()
@@ -73,7 +77,10 @@ def largest_terraces_per_neighbourhood(spark: SparkSession, source: str) -> Data
 
 
 def neighbourhood_area_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each neighbourhood's terraces and total area from one snapshot to the next in which it appears."""
+    """Follow each neighbourhood's terraces and total area from one snapshot to the next in which it appears.
+
+    A terrace counts once per snapshot. `growth_factor` is the area over that of `previous_month`.
+    """
     key = ["snapshot_month", "id_terraza"]
     rows = read_table(spark, source, "terrace_snapshots").dropna(subset="id_terraza")
     named = evaluate_once(keep_first(rows, key, ["row_no"]), {"desc_barrio": clean_or_null("desc_barrio_local")})

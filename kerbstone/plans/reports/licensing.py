@@ -66,7 +66,10 @@ def licensed_capacity_by_neighbourhood(spark: SparkSession, source: str) -> Data
 
 
 def monthly_licence_decisions(spark: SparkSession, source: str) -> DataFrame:
-    """Count decisions and refusals per licence type and month, with the total of the last twelve calendar months."""
+    """Count decisions and refusals per licence type and month, with the total of the last twelve calendar months.
+
+    Duplicates are removed first, and licences that are not decided yet are left out.
+    """
     kept = licences.prepare(read_table(spark, source, "licences"))
     monthly = (
         kept.where(F.col("fecha_dec_lic") != licences.UNDECIDED)
@@ -79,7 +82,10 @@ def monthly_licence_decisions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def latest_licence_per_terrace(spark: SparkSession, source: str) -> DataFrame:
-    """Give every terrace row the most recently decided licence of its premises; on a tie, the first in the file."""
+    """Give every terrace row the most recently decided licence of its premises; on a tie, the first in the file.
+
+    Only licences with a readable date are candidates. A terrace without any is kept, with `n_candidates` 0.
+    """
     raw_terraces, raw_licences = read_tables(spark, source, "terraces", "licences").values()
     dated = evaluate_once(raw_licences, {"fecha_dec_lic": parse_date("fecha_dec_lic")})
     details = [F.col("row_no").alias("licence_row_no"), "fecha_dec_lic", "ref_licencia", licences.STATUS]

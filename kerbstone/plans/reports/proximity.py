@@ -18,7 +18,11 @@ _POINT = ["x", "y"]
 
 
 def nearby_terrace_seating(spark: SparkSession, source: str, radius: float = NEARBY_METRES) -> DataFrame:
-    """Count the terraces and their chairs within 50 metres of each premises."""
+    """Count the terraces and their chairs within 50 metres of each premises.
+
+    Distance is in a straight line and ignores neighbourhood borders. Each distinct point is worked out once,
+    however many premises or terraces share it.
+    """
     raw_premises, raw_terraces = read_tables(spark, source, "premises", "terraces").values()
     premises = sites.located(raw_premises.select("row_no", "id_local", *sites.COORDINATES))
     spots = sites.located(terraces.each_once(raw_terraces)).groupBy(*_POINT).agg(

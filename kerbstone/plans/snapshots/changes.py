@@ -74,7 +74,11 @@ def premises_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
 
 
 def licence_status_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Count how licences moved between statuses, new and vanished licences included."""
+    """Count how licences moved between statuses, new and vanished licences included.
+
+    `presence` says which snapshots list the licence, and `share_of_old` is a move's share of all that start from
+    its old status.
+    """
     old, new = (
         licences.identified(raw.select("row_no", *licences.IDENTITY, licences.status().alias("status")))
         for raw in read_tables(spark, source, *licences.SNAPSHOTS).values()
@@ -91,7 +95,11 @@ def licence_status_transitions(spark: SparkSession, source: str) -> DataFrame:
 def terrace_history(
     spark: SparkSession, source: str, target: str | None = None, first_month: int = FIRST_TERRACE_MONTH
 ) -> DataFrame:
-    """Store a versioned terrace dimension: one row per unbroken run of snapshots in which a terrace stayed the same."""
+    """Store a versioned terrace dimension: one row per unbroken run of snapshots in which a terrace stayed the same.
+
+    A change of premises, status, area, tables or chairs ends a version, and so does absence from a snapshot.
+    `valid_to` is the first snapshot month in which the version no longer holds, or null while it does.
+    """
     first, later = read_tables(spark, source, "terraces", "terrace_snapshots").values()
     names = ["id_terraza", "snapshot_month", "is_later", "row_no", *terraces.STATE]
     first = first.withColumns({"snapshot_month": F.lit(first_month), "is_later": F.lit(False)}).select(*names)

@@ -22,7 +22,10 @@ INTAKE_WINDOW = "15 minutes"
 
 
 def stream_consolidate_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Start from the first licence snapshot and add each arriving row that the merged table does not hold yet."""
+    """Start from the first licence snapshot and add each arriving row that the merged table does not hold yet.
+
+    The result equals that of `consolidate_licences`, whatever the batches, their order and the restarts.
+    """
     job = MergedLicences(Target(spark, target))
     job.seed(read_table(spark, source, "licences"))
     return backfill(job, source)
