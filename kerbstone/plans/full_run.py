@@ -5,20 +5,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.errors import ConfigurationError
 from kerbstone.plans.cleaning.datasets import store_clean_books, store_deduplicated_licences, store_prepared_terraces
 from kerbstone.plans.cleaning.integration import store_integrated
 from kerbstone.plans.cleaning.scaling import SCALED_COPIES, store_scaled, store_scaled_premises
 from kerbstone.plans.intake.ingest import FamilyLoader
+from kerbstone.plans.quality.validation import store_unreadable_values
 from kerbstone.plans.reports.areas import store_area_report
 from kerbstone.plans.snapshots.consolidation import store_merged
 from kerbstone.session import for_each, small_table, together
 from kerbstone.sources.families import FAMILIES
 from kerbstone.sources.landing import open_landing
+from kerbstone.storage.database import Database, configured_database
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.table import Table
 from kerbstone.storage.target import Target
 from kerbstone.warehouse import model
 from kerbstone.warehouse.batch import FactBatch
+from kerbstone.warehouse.relational import RelationalWarehouse
 from kerbstone.warehouse.store import Warehouse
 
 Datasets = Mapping[str, DataFrame]
@@ -33,20 +37,34 @@ _WAREHOUSE_TABLES = {
 }
 
 
-def etl_full_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def etl_full_run(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, to_database: bool = False
+) -> DataFrame:
     """Take delivered files through ingestion, cleaning, integration, reporting and merging to the star schema.
 
     Steps that do not depend on each other run at the same time. Any error fails the run; a second run on
     the same target replaces every output and keeps the dimension keys. Afterwards the target can be the source
     of other jobs. Returns the stored rows per job.
+
+    With `strict`, an unreadable area or date stops the run after ingestion instead of being quarantined.
+    With `to_database`, the star schema is also appended to the database that the environment names.
     """
+    database = configured_database(spark) if to_database else None
+    if to_database and not database:
+        raise ConfigurationError("To load a database, set DB_HOST and DB_NAME, or DB_URL")
+
     landing, output = open_landing(spark, source), Target(spark, target)
     with Scratch(spark) as scratch:
         in_file_order = landing.file_order(scratch)
         loaded = for_each(spark, lambda family: FamilyLoader(landing, family, output).load_all(in_file_order), FAMILIES)
         raw = {family.dataset: rows for family, rows in zip(FAMILIES, loaded, strict=True)}
+        if strict:
+            store_unreadable_values(raw, output, strict=True)
         cleaned, warehoused, _ = together(
-            spark, lambda: _clean(raw, output), lambda: _load(raw, output, scratch), lambda: _merge(raw, output)
+            spark,
+            lambda: _clean(raw, output),
+            lambda: _load(FactBatch.of(raw["terraces"], raw["licences"], scratch), output, database),
+            lambda: _merge(raw, output),
         )
     counts = [(job, table.version().n_rows) for job, table in (cleaned | warehoused).items()]
     return small_table(spark, counts, "job_name string, n_rows bigint")
@@ -67,9 +85,13 @@ def _clean(raw: Datasets, target: Target) -> dict[str, Table]:
     return dict(zip(jobs, tables[: len(jobs)], strict=True))
 
 
-def _load(raw: Datasets, target: Target, scratch: Scratch) -> dict[str, Table]:
+def _load(batch: FactBatch, target: Target, database: Database | None) -> dict[str, Table]:
     """Load the five dimensions, then all facts or none."""
-    Warehouse(target).load(FactBatch.of(raw["terraces"], raw["licences"], scratch))
+    Warehouse(target).load(batch)
+    if database:
+        relational = RelationalWarehouse(database)
+        relational.create_missing_tables(batch)
+        relational.load(batch)
     return {job: target.table(name) for job, name in _WAREHOUSE_TABLES.items()}
 
 

@@ -1,5 +1,6 @@
 """Values that cannot be read or cannot be right, and what a cleaning run removes."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +38,21 @@ def strict_parse_rejects(
 
     A finding is `fatal` if a load would reject its row: an area or a date, but not a coordinate.
     """
+    return store_unreadable_values(read_tables(spark, source, *FATAL_CHECKS), Target(spark, target), strict)
 
-    def findings_of(dataset: str, raw: DataFrame) -> DataFrame:
+
+def store_unreadable_values(registers: Mapping[str, DataFrame], target: Target, strict: bool) -> DataFrame:
+    """Check the three raw registers, store the findings and return them. With `strict`, fail on any fatal one."""
+
+    def findings_of(dataset: str) -> DataFrame:
         checks = FATAL_CHECKS[dataset] | dict.fromkeys(sites.COORDINATES, parse_number)
         values = {name: F.when(unreadable(name, parser), F.col(name)) for name, parser in checks.items()}
-        found = melt(raw, [F.lit(dataset).alias("dataset"), "row_no"], values).dropna(subset="value")
+        found = melt(registers[dataset], [F.lit(dataset).alias("dataset"), "row_no"], values).dropna(subset="value")
         fatal = ~F.col("column_name").isin(*sites.COORDINATES)
         return found.withColumnRenamed("value", "raw_value").withColumn("fatal", fatal)
 
-    registers = read_tables(spark, source, *FATAL_CHECKS)
-    table = Target(spark, target).table("unreadable_values")
-    findings = table.store(stack(findings_of(dataset, raw) for dataset, raw in registers.items()))
+    table = target.table("unreadable_values")
+    findings = table.store(stack(map(findings_of, FATAL_CHECKS)))
     if strict and (n_fatal := findings.where("fatal").count()):
         raise UnreadableValuesError(f"{n_fatal} areas or dates cannot be read; they are listed in {table.path}")
     return findings

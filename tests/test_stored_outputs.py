@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbstone.cli import main
-from kerbstone.errors import SchemaError, UnreadableValuesError
+from kerbstone.errors import ConfigurationError, SchemaError, UnreadableValuesError
 from kerbstone.plans.cleaning.datasets import dedup_licences, export_licences_csv, prepare_terraces
 from kerbstone.plans.cleaning.integration import integrate_licences_terraces
 from kerbstone.plans.cleaning.scaling import log_scale_datasets
@@ -20,6 +20,7 @@ from kerbstone.plans.quality.validation import cleaning_run_audit, strict_parse_
 from kerbstone.plans.reports.areas import area_by_neighbourhood
 from kerbstone.plans.snapshots.changes import upsert_current_licences
 from kerbstone.plans.snapshots.consolidation import consolidate_licences
+from kerbstone.storage.database import embedded_database
 from tests.support import assert_matches_sql, records, rows_of, sample_table, write_files, write_source
 
 
@@ -44,6 +45,24 @@ def test_the_full_run_reads_real_files_and_a_rerun_doubles_nothing(spark, sample
     assert load_warehouse_database(spark, target.path).count() == n_facts
 
 
+def test_the_full_run_can_be_strict_and_can_load_a_database(spark, tmp_path, target, monkeypatch):
+    files = {
+        "Terrazas.csv": [b"id_local;Superficie_ES", b"1;2,5", b"1;s/d"],
+        "Licencias_Locales.csv": [b"id_local", b"1"],
+    }
+    source = write_files(tmp_path / "in", files)
+    with pytest.raises(UnreadableValuesError):
+        etl_full_run(spark, source, target.path, strict=True)
+    with pytest.raises(ConfigurationError):
+        etl_full_run(spark, source, target.path, to_database=True)
+    assert not target.table("fact_licencias_terrazas").exists()
+
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("DB_URL", database.url)
+        etl_full_run(spark, source, target.path, to_database=True)
+        assert rows_of(database.read("Fact_Licencias_Terrazas", "id_local").select("superficie_to")) == [(5.0,)]
+
+
 def test_prepared_terraces_lose_only_unneeded_sparse_columns(spark, tmp_path, target):
     terraces = [{"hora_cierre": "01:00", "observaciones": "x"}, {"hora_cierre": "00:00"}, {}, {"superficie_es": "s/d"}]
     assert prepare_terraces(spark, write_source(tmp_path / "in", terraces=terraces), target.path).count() == 3
