@@ -1,9 +1,11 @@
 """Create a Spark session, and share one between independent actions."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_settings_lock = Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit's choice applies."""
@@ -37,15 +42,24 @@ def is_single_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of `settings` that the session has not set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those of `settings` that the session has not set itself.
+
+    When blocks in several threads overlap, a setting lasts until the last of them ends.
+    """
+    with _settings_lock:
+        applied = [key for key in settings if _open_blocks[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            spark.conf.set(key, settings[key])
+            _open_blocks[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in applied:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
