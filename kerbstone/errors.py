@@ -13,8 +13,12 @@ class SchemaError(KerbstoneError):
     """An input does not have the columns that the job needs."""
 
 
+class MissingInputError(KerbstoneError):
+    """A family of files that the job cannot do without has no file."""
+
+
 class UnreadableValuesError(KerbstoneError):
-    """A strict run met values that cannot be parsed."""
+    """A strict run met lines or values that cannot be parsed."""
 
 
 class UnresolvedFactsError(KerbstoneError):

@@ -10,7 +10,7 @@ from kerbstone.functions.names import column
 from kerbstone.functions.numbers import log_scaled, nan_as_null
 from kerbstone.functions.text import as_text, clean
 from kerbstone.functions.validity import Parser, unreadable
-from kerbstone.operators.columns import FLOATING, NUMERIC, TEXTUAL, columns_of_type, convert
+from kerbstone.operators.columns import FLOATING, NUMERIC, STRING, TEXTUAL, columns_of_type, convert
 
 
 class Screened(NamedTuple):
@@ -34,6 +34,11 @@ def nans_as_null(rows: DataFrame) -> DataFrame:
     return convert(rows, columns_of_type(rows, FLOATING), nan_as_null)
 
 
+def empty_as_null(rows: DataFrame) -> DataFrame:
+    """Turn empty text into null in every text column."""
+    return convert(rows, columns_of_type(rows, STRING), lambda name: F.nullif(column(name), F.lit("")))
+
+
 def log_scale(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Replace every numeric column by ln(1 + x), treating placeholders as missing."""
     return convert(rows, columns_of_type(rows, NUMERIC, exclude), log_scaled)

@@ -16,28 +16,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import attach
+from kerbstone.session import small_table
 from kerbstone.storage.scratch import Scratch
 
 # A task holds this many Arrow batches of edges at a time, however large its partition is.
 BATCHES_PER_CHUNK = 100
 
 
-def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scratch: Scratch | None = None, batches_per_chunk: int = BATCHES_PER_CHUNK
+) -> DataFrame:
     """Map each `node` that has an edge to another node to its `component`, which is one of its nodes.
 
-    `edges` has the columns `source` and `target`, both integers or both text. Direction does not matter.
+    `edges` has the columns `source` and `target`, both integers or both text. Direction does not matter. The
+    result lasts as long as `scratch`; each step's edges are freed as soon as the next step's are written.
     """
-    scratch = Scratch(edges.sparkSession)
-    steps = []
+    spark, steps = edges.sparkSession, []
+    scratch, spent = scratch or Scratch(spark), Scratch(spark)
     for step in count():
-        edges, n_edges = scratch.keep_counted(_simple_edges(edges))
+        current = Scratch(spark)
+        with spent:
+            edges, n_edges = current.keep_counted(_simple_edges(edges))
         if not n_edges:
+            current.free()
             break
         steps.append(scratch.keep(_leaders(edges, step, batches_per_chunk)))
-        edges = _relabel(_relabel(edges, "source", steps[-1]), "target", steps[-1])
+        edges, spent = _relabel(_relabel(edges, "source", steps[-1]), "target", steps[-1]), current
 
     # Composing from the last and smallest step backwards touches each step's nodes once.
-    leaders = steps.pop() if steps else edges.toDF("node", "leader")
+    leaders = steps.pop() if steps else small_table(spark, [], edges.schema).toDF("node", "leader")
     for earlier in reversed(steps):
         leaders = _relabel(earlier, "leader", leaders)
     return leaders.select("node", F.col("leader").alias("component"))

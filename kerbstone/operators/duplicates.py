@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.names import ColumnOrName, column
-from kerbstone.operators.joins import matching
 
 COPIES_PER_TASK = 100_000
 
@@ -35,7 +34,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOr
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row once. Unlike `DataFrame.distinct`, this compares maps too, whatever their order."""
     grouped = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    return grouped.drop("_copies")
+    # Without columns this is a global aggregate, which has a row even if the table has none.
+    return grouped.where(F.col("_copies") > 0).drop("_copies")
 
 
 def drop_streamed_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -60,15 +60,9 @@ def duplicate_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct offered rows that are not stored.
-
-    Only stored rows that share a hash with an offered one are compared, so a huge table meets a small offer
-    as a scan against a set of integers rather than as a shuffle of whole rows.
-    """
-    values = list(map(column, offered.columns))
-    hashed_offered, hashed_stored = (rows.withColumn("_hash", F.xxhash64(*values)) for rows in (offered, stored))
-    suspects = matching(hashed_stored, hashed_offered, ["_hash"]).select(*values, F.lit(True).alias("_stored"))
-    compared = offered.withColumn("_stored", F.lit(False)).unionByName(suspects).groupBy(*values)
+    """The distinct offered rows that are not stored. A column that the stored rows lack counts as null."""
+    marked = offered.withColumn("_stored", F.lit(False)), stored.withColumn("_stored", F.lit(True))
+    compared = DataFrame.unionByName(*marked, allowMissingColumns=True).groupBy(*map(column, offered.columns))
     return compared.agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
 
 

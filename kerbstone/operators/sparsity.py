@@ -1,7 +1,8 @@
 """Find and drop columns that are mostly empty."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ class FillProfile:
         """The columns filled in less than `min_share` of the rows. An empty table has none."""
         return [name for name, n_filled in self.n_filled.items() if n_filled < min_share * self.n_rows]
 
+    def without(self, names: Collection[str]) -> Self:
+        """The profile of the other columns."""
+        return replace(self, n_filled={name: n for name, n in self.n_filled.items() if name not in names})
+
 
 def fill_profile(rows: DataFrame, exclude: Collection[str] = ()) -> FillProfile:
     """Count the values other than null and NaN in one pass. Excluded columns are not read."""

@@ -50,9 +50,13 @@ class Folder:
             stream.close()
         self.move_in(draft, name)
 
+    def create(self) -> None:
+        """Make sure that the folder exists."""
+        self._files.mkdirs(self._to_path(self.path))
+
     def move_in(self, origin: str, name: str) -> None:
         """Rename a file or folder of the same file system to a name here that is still free."""
-        self._files.mkdirs(self._to_path(self.path))
+        self.create()
         if self.has(name) or not self._files.rename(self._to_path(origin), self._to_path(self / name)):
             raise StorageError(f"Could not create {self / name}; another writer may have been first")
 

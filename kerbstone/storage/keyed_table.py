@@ -1,14 +1,19 @@
-"""Upserts whose cost follows the size of the batch, not of the table."""
+"""Upserts and appends without repeats, whose cost follows the size of the batch rather than of the table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbstone.functions.names import ColumnOrName
-from kerbstone.operators.duplicates import keep_first
+from kerbstone.functions.names import ColumnOrName, column
+from kerbstone.operators.duplicates import keep_first, new_rows
 from kerbstone.operators.joins import matching
-from kerbstone.storage.table import MAX_PARTS, Table
+from kerbstone.operators.snapshots import union_by_name
+from kerbstone.storage.scratch import Scratch
+from kerbstone.storage.table import Table
+
+ROW_HASH = "row_hash"
 
 
 @dataclass(frozen=True)
@@ -16,21 +21,24 @@ class KeyedTable:
     """A table with one row per key: of all rows ever offered for it, the first by `order_by`.
 
     That rule makes upserts idempotent and independent of their order. A batch is stored as a part of its
-    own, and `read` settles the keys that several parts hold. Once the later parts have as many rows as the
-    first, the next upsert rewrites them all as one, so a row is rewritten only a few times on average.
+    own, and `read` settles the keys that several parts hold. Once the other parts have as many rows as the
+    largest, the next upsert rewrites them all as one, so a row is rewritten only a few times on average.
+    Each part is sorted by `cluster_by`, a column whose value never changes for a key.
     """
 
     table: Table
     keys: Sequence[str]
     order_by: Sequence[ColumnOrName]
+    cluster_by: str | None = None
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys, and replace stored rows that an offered row precedes."""
-        first, *later = self.table.version().parts.values() or [0]
-        if later and (sum(later) >= first or len(later) >= MAX_PARTS):
-            self.table.replace(self._settle(self.table.read().unionByName(rows)))
+        *others, largest = sorted(self.table.version().parts.values()) or [0]
+        if others and sum(others) >= largest:
+            self.table.replace(self._as_part(self.table.read().unionByName(rows)))
         else:
-            self.table.append(self._settle(rows))
+            self.table.append(self._as_part(rows))
+            self.table.compact(self._as_part)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -38,9 +46,49 @@ class KeyedTable:
         rows = self.table.read(version)
         return self._settle(rows) if len(version.parts) > 1 else rows
 
-    def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that match `wanted` on columns whose value never changes for a key."""
-        return self._settle(matching(self.table.read(), wanted, on))
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose non-null value of `cluster_by` occurs in `wanted`."""
+        return self._settle(_rows_matching(self.table, wanted, self.cluster_by))
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self.keys, self.order_by)
+
+    def _as_part(self, rows: DataFrame) -> DataFrame:
+        return self._settle(rows).orderBy(self.cluster_by, *self.keys) if self.cluster_by else self._settle(rows)
+
+
+@dataclass(frozen=True)
+class DistinctTable:
+    """A table without repeated rows. Each is stored with its hash, so that a repeat is found without reading it all."""
+
+    table: Table
+
+    def replace(self, distinct: DataFrame) -> int:
+        """Make some distinct rows the whole content, and return their number."""
+        return self.table.replace(_with_hash(distinct))
+
+    def add(self, rows: DataFrame) -> None:
+        """Append the distinct rows that the table lacks. It gains their new columns, which are null in older rows."""
+        stored = self.read() if self.table.exists() else rows
+        with Scratch(self.table.spark) as scratch:
+            offered = scratch.keep(_with_hash(union_by_name([stored.limit(0), rows])))
+            suspects = _rows_matching(self.table, offered, ROW_HASH) if self.table.exists() else offered.limit(0)
+            self.table.commit(self.table.stage(new_rows(offered, suspects)), widen=True)
+        self.table.compact()
+
+    def read(self) -> DataFrame:
+        """The rows, without their hashes."""
+        return self.table.read().drop(ROW_HASH)
+
+
+def _with_hash(rows: DataFrame) -> DataFrame:
+    """Nulls leave the hash as it is, so a row keeps its hash when the table gains a column."""
+    return rows.withColumn(ROW_HASH, F.xxhash64(F.lit(0), *map(column, sorted(rows.columns))))
+
+
+def _rows_matching(table: Table, wanted: DataFrame, key: str) -> DataFrame:
+    """Scan only the key, and only where files' statistics allow a hit. Read whole rows just from files with one."""
+    rows, (low, high) = table.read(), wanted.agg(F.min(key), F.max(key)).first()
+    in_range, file = rows.where(F.col(key).between(low, high)), F.col("_metadata.file_name")
+    with_hit = matching(in_range.select(key, file.alias("file")), wanted, [key]).select("file").distinct()
+    return matching(in_range.where(file.isin([row.file for row in with_hit.collect()])), wanted, [key])

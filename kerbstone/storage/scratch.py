@@ -46,6 +46,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.free()
+
+    def free(self) -> None:
+        """Remove all that is kept here."""
         self._folder.remove()
 
     def keep_counted(self, rows: DataFrame) -> Counted:

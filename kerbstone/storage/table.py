@@ -1,20 +1,21 @@
 """Publish the output of a Spark write all at once.
 
 Spark writes each batch of rows to a new subfolder, a *part*. A part becomes visible when a small numbered
-version file names it, so readers see the old rows or the new ones and never a half-finished write. No data
-is renamed or overwritten, which also makes this safe on object stores. A table has one writer at a time.
+version file names it, so readers see the old rows or the new ones and never a half-finished write. No visible
+data is renamed or overwritten, which also makes this safe on object stores. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
+from dataclasses import replace as changed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbstone.errors import SchemaError, StorageError
 from kerbstone.storage.folder import Folder, OwnFolder
-from kerbstone.storage.formats import PARQUET, FileFormat
+from kerbstone.storage.formats import PARQUET
 
 MAX_PARTS = 64
 
@@ -41,26 +42,31 @@ class Version:
 
 @dataclass(frozen=True)
 class Part:
-    """Rows that are written but not visible yet, and the version that they are meant to follow."""
+    """Rows that are written but not visible yet, the version that they are meant to follow, and their marks."""
 
     folder: OwnFolder
     schema: StructType
     n_rows: int
     follows: Version
+    marks: Marks = field(default_factory=dict)
 
 
 class Table:
     """A folder of parts and the version files that say which of them count."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._format = file_format
         self._versions = Folder(spark, f"{self.path}/_versions")
 
     def version(self) -> Version:
-        """The latest committed state."""
-        number = self._versions.count("*.json")
+        """The latest committed state, found by doubling and halving so that a long history is never listed."""
+        number, step = 0, 1
+        while self._versions.has(_file_name(number + step)):
+            number, step = number + step, step * 2
+        while step := step // 2:
+            if self._versions.has(_file_name(number + step)):
+                number += step
         return Version(**json.loads(self._versions.read_text(_file_name(number)))) if number else Version()
 
     def exists(self) -> bool:
@@ -81,7 +87,7 @@ class Table:
         version = version or self.version()
         if not version.number:
             raise StorageError(f"Nothing has been committed to {self.path}")
-        return self._format.read(self.spark, self._folders(version), StructType.fromJson(version.schema))
+        return PARQUET.read(self.spark, self._folders(version), StructType.fromJson(version.schema))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add rows, all or none, and return their number."""
@@ -96,39 +102,62 @@ class Table:
         self.replace(rows)
         return self.read()
 
-    def compact(self) -> None:
-        """Rewrite the table as one part if frequent appends have left more than a reader can list quickly."""
-        if len(self.version().parts) > MAX_PARTS:
-            self.replace(self.read())
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the small parts as one, through `merge`, once there are more parts than a reader can list quickly.
+
+        A part that is larger than all smaller ones together is left alone, so a row's part doubles with each rewrite.
+        """
+        version = self.version()
+        if len(version.parts) <= MAX_PARTS:
+            return
+        small, large = dict(sorted(version.parts.items(), key=lambda part: part[1])), {}
+        while small and 2 * max(small.values()) > sum(small.values()):
+            large.update([small.popitem()])
+        if len(small) > 1:
+            merged = self.stage(merge(self.read(changed(version, parts=small))))
+            self.commit(changed(merged, follows=changed(version, parts=large)))
 
     def stage(self, rows: DataFrame) -> Part:
         """Write rows where no reader finds them."""
         follows = self.version()
         folder = OwnFolder(self.spark, self.path)
-        return Part(folder, rows.schema, self._format.write(rows, folder.path), follows)
+        return Part(folder, rows.schema, PARQUET.write(rows, folder.path), follows)
 
-    def read_staged(self, part: Part) -> DataFrame:
-        """The rows of a staged part, to check them before the commit."""
-        return self._format.read(self.spark, [part.folder.path], part.schema)
+    def adopt(self, path: str, schema: StructType, n_rows: int) -> Part:
+        """Stage the Parquet files that this run has just written to a folder. Without rows it need not exist."""
+        folder = OwnFolder(self.spark, self.path)
+        if n_rows:
+            Folder(self.spark, self.path).move_in(path, folder.name)
+        else:
+            folder.create()
+        return Part(folder, schema, n_rows, self.version())
+
+    def commit(self, part: Part, replace: bool = False, marks: Marks | None = None, widen: bool = False) -> int:
+        """Make a staged part visible and return its number of rows. Fails if the table changed meanwhile.
 
-    def commit(self, part: Part, replace: bool = False, marks: Marks | None = None) -> int:
-        """Make a staged part visible and return its number of rows. Fails if the table changed meanwhile."""
+        With `widen`, the part may add or lack columns. A column is null in the parts that do not have it.
+        """
         before = part.follows
         kept = {} if replace else before.parts
-        if kept and StructType.fromJson(before.schema).simpleString() != part.schema.simpleString():
-            raise SchemaError(f"{part.schema.simpleString()} is not the schema of {self.path}")
         needed = bool(part.n_rows or not kept)
         after = Version(
             number=before.number + 1,
             parts={**kept, part.folder.name: part.n_rows} if needed else kept,
-            marks={**before.marks, **(marks or {})},
-            schema=part.schema.jsonValue(),
+            marks={**before.marks, **part.marks, **(marks or {})},
+            schema=(self._joint_schema(part, widen) if kept else part.schema).jsonValue(),
         )
         self._versions.create_text(_file_name(after.number), json.dumps(asdict(after)))
         if not needed:
             part.folder.remove()
         return part.n_rows
 
+    def _joint_schema(self, part: Part, widen: bool) -> StructType:
+        schemas = StructType.fromJson(part.follows.schema), part.schema
+        old, new = ({column.name: column.dataType.simpleString() for column in schema} for schema in schemas)
+        if (old | new != new | old) if widen else (old != new):
+            raise SchemaError(f"{part.schema.simpleString()} does not fit the schema of {self.path}")
+        return StructType([*schemas[0], *(column for column in part.schema if column.name not in old)])
+
     def _folders(self, version: Version) -> list[str]:
         return [f"{self.path}/{name}" for name in version.parts]
 

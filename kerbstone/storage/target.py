@@ -7,8 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.storage.export import Export
 from kerbstone.storage.folder import Folder
-from kerbstone.storage.formats import CSV
 from kerbstone.storage.scratch import shared_folder
 from kerbstone.storage.table import Table
 
@@ -32,9 +32,9 @@ class Target:
         """A Parquet table, for later jobs."""
         return Table(self.spark, f"{self.path}/tables/{name}")
 
-    def export(self, name: str) -> Table:
-        """A table of CSV files, for people and other tools."""
-        return Table(self.spark, f"{self.path}/exports/{name}", CSV)
+    def export(self, name: str) -> Export:
+        """A folder of CSV files, for people and other tools."""
+        return Export(Folder(self.spark, self.path), name)
 
     def quarantine(self, name: str) -> Table:
         """A table of input that was set aside, with the reason."""

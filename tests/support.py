@@ -1,5 +1,6 @@
 """Helpers for comparing results and for building small inputs."""
 
+import csv
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,9 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.plain_sql import plain_sql
+from kerbstone.storage.scratch import shared_folder
 
 TABLES = (
     "terraces",
@@ -29,6 +32,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -57,6 +62,20 @@ def records(source: str, name: str) -> list[dict]:
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
 
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    return set(Path(shared_folder(spark)).glob("scratch/*"))
+
+
+def csv_records(folder: str) -> list[dict]:
+    """What an ordinary reader finds in all CSV files under a folder, in order of their names."""
+    csv.field_size_limit(1_000_000)
+    found = []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            found += csv.DictReader(file)
+    return found
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -1,4 +1,3 @@
-import csv
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 from kerbstone.errors import ConfigurationError, SchemaError, StorageError
 from kerbstone.session import small_table
 from kerbstone.storage.database import Database, configured_database, embedded_database
-from kerbstone.storage.keyed_table import KeyedTable
+from kerbstone.storage.keyed_table import DistinctTable, KeyedTable
 from kerbstone.storage.scratch import Scratch, shared_folder
-from tests.support import rows_of
+from tests.support import csv_records, rows_of
 
 
 def test_staged_rows_are_invisible_until_committed(spark, target):
@@ -64,11 +63,36 @@ def test_many_appends_are_compacted(spark, target, monkeypatch):
     assert n_parts == [1, 2, 1] and rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_compaction_leaves_a_large_part_alone(spark, target, monkeypatch):
+    monkeypatch.setattr("kerbstone.storage.table.MAX_PARTS", 2)
+    keyed = KeyedTable(target.table("numbers"), ["id"], ["id"])
+    keyed.upsert(spark.range(100))
+    (large,) = keyed.table.folders()
+    for _ in range(4):
+        keyed.upsert(spark.range(99, 101))
+    assert large in keyed.table.folders() and sorted(keyed.table.version().parts.values()) == [2, 100]
+    assert keyed.read().count() == 101 and keyed.table.version().number == 8
+
+
+def test_a_distinct_table_compares_only_stored_rows_with_an_offered_hash(spark, target):
+    distinct = DistinctTable(target.table("rows"))
+    distinct.add(small_table(spark, [("x", None), ("y", None)], "a string, b string"))
+    same_hash = [(None, "x", None), (None, None, "x"), ("x", None, None)]
+    distinct.add(small_table(spark, same_hash, "c string, a string, b string"))
+    assert rows_of(distinct.read()) == [(None, None, "x"), (None, "x", None), ("x", None, None), ("y", None, None)]
+    # With its stored hash spoilt, a row is no longer found, which shows that stored rows are not hashed again.
+    distinct.table.replace(distinct.table.read().withColumn("row_hash", F.lit(0).cast("bigint")))
+    distinct.add(small_table(spark, [("y",)], "a string"))
+    assert distinct.read().where("a = 'y'").count() == 2
+
+
 def test_appending_other_columns_is_refused(spark, target):
     table = target.table("numbers")
     table.append(spark.range(1))
     with pytest.raises(SchemaError):
         table.append(spark.range(1).withColumn("extra", F.lit(1)))
+    with pytest.raises(SchemaError):
+        table.commit(table.stage(spark.range(1).withColumn("id", F.lit("text"))), widen=True)
 
 
 def test_csv_exports_lose_nothing_and_other_readers_agree(spark, target):
@@ -78,11 +102,7 @@ def test_csv_exports_lose_nothing_and_other_readers_agree(spark, target):
     schema = "n int, note string, day date, at timestamp_ntz, x double"
     assert rows_of(export.store(small_table(spark, rows, schema))) == rows
 
-    csv.field_size_limit(1_000_000)
-    read = {}
-    for path in Path(export.folders()[0]).glob("*.csv"):
-        with path.open(encoding="utf-8", newline="") as file:
-            read |= {int(line["n"]): (line["note"], line["day"]) for line in csv.DictReader(file)}
+    read = {int(line["n"]): (line["note"], line["day"]) for line in csv_records(export.path)}
     assert read == {n: (text or "", "0001-01-01") for n, text in enumerate(texts)}
 
 
