@@ -7,7 +7,8 @@ compared. The kind of signature depends on the text:
   similarity search in large dictionaries", 2007). A common opening such as "restaurante" does not help
   two names to share one;
 - long texts, for which those would be too many: k + 1 segments, of which k edits leave one intact (Li,
-  Deng, Wang and Feng, "Pass-Join", 2011);
+  Deng, Wang and Feng, "Pass-Join", 2011). Where more than a handful share a segment, what they have in common
+  is cut out, which brings no close pair further apart, and the rests are signed again as a group of their own;
 - texts of a group of a handful: one signature for all, as comparing them costs less than signing them.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import attach, null_safe_join
 from kerbstone.operators.snapshots import stack
+from kerbstone.operators.tiling import plan_grids, tiled_join
 from kerbstone.storage.scratch import Scratch
 
 HANDFUL = 16
@@ -30,19 +32,15 @@ def close_texts(
 ) -> DataFrame:
     """All pairs of different texts of one group that are at most `max_edits` apart.
 
-    The result has the group's columns, `text_a` < `text_b`, and their Levenshtein distance `n_edits`.
+    The result has the group's columns, `text_a` < `text_b`, and their Levenshtein distance `n_edits`. `handful`
+    and `short` steer the work and do not affect the result.
     """
+    scratch = Scratch(rows.sparkSession)
     texts = rows.select(*group, F.col(text).alias("_text")).dropna(subset="_text").distinct()
     sizes = texts.groupBy(*group).agg(F.count("*").alias("_n_texts")).where(F.col("_n_texts") > 1)
-    numbered = null_safe_join(texts, sizes, group).withColumn("_id", F.monotonically_increasing_id())
-    texts, n_texts = Scratch(rows.sparkSession).keep_counted(numbered)
-
-    n_tasks = max(n_texts // TEXTS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    signatures = _signatures(texts.repartition(n_tasks, "_id"), max_edits, handful, short)
-    signed = signatures.select(F.xxhash64(*group, "_signature").alias("_signature"), "_id")
-    # Spark does not foresee how much signing multiplies the rows, and must not be left to broadcast them.
-    met = signed.toDF("_signature", "_a").join(signed.toDF("_signature", "_b").hint("merge"), "_signature")
-    candidates = met.where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct()
+    texts = scratch.keep(null_safe_join(texts, sizes, group).withColumn("_id", F.monotonically_increasing_id()))
+    pieces = texts.select(F.xxhash64(*group).alias("_group"), "_n_texts", "_id", "_text")
+    candidates = candidate_pairs(pieces, max_edits, scratch, handful, short)
 
     first, second = (texts.select(*group, "_id", "_text").toDF(*group, f"_{side}", f"text_{side}") for side in "ab")
     paired = attach(attach(candidates, first, ["_a"]), second, [*group, "_b"])
@@ -51,38 +49,87 @@ def close_texts(
     return ordered.where(F.col("n_edits") >= 0)
 
 
-def _signatures(texts: DataFrame, max_edits: int, handful: int, short: int) -> DataFrame:
-    few, length = F.col("_n_texts") <= handful, F.length("_text")
-    # The two ranges of length overlap, so that a close pair always falls into one of them together.
-    kinds = (
-        texts.where(few).withColumn("_signature", F.lit(0)),
-        _deletion_signatures(texts.where(~few & (length <= short + max_edits)), max_edits),
-        _segment_signatures(texts.where(~few & (length > short)), max_edits),
-    )
-    return stack(kind.select(*texts.columns, "_signature") for kind in kinds)
+def candidate_pairs(
+    pieces: DataFrame, max_edits: int, scratch: Scratch, handful: int = HANDFUL, short: int = SHORT_TEXT
+) -> DataFrame:
+    """The ids `_a` < `_b` that share a signature. A piece has an `_id`, a `_text`, its `_group` and its `_n_texts`."""
+    few, length, signed = F.col("_n_texts") <= handful, F.length("_text"), []
+    # No segment is empty, so every cut shortens the texts.
+    short = max(short, 2 * max_edits)
+    while True:
+        n_pieces, n_long = pieces.agg(F.count("*"), F.count_if(~few & (length > short))).first()
+        n_tasks = max(n_pieces // TEXTS_PER_TASK, scratch.spark.sparkContext.defaultParallelism)
+        many = pieces.where(~few).repartition(n_tasks, "_id")
+        signed.append(pieces.where(few).select(F.col("_group").alias("_signature"), "_id"))
+        # The two ranges of length overlap, so that a close pair always falls into one of them together.
+        signed.append(_deletion_signatures(many.where(length <= short + max_edits), max_edits))
+        if not n_long:
+            break
+        members = scratch.keep(_in_buckets(_segments(many.where(length > short), max_edits)))
+        signed.append(members.where(few).select(F.col("_group").alias("_signature"), "_id"))
+        pieces = members.where(~few)
+
+    signatures = scratch.keep(stack(signed).distinct())
+    first, second = signatures.toDF("_signature", "_a"), signatures.toDF("_signature", "_b").hint("merge")
+    met = tiled_join(first, second, ["_signature"], plan_grids(signatures, signatures, ["_signature"], scratch))
+    return met.where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct()
 
 
 def _each(low: Column | int, high: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(low), F.lit(high)))
 
 
-def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
+def _deletion_signatures(pieces: DataFrame, max_edits: int) -> DataFrame:
     """Delete from left to right, so no set of positions comes twice. A position past the end deletes nothing."""
-    variants = texts.withColumns({"_rest": F.col("_text"), "_position": F.lit(1)})
+    variants = pieces.withColumns({"_rest": F.col("_text"), "_position": F.lit(1)})
     for _ in range(max_edits):
         variants = variants.withColumn("_position", _each(F.col("_position"), F.length("_rest") + 1))
         variants = variants.withColumn("_rest", F.overlay("_rest", F.lit(""), "_position", 1))
-    return variants.withColumn("_signature", F.xxhash64("_rest"))
+    return variants.select(F.xxhash64("_group", "_rest").alias("_signature"), "_id")
+
 
+def _segments(pieces: DataFrame, max_edits: int) -> DataFrame:
+    """For each length that a partner no longer than the text can have, its segments wherever edits can shift them.
 
-def _segment_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
-    """For each length that a partner no longer than the text can have, its segments wherever edits can shift them."""
+    A row names a `_bucket`, has the `_rest` of the text, and says whether the segment `_is_own`: one of the text's.
+    """
     options = (
-        texts.withColumn("_length", _each(F.length("_text") - max_edits, F.length("_text")))
+        pieces.withColumn("_length", _each(F.length("_text") - max_edits, F.length("_text")))
         .withColumn("_segment", _each(0, max_edits))
         .withColumn("_shift", _each(-max_edits, max_edits))
     )
     width = (F.col("_length") / (max_edits + 1)).cast("int")
     start = F.col("_segment") * width + F.col("_shift") + 1
-    signature = F.xxhash64("_length", "_segment", F.substring("_text", start, width))
-    return options.where(start >= 1).withColumn("_signature", signature)
+    return options.where(start >= 1).select(
+        F.xxhash64("_group", "_length", "_segment", F.substring("_text", start, width)).alias("_bucket"),
+        "_id",
+        F.overlay("_text", F.lit(""), start, width).alias("_rest"),
+        ((F.col("_length") == F.length("_text")) & (F.col("_shift") == 0)).alias("_is_own"),
+    )
+
+
+def _in_buckets(segments: DataFrame) -> DataFrame:
+    """The buckets that can hold a close pair, as groups of pieces without the opening and ending that all share.
+
+    Buckets with the same members become one group, which keeps the pieces from multiplying at every cut.
+    """
+    rest, length = F.col("_rest"), F.length("_rest")
+    buckets = segments.groupBy("_bucket").agg(
+        F.count_distinct("_id").alias("_n_texts"),
+        F.xxhash64(F.sum_distinct(F.xxhash64("_id").cast("decimal(20, 0)"))).alias("_group"),
+        F.bool_or("_is_own").alias("_has_owner"),
+        F.min(length).alias("_shortest"),
+        _common_opening(F.min(rest), F.max(rest)).alias("_opening"),
+        _common_opening(F.min(F.reverse(rest)), F.max(F.reverse(rest))).alias("_ending"),
+    )
+    members = null_safe_join(segments, buckets.where(F.col("_has_owner") & (F.col("_n_texts") > 1)), ["_bucket"])
+    n_common = F.least(F.col("_opening") + F.col("_ending"), "_shortest")
+    core = F.substring(rest, F.col("_opening") + 1, length - n_common)
+    return members.select("_group", "_n_texts", "_id", core.alias("_text")).distinct()
+
+
+def _common_opening(first: Column, last: Column) -> Column:
+    """The number of characters that two texts, and so all that sort between them, start with."""
+    characters = (F.regexp_extract_all(text, F.lit("(?s)."), 0) for text in (first, last))
+    differs = F.zip_with(*characters, lambda a, b: ~a.eqNullSafe(b))
+    return (F.array_position(F.array_append(differs, True), True) - 1).cast("int")

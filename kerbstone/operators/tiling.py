@@ -1,88 +1,80 @@
-"""Many-to-many joins that spread the pairs of their heaviest keys over many tasks.
+"""Many-to-many joins that spread the pairs of their heavy keys over many tasks.
 
 Adaptive execution judges a join by its input, so it overlooks a key whose few thousand rows per side make
 millions of pairs. The pairs of such a key form a rectangle, which is cut here into a grid of tiles. A left
 row goes to all tiles of one grid row and a right row to all tiles of one grid column, so every pair meets
-exactly once. Every other key is a single tile. As in `joins`, a null key equals a null key.
+exactly once. All other keys take an ordinary join, where adaptive execution splits those that are hot on one
+side only. As in `joins`, a null key equals a null key.
 """
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.names import column
 from kerbstone.operators.aggregates import count_per_table
-from kerbstone.operators.joins import null_safe_join
-from kerbstone.session import small_table
+from kerbstone.operators.joins import broadcast_if_small, null_safe_join
+from kerbstone.storage.scratch import Counted, Scratch
 
 PAIRS_PER_TILE = 1_000_000
-MAX_TILED_KEYS = 1_000
-MAX_TILES_PER_KEY = 10_000
 
+_BYTES_PER_GRID = 64
 
-class Grid(NamedTuple):
-    """Into how many slices the left and the right rows of one key are cut."""
-
-    key_hash: int
-    left_slices: int
-    right_slices: int
+# A written table with a row per heavy key: its `_hash`, and the slices `_n_left` and `_n_right` of its two sides.
+Grids = Counted
 
 
 def plan_grids(
-    left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE
-) -> list[Grid]:
-    """Grids for the heaviest keys, at most `MAX_TILED_KEYS`, from one pass over the key columns.
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    scratch: Scratch | None = None,
+    pairs_per_tile: int = PAIRS_PER_TILE,
+) -> Grids:
+    """A grid for every key with more pairs than a tile holds, from one pass over the key columns.
 
-    Grids affect only how work is spread, so they may be planned on cheaper, rougher forms of the two sides.
+    Tiles are about square, which copies the fewest rows. Grids affect only how work is spread, so they may be
+    planned on cheaper, rougher forms of the two sides.
     """
-    sizes = count_per_table({"n_left": left, "n_right": right}, on)
-    n_pairs = F.col("n_left").cast("double") * F.col("n_right")
-    heavy = sizes.where(n_pairs > pairs_per_tile).orderBy(n_pairs.desc()).limit(MAX_TILED_KEYS)
-    return [
-        Grid(key_hash, *_slices(n_left, n_right, pairs_per_tile))
-        for key_hash, n_left, n_right in heavy.select(_hash(_key(on)), "n_left", "n_right").collect()
-    ]
-
+    hashes = {name: side.select(_hash(on).alias("_hash")) for name, side in {"left": left, "right": right}.items()}
+    sizes = count_per_table(hashes, ["_hash"])
+    n_tiles = F.ceil(F.col("left").cast("double") * F.col("right") / pairs_per_tile)
+    n_left = F.least(F.greatest(F.floor(F.sqrt(F.col("left") / F.col("right") * n_tiles)), F.lit(1)), n_tiles)
+    slices = n_left.alias("_n_left"), F.ceil(n_tiles / n_left).alias("_n_right")
+    return (scratch or Scratch(left.sparkSession)).keep_counted(sizes.where(n_tiles > 1).select("_hash", *slices))
 
-def _slices(n_left: int, n_right: int, pairs_per_tile: int) -> tuple[int, int]:
-    """Slices per side that make the tiles about square, which copies the fewest rows."""
-    n_tiles = min(math.ceil(n_left * n_right / pairs_per_tile), MAX_TILES_PER_KEY)
-    left_slices = min(max(math.isqrt(n_tiles * n_left // n_right), 1), n_tiles)
-    return left_slices, math.ceil(n_tiles / left_slices)
 
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], grids: Sequence[Grid] | None = None) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], grids: Grids | None = None) -> DataFrame:
     """An inner join with the keys once. Without `grids`, they are planned from the two sides."""
-    grids = plan_grids(left, right, on) if grids is None else grids
-    if not grids:
+    heavy, n_heavy = grids or plan_grids(left, right, on)
+    if not n_heavy:
         return null_safe_join(left, right, on)
 
-    spark = left.sparkSession
-    by_hash = {grid.key_hash: grid for grid in grids}
-    grid_table = F.broadcast(small_table(spark, list(by_hash.values()), "_hash bigint, _n_left int, _n_right int"))
+    spark, heavy = left.sparkSession, broadcast_if_small(heavy, n_heavy * _BYTES_PER_GRID)
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     tile = ["_key", "_left", "_right"]
 
+    def light(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", _hash(on)).join(heavy, "_hash", "left_anti").drop("_hash")
+
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = side.withColumns({"_key": _key(on), "_hash": _hash(_key(on))}).join(grid_table, "_hash", "left")
+        sized = side.withColumns({"_key": F.struct(*map(column, on)), "_hash": _hash(on)}).join(heavy, "_hash")
         # Hashing the whole row, not drawing at random, sends a retried task's rows to the same tiles.
-        own_slice = F.pmod(_hash(_key(side.columns)), F.col(f"_n{own}")).cast("int")
-        placed = sized.fillna(1, ["_n_left", "_n_right"]).withColumn(own, own_slice)
+        placed = sized.withColumn(own, F.pmod(_hash(side.columns), F.col(f"_n{own}")))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)))
         # A fixed number of partitions: tiles are small going in, and adaptive execution would merge them.
         return copied.select(*map(column, side.columns), *tile).repartition(n_tasks, *tile)
 
-    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").drop(*on), tile).drop(*tile)
+    tiles = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").drop(*on).hint("merge"), tile)
+    return null_safe_join(light(left), light(right), on).unionByName(tiles.drop(*tile))
 
 
 def join_suffixed(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    grids: Sequence[Grid] | None = None,
+    grids: Grids | None = None,
     suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
     """A `tiled_join` in which other columns that both sides have get a suffix for their side."""
@@ -94,10 +86,6 @@ def join_suffixed(
     return tiled_join(left, right, on, grids)
 
 
-def _key(names: Sequence[str]) -> Column:
-    return F.struct(*map(column, names))
-
-
-def _hash(values: Column) -> Column:
-    """A hash of the values as text, which works for maps and ignores the width of integer types."""
-    return F.xxhash64(values.cast("string"))
+def _hash(names: Sequence[str]) -> Column:
+    """A hash of some columns as text, which works for maps and ignores the width of integer types."""
+    return F.xxhash64(F.struct(*map(column, names)).cast("string"))

@@ -66,6 +66,7 @@ def test_a_tight_crowd_is_one_block_instead_of_all_pairs(spark):
 def test_signatures_find_exactly_the_close_pairs(spark, max_edits, short):
     chance = random.Random(5)
     names = {"".join(chance.choices("añ😀", k=chance.randint(1, 13))) for _ in range(150)}
+    names |= {f"{'bc' * (len(name) % 2)}restaurante {name[:5]}" for name in names}
     texts = [(1, name) for name in names] + [(None, "ab"), (None, "ba"), (None, "ab"), (None, None), (3, "ab")]
     found = close_texts(small_table(spark, texts, "id int, name string"), ["id"], "name", max_edits, short=short)
 

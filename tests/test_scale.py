@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a job survives a huge or badly skewed input."""
 
 import re
+import zlib
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators import joins
 from kerbstone.operators.aggregates import top_per_group
 from kerbstone.operators.duplicates import keep_first, surplus_rows
-from kerbstone.operators.similarity import close_texts
+from kerbstone.operators.similarity import candidate_pairs, close_texts
 from kerbstone.operators.spatial import within_radius
 from kerbstone.operators.tiling import plan_grids, tiled_join
 from kerbstone.plans.loading.dimensions import load_dim_premises
@@ -24,6 +25,7 @@ from kerbstone.plans.reports.areas import area_extremes
 from kerbstone.plans.reports.licensing import latest_licence_per_terrace, warehouse_licence_rollup
 from kerbstone.plans.reports.proximity import nearby_terrace_seating
 from kerbstone.plans.snapshots.changes import premises_snapshot_diff
+from kerbstone.session import small_table
 from kerbstone.sources.families import LICENCES
 from kerbstone.sources.landing import open_landing
 from kerbstone.storage.scratch import Scratch
@@ -67,18 +69,48 @@ def test_a_hot_key_is_split_even_when_the_other_side_is_an_aggregate(spark, join
 
 def test_tiles_spread_the_pairs_of_a_heavy_key_and_lose_none(spark):
     left, right = skewed(spark, 300, "a"), skewed(spark, 900, "b").withColumn("key", F.col("key").cast("int"))
-    (grid,) = plan_grids(left, right, ["key"], pairs_per_tile=500)
-    assert 1 < grid.left_slices < grid.right_slices
+    grids = plan_grids(left, right, ["key"], pairs_per_tile=500)
+    ((_, left_slices, right_slices),) = grids.rows.collect()
+    assert 1 < left_slices < right_slices
     with overridden(spark, AS_IF_HUGE):
-        tiled = tiled_join(left, right, ["key"], [grid])
+        tiled = tiled_join(left, right, ["key"], grids)
         assert rows_of(tiled) == rows_of(joins.null_safe_join(left, right, ["key"]))
         assert largest_task_share(tiled) < 0.2
 
 
+def test_a_key_that_is_hot_on_one_side_is_split_beside_a_tiled_one(spark):
+    heavy = spark.range(300).select(F.lit(-1).alias("key"), "id")
+    left, right = skewed(spark, 60_000, "a").union(heavy), skewed(spark, 300, "b").dropna().union(heavy)
+    grids = plan_grids(left, right, ["key"], pairs_per_tile=2000)
+    with overridden(spark, AS_IF_HUGE):
+        tiled = tiled_join(left, right, ["key"], grids)
+        assert (grids.n_rows, len(tiled.toArrow())) == (1, 90_200) and "skew=true" in plan_of(tiled)
+        assert largest_task_share(tiled) < 0.2
+
+
+def test_every_heavy_key_is_tiled_even_if_the_grids_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    left, right = (spark.range(4500).selectExpr("id % 1500 AS key", f"id AS {name}") for name in "ab")
+    grids = plan_grids(left, right, ["key"], pairs_per_tile=3)
+    with overridden(spark, AS_IF_HUGE):
+        assert grids.n_rows == 1500
+        assert rows_of(tiled_join(left, right, ["key"], grids)) == rows_of(left.join(right, "key"))
+
+
+@pytest.mark.parametrize("shape", ["{shared}{own}", "{own}{shared}", "{own}{shared}{own}"])
+def test_long_names_that_share_much_are_not_all_paired(spark, shape):
+    shared = " ".join(f"word{number}" for number in range(13))
+    names = [shape.format(shared=shared, own=f"{zlib.crc32(b'%d' % number):08x}") for number in range(200)]
+    schema = "_group bigint, _n_texts bigint, _id bigint, _text string"
+    pieces = small_table(spark, [(0, len(names), *named) for named in enumerate(names)], schema)
+    with Scratch(spark) as scratch:
+        assert candidate_pairs(pieces, 2, scratch).count() < len(names)
+
+
 def test_a_tiled_load_stores_the_same_facts_and_members(spark, odd, target):
     batch = read_batch(spark, odd, scratch=Scratch(spark))
     grids = plan_grids(batch.terraces, batch.licences, ["id_local"], pairs_per_tile=5)
-    assert len(grids) > 3
+    assert grids.n_rows > 3
     warehouse = Warehouse(target)
     warehouse.load(replace(batch, grids=lambda: grids))
     assert_matches_sql(warehouse.facts().drop("load_run"), load_star_schema, odd)
@@ -117,7 +149,7 @@ def test_no_cross_join_single_partition_or_python(spark, sample, job):
 
 def test_rows_that_were_multiplied_are_never_broadcast(spark):
     texts = spark.range(40).select(F.lit(1).alias("id"), F.col("id").cast("string").alias("name"))
-    assert re.search(r"SortMergeJoin \[_signature", plan_of(close_texts(texts, ["id"], "name", 2)))
+    assert re.search(r"SortMergeJoin \[coalesce\(_signature", plan_of(close_texts(texts, ["id"], "name", 2)))
     points = spark.range(5).select(F.col("id").cast("double").alias("x"), F.lit(1.0).alias("y"))
     assert "Broadcast" not in plan_of(within_radius(points, points, 1.0, {}))
 
