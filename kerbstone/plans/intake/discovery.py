@@ -9,13 +9,13 @@ from kerbstone.session import for_each, session_settings
 from kerbstone.sources.families import BOOKS, FAMILIES, REGISTER_FAMILIES, RegisterFamily, family_of_file, month_of_file
 from kerbstone.sources.json_lines import JSON_SETTINGS, field_types
 from kerbstone.sources.landing import open_landing
-from kerbstone.storage.scratch import materialise
+from kerbstone.storage.scratch import Scratch, materialise
 
 
 def source_files_by_family(spark: SparkSession, source: str) -> DataFrame:
     """List every delivered file with its family, month and size. Stray files have no family."""
     size = F.length("raw_line")
-    files = open_landing(spark, source).lines().groupBy("file_name")
+    files = open_landing(spark, source).unnumbered_lines().groupBy("file_name")
     sizes = files.agg(
         F.count("*").alias("n_lines"), F.count_if(size == 0).alias("n_empty"), F.sum(size).alias("n_bytes")
     )
@@ -44,10 +44,10 @@ def infer_json_field_types(spark: SparkSession, source: str) -> DataFrame:
 
 def rejected_lines_by_reason(spark: SparkSession, source: str) -> DataFrame:
     """Count the lines that a load would reject, per file and reason, to tell each supplier what to fix."""
-    landing = open_landing(spark, source)
-    with session_settings(spark, JSON_SETTINGS):
-        rejected = for_each(spark, lambda family: family.parse(landing.lines(family.prefix)).rejected, FAMILIES)
-        reasons = stack(rejected).groupBy("file_name", "reason")
+    with session_settings(spark, JSON_SETTINGS), Scratch(spark) as scratch:
+        landing = open_landing(spark, source, scratch)
+        parsed = for_each(spark, lambda family: family.parse(family.lines(landing, scratch), scratch), FAMILIES)
+        reasons = stack(lines.rejected for lines in parsed).groupBy("file_name", "reason")
         return materialise(reasons.agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")))
 
 
@@ -58,7 +58,7 @@ def snapshot_header_drift(spark: SparkSession, source: str) -> DataFrame:
     """
     landing = open_landing(spark, source)
     headers = stack(
-        family.file_format.header_lines(landing.lines(family.prefix)).select(
+        family.file_format.header_lines(landing.first_lines(family.prefix)).select(
             "file_name",
             F.lit(family.prefix).alias("file_family"),
             F.split("header", family.file_format.separator).alias("names"),

@@ -1,112 +1,82 @@
-"""Load each family of delivered files into a typed table, setting broken lines aside."""
+"""Load each family of delivered files into a typed table, setting broken lines aside.
+
+The jobs return the declared columns. The stored tables also have the optional ones and whatever else was delivered.
+With `multiline`, a quoted field may hold line breaks; without it, a line that leaves a quote open is rejected.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import unmatched
-from kerbstone.session import session_settings, together
+from kerbstone.plans.intake.loader import FamilyLoader, line_number
 from kerbstone.sources.families import BOOKS, LICENCES, PREMISES, TERRACES, Family
-from kerbstone.sources.landing import Landing, open_landing
-from kerbstone.storage.table import Table
+from kerbstone.sources.landing import open_landing
+from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 
-_INTAKE = "intake"
-
 
-def ingest_terraces_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ingest_terraces_csv(
+    spark: SparkSession, source: str, target: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the Latin-1 terrace files, whatever the order of their columns; one row per accepted line.
 
-    Areas and coordinates stay text, since what is readable is for the cleaning jobs to say. The table `terraces`
-    also has the optional columns; broken lines go to the quarantine `terraces_lines`.
+    Areas and coordinates stay text, since what is readable is for the cleaning jobs to say. The rows go to the table
+    `terraces` and broken lines to the quarantine `terraces_lines`.
     """
-    loader = FamilyLoader(open_landing(spark, source), TERRACES, Target(spark, target))
-    return loader.load_all().drop(*TERRACES.optional)
+    return _load(spark, source, target, TERRACES.with_line_breaks(multiline)).select(*_place(), *TERRACES.columns)
 
 
-def ingest_premises_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ingest_premises_csv(
+    spark: SparkSession, source: str, target: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load those Latin-1 premises files that no earlier run has loaded, and return the whole stored table.
 
     A file is known by its name, so the result is the same however the files are spread over runs.
     """
-    loader = FamilyLoader(open_landing(spark, source), PREMISES, Target(spark, target))
-    return loader.load_new().drop(*PREMISES.optional)
+    stored = _load(spark, source, target, PREMISES.with_line_breaks(multiline), FamilyLoader.load_new)
+    return stored.select(*_place(), *PREMISES.columns)
 
 
-def ingest_licences_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ingest_licences_csv(
+    spark: SparkSession, source: str, target: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the UTF-8 licence files of all months into one table; one row per accepted line.
 
     A line in another encoding is quarantined rather than loaded with garbled names.
     """
-    loader = FamilyLoader(open_landing(spark, source), LICENCES, Target(spark, target))
-    return loader.load_all().drop(*LICENCES.optional)
+    return _load(spark, source, target, LICENCES.with_line_breaks(multiline)).select(*_place(), *LICENCES.columns)
+
+
+def ingest_licence_notes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load licence files whose quoted fields hold line breaks, and return each whole record's place and free text.
+
+    `record_no` counts a file's records from 1, `line_no` is where one starts, and `n_lines` how many it spans. A
+    record whose quote never closes is quarantined.
+    """
+    stored = _load(spark, source, target, LICENCES.with_line_breaks(True))
+    values = "id_local", "ref_licencia", "observaciones", "rotulo", "fecha_dec_lic"
+    return stored.select("source_file", "record_no", line_number(), "n_lines", *values)
 
 
 def ingest_books_jsonl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the catalogue's JSON Lines files. A field of the wrong type becomes null and its book stays."""
-    return FamilyLoader(open_landing(spark, source), BOOKS, Target(spark, target)).load_all()
-
-
-class FamilyLoader:
-    """Loads one family's accepted lines into its table and its rejected lines into its quarantine."""
-
-    def __init__(self, landing: Landing, family: Family, target: Target):
-        self._landing = landing
-        self._family = family
-        self._target = target
-        self._table = target.table(family.dataset)
-        self._quarantine = target.quarantine(f"{family.dataset}_lines")
-        self._ledger = target.table(f"{family.dataset}_files")
-
-    def load_all(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Replace what is stored by what the files hold now, passed through `finish`, and return the table."""
-        with session_settings(self._target.spark, self._family.settings):
-            accepted, rejected = self._family.parse(self._landing.lines(self._family.prefix))
-            # Intake 0 says that the ledger no longer describes the stored rows.
-            together(
-                self._target.spark,
-                lambda: self._table.replace(finish(accepted), {_INTAKE: 0}),
-                lambda: self._quarantine.replace(rejected, {_INTAKE: 0}),
-            )
-        return self._report()
-
-    def load_new(self) -> DataFrame:
-        """Append the files that are not loaded yet, and return the whole table.
-
-        A run first enters its new files in a ledger under the next intake number. Table and quarantine each
-        commit their rows together with the last intake that they hold, and catch up from there. So whenever
-        a run dies, the next one neither loses a file nor loads one twice.
-        """
-        self._enter_new_files()
-        with session_settings(self._target.spark, self._family.settings):
-            for held in {_last_intake(self._table), _last_intake(self._quarantine)} - {self._ledger.version().number}:
-                self._catch_up(held)
-        return self._report()
-
-    def _enter_new_files(self) -> None:
-        files = self._landing.file_names(self._family.prefix)
-        if self._ledger.exists():
-            files = unmatched(files, self._ledger.read(), ["file_name"])
-        if not (self._ledger.exists() and files.isEmpty()):
-            self._ledger.append(files.withColumn(_INTAKE, F.lit(self._ledger.version().number + 1)))
-
-    def _catch_up(self, held: int) -> None:
-        """Bring whichever outputs stop at the intake `held` up to the end of the ledger."""
-        files, marks = self._ledger.read().where(F.col(_INTAKE) > held), {_INTAKE: self._ledger.version().number}
-        accepted, rejected = self._family.parse(self._landing.lines(self._family.prefix, only=files))
-
-        def extend(output: Table, rows: DataFrame) -> None:
-            if _last_intake(output) == held:
-                output.commit(output.stage(rows), replace=not held, marks=marks)
-
-        together(self._target.spark, lambda: extend(self._table, accepted), lambda: extend(self._quarantine, rejected))
-
-    def _report(self) -> DataFrame:
-        n_rows, n_rejected = self._table.version().n_rows, self._quarantine.version().n_rows
-        self._target.log("ingest", dataset=self._family.dataset, n_rows=n_rows, n_rejected=n_rejected)
-        return self._table.read()
-
-
-def _last_intake(output: Table) -> int:
-    return output.version().marks.get(_INTAKE, 0)
+    published, summary = F.col("pub_info.date_text").alias("published_text"), F.col("long_description").alias("summary")
+    return _load(spark, source, target, BOOKS).select(
+        *_place(), "source_id", "title", "isbn", "page_count", published, summary, "pub_status", "authors", "categories"
+    )
+
+
+def _load(
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    family: Family,
+    load: Callable[[FamilyLoader], DataFrame] = FamilyLoader.load_all,
+) -> DataFrame:
+    with Scratch(spark) as scratch:
+        return load(FamilyLoader(open_landing(spark, source, scratch), family, Target(spark, target)))
+
+
+def _place() -> tuple[Column, Column]:
+    return F.col("source_file").alias("file_name"), line_number()

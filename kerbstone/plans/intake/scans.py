@@ -1,27 +1,33 @@
-"""Read delivered files without a declared schema, to explore them: columns and types come from the data."""
+"""Read delivered files without a declared schema, to explore them: columns and types come from the data.
+
+A scan stores its rows as the table `<dataset>_scanned`, and its rejected lines in the quarantine of that name. With
+`strict`, it fails before any write if there is no file or a line would be rejected.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.operators.snapshots import consolidate, stack
-from kerbstone.sources.families import BOOKS, FAMILIES, LICENCES, TERRACES, RegisterFamily
-from kerbstone.sources.json_lines import parse_json_lines
-from kerbstone.sources.landing import LINE_ID, open_landing
+from kerbstone.operators.snapshots import stack
+from kerbstone.session import session_settings
+from kerbstone.sources.families import BOOKS, FAMILIES, LICENCES, TERRACES, Family
+from kerbstone.sources.landing import open_landing
+from kerbstone.storage.scratch import Scratch
+from kerbstone.storage.target import Target
 
 
-def scan_latin1_files(spark: SparkSession, source: str) -> DataFrame:
+def scan_latin1_files(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Read every column of the Latin-1 terrace files, with inferred types."""
-    return _scan(spark, source, TERRACES)
+    return _scan(source, TERRACES, Target(spark, target), strict)
 
 
-def scan_utf8_files(spark: SparkSession, source: str) -> DataFrame:
+def scan_utf8_files(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Read every column of the UTF-8 licence files, with inferred types."""
-    return _scan(spark, source, LICENCES)
+    return _scan(source, LICENCES, Target(spark, target), strict)
 
 
-def scan_json_files(spark: SparkSession, source: str) -> DataFrame:
+def scan_json_files(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Read every top-level field of the catalogue files, with inferred types."""
-    return parse_json_lines(open_landing(spark, source).lines(BOOKS.prefix)).accepted
+    return _scan(source, BOOKS, Target(spark, target), strict)
 
 
 def select_files_by_prefix(spark: SparkSession, source: str) -> DataFrame:
@@ -30,10 +36,16 @@ def select_files_by_prefix(spark: SparkSession, source: str) -> DataFrame:
     return stack(landing.file_names(family.prefix).withColumn("dataset", F.lit(family.dataset)) for family in FAMILIES)
 
 
-def merge_licence_files(spark: SparkSession, source: str) -> DataFrame:
-    """Merge the licence files of all months, with every column that any of them has, into distinct rows."""
-    return consolidate([_scan(spark, source, LICENCES)], ignore=LINE_ID)
-
-
-def _scan(spark: SparkSession, source: str, family: RegisterFamily) -> DataFrame:
-    return family.file_format.parse(open_landing(spark, source).lines(family.prefix)).accepted
+def _scan(source: str, family: Family, target: Target, strict: bool) -> DataFrame:
+    spark, name = target.spark, f"{family.dataset}_scanned"
+    table, quarantine = target.table(name), target.quarantine(name)
+    with session_settings(spark, family.settings), Scratch(spark) as scratch:
+        landing = open_landing(spark, source, scratch)
+        parsed = family.infer(family.lines(landing, scratch), scratch)
+        if strict:
+            landing.require_files(family.prefix)
+            parsed.require_sound()
+        accepted, rejected = parsed.stage(table, quarantine)
+    n_rejected, n_rows = quarantine.commit(rejected, replace=True), table.commit(accepted, replace=True)
+    target.log("scan", dataset=family.dataset, n_rows=n_rows, n_rejected=n_rejected)
+    return table.read()

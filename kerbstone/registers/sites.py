@@ -7,7 +7,7 @@ from kerbstone.functions.numbers import parse_number
 from kerbstone.operators.columns import convert, evaluate_once
 
 # Columns that say where and when a row was read, as opposed to what it states.
-LINEAGE = ("row_no", "source_file", "landed_at", "snapshot_month")
+LINEAGE = ("row_no", "source_file", "landed_at", "snapshot_month", "record_no", "n_lines")
 
 # What stands for missing text in the integrated table, the cleaned catalogue and the warehouse.
 MISSING_TEXT = "nan"

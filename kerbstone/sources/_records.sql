@@ -1,8 +1,5 @@
 (SELECT line.file_family, file_name, line.line_no, header.fields AS names,
-        [CASE WHEN field NOT IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
-                                 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
-              THEN field END
-         FOR field IN line.fields] AS fields
+        [@present(field) FOR field IN line.fields] AS fields
  FROM @split_lines line
  JOIN @split_lines header USING (file_name)
  WHERE header.line_no = 1 AND line.line_no <> 1 AND len(line.fields) <= len(header.fields))

@@ -8,17 +8,15 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbstone.errors import SchemaError
-from kerbstone.functions.names import column
 from kerbstone.functions.numbers import parse_integer, parse_number
-from kerbstone.functions.validity import strictly
-from kerbstone.operators.cleaning import Screened
-from kerbstone.operators.columns import convert, evaluate_once, project
-from kerbstone.operators.joins import attach, broadcast_if_small, null_safe_join
-from kerbstone.sources.landing import BYTES_PER_FILE, UTF_8, decoded, split_by_reason
+from kerbstone.operators.columns import evaluate_once
+from kerbstone.operators.joins import attach, broadcast_if_small
+from kerbstone.sources.landing import BYTES_PER_FILE, UTF_8, decoded
+from kerbstone.sources.multiline import OPEN_QUOTED, ends_inside_quotes
+from kerbstone.sources.parsed import Parsed, column_names
 from kerbstone.storage.scratch import Scratch
 
 # Fields that mean "no value", quoted or not: the empty field and what spreadsheets and databases export.
@@ -43,19 +41,22 @@ MISSING_TOKENS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
-MAX_INFERRED_COLUMNS = 1_000
 
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
 _BYTE_ORDER_MARK = r"\A(?:\x{feff}|\xef\xbb\xbf)"
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED = OPEN_QUOTED + '"'
 
 
 @dataclass(frozen=True)
 class Delimited:
-    """A delimited format with a header on line 1. Fields may be double-quoted, with inner quotes doubled."""
+    """A delimited format with a header on line 1. Fields may be double-quoted, with inner quotes doubled.
+
+    With `multiline`, quoted fields may hold line breaks, and lines must have been joined by `whole_records`.
+    """
 
     encoding: str = UTF_8
     separator: str = ";"
+    multiline: bool = False
 
     def header_lines(self, lines: DataFrame) -> DataFrame:
         """Each file's `header`, lower-cased and without byte order mark."""
@@ -65,41 +66,42 @@ class Delimited:
         header = F.lower(F.regexp_replace(text, _BYTE_ORDER_MARK, ""))
         return lines.where(F.col("line_no") == 1).select("file_name", header.alias("header"))
 
-    def parse(self, lines: DataFrame, columns: Mapping[str, str] | None = None) -> Screened:
-        """One row per data line, with `columns`: lower-case names mapped to 'string', 'bigint' or 'double'.
+    def parse(self, lines: DataFrame, declared: Mapping[str, str], scratch: Scratch | None = None) -> Parsed:
+        """One row per data line, with the `declared` columns and then, as text, all others that any header names.
 
-        Without `columns`, names and types are inferred. Absent columns and the end of short lines are null,
-        and empty lines are skipped. A line is rejected if its file has no header, if it cannot be decoded,
-        if it has more fields than the header, or if a numeric field is unreadable.
+        `declared` maps lower-case names to 'string', 'bigint' or 'double'. Absent columns and the end of short lines
+        are null, and empty lines are skipped. A line is rejected if its file has no header, if it cannot be decoded,
+        if it leaves a quote open, if it has more fields than the header, or if a numeric field is unreadable.
         """
-        columns = declared_types(self.column_types(lines)) if columns is None else columns
-        records = self._with_fields(attach(_data_lines(lines), self._layouts(lines, list(columns)), ["file_name"]))
-        reason = (
-            F.when(F.isnull("width"), "file has no header")
-            .when(F.isnull("fields"), f"not valid {self.encoding}")
-            .when(F.size("fields") > F.col("width"), "more fields than the header")
-        )
-        values = []
+        seen = Observation()
+        headers = self._headers(lines).observe(seen, F.flatten(F.collect_set("names")).alias("names"))
+        headers, n_files = (scratch or Scratch(lines.sparkSession)).keep_counted(headers)
+        columns = {**declared, **dict.fromkeys(sorted(set(seen.get["names"]) - set(declared)), "string")}
+
+        wanted = F.lit(list(columns)).cast("array<string>")
+        positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+        layouts = headers.select("file_name", F.size("names").alias("width"), positions.alias("positions"))
+        records = self._with_fields(lines, broadcast_if_small(layouts, n_files * (BYTES_PER_FILE + 4 * len(columns))))
+
+        reason, values, names = self._flaw(), [], column_names(columns)
         for index, (name, kind) in enumerate(columns.items()):
             value = F.get("fields", F.get("positions", index))
             if kind != "string":
                 text, value = value, _PARSERS[kind](value)
                 reason = reason.when(F.isnotnull(text) & F.isnull(value), f"unreadable {name}")
-            values.append(value.alias(name))
-        return split_by_reason(records.withColumn("reason", reason), values)
+            values.append(value.alias(names[name]))
+        return Parsed.of(records.withColumn("reason", reason), lines.drop("raw_line").columns, values)
 
-    def column_types(self, lines: DataFrame) -> DataFrame:
+    def column_types(self, lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Per `column_name` in any header: its `n_values`, and the `inferred_type` that fits all of them.
 
         A decimal comma makes a column text, since only a cleaning rule can say what the comma means.
-        Lines that `parse` would reject for their encoding or length are skipped.
+        Lines that `parse` would reject whatever their types are skipped.
         """
-        scratch = Scratch(lines.sparkSession)
-        headers, n_files = scratch.keep_counted(self._headers(lines))
+        headers, n_files = (scratch or Scratch(lines.sparkSession)).keep_counted(self._headers(lines))
         widths = headers.select("file_name", F.size("names").alias("width"))
-        widths = broadcast_if_small(widths, n_files * BYTES_PER_FILE)
-        records = self._with_fields(null_safe_join(_data_lines(lines), widths, ["file_name"]))
-        cells = records.where(F.size("fields") <= F.col("width")).select("file_name", F.posexplode("fields"))
+        records = self._with_fields(lines, broadcast_if_small(widths, n_files * BYTES_PER_FILE))
+        cells = records.where(self._flaw().isNull()).select("file_name", F.posexplode("fields"))
 
         kinds = ["bigint", "double", "string"]
         plain_number = ~F.col("col").contains(",") & parse_number("col").isNotNull()
@@ -116,35 +118,24 @@ class Delimited:
             )
         )
 
-    def read_multiline(self, spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-        """Read files whose quoted fields hold line breaks, which `parse` would take for the end of a record.
-
-        Such files cannot be split or skipped into, so each is read by one task and nothing is set aside:
-        differing headers, a line of the wrong length or an unreadable number fail the query.
-        """
-        options = {"sep": self.separator, "encoding": self.encoding, "escape": '"', "mode": "FAILFAST"}
-        fields = spark.read.csv(path, header=True, multiLine=True, enforceSchema=False, **options)
-        fields = fields.toDF(*(name.lower() for name in fields.columns))
-        present = {name: _present(column(name)) for name in fields.columns if name in columns}
-        texts = project(fields, dict.fromkeys(columns, F.lit(None).cast("string")) | present)
-        numeric = [name for name, kind in columns.items() if kind != "string"]
-        return convert(texts, numeric, lambda name: strictly(name, _PARSERS[columns[name]]))
-
     def _headers(self, lines: DataFrame) -> DataFrame:
         return self.header_lines(lines).select("file_name", self._split(F.col("header")).alias("names"))
 
-    def _layouts(self, lines: DataFrame, wanted: list[str]) -> DataFrame:
-        """Per file: the header's `width`, and the `positions` of the wanted columns, -1 where absent."""
-        positions = F.transform(F.lit(wanted), lambda name: (F.array_position("names", name) - 1).cast("int"))
-        layouts = self._headers(lines).select("file_name", F.size("names").alias("width"), positions.alias("positions"))
-        layouts, n_files = Scratch(lines.sparkSession).keep_counted(layouts)
-        return broadcast_if_small(layouts, n_files * (BYTES_PER_FILE + 4 * len(wanted)))
-
-    def _with_fields(self, lines: DataFrame) -> DataFrame:
-        """Add `fields`, with null for missing values. It is null itself if the line cannot be decoded."""
-        texts = lines.withColumn("text", decoded(F.col("raw_line"), self.encoding))
+    def _with_fields(self, lines: DataFrame, layouts: DataFrame) -> DataFrame:
+        """The data lines with their file's layout, their `text` and their `fields`, null for missing values."""
+        data_lines = lines.where((F.col("line_no") != 1) & (F.length("raw_line") > 0))
+        texts = attach(data_lines, layouts, ["file_name"]).withColumn("text", decoded(F.col("raw_line"), self.encoding))
         return evaluate_once(texts, {"fields": F.transform(self._split(F.col("text")), _present)})
 
+    def _flaw(self) -> Column:
+        is_cut_off = F.isnull("record_no") if self.multiline else ends_inside_quotes(F.col("text"), self.separator)
+        return (
+            F.when(F.isnull("width"), "file has no header")
+            .when(F.isnull("fields"), f"not valid {self.encoding}")
+            .when(is_cut_off, "unclosed quote")
+            .when(F.size("fields") > F.col("width"), "more fields than the header")
+        )
+
     def _split(self, text: Column) -> Column:
         separator = re.escape(self.separator)
         field = F.lit(f"({_QUOTED}|[^{separator}]*+){separator}")
@@ -154,14 +145,7 @@ class Delimited:
 
 def declared_types(inferred: DataFrame) -> dict[str, str]:
     """Collect a table of `column_name` and `inferred_type` as a schema, sorted by name."""
-    found = inferred.select("column_name", "inferred_type").take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise SchemaError(f"The files name more than {MAX_INFERRED_COLUMNS} columns; declare the ones to read")
-    return dict(sorted(found))
-
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") != 1) & (F.length("raw_line") > 0))
+    return dict(sorted(inferred.select("column_name", "inferred_type").collect()))
 
 
 def _unquoted(field: Column) -> Column:

@@ -1,38 +1,61 @@
 """The four families of delivered files, and how each is read."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import ClassVar
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.cleaning import Screened
+from kerbstone.errors import ConfigurationError
 from kerbstone.registers import licences, premises, terraces
-from kerbstone.sources.delimited import Delimited
-from kerbstone.sources.json_lines import (
-    JSON_SETTINGS,
-    digits_field,
-    integer_field,
-    parse_json_lines,
-    string_field,
-    string_list_field,
-)
-from kerbstone.sources.landing import LATIN_1, UTF_8
+from kerbstone.sources import json_lines
+from kerbstone.sources.delimited import Delimited, declared_types
+from kerbstone.sources.json_lines import digits_field, integer_field, other_fields, string_field, string_list_field
+from kerbstone.sources.landing import LATIN_1, UTF_8, Landing
+from kerbstone.sources.multiline import whole_records
+from kerbstone.sources.parsed import Parsed
+from kerbstone.storage.scratch import Scratch
+
+# The fields of a catalogue line that have a column of their own.
+_BOOK_FIELDS = ("_id", "title", "isbn", "pageCount", "published", "summary", "status", "authors", "categories")
 
 
 @dataclass(frozen=True)
 class Family(ABC):
-    """The files of one dataset, known by the start of their names. `settings` should hold while they are read."""
+    """The files of one dataset, known by the start of their names. `settings` should hold while they are read.
+
+    There are three ways to read its lines. None of them leaves out a delivered column or a line.
+    """
 
     dataset: str
     prefix: str
     settings: ClassVar[Mapping[str, str]] = {}
 
+    def with_line_breaks(self, multiline: bool) -> Self:
+        """The family with or without line breaks inside quoted fields, if its format has such a thing."""
+        return self
+
+    def lines(self, landing: Landing, scratch: Scratch, only: Sequence[str] | None = None) -> DataFrame:
+        """The lines of the family's files, or of those that `only` names, with one record in each."""
+        return landing.lines(self.prefix, only)
+
+    @abstractmethod
+    def parse(self, lines: DataFrame, scratch: Scratch | None = None) -> Parsed:
+        """Read the declared columns with their types, and whatever else was delivered as text."""
+
+    @abstractmethod
+    def infer(self, lines: DataFrame, scratch: Scratch) -> Parsed:
+        """Read every column with the narrowest type that fits all its values."""
+
+    @abstractmethod
+    def as_delivered(self, lines: DataFrame, scratch: Scratch, existing: Collection[str] = ()) -> Parsed:
+        """Read every column as unconverted text, under names that fit beside a table's `existing` ones."""
+
     @abstractmethod
-    def parse(self, lines: DataFrame) -> Screened:
-        """Turn the family's lines into rows with its declared columns, and set broken lines aside."""
+    def as_json(self, value: Column) -> Column:
+        """A value that `as_delivered` gave, as JSON text."""
 
 
 @dataclass(frozen=True)
@@ -43,28 +66,57 @@ class RegisterFamily(Family):
     columns: Mapping[str, str]
     optional: Sequence[str]
 
-    def parse(self, lines: DataFrame) -> Screened:
-        return self.file_format.parse(lines, {**self.columns, **dict.fromkeys(self.optional, "string")})
+    def with_line_breaks(self, multiline: bool) -> Self:
+        return replace(self, file_format=replace(self.file_format, multiline=multiline))
+
+    def lines(self, landing: Landing, scratch: Scratch, only: Sequence[str] | None = None) -> DataFrame:
+        lines = landing.lines(self.prefix, only, line_feeds_only=self.file_format.multiline)
+        return whole_records(lines, self.file_format.separator, scratch) if self.file_format.multiline else lines
+
+    def parse(self, lines: DataFrame, scratch: Scratch | None = None) -> Parsed:
+        return self.file_format.parse(lines, {**self.columns, **dict.fromkeys(self.optional, "string")}, scratch)
+
+    def infer(self, lines: DataFrame, scratch: Scratch) -> Parsed:
+        return self.file_format.parse(lines, declared_types(self.file_format.column_types(lines, scratch)), scratch)
+
+    def as_delivered(self, lines: DataFrame, scratch: Scratch, existing: Collection[str] = ()) -> Parsed:
+        return self.file_format.parse(lines, {}, scratch)
+
+    def as_json(self, value: Column) -> Column:
+        return F.to_json(value.cast("variant"))
 
 
 class CatalogueFamily(Family):
-    """The JSON Lines files of the book catalogue."""
+    """The JSON Lines files of the book catalogue. They have no edition and just one description."""
 
-    settings = JSON_SETTINGS
+    settings = json_lines.JSON_SETTINGS
 
-    def parse(self, lines: DataFrame) -> Screened:
+    def parse(self, lines: DataFrame, scratch: Scratch | None = None) -> Parsed:
+        edition = F.lit(None).cast("bigint").alias("edition")
+        published = string_field("published", "$date").alias("date_text")
         columns = {
             "source_id": F.coalesce(digits_field("_id"), string_field("_id"), string_field("_id", "$oid")),
             "title": string_field("title"),
             "isbn": string_field("isbn"),
             "page_count": integer_field("pageCount"),
-            "published_text": string_field("published", "$date"),
-            "summary": string_field("summary"),
+            "pub_info": F.when(published.isNotNull(), F.struct(published, edition)),
             "pub_status": string_field("status"),
             "authors": string_list_field("authors"),
             "categories": string_list_field("categories"),
+            "short_description": F.lit(None).cast("string"),
+            "long_description": string_field("summary"),
+            "other_fields": other_fields(_BOOK_FIELDS),
         }
-        return parse_json_lines(lines, columns)
+        return json_lines.parse_json_lines(lines, columns)
+
+    def infer(self, lines: DataFrame, scratch: Scratch) -> Parsed:
+        return json_lines.parse_json_lines(lines, json_lines.inferred_columns(lines))
+
+    def as_delivered(self, lines: DataFrame, scratch: Scratch, existing: Collection[str] = ()) -> Parsed:
+        return json_lines.parse_json_lines(lines, json_lines.verbatim_columns(lines, existing))
+
+    def as_json(self, value: Column) -> Column:
+        return value
 
 
 TERRACES = RegisterFamily("terraces", "Terrazas", Delimited(LATIN_1), terraces.COLUMNS, terraces.OPTIONAL)
@@ -76,6 +128,14 @@ REGISTER_FAMILIES = (TERRACES, PREMISES, LICENCES)
 FAMILIES = (*REGISTER_FAMILIES, BOOKS)
 
 
+def family_with_prefix(prefix: str) -> Family:
+    """The family whose file names start with `prefix`."""
+    by_prefix = {family.prefix: family for family in FAMILIES}
+    if prefix not in by_prefix:
+        raise ConfigurationError(f"{prefix} is not one of the prefixes {', '.join(by_prefix)}")
+    return by_prefix[prefix]
+
+
 def family_of_file() -> Column:
     """The prefix of the family that `file_name` belongs to, or null for a stray file."""
     return F.coalesce(*(F.when(F.col("file_name").startswith(family.prefix), family.prefix) for family in FAMILIES))

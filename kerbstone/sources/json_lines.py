@@ -4,16 +4,16 @@ Lines are parsed into Spark's variant type, which remembers whether a value was
 number. A struct schema would quietly convert one into the other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.text import translate
-from kerbstone.operators.cleaning import Screened
 from kerbstone.operators.columns import evaluate_once
 from kerbstone.sources.delimited import declared_types
-from kerbstone.sources.landing import UTF_8, decoded, split_by_reason
+from kerbstone.sources.landing import LINE_ID, UTF_8, decoded
+from kerbstone.sources.parsed import Parsed, column_names
 
 # With this setting the last of a repeated field wins. Without it, Spark takes such a line for invalid.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -50,16 +50,31 @@ def digits_field(name: str) -> Column:
     return F.coalesce(integer_field(name).cast("string"), _huge_integer(_field(name), F.lit(name)))
 
 
-def parse_json_lines(lines: DataFrame, columns: Mapping[str, Column] | None = None) -> Screened:
-    """One row per line that is a JSON object, with `columns` made by the field functions of this module.
+def other_fields(known: Collection[str]) -> Column:
+    """The top-level fields that are neither `known` nor null, as a JSON object; null if there are none."""
+    others = F.map_filter("record", lambda name, value: ~name.isin(*known) & ~F.is_variant_null(value))
+    return F.nullif(F.to_json(others), F.lit("{}"))
 
-    Without `columns`, every top-level field becomes a column of the narrowest type that fits all its values;
-    objects and mixed fields become text. Empty lines are skipped and all other lines are rejected.
+
+def parse_json_lines(lines: DataFrame, columns: Mapping[str, Column]) -> Parsed:
+    """One row per line that is a JSON object, with `columns` made by the functions of this module.
+
+    Empty lines are skipped and all other lines are rejected.
     """
-    checked = _checked(lines)
-    if columns is None:
-        columns = {name: _field(name).cast(kind) for name, kind in declared_types(_column_types(checked)).items()}
-    return split_by_reason(checked, [value.alias(name) for name, value in columns.items()])
+    return Parsed.of(_checked(lines), LINE_ID, (value.alias(name) for name, value in columns.items()))
+
+
+def inferred_columns(lines: DataFrame) -> dict[str, Column]:
+    """Every top-level field with the narrowest type that fits all its values. Objects and mixed fields become text."""
+    kinds = declared_types(_column_types(_checked(lines)))
+    return {name: _field(field).cast(kinds[field]) for field, name in column_names(kinds).items()}
+
+
+def verbatim_columns(lines: DataFrame, existing: Collection[str] = ()) -> dict[str, Column]:
+    """Every top-level field as JSON text in one standard layout, so that equal values are equal texts."""
+    fields = [row.key for row in _entries(_checked(lines)).select("key").distinct().collect()]
+    names = column_names(fields, existing)
+    return {name: F.nullif(F.to_json(_field(field)), F.lit("null")) for field, name in names.items()}
 
 
 def field_types(lines: DataFrame) -> DataFrame:

@@ -5,14 +5,13 @@ the exact bytes of a broken line for the quarantine.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbstone.operators.cleaning import Screened
-from kerbstone.operators.joins import broadcast_if_small, matching, null_safe_join
-from kerbstone.operators.numbering import number_rows
+from kerbstone.errors import MissingInputError
+from kerbstone.operators.joins import broadcast_if_small, null_safe_join
 from kerbstone.sources.tables import read_table
 from kerbstone.storage.folder import Folder
 from kerbstone.storage.scratch import Scratch
@@ -23,10 +22,8 @@ LATIN_1 = "ISO-8859-1"
 
 # A generous bound on one row of a per-file table: a file name and a few dozen numbers.
 BYTES_PER_FILE = 1024
-# Up to this many files are selected by a literal list, which lets the scan skip all others.
-MAX_LISTED_FILES = 10_000
-# Leaves room for nine million files of a trillion lines each.
-ROW_NUMBERS_PER_FILE = 10**12
+# New files are taken in so many at a time, each lot by name, so that the scan opens no others.
+FILES_PER_INTAKE = 10_000
 
 _LINES_TABLE = "landing_lines"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -40,16 +37,24 @@ class Landing(ABC):
         """One row per file of a family, with its `file_name`."""
 
     @abstractmethod
-    def lines(self, prefix: str = "", only: DataFrame | None = None) -> DataFrame:
-        """The lines of a family's files, or of those among them that `only` names."""
+    def lines(self, prefix: str = "", only: Sequence[str] | None = None, line_feeds_only: bool = False) -> DataFrame:
+        """The lines of a family's files, or of those among them that `only` names.
 
-    def file_order(self, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
-        """A step that replaces `file_name` and `line_no` by `source_file` and a `row_no` that sorts like the two."""
-        files = number_rows(self.file_names(), "file_no", ["file_name"], start=0, scratch=scratch)
-        files = broadcast_if_small(files, files.count() * BYTES_PER_FILE)
-        row_no = F.col("file_no") * ROW_NUMBERS_PER_FILE + F.col("line_no")
-        lineage = row_no.alias("row_no"), F.col("file_name").alias("source_file")
-        return lambda rows: null_safe_join(rows, files, ["file_name"]).select(*lineage, *rows.drop(*LINE_ID).columns)
+        A carriage return ends a line too, unless `line_feeds_only` is set.
+        """
+
+    @abstractmethod
+    def first_lines(self, prefix: str = "") -> DataFrame:
+        """Line 1 of each of a family's files, which is found without numbering the others."""
+
+    @abstractmethod
+    def unnumbered_lines(self) -> DataFrame:
+        """The `file_name` and `raw_line` of all lines, straight from the scan."""
+
+    def require_files(self, prefix: str) -> None:
+        """Fail if a family has no file."""
+        if self.file_names(prefix).isEmpty():
+            raise MissingInputError(f"There is no file whose name starts with {prefix}")
 
 
 class LandedLines(Landing):
@@ -61,12 +66,18 @@ class LandedLines(Landing):
     def file_names(self, prefix: str = "") -> DataFrame:
         return self.lines(prefix).select("file_name").distinct()
 
-    def lines(self, prefix: str = "", only: DataFrame | None = None) -> DataFrame:
-        return _of_files(self._lines.where(F.col("file_name").startswith(prefix)), only)
+    def lines(self, prefix: str = "", only: Sequence[str] | None = None, line_feeds_only: bool = False) -> DataFrame:
+        return _of_files(self._lines.where(F.col("file_name").startswith(prefix)), only).select(*LINE_ID, "raw_line")
+
+    def first_lines(self, prefix: str = "") -> DataFrame:
+        return self.lines(prefix).where(F.col("line_no") == 1)
+
+    def unnumbered_lines(self) -> DataFrame:
+        return self.lines().drop("line_no")
 
 
 class LandedFiles(Landing):
-    """The files that lie directly in a folder. Lines that have been read are kept in `scratch`."""
+    """The files that lie directly in a folder. Lines that have been numbered are kept in `scratch`."""
 
     def __init__(self, spark: SparkSession, folder: str, scratch: Scratch | None = None):
         self._spark = spark
@@ -74,21 +85,19 @@ class LandedFiles(Landing):
         self._scratch = scratch or Scratch(spark)
 
     def file_names(self, prefix: str = "") -> DataFrame:
-        return self._scan("binaryFile", prefix).select(_file_name())
+        reader = self._spark.read.format("binaryFile")
+        return reader.load(self._folder, pathGlobFilter=prefix + "*").select(_file_name())
 
     def arriving_file_names(self, prefix: str = "") -> DataFrame:
-        """A stream with one row for each file of a family when it appears."""
+        """A stream with one row for each file of a family when it appears, in batches of at most one intake."""
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return reader.option("pathGlobFilter", prefix + "*").load(self._folder).select(_file_name())
+        options = {"pathGlobFilter": prefix + "*", "maxFilesPerTrigger": FILES_PER_INTAKE}
+        return reader.load(self._folder, **options).select(_file_name())
 
-    def lines(self, prefix: str = "", only: DataFrame | None = None) -> DataFrame:
+    def lines(self, prefix: str = "", only: Sequence[str] | None = None, line_feeds_only: bool = False) -> DataFrame:
         """Read the files once, in splits, and number each split's lines after those of the splits before it."""
-        scanned = self._scan("text", prefix).select(
-            _file_name(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").cast("binary").alias("raw_line"),
-        )
-        placed = self._scratch.keep(_of_files(scanned, only, place="place"))
+        scanned = _of_files(self._scan(prefix, "\n" if line_feeds_only else None), only)
+        placed = self._scratch.keep(scanned.withColumn("place", F.monotonically_increasing_id()))
         sizes = placed.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
         lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
         shift = (lines_so_far - F.col("last")).alias("shift")
@@ -96,15 +105,27 @@ class LandedFiles(Landing):
         shifted = null_safe_join(placed, broadcast_if_small(shifts, n_splits * BYTES_PER_FILE), ["file_name", "split"])
         return shifted.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "raw_line")
 
-    def _scan(self, file_format: str, prefix: str) -> DataFrame:
-        return self._spark.read.format(file_format).option("pathGlobFilter", prefix + "*").load(self._folder)
+    def first_lines(self, prefix: str = "") -> DataFrame:
+        placed = self._scan(prefix).where(F.col("split") == 0).withColumn("place", F.monotonically_increasing_id())
+        first_line = F.min_by("raw_line", "place").alias("raw_line")
+        return placed.groupBy("file_name").agg(F.lit(1).cast("bigint").alias("line_no"), first_line)
 
+    def unnumbered_lines(self) -> DataFrame:
+        return self._scan("").drop("split")
 
-def open_landing(spark: SparkSession, source: str) -> Landing:
+    def _scan(self, prefix: str, line_end: str | None = None) -> DataFrame:
+        return self._spark.read.text(self._folder, lineSep=line_end, pathGlobFilter=prefix + "*").select(
+            _file_name(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").cast("binary").alias("raw_line"),
+        )
+
+
+def open_landing(spark: SparkSession, source: str, scratch: Scratch | None = None) -> Landing:
     """The table `landing_lines.parquet` if the folder has one, otherwise the folder's own files."""
     if Folder(spark, source).has(f"{_LINES_TABLE}.parquet"):
         return LandedLines(read_table(spark, source, _LINES_TABLE, (*LINE_ID, "raw_line")))
-    return LandedFiles(spark, source)
+    return LandedFiles(spark, source, scratch)
 
 
 def decoded(raw: Column, encoding: str) -> Column:
@@ -112,25 +133,10 @@ def decoded(raw: Column, encoding: str) -> Column:
     return F.try_validate_utf8(raw.cast("string")) if encoding == UTF_8 else F.decode(raw, encoding)
 
 
-def split_by_reason(checked: DataFrame, values: list[Column]) -> Screened:
-    """Lines without a `reason` become records of `values`; the others are rejected with their bytes."""
-    return Screened(
-        accepted=checked.where(F.col("reason").isNull()).select(*LINE_ID, *values),
-        rejected=checked.where(F.col("reason").isNotNull()).select(*LINE_ID, "raw_line", "reason"),
-    )
-
-
 def _file_name() -> Column:
     """The scanned file's name. Spark reports it percent-encoded, but leaves plus signs as they are."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _of_files(lines: DataFrame, only: DataFrame | None, place: str | None = None) -> DataFrame:
-    """Keep the lines of some files. The column `place` counts lines in scan order, before any shuffle."""
-    names = [] if only is None else [row.file_name for row in only.take(MAX_LISTED_FILES + 1)]
-    too_many = len(names) > MAX_LISTED_FILES
-    if only is not None and not too_many:
-        lines = lines.where(F.col("file_name").isin(names))
-    if place:
-        lines = lines.withColumn(place, F.monotonically_increasing_id())
-    return matching(lines, only, ["file_name"]) if too_many else lines
+def _of_files(lines: DataFrame, only: Sequence[str] | None) -> DataFrame:
+    return lines if only is None else lines.where(F.col("file_name").isin(list(only)))

@@ -34,6 +34,7 @@ ODD_FILES = {
         b' +5 ;"1,5";"a;""b""";CA\xd1\xd3N',
         b';"NA";back\\slash',
         b"5;s/d",
+        b'5;1;5" pipe;"never closed',
         b"5;1;x;y;",
         b"9223372036854775808;1",
         b"",

@@ -1,18 +1,25 @@
 """Reading delivered files. The broken lines here are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 
-from kerbstone.plans.intake import scans
-from kerbstone.plans.intake.discovery import infer_json_field_types, rejected_lines_by_reason
+from kerbstone.errors import MissingInputError, UnreadableValuesError
+from kerbstone.plans.intake import loader, scans
+from kerbstone.plans.intake.discovery import (
+    infer_json_field_types,
+    rejected_lines_by_reason,
+    snapshot_header_drift,
+    source_files_by_family,
+)
 from kerbstone.plans.intake.ingest import ingest_books_jsonl, ingest_licences_csv, ingest_premises_csv
-from kerbstone.sources import landing
+from kerbstone.plans.intake.merging import merge_family_files
 from kerbstone.sources.delimited import Delimited
-from kerbstone.sources.landing import LATIN_1, LandedFiles
+from kerbstone.sources.landing import LandedFiles
 from kerbstone.storage.table import Table
 from tests.odd_tables import ODD_FILES
-from tests.support import overridden, rows_of, write_files
+from tests.support import overridden, rows_of, scratch_folders, write_files
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -24,12 +31,21 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert read == [("big file+1%.csv", *line) for line in enumerate(lines, start=1)] + [("other.csv", 1, b"only")]
 
 
-@pytest.mark.parametrize("max_listed", [0, 10])
-def test_files_can_be_chosen_by_a_list_or_by_a_join(spark, tmp_path, monkeypatch, max_listed):
-    monkeypatch.setattr(landing, "MAX_LISTED_FILES", max_listed)
-    files = LandedFiles(spark, write_files(tmp_path, {"a1": [b"x", b"y"], "a2": [b"z"], "A3": [b"w"]}))
-    assert rows_of(files.file_names("a")) == [("a1",), ("a2",)]
-    assert rows_of(files.lines("a", only=files.file_names("a1"))) == [("a1", 1, b"x"), ("a1", 2, b"y")]
+def test_only_the_chosen_files_are_opened(spark, tmp_path):
+    # Opening the file that only pretends to be compressed would fail the scan.
+    files = LandedFiles(spark, write_files(tmp_path, {"a1": [b"x", b"y"], "a2.gz": [b"not gzip"], "A3": [b"w"]}))
+    assert rows_of(files.file_names("a")) == [("a1",), ("a2.gz",)]
+    assert rows_of(files.lines("a", only=["a1"])) == [("a1", 1, b"x"), ("a1", 2, b"y")]
+
+
+def test_headers_and_sizes_are_read_without_copying_the_files(spark, tmp_path):
+    source = write_files(tmp_path, {"Locales_1.csv": [b"b;a", *[b"0;0"] * 500], "Locales_2.csv": [b"A;b;c", b""]})
+    before = scratch_folders(spark)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        drift, sizes = rows_of(snapshot_header_drift(spark, source)), rows_of(source_files_by_family(spark, source))
+    assert [row[2:] for row in drift] == [(2, [], [], False), (3, ["c"], [], True)]
+    assert [row[3:] for row in sizes] == [(501, 0, 1503), (2, 1, 5)]
+    assert scratch_folders(spark) == before
 
 
 def test_rejected_lines_are_quarantined_with_their_bytes_and_a_reason(spark, tmp_path, target):
@@ -48,8 +64,9 @@ def test_rejected_lines_are_counted_per_file_and_reason(spark, tmp_path):
     assert rows_of(rejected_lines_by_reason(spark, write_files(tmp_path, ODD_FILES))) == [
         ("Licencias_Locales extra+1.csv", "not valid UTF-8", 1, 4),
         ("Licencias_Locales extra+1.csv", "unreadable id_local", 1, 6),
-        ("Terrazas_1234567_202301.csv", "more fields than the header", 1, 5),
-        ("Terrazas_1234567_202301.csv", "unreadable id_local", 2, 6),
+        ("Terrazas_1234567_202301.csv", "more fields than the header", 1, 6),
+        ("Terrazas_1234567_202301.csv", "unclosed quote", 1, 5),
+        ("Terrazas_1234567_202301.csv", "unreadable id_local", 2, 7),
         ("books_odd.json", "not a JSON object", 5, 4),
         ("books_odd.json", "not valid UTF-8", 1, 7),
     ]
@@ -62,12 +79,6 @@ def test_a_huge_quoted_field_and_another_separator(spark, tmp_path):
     assert rows_of(parsed.accepted) == [("notes", 2, note, 1)]
 
 
-def test_files_with_line_breaks_inside_quotes_can_be_read_whole(spark, tmp_path):
-    source = write_files(tmp_path, {"notes.csv": [b"N;Note", b'1;"ca\xf1a', b'""dos"""', b"NA;null"]})
-    rows = Delimited(LATIN_1).read_multiline(spark, source, {"note": "string", "n": "bigint", "absent": "double"})
-    assert rows_of(rows) == [(None, None, None), ('caña\n"dos"', 1, None)]
-
-
 def test_scans_infer_columns_and_types_across_changing_headers(spark, tmp_path):
     files = {
         "Terrazas_1.csv": [b"Id;Area;m.2;Name", b"1;1,5;2;CA\xd1\xd3N"],
@@ -80,7 +91,7 @@ def test_scans_infer_columns_and_types_across_changing_headers(spark, tmp_path):
     assert terraces.dtypes == [("area", "string"), ("id", "bigint"), ("m.2", "double"), ("name", "string")]
     assert rows_of(terraces) == [(None, None, 2.5, None), ("1,5", 1, 2.0, "CAÑÓN")]
     assert scans.scan_utf8_files(spark, source).count() == 4
-    assert rows_of(scans.merge_licence_files(spark, source)) == [(None, 1, "Café"), (None, 2, "Bar"), (3, 2, "Bar")]
+    assert rows_of(merge_family_files(spark, source)) == [(None, "1", "Café"), (None, "2", "Bar"), ("3", "2", "Bar")]
 
 
 def test_the_json_scan_infers_types_and_turns_mixed_fields_into_text(spark, tmp_path):
@@ -94,6 +105,24 @@ def test_the_json_scan_infers_types_and_turns_mixed_fields_into_text(spark, tmp_
     assert rows_of(books) == [("1", 1.0, True, []), ('{"$oid":"f"}', 2.5, None, ["a"])]
 
 
+@pytest.mark.parametrize(
+    ("scan", "dataset", "file"),
+    [
+        (scans.scan_latin1_files, "terraces", {"Terrazas": [b"a", b"1", b"2;3", b'"4']}),
+        (scans.scan_utf8_files, "licences", {"Licencias_Locales": [b"a", b"1", b"\xe9", b"2;3"]}),
+        (scans.scan_json_files, "books", {"books": [b"", b'{"a": 0, "a": 1}', b"[]", b"{"]}),
+    ],
+)
+def test_a_scan_accounts_for_every_line_or_fails_if_strict(spark, tmp_path, target, scan, dataset, file):
+    source = write_files(tmp_path / "in", file)
+    with pytest.raises(UnreadableValuesError):
+        scan(spark, source, target.path, strict=True)
+    with pytest.raises(MissingInputError):
+        scan(spark, write_files(tmp_path / "wrong", {"readme.txt": [b"x"]}), target.path, strict=True)
+    assert rows_of(scan(spark, source, target.path).select("line_no", "a")) == [(2, 1)]
+    assert rows_of(target.quarantine(f"{dataset}_scanned").read().select("line_no")) == [(3,), (4,)]
+
+
 def test_huge_integers_and_repeated_fields_in_json(spark, tmp_path):
     huge = "9" * 45
     lines = [
@@ -122,8 +151,24 @@ def test_a_later_run_takes_in_only_new_files(spark, tmp_path, target):
     assert target.quarantine("premises_lines").read().count() == 1
 
 
-def test_an_intake_that_died_is_finished_by_the_next_run(spark, tmp_path, target, monkeypatch):
+def test_any_number_of_new_files_is_loaded_without_opening_old_ones(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(loader, "FILES_PER_INTAKE", 2)
+    source = tmp_path / "in"
+    source.mkdir()
+    (source / "Locales_9.csv.gz").write_bytes(gzip.compress(b"id_local\n9\n"))
+    assert premises_ids(spark, source, target) == [9]
+    later = {f"Locales_{number}.csv": [b"id_local;extra_%d" % number, b"%d;x" % number] for number in range(3)}
+    write_files(source, later | {"Locales_9.csv.gz": [b"no longer gzip"]})
+    assert premises_ids(spark, source, target) == [0, 1, 2, 9]
+    assert rows_of(target.table("premises").read().where("extra_2 = 'x'").select("id_local")) == [(2,)]
+
+
+@pytest.mark.parametrize("is_first_run", [True, False])
+def test_an_intake_that_died_is_finished_by_the_next_run(spark, tmp_path, target, monkeypatch, is_first_run):
     source, commit = tmp_path / "in", Table.commit
+    if not is_first_run:
+        write_files(source, {"Locales_0.csv": [b"id_local"]})
+        premises_ids(spark, source, target)
 
     def die_before_the_rows_are_visible(table, *arguments, **options):
         if table.path == target.table("premises").path:
