@@ -1,16 +1,20 @@
 """Clean terraces, licences and books, and export the results as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbstone.operators.columns import STRING, columns_of_type, convert
+from kerbstone.operators.cleaning import empty_as_null
+from kerbstone.operators.sparsity import fill_profile
 from kerbstone.plans.cleaning.sparse_columns import without_sparse
 from kerbstone.registers import books, licences, sites, terraces
 from kerbstone.session import together
 from kerbstone.sources.tables import read_table
-from kerbstone.storage.table import Table
+from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 
+PREPARED_TERRACES = "terraces_prepared"
+DEDUPLICATED_LICENCES = "licences_deduplicated"
+CLEAN_BOOKS = "books_clean"
+
 EXPORTED_LICENCE_COLUMNS = (
     "row_no",
     "id_local",
@@ -29,8 +33,9 @@ def prepare_terraces(spark: SparkSession, source: str, target: str | None = None
     The export `terraces_prepared` also has every optional column that is at least half filled. Returns its core
     columns as read back.
     """
-    raw = read_table(spark, source, "terraces", terraces.REQUIRED)
-    return store_prepared_terraces(raw, Target(spark, target)).read().select(*terraces.REQUIRED, *terraces.DERIVED)
+    raw, output = read_table(spark, source, "terraces", terraces.REQUIRED), Target(spark, target)
+    store_prepared_terraces(terraces.prepare(without_sparse(raw, "terraces", terraces.REQUIRED, output)), raw, output)
+    return output.export(PREPARED_TERRACES).read().select(*terraces.REQUIRED, *terraces.DERIVED)
 
 
 def dedup_licences(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -39,8 +44,11 @@ def dedup_licences(spark: SparkSession, source: str, target: str | None = None)
     Rejection comes first, so a broken row never displaces a readable duplicate. The result is exported as
     `licences_deduplicated`, and the number of duplicates is logged.
     """
-    raw = read_table(spark, source, "licences", licences.REQUIRED)
-    return store_deduplicated_licences(raw, Target(spark, target)).read().select(*licences.REQUIRED)
+    raw, output = read_table(spark, source, "licences", licences.REQUIRED), Target(spark, target)
+    profile = fill_profile(raw, exclude={*licences.REQUIRED, *sites.LINEAGE})
+    dense = without_sparse(raw, "licences", licences.REQUIRED, output, profile)
+    store_deduplicated_licences(licences.prepare(dense), raw, profile.n_rows, output)
+    return output.export(DEDUPLICATED_LICENCES).read().select(*licences.REQUIRED)
 
 
 def clean_books(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -49,8 +57,9 @@ def clean_books(spark: SparkSession, source: str, target: str | None = None) ->
     Lists and structs become compact JSON text, so that the export `books_clean` is plain CSV. Repeated books
     stay.
     """
-    raw = read_table(spark, source, "books", ("row_no", *books.COLUMNS))
-    return store_clean_books(raw, Target(spark, target)).read().select("book_id", "row_no", *books.COLUMNS)
+    raw, output = read_table(spark, source, "books", ("row_no", *books.COLUMNS)), Target(spark, target)
+    store_clean_books(without_sparse(raw, "books", books.COLUMNS, output), output)
+    return output.export(CLEAN_BOOKS).read().select("book_id", "row_no", *books.COLUMNS)
 
 
 def export_licences_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -59,40 +68,29 @@ def export_licences_csv(spark: SparkSession, source: str, target: str | None = N
     Few CSV readers tell empty text from a missing value, so both are exported as an empty field.
     """
     raw = read_table(spark, source, "licences", EXPORTED_LICENCE_COLUMNS).select(*EXPORTED_LICENCE_COLUMNS)
-    prepared = licences.prepare(raw)
-    exported = convert(prepared, columns_of_type(prepared, STRING), lambda name: F.nullif(name, F.lit("")))
-    return Target(spark, target).export("licences").store(exported)
-
-
-def store_prepared_terraces(raw: DataFrame, target: Target) -> Table:
-    """Export the prepared terraces and quarantine the rejected ones."""
-    export = target.export("terraces_prepared")
-    together(
-        target.spark,
-        lambda: export.replace(terraces.prepare(without_sparse(raw, "terraces", terraces.REQUIRED, target))),
-        lambda: quarantine_terraces(raw, target),
-    )
-    return export
+    return Target(spark, target).export("licences").store(empty_as_null(licences.prepare(raw)))
+
+
+def store_prepared_terraces(prepared: DataFrame, raw: DataFrame, target: Target) -> int:
+    """Export the prepared terraces and quarantine the rejected raw ones. Returns the number exported."""
+    export = target.export(PREPARED_TERRACES)
+    return together(target.spark, lambda: export.replace(prepared), lambda: quarantine_terraces(raw, target))[0]
 
 
-def store_deduplicated_licences(raw: DataFrame, target: Target) -> Table:
-    """Export the deduplicated licences, quarantine the rejected ones and log how many duplicates there were."""
-    export = target.export("licences_deduplicated")
-    n_kept, n_rejected, n_rows = together(
-        target.spark,
-        lambda: export.replace(licences.prepare(without_sparse(raw, "licences", licences.REQUIRED, target))),
-        lambda: quarantine_licences(raw, target),
-        raw.count,
+def store_deduplicated_licences(prepared: DataFrame, raw: DataFrame, n_raw: int, target: Target) -> int:
+    """Export the prepared licences, quarantine rejected ones and log the duplicates. Returns the number kept."""
+    export = target.export(DEDUPLICATED_LICENCES)
+    n_kept, n_rejected = together(
+        target.spark, lambda: export.replace(prepared), lambda: quarantine_licences(raw, target)
     )
-    target.log("dedup_licences", n_rows=n_rows, n_rejected=n_rejected, duplicates_removed=n_rows - n_rejected - n_kept)
-    return export
+    target.log("dedup_licences", n_rows=n_raw, n_rejected=n_rejected, duplicates_removed=n_raw - n_rejected - n_kept)
+    return n_kept
 
 
-def store_clean_books(raw: DataFrame, target: Target) -> Table:
-    """Export the cleaned catalogue."""
-    export = target.export("books_clean")
-    export.replace(books.prepare(without_sparse(raw, "books", books.COLUMNS, target)))
-    return export
+def store_clean_books(dense: DataFrame, target: Target) -> int:
+    """Export the cleaned catalogue, and return its number of books."""
+    with Scratch(target.spark) as scratch:
+        return target.export(CLEAN_BOOKS).replace(books.prepare(dense, scratch))
 
 
 def quarantine_terraces(raw: DataFrame, target: Target) -> int:

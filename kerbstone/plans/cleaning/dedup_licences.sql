@@ -1 +1 @@
-SELECT * EXCLUDE (aforo, nombre_agrupacion, observaciones) FROM @kept_licences(licences)
+SELECT row_no, id_local, @licence_attributes, fecha_dec_lic, @site_columns FROM @kept_licences(licences)

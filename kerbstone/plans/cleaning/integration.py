@@ -7,9 +7,11 @@ from kerbstone.plans.cleaning.sparse_columns import without_sparse
 from kerbstone.registers import licences, pairs, sites, terraces
 from kerbstone.session import together
 from kerbstone.sources.tables import read_table
-from kerbstone.storage.table import Table
+from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 
+INTEGRATED = "licences_terraces_integrated"
+
 
 def _suffixed(names: tuple[str, ...], suffix: str) -> list[str]:
     return [name + suffix if name in sites.COLUMNS else name for name in names if name not in pairs.KEY]
@@ -31,22 +33,21 @@ def integrate_licences_terraces(spark: SparkSession, source: str, target: str |
     raw_terraces = read_table(spark, source, "terraces", terraces.REQUIRED)
     raw_licences = read_table(spark, source, "licences", licences.REQUIRED)
     output = Target(spark, target)
-    export, *_ = together(
+    together(
         spark,
-        lambda: store_integrated(raw_terraces, raw_licences, output),
+        lambda: _export(raw_terraces, raw_licences, output),
         lambda: quarantine_terraces(raw_terraces, output),
         lambda: quarantine_licences(raw_licences, output),
     )
-    return export.read().select(*CORE_COLUMNS)
+    return output.export(INTEGRATED).read().select(*CORE_COLUMNS)
 
 
-def store_integrated(raw_terraces: DataFrame, raw_licences: DataFrame, target: Target) -> Table:
+def _export(raw_terraces: DataFrame, raw_licences: DataFrame, target: Target) -> None:
     """Export the pairs with their core columns and every other column that is at least half filled."""
     dense = together(
         target.spark,
         lambda: without_sparse(raw_terraces, "terraces", terraces.REQUIRED, target),
         lambda: without_sparse(raw_licences, "licences", licences.REQUIRED, target),
     )
-    export = target.export("licences_terraces_integrated")
-    export.replace(pairs.integrate(*dense))
-    return export
+    with Scratch(target.spark) as scratch:
+        target.export(INTEGRATED).replace(pairs.integrate(*dense, scratch))

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from kerbstone.functions.dates import calendar_date, date_parts, parse_date
 from kerbstone.functions.numbers import log_one_plus, parse_number, placeholders_as_null
 from kerbstone.functions.text import as_text, clean
-from kerbstone.functions.validity import strictly, unreadable
+from kerbstone.functions.validity import strictly
 from kerbstone.operators.cleaning import known_values, log_scale, normalise_text
 from kerbstone.operators.columns import NUMERIC, columns_of_type, convert, project
 from kerbstone.operators.duplicates import distinct_rows, duplicate_counts
 from kerbstone.operators.numbering import number_rows
 from kerbstone.operators.tiling import join_suffixed
+from kerbstone.plans.cleaning.datasets import quarantine_terraces
 from kerbstone.registers import books, licences, pairs, sites, terraces
 from kerbstone.sources.tables import read_table
+from kerbstone.storage.scratch import materialise
 from kerbstone.storage.target import Target
 from kerbstone.warehouse.model import TERRACE_NAMES
 
@@ -45,9 +47,11 @@ def log_frontages(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "premises").select("row_no", log_one_plus("fachada_m").alias("log_fachada_m"))
 
 
-def total_areas(spark: SparkSession, source: str) -> DataFrame:
-    """The seasonal and the total area of each accepted terrace."""
-    return terraces.prepare(read_table(spark, source, "terraces")).select("row_no", "superficie_es", "superficie_to")
+def total_areas(spark: SparkSession, source: str, second_area: str = "superficie_es") -> DataFrame:
+    """Each accepted terrace's seasonal area, and its total with a second area, which by default is the same one."""
+    accepted = terraces.screen(read_table(spark, source, "terraces", [second_area])).accepted
+    total = terraces.total_area("superficie_es", parse_number(second_area))
+    return accepted.select("row_no", "superficie_es", total.alias("superficie_to"))
 
 
 def area_ratios(spark: SparkSession, source: str) -> DataFrame:
@@ -93,10 +97,14 @@ def numeric_coordinates(spark: SparkSession, source: str) -> DataFrame:
     return sites.parse_coordinates(read_table(spark, source, "premises").select("row_no", *sites.COORDINATES))
 
 
-def strictly_parsed_areas(spark: SparkSession, source: str) -> DataFrame:
-    """The areas that pass screening, read by the strict parser, which fails if screening let a bad one through."""
-    screened = read_table(spark, source, "terraces").where(~unreadable("superficie_es", parse_number))
-    return screened.select("row_no", strictly("superficie_es", parse_number).alias("superficie_es"))
+def parsed_areas(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Each terrace's area as a number. An unreadable one is quarantined or, with `strict`, fails the job."""
+    raw = read_table(spark, source, "terraces")
+    if strict:
+        return materialise(raw.select("row_no", strictly("superficie_es", parse_number).alias("superficie_es")))
+    output = Target(spark, target)
+    output.log("parsed_areas", n_rejected=quarantine_terraces(raw, output))
+    return terraces.screen(raw).accepted.select("row_no", "superficie_es")
 
 
 def decision_dates(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Put numeric columns on a logarithmic scale. Columns are chosen by type, so ids are scaled too."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,10 @@ def log_scale_premises(spark: SparkSession, source: str, target: str | None = No
 
     The placeholders 0 and -1, NaN and anything below -1 become null, so that they cannot pass for measurements.
     """
-    raw = read_table(spark, source, "premises", premises.REQUIRED)
-    return store_scaled_premises(raw, Target(spark, target)).read().select(*premises.REQUIRED)
+    raw, output = read_table(spark, source, "premises", premises.REQUIRED), Target(spark, target)
+    dense = without_sparse(raw, "premises", premises.REQUIRED, output)
+    store_scaled(premises.parse_frontage(dense), "premises", output)
+    return _scaled_table("premises", output).read().select(*premises.REQUIRED)
 
 
 def log_scale_datasets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -32,7 +32,9 @@ def log_scale_datasets(spark: SparkSession, source: str, target: str | None = No
     output = Target(spark, target)
 
     def scaled_values(dataset: str) -> DataFrame:
-        scaled = store_scaled(read_table(spark, source, dataset, ["row_no"]), dataset, output).read()
+        raw = read_table(spark, source, dataset, ["row_no"])
+        store_scaled(without_sparse(raw, dataset, (), output), dataset, output)
+        scaled = _scaled_table(dataset, output).read()
         cells = melt(scaled, ["row_no"], {name: name for name in columns_of_type(scaled, NUMERIC, sites.LINEAGE)})
         return cells.select(
             F.lit(dataset).alias("dataset"), "row_no", "column_name", F.col("value").cast("double").alias("scaled")
@@ -41,14 +43,10 @@ def log_scale_datasets(spark: SparkSession, source: str, target: str | None = No
     return stack(for_each(spark, scaled_values, SCALED_COPIES))
 
 
-def store_scaled_premises(raw: DataFrame, target: Target) -> Table:
-    """Store the scaled premises, which keep their core columns however sparse these are."""
-    return store_scaled(premises.parse_frontage(raw), "premises", target, needed=premises.REQUIRED)
+def store_scaled(dense: DataFrame, dataset: str, target: Target) -> int:
+    """Store a scaled copy of a dataset in its own layout, and return its number of rows."""
+    return _scaled_table(dataset, target).replace(log_scale(sites.parse_coordinates(dense), exclude=sites.LINEAGE))
 
 
-def store_scaled(raw: DataFrame, dataset: str, target: Target, needed: Collection[str] = ()) -> Table:
-    """Store a scaled copy of a dataset in its own layout, without its sparse columns."""
-    table = target.table(f"{dataset}_log_scaled")
-    dense = without_sparse(raw, dataset, needed, target)
-    table.replace(log_scale(sites.parse_coordinates(dense), exclude=sites.LINEAGE))
-    return table
+def _scaled_table(dataset: str, target: Target) -> Table:
+    return target.table(f"{dataset}_log_scaled")

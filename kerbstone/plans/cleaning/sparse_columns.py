@@ -43,9 +43,11 @@ def sparse_column_audit(spark: SparkSession, source: str) -> DataFrame:
     return small_table(spark, for_each(spark, audit, DATASETS), schema)
 
 
-def without_sparse(raw: DataFrame, dataset: str, needed: Collection[str], target: Target) -> DataFrame:
-    """Drop the sparse columns that no later step needs, and log which they were."""
-    profile = fill_profile(raw, exclude={*needed, *LINEAGE})
+def without_sparse(
+    raw: DataFrame, dataset: str, needed: Collection[str], target: Target, profile: FillProfile | None = None
+) -> DataFrame:
+    """Drop the sparse columns that no later step needs, and log which they were. A `profile` saves a pass."""
+    profile = (profile or fill_profile(raw, exclude={*needed, *LINEAGE})).without(needed)
     target.log("drop_sparse_columns", dataset=dataset, dropped=profile.sparse(), **dropped_counts(profile))
     return raw.drop(*profile.sparse())
 

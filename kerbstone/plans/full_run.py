@@ -1,32 +1,42 @@
 """The whole run: from a folder of delivered files to a loaded star schema."""
 
-from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.errors import ConfigurationError
+from kerbstone.operators.joins import matching
+from kerbstone.operators.sparsity import FillProfile, fill_profile
+from kerbstone.operators.tiling import plan_grids
 from kerbstone.plans.cleaning.datasets import store_clean_books, store_deduplicated_licences, store_prepared_terraces
-from kerbstone.plans.cleaning.integration import store_integrated
-from kerbstone.plans.cleaning.scaling import SCALED_COPIES, store_scaled, store_scaled_premises
-from kerbstone.plans.intake.ingest import FamilyLoader
+from kerbstone.plans.cleaning.integration import INTEGRATED
+from kerbstone.plans.cleaning.scaling import SCALED_COPIES, store_scaled
+from kerbstone.plans.cleaning.sparse_columns import without_sparse
+from kerbstone.plans.intake.loader import FamilyLoader
 from kerbstone.plans.quality.validation import store_unreadable_values
 from kerbstone.plans.reports.areas import store_area_report
 from kerbstone.plans.snapshots.consolidation import store_merged
+from kerbstone.registers import books, licences, pairs, premises, sites, terraces
 from kerbstone.session import for_each, small_table, together
-from kerbstone.sources.families import FAMILIES
+from kerbstone.sources.families import FAMILIES, LICENCES, TERRACES
 from kerbstone.sources.landing import open_landing
 from kerbstone.storage.database import Database, configured_database
 from kerbstone.storage.scratch import Scratch
-from kerbstone.storage.table import Table
 from kerbstone.storage.target import Target
 from kerbstone.warehouse import model
 from kerbstone.warehouse.batch import FactBatch
 from kerbstone.warehouse.relational import RelationalWarehouse
 from kerbstone.warehouse.store import Warehouse
 
-Datasets = Mapping[str, DataFrame]
+Counts = dict[str, int]
 
+_NEEDED_COLUMNS = {
+    "terraces": terraces.REQUIRED,
+    "premises": premises.REQUIRED,
+    "licences": licences.REQUIRED,
+    "books": books.COLUMNS,
+}
 _WAREHOUSE_TABLES = {
     "load_dim_date": model.DATE.name,
     "load_dim_licence": model.LICENCE.name,
@@ -37,64 +47,109 @@ _WAREHOUSE_TABLES = {
 }
 
 
+class _Dataset(NamedTuple):
+    """An ingested family: all its columns, how full they are, and those that are dense or needed."""
+
+    raw: DataFrame
+    profile: FillProfile
+    dense: DataFrame
+
+
 def etl_full_run(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, to_database: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    strict: bool = False,
+    to_database: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Take delivered files through ingestion, cleaning, integration, reporting and merging to the star schema.
 
-    Steps that do not depend on each other run at the same time. Any error fails the run; a second run on
-    the same target replaces every output and keeps the dimension keys. Afterwards the target can be the source
-    of other jobs. Returns the stored rows per job.
+    Each family is parsed, profiled and prepared once, and steps that do not depend on each other run at the same
+    time. Any error fails the run, as does a family that has stored rows but no file, before anything is written. A
+    second run on the same target replaces every output and keeps the dimension keys. Afterwards the target can be
+    the source of other jobs. Returns the stored rows per job.
 
-    With `strict`, an unreadable area or date stops the run after ingestion instead of being quarantined.
-    With `to_database`, the star schema is also appended to the database that the environment names.
+    With `strict`, a family without files or a broken line stops the run before ingestion, and an unreadable area or
+    date after it. With `to_database`, the star schema is also appended to the database that the environment names.
+    With `multiline`, quoted fields may hold line breaks.
     """
     database = configured_database(spark) if to_database else None
     if to_database and not database:
         raise ConfigurationError("To load a database, set DB_HOST and DB_NAME, or DB_URL")
 
-    landing, output = open_landing(spark, source), Target(spark, target)
+    output = Target(spark, target)
     with Scratch(spark) as scratch:
-        in_file_order = landing.file_order(scratch)
-        loaded = for_each(spark, lambda family: FamilyLoader(landing, family, output).load_all(in_file_order), FAMILIES)
-        raw = {family.dataset: rows for family, rows in zip(FAMILIES, loaded, strict=True)}
+        datasets = _ingest(source, output, strict, multiline)
         if strict:
-            store_unreadable_values(raw, output, strict=True)
-        cleaned, warehoused, _ = together(
-            spark,
-            lambda: _clean(raw, output),
-            lambda: _load(FactBatch.of(raw["terraces"], raw["licences"], scratch), output, database),
-            lambda: _merge(raw, output),
+            store_unreadable_values({name: dataset.raw for name, dataset in datasets.items()}, output, strict=True)
+        of_pairs, of_others = together(
+            spark, lambda: _pair(datasets, output, scratch, database), lambda: _clean_and_merge(datasets, output)
         )
-    counts = [(job, table.version().n_rows) for job, table in (cleaned | warehoused).items()]
-    return small_table(spark, counts, "job_name string, n_rows bigint")
-
-
-def _clean(raw: Datasets, target: Target) -> dict[str, Table]:
-    """Store the cleaned, log-scaled and integrated tables and the area report."""
-    jobs = {
-        "prepare_terraces": partial(store_prepared_terraces, raw["terraces"], target),
-        "dedup_licences": partial(store_deduplicated_licences, raw["licences"], target),
-        "clean_books": partial(store_clean_books, raw["books"], target),
-        "log_scale_premises": partial(store_scaled_premises, raw["premises"], target),
-        "integrate_licences_terraces": partial(store_integrated, raw["terraces"], raw["licences"], target),
-        "area_by_neighbourhood": partial(store_area_report, raw["terraces"], target),
-    }
-    scaled_copies = [partial(store_scaled, raw[dataset], dataset, target) for dataset in SCALED_COPIES]
-    tables = together(target.spark, *jobs.values(), *scaled_copies)
-    return dict(zip(jobs, tables[: len(jobs)], strict=True))
-
-
-def _load(batch: FactBatch, target: Target, database: Database | None) -> dict[str, Table]:
-    """Load the five dimensions, then all facts or none."""
-    Warehouse(target).load(batch)
+    return small_table(spark, list((of_others | of_pairs).items()), "job_name string, n_rows bigint")
+
+
+def _ingest(source: str, target: Target, strict: bool, multiline: bool) -> dict[str, _Dataset]:
+    def load(loader: FamilyLoader) -> tuple[str, _Dataset]:
+        name, raw = loader.family.dataset, loader.load_all()
+        profile = fill_profile(raw, exclude=sites.LINEAGE)
+        return name, _Dataset(raw, profile, without_sparse(raw, name, _NEEDED_COLUMNS[name], target, profile))
+
+    with Scratch(target.spark) as scratch:
+        landing = open_landing(target.spark, source, scratch)
+        loaders = [FamilyLoader(landing, family.with_line_breaks(multiline), target) for family in FAMILIES]
+        if Warehouse(target).fact_table.version().n_rows:
+            for_each(target.spark, landing.require_files, (TERRACES.prefix, LICENCES.prefix))
+        check = FamilyLoader.require_sound_files if strict else FamilyLoader.require_files_for_stored_rows
+        for_each(target.spark, check, loaders)
+        return dict(for_each(target.spark, load, loaders))
+
+
+def _clean_and_merge(datasets: dict[str, _Dataset], target: Target) -> Counts:
+    """Store the cleaned catalogue, the log-scaled tables and each family without repeated rows."""
+    copies = {name: datasets[name].raw.drop(*datasets[name].profile.sparse()) for name in SCALED_COPIES}
+    n_books, n_premises, *_ = together(
+        target.spark,
+        partial(store_clean_books, datasets["books"].dense, target),
+        partial(store_scaled, premises.parse_frontage(datasets["premises"].dense), "premises", target),
+        *(partial(store_scaled, dense, name, target) for name, dense in copies.items()),
+        *(partial(store_merged, name, {name: dataset.raw}, target) for name, dataset in datasets.items()),
+    )
+    return {"clean_books": n_books, "log_scale_premises": n_premises}
+
+
+def _pair(datasets: dict[str, _Dataset], target: Target, scratch: Scratch, database: Database | None) -> Counts:
+    """Prepare terraces and licences once, and feed their exports, the report and the pairs from that."""
+    spark, of_terraces, of_licences = target.spark, datasets["terraces"], datasets["licences"]
+    prepared = for_each(spark, scratch.keep, (terraces.prepare(of_terraces.dense), licences.prepare(of_licences.dense)))
+    n_terraces, n_licences, n_areas, of_pairs = together(
+        spark,
+        partial(store_prepared_terraces, prepared[0], of_terraces.raw, target),
+        partial(store_deduplicated_licences, prepared[1], of_licences.raw, of_licences.profile.n_rows, target),
+        partial(store_area_report, of_terraces.raw, target),
+        partial(_integrate_and_load, *prepared, target, scratch, database),
+    )
+    return {"prepare_terraces": n_terraces, "dedup_licences": n_licences, "area_by_neighbourhood": n_areas} | of_pairs
+
+
+def _integrate_and_load(
+    all_terraces: DataFrame, all_licences: DataFrame, target: Target, scratch: Scratch, database: Database | None
+) -> Counts:
+    terrace_side, licence_side, grids = together(
+        target.spark,
+        lambda: scratch.keep(pairs.cleaned(matching(all_terraces, all_licences, pairs.KEY))),
+        lambda: scratch.keep(pairs.cleaned(matching(all_licences, all_terraces, pairs.KEY))),
+        lambda: plan_grids(all_terraces, all_licences, pairs.KEY, scratch),
+    )
+    batch = FactBatch.of_sides(terrace_side, licence_side, lambda: grids)
+    n_pairs, _ = together(
+        target.spark,
+        lambda: target.export(INTEGRATED).replace(pairs.join_sides(terrace_side, licence_side, grids)),
+        lambda: Warehouse(target).load(batch),
+    )
     if database:
         relational = RelationalWarehouse(database)
         relational.create_missing_tables(batch)
         relational.load(batch)
-    return {job: target.table(name) for job, name in _WAREHOUSE_TABLES.items()}
-
-
-def _merge(raw: Datasets, target: Target) -> None:
-    """Store one table without repeated rows per family."""
-    for_each(target.spark, lambda dataset: store_merged(dataset, {dataset: raw[dataset]}, target), raw)
+    loaded = {job: target.table(name).version().n_rows for job, name in _WAREHOUSE_TABLES.items()}
+    return {"integrate_licences_terraces": n_pairs} | loaded

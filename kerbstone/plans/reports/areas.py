@@ -12,9 +12,9 @@ from kerbstone.plans.cleaning.datasets import quarantine_terraces
 from kerbstone.registers import terraces
 from kerbstone.session import together
 from kerbstone.sources.tables import read_table
-from kerbstone.storage.table import Table
 from kerbstone.storage.target import Target
 
+AREA_REPORT = "area_by_neighbourhood"
 PODIUM = 3
 
 _INPUT = ("desc_barrio_local", "superficie_es")
@@ -27,15 +27,13 @@ def area_by_neighbourhood(spark: SparkSession, source: str, target: str | None =
     `licensed_capacity_by_neighbourhood` merge them.
     """
     raw, output = read_table(spark, source, "terraces", _INPUT), Target(spark, target)
-    report, _ = together(spark, lambda: store_area_report(raw, output), lambda: quarantine_terraces(raw, output))
-    return report.read()
+    together(spark, lambda: store_area_report(raw, output), lambda: quarantine_terraces(raw, output))
+    return output.export(AREA_REPORT).read()
 
 
-def store_area_report(raw: DataFrame, target: Target) -> Table:
-    """Export the totals, sorted by neighbourhood."""
-    export = target.export("area_by_neighbourhood")
-    export.replace(area_totals(raw).orderBy("desc_barrio_local"))
-    return export
+def store_area_report(raw: DataFrame, target: Target) -> int:
+    """Export the totals, sorted by neighbourhood, and return their number."""
+    return target.export(AREA_REPORT).replace(area_totals(raw).orderBy("desc_barrio_local"))
 
 
 def area_totals(raw: DataFrame) -> DataFrame:

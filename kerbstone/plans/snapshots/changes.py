@@ -7,16 +7,12 @@ from kerbstone.functions.dates import parse_date
 from kerbstone.functions.numbers import parse_number
 from kerbstone.functions.text import clean, names_where
 from kerbstone.operators.columns import convert
-from kerbstone.operators.duplicates import keep_first
 from kerbstone.operators.snapshots import side_by_side, versions
 from kerbstone.registers import licences, sites, terraces
 from kerbstone.sources.tables import read_tables
 from kerbstone.storage.table import Table
 from kerbstone.storage.target import Target
 
-# The table `terraces` carries no month of its own; it is the snapshot of April 2021.
-FIRST_TERRACE_MONTH = 202104
-
 _LICENCE_TEXTS = ("rotulo", "desc_tipo_licencia", licences.STATUS)
 _LICENCE_VALUES = (*_LICENCE_TEXTS, "fecha_dec_lic")
 
@@ -93,7 +89,7 @@ def licence_status_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def terrace_history(
-    spark: SparkSession, source: str, target: str | None = None, first_month: int = FIRST_TERRACE_MONTH
+    spark: SparkSession, source: str, target: str | None = None, first_month: int = terraces.FIRST_MONTH
 ) -> DataFrame:
     """Store a versioned terrace dimension: one row per unbroken run of snapshots in which a terrace stayed the same.
 
@@ -101,13 +97,8 @@ def terrace_history(
     `valid_to` is the first snapshot month in which the version no longer holds, or null while it does.
     """
     first, later = read_tables(spark, source, "terraces", "terrace_snapshots").values()
-    names = ["id_terraza", "snapshot_month", "is_later", "row_no", *terraces.STATE]
-    first = first.withColumns({"snapshot_month": F.lit(first_month), "is_later": F.lit(False)}).select(*names)
-    rows = first.unionByName(later.withColumn("is_later", F.lit(True)).select(*names))
-
-    listed = keep_first(rows.dropna(subset="id_terraza"), ["id_terraza", "snapshot_month"], ["is_later", "row_no"])
-    listings = terraces.read_state(listed.drop("is_later", "row_no"))
-    history = versions(listings, "id_terraza", "snapshot_month", calendar=rows)
+    rows = terraces.all_snapshots(first, first_month, later)
+    history = versions(terraces.state_per_month(rows), "id_terraza", "snapshot_month", calendar=rows)
     return Target(spark, target).table("terrace_history").store(history)
 
 

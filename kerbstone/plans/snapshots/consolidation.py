@@ -14,7 +14,7 @@ from kerbstone.registers import licences
 from kerbstone.registers.sites import LINEAGE
 from kerbstone.session import together
 from kerbstone.sources.tables import read_tables
-from kerbstone.storage.table import Table
+from kerbstone.storage.keyed_table import DistinctTable
 from kerbstone.storage.target import Target
 
 
@@ -46,9 +46,9 @@ def stacked_licence_snapshots(spark: SparkSession, source: str) -> DataFrame:
     return union_by_name(list(read_tables(spark, source, *licences.SNAPSHOTS).values()))
 
 
-def store_merged(dataset: str, snapshots: Mapping[str, DataFrame], target: Target) -> Table:
+def store_merged(dataset: str, snapshots: Mapping[str, DataFrame], target: Target) -> DistinctTable:
     """Store the merged table and, beside it, how many rows each source contributed."""
-    merged = target.table(f"{dataset}_merged")
+    merged = DistinctTable(target.table(f"{dataset}_merged"))
     n_rows, n_sources = together(
         target.spark,
         lambda: merged.replace(consolidate(list(snapshots.values()), ignore=LINEAGE)),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from kerbstone.operators.cleaning import impute_mean, normalise_text
 from kerbstone.operators.numbering import number_rows
 from kerbstone.registers import sites
+from kerbstone.storage.scratch import Scratch
 
 # Columns that a cleaned catalogue keeps however sparse they are, if its source has them.
 COLUMNS = ("title", "isbn", "page_count", "pub_info", "pub_status", "authors", "categories", "long_description")
@@ -16,7 +17,7 @@ def fill_page_counts(books: DataFrame) -> DataFrame:
     return impute_mean(books, "page_count", UNKNOWN_PAGES)
 
 
-def prepare(raw: DataFrame) -> DataFrame:
+def prepare(raw: DataFrame, scratch: Scratch) -> DataFrame:
     """Number the books from 1 in file order in place of their source ids, fill page counts and clean all text."""
-    numbered = number_rows(raw.drop("source_id", "source_file"), "book_id", ["row_no"])
+    numbered = number_rows(raw.drop("source_id", "source_file"), "book_id", ["row_no"], scratch=scratch)
     return normalise_text(fill_page_counts(numbered), sites.MISSING_TEXT)

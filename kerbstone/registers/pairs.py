@@ -4,29 +4,40 @@ Rows without a premises id pair with each other. Licences are deduplicated on th
 cleaned, so two spellings of one trade name give two pairs that end up looking alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from kerbstone.functions.names import column
 from kerbstone.operators.cleaning import normalise_text
 from kerbstone.operators.joins import matching
-from kerbstone.operators.tiling import join_suffixed, plan_grids
+from kerbstone.operators.tiling import Grids, join_suffixed, plan_grids
 from kerbstone.registers import licences, sites, terraces
+from kerbstone.storage.scratch import Scratch
 
 KEY = ("id_local",)
 ROW_NUMBERS = ("terrace_row_no", "licence_row_no")
 
 
-def licences_with_terrace(raw_licences: DataFrame, raw_terraces: DataFrame) -> DataFrame:
-    """The raw licences that can be part of a pair. Most cannot, so it pays to drop them before anything else."""
-    return matching(raw_licences, terraces.screen(raw_terraces).accepted, KEY)
+def cleaned(prepared: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
+    """One side of the pairs with clean text. Cleaning it before the join does so once per row, not per pair."""
+    return normalise_text(prepared, sites.MISSING_TEXT, exclude=(*sites.LINEAGE, *untouched))
+
+
+def licence_side(raw_licences: DataFrame, terrace_side: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
+    """The licences that have a terrace, prepared and cleaned. Most have none, so they are dropped first."""
+    return cleaned(licences.prepare(matching(raw_licences, terrace_side, KEY)), untouched)
+
+
+def join_sides(terrace_side: DataFrame, licence_side: DataFrame, grids: Grids) -> DataFrame:
+    """One row per pair. Shared columns end in _x for the terrace and _y for the licence."""
+    sides = zip((terrace_side, licence_side), ROW_NUMBERS, strict=True)
+    joined = join_suffixed(*(side.withColumnRenamed("row_no", name) for side, name in sides), KEY, grids)
+    return joined.select(*map(column, dict.fromkeys((*ROW_NUMBERS, *KEY, *joined.columns))))
 
 
-def integrate(raw_terraces: DataFrame, raw_licences: DataFrame) -> DataFrame:
-    """One row per pair, with clean text. Shared columns end in _x for the terrace and _y for the licence."""
-    prepared = terraces.prepare(raw_terraces), licences.prepare(licences_with_terrace(raw_licences, raw_terraces))
-    # Text is cleaned once per input row rather than once per pair.
-    left, right = (
-        normalise_text(side, sites.MISSING_TEXT, exclude=sites.LINEAGE).withColumnRenamed("row_no", name)
-        for side, name in zip(prepared, ROW_NUMBERS, strict=True)
-    )
-    joined = join_suffixed(left, right, KEY, plan_grids(raw_terraces, raw_licences, KEY))
-    return joined.select(*dict.fromkeys((*ROW_NUMBERS, *KEY, *joined.columns)))
+def integrate(raw_terraces: DataFrame, raw_licences: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of two raw registers, with clean text."""
+    terrace_side = cleaned(terraces.prepare(raw_terraces))
+    grids = plan_grids(raw_terraces, raw_licences, KEY, scratch)
+    return join_sides(terrace_side, licence_side(raw_licences, terrace_side), grids)

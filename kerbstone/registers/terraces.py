@@ -1,6 +1,7 @@
 """The register of pavement terraces."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kerbstone.functions.names import ColumnOrName, column
 from kerbstone.functions.numbers import parse_number, positive, ratio
@@ -27,6 +28,8 @@ REQUIRED = ("row_no", *COLUMNS)
 DERIVED = ("superficie_to", "ratio_superficie_id")
 # What is followed from one snapshot to the next.
 STATE = ("id_local", "desc_situacion_terraza", "superficie_es", "mesas_es", "sillas_es")
+# The table `terraces` carries no month of its own; it is the snapshot of April 2021.
+FIRST_MONTH = 202104
 
 
 def screen(raw: DataFrame) -> Screened:
@@ -39,9 +42,9 @@ def known_area() -> Column:
     return positive(parse_number("superficie_es"))
 
 
-def total_area(area: ColumnOrName = "superficie_es") -> Column:
-    """The total area, which is defined as the seasonal area counted twice."""
-    return column(area) * 2
+def total_area(first: ColumnOrName = "superficie_es", second: ColumnOrName | None = None) -> Column:
+    """The sum of two areas, null if either is. The register's own total counts the seasonal area twice."""
+    return column(first) * 2 if second is None else column(first) + column(second)
 
 
 def prepare(raw: DataFrame) -> DataFrame:
@@ -57,6 +60,19 @@ def read_state(raw: DataFrame) -> DataFrame:
     return raw.withColumns({status: clean(status), "superficie_es": parse_number("superficie_es")})
 
 
+def all_snapshots(first: DataFrame, first_month: int, later: DataFrame) -> DataFrame:
+    """The raw state of the rows of the first snapshot and of the later ones, which `is_later` tells apart."""
+    names = ["id_terraza", "snapshot_month", "is_later", "row_no", *STATE]
+    first = first.withColumns({"snapshot_month": F.lit(first_month), "is_later": F.lit(False)}).select(*names)
+    return first.unionByName(later.withColumn("is_later", F.lit(True)).select(*names))
+
+
+def state_per_month(snapshots: DataFrame) -> DataFrame:
+    """The comparable state of each identified terrace in each month of `all_snapshots`, from its first row."""
+    listed = keep_first(snapshots.dropna(subset="id_terraza"), ["id_terraza", "snapshot_month"], ["is_later", "row_no"])
+    return read_state(listed.drop("is_later", "row_no"))
+
+
 def each_once(raw: DataFrame) -> DataFrame:
     """The first row in file order of each terrace id. Rows without an id are left out."""
     return keep_first(raw.dropna(subset="id_terraza"), ["id_terraza"], ["row_no"])

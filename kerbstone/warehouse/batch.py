@@ -11,11 +11,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from kerbstone.operators.cleaning import normalise_text
 from kerbstone.operators.columns import require_columns
 from kerbstone.operators.joins import attach, matching
-from kerbstone.operators.tiling import Grid, plan_grids, tiled_join
-from kerbstone.registers import licences, pairs, sites, terraces
+from kerbstone.operators.tiling import Grids, plan_grids, tiled_join
+from kerbstone.registers import licences, pairs, terraces
 from kerbstone.session import together
 from kerbstone.storage.scratch import Scratch
 from kerbstone.warehouse.model import KEYED_DIMENSIONS, LICENCE_NAMES, TERRACE_NAMES, Dimension, MemberSource
@@ -34,32 +33,48 @@ class FactBatch:
 
     terraces: DataFrame
     licences: DataFrame
-    grids: Callable[[], Sequence[Grid]]
+    grids: Callable[[], Grids]
 
     @classmethod
-    def of(
-        cls, raw_terraces: DataFrame, raw_licences: DataFrame, scratch: Scratch | None = None, carry: Sequence[str] = ()
-    ) -> Self:
-        """The batch of two raw registers. The licence columns in `carry` pass through untouched.
+    def of(cls, raw_terraces: DataFrame, raw_licences: DataFrame, scratch: Scratch | None = None) -> Self:
+        """The batch of two raw registers.
 
         With `scratch`, both sides are computed now and kept there, for loads that use them several times.
         """
-        raw_terraces = require_columns(raw_terraces, TERRACE_INPUT, "terraces").select(*TERRACE_INPUT)
-        raw_licences = require_columns(raw_licences, LICENCE_INPUT, "licences").select(*LICENCE_INPUT, *carry)
-
-        licence_side = _licence_side(raw_licences, raw_terraces, carry)
-        if scratch is None:
-            terrace_side = _terrace_side(raw_terraces, licences.screen(raw_licences).accepted)
-            return cls(terrace_side, licence_side, cache(lambda: plan_grids(raw_terraces, raw_licences, pairs.KEY)))
+        terrace_side = clean_terraces(raw_terraces)
+        if scratch:
+            return cls.against(terrace_side, raw_licences, scratch)
+        raw_licences = _licence_input(raw_licences)
+        return cls.of_sides(
+            matching(terrace_side, licences.screen(raw_licences).accepted, pairs.KEY),
+            pairs.licence_side(raw_licences, terrace_side),
+            cache(lambda: plan_grids(raw_terraces, raw_licences, pairs.KEY)),
+        )
 
+    @classmethod
+    def against(
+        cls, terrace_side: DataFrame, raw_licences: DataFrame, scratch: Scratch, carry: Sequence[str] = ()
+    ) -> Self:
+        """The batch of raw licences and `clean_terraces`, kept in `scratch`. The columns in `carry` pass through."""
         # The licences are by far the larger register, so they are read once and the rest builds on the result.
-        kept = scratch.keep(licence_side)
-        terrace_side, grids = together(
+        kept = scratch.keep(pairs.licence_side(_licence_input(raw_licences, carry), terrace_side, carry))
+        paired, grids = together(
             scratch.spark,
-            lambda: scratch.keep(_terrace_side(raw_terraces, kept)),
-            lambda: plan_grids(raw_terraces, kept, pairs.KEY),
+            lambda: scratch.keep(matching(terrace_side, kept, pairs.KEY)),
+            lambda: plan_grids(terrace_side, kept, pairs.KEY, scratch),
+        )
+        return cls.of_sides(paired, kept, lambda: grids, carry)
+
+    @classmethod
+    def of_sides(
+        cls, terrace_side: DataFrame, licence_side: DataFrame, grids: Callable[[], Grids], carry: Sequence[str] = ()
+    ) -> Self:
+        """The batch of two prepared and cleaned registers in which every row has a partner."""
+        return cls(
+            terrace_side.select(*TERRACE_INPUT, "superficie_to").withColumnsRenamed(TERRACE_NAMES),
+            licence_side.select(*LICENCE_INPUT, *carry).withColumnsRenamed(LICENCE_NAMES),
+            grids,
         )
-        return cls(terrace_side, kept, lambda: grids)
 
     def pairs(self) -> DataFrame:
         """One row per fact, with all columns of both sides."""
@@ -92,11 +107,10 @@ class FactBatch:
         return replace(self, terraces=keyed(self.terraces), licences=keyed(self.licences))
 
 
-def _licence_side(raw_licences: DataFrame, raw_terraces: DataFrame, carry: Sequence[str]) -> DataFrame:
-    paired = licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces))
-    return normalise_text(paired, sites.MISSING_TEXT, exclude=carry).withColumnsRenamed(LICENCE_NAMES)
+def clean_terraces(raw: DataFrame) -> DataFrame:
+    """What facts need of all accepted terraces, with or without a licence."""
+    return pairs.cleaned(terraces.prepare(require_columns(raw, TERRACE_INPUT, "terraces").select(*TERRACE_INPUT)))
 
 
-def _terrace_side(raw_terraces: DataFrame, accepted_licences: DataFrame) -> DataFrame:
-    paired = terraces.prepare(matching(raw_terraces, accepted_licences, pairs.KEY))
-    return normalise_text(paired, sites.MISSING_TEXT).withColumnsRenamed(TERRACE_NAMES)
+def _licence_input(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return require_columns(raw, LICENCE_INPUT, "licences").select(*LICENCE_INPUT, *carry)

@@ -55,6 +55,8 @@ KEYED_DIMENSIONS = (DATE, LICENCE, LOCATION)
 DIMENSIONS = (*KEYED_DIMENSIONS, TERRACE, PREMISES)
 
 FACT_TABLE = "fact_licencias_terrazas"
+# The facts that a stream keeps, in which a late row can replace an earlier one.
+LIVE_FACT_TABLE = f"{FACT_TABLE}_live"
 FOREIGN_KEYS = tuple(dimension.key for dimension in KEYED_DIMENSIONS)
 NATURAL_KEYS = ("id_local", "id_terraza")
 # A terrace's measures are repeated for each of its licences, so summing them over facts overcounts.

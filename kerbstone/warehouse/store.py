@@ -1,8 +1,9 @@
 """The star schema as Parquet tables in a target folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbstone.errors import UnresolvedFactsError
@@ -10,7 +11,9 @@ from kerbstone.functions.text import names_where
 from kerbstone.operators.duplicates import surplus_rows
 from kerbstone.operators.joins import matching, unmatched
 from kerbstone.operators.numbering import number_rows
+from kerbstone.operators.snapshots import stack
 from kerbstone.session import for_each
+from kerbstone.storage.keyed_table import KeyedTable
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.table import Part, Table
 from kerbstone.storage.target import Target
@@ -20,6 +23,7 @@ from kerbstone.warehouse.model import (
     FACT_COLUMNS,
     FACT_TABLE,
     KEYED_DIMENSIONS,
+    LIVE_FACT_TABLE,
     Dimension,
     is_unresolved,
     with_attributes,
@@ -27,9 +31,12 @@ from kerbstone.warehouse.model import (
 
 LARGE_DIMENSION = 10_000_000
 
+# Marks that outlast compaction and the removal of members.
+_LOAD_RUN, _LAST_KEY = "load_run", "last_key"
+
 
 class Warehouse:
-    """Five append-only dimensions and a fact table. A row's `load_run` is the version of its table that added it.
+    """Five dimensions and a fact table. A row's `load_run` says which load of its table, counted from 1, added it.
 
     Dimensions are committed before facts, so a reader never finds a fact without its members.
     """
@@ -37,6 +44,9 @@ class Warehouse:
     def __init__(self, target: Target):
         self.target = target
         self.fact_table = target.table(FACT_TABLE)
+        self.live_facts = KeyedTable(
+            target.table(LIVE_FACT_TABLE), ["terrace_row_no", "licence_key"], ["licence_row_no"]
+        )
 
     def members(self, dimension: Dimension) -> DataFrame:
         """The stored members of a dimension."""
@@ -55,6 +65,12 @@ class Warehouse:
         """The stored facts, with their members' attributes in place of the generated keys."""
         return with_attributes(self.fact_table.read(), self.members)
 
+    def all_facts(self) -> DataFrame:
+        """The keys and measures of the loaded and of the streamed facts. It is an error if there are neither."""
+        streamed = [self.live_facts.read()] if self.live_facts.table.exists() else []
+        loaded = [self.fact_table.read()] if self.fact_table.exists() or not streamed else []
+        return stack(facts.select(*FACT_COLUMNS) for facts in loaded + streamed)
+
     def load(self, batch: FactBatch) -> int:
         """Make the fact table hold exactly the facts of a full snapshot, and return their number."""
         self.extend_dimensions(batch)
@@ -87,30 +103,44 @@ class Warehouse:
         return table.commit(self.stage_members(dimension, members, order_by))
 
     def stage_members(self, dimension: Dimension, members: DataFrame, order_by: Sequence[str] = ()) -> Part:
-        """Write the members that the dimension lacks, with keys that continue the stored ones without a gap.
+        """Write the members that the dimension lacks, with keys that continue from the last one ever given.
 
         `order_by` names helper columns that decide which new member gets which key. They are not stored.
         """
         table = self.target.table(dimension.name)
-        n_stored = table.version().n_rows
+        stored = table.version()
+        last_key = stored.marks.get(_LAST_KEY, stored.n_rows)
         with Scratch(self.target.spark) as scratch:
-            if n_stored:
+            if stored.n_rows:
                 members = unmatched(members, self.members_for(dimension, members, scratch), dimension.attributes)
             if dimension.key:
-                members = number_rows(members, dimension.key, order_by, start=n_stored + 1, scratch=scratch)
-            return table.stage(_with_load_run(dimension.with_derived(members.drop(*order_by)), table))
-
-    def stage_facts(self, batch: FactBatch, beyond_stored: bool = False) -> Part:
-        """Write a batch's facts with keys from the stored dimensions, and check what was written.
-
-        If any fact lacks a member, those facts are quarantined and `UnresolvedFactsError` is raised.
+                members = number_rows(members, dimension.key, order_by, start=last_key + 1, scratch=scratch)
+            part = _stage_run(dimension.with_derived(members.drop(*order_by)), table)
+        return replace(part, marks={**part.marks, _LAST_KEY: last_key + part.n_rows})
+
+    def stage_facts(
+        self,
+        batch: FactBatch,
+        beyond_stored: bool = False,
+        further: Sequence[Column] = (),
+        beside: DataFrame | None = None,
+    ) -> Part:
+        """Write a batch's facts with keys from the stored dimensions, checking them on the way.
+
+        They get any `further` columns, and the stored facts in `beside` are written with them. If any fact lacks a
+        member, those facts are quarantined and `UnresolvedFactsError` is raised.
         """
-        pairs = batch.with_keys(self.members).pairs()
-        facts = pairs.select(*FACT_COLUMNS)
+        pairs, seen = batch.with_keys(self.members).pairs(), Observation()
+        facts = pairs.select(*FACT_COLUMNS, *further)
         if beyond_stored and self.fact_table.exists():
             facts = surplus_rows(facts, self.fact_table.read())
-        part = self.fact_table.stage(_with_load_run(facts, self.fact_table))
-        if self.fact_table.read_staged(part).where(is_unresolved()).count():
+
+        def finish(rows: DataFrame) -> DataFrame:
+            rows = rows if beside is None else rows.unionByName(beside)
+            return rows.observe(seen, F.count_if(is_unresolved()).alias("n_unresolved"))
+
+        part = _stage_run(facts, self.fact_table, finish)
+        if seen.get["n_unresolved"]:
             part.folder.remove()
             raise self._refusal(pairs)
         return part
@@ -122,5 +152,7 @@ class Warehouse:
         return UnresolvedFactsError(quarantine.append(pairs.where(is_unresolved()).withColumn("reason", reason)))
 
 
-def _with_load_run(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumn("load_run", F.lit(table.version().number + 1))
+def _stage_run(rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Part:
+    stored = table.version()
+    run = stored.marks.get(_LOAD_RUN, stored.number) + 1
+    return replace(table.stage(finish(rows.withColumn("load_run", F.lit(run)))), marks={_LOAD_RUN: run})

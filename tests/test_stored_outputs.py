@@ -1,19 +1,20 @@
 """What jobs leave in their target, beyond what they return."""
 
-import csv
 from collections import defaultdict
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbstone.cli import main
-from kerbstone.errors import ConfigurationError, SchemaError, UnreadableValuesError
-from kerbstone.plans.cleaning.datasets import dedup_licences, export_licences_csv, prepare_terraces
+from kerbstone.errors import ConfigurationError, MissingInputError, SchemaError, UnreadableValuesError
+from kerbstone.plans.cleaning.datasets import clean_books, dedup_licences, export_licences_csv, prepare_terraces
 from kerbstone.plans.cleaning.integration import integrate_licences_terraces
-from kerbstone.plans.cleaning.scaling import log_scale_datasets
+from kerbstone.plans.cleaning.release import DATASETS, publish
+from kerbstone.plans.cleaning.scaling import log_scale_datasets, log_scale_premises
 from kerbstone.plans.cleaning.sparse_columns import drop_sparse_columns
 from kerbstone.plans.full_run import etl_full_run
+from kerbstone.plans.intake.ingest import ingest_premises_csv, ingest_terraces_csv
 from kerbstone.plans.loading.database import load_warehouse_database
 from kerbstone.plans.quality.reconciliation import join_coverage
 from kerbstone.plans.quality.validation import cleaning_run_audit, strict_parse_rejects
@@ -21,7 +22,7 @@ from kerbstone.plans.reports.areas import area_by_neighbourhood
 from kerbstone.plans.snapshots.changes import upsert_current_licences
 from kerbstone.plans.snapshots.consolidation import consolidate_licences
 from kerbstone.storage.database import embedded_database
-from tests.support import assert_matches_sql, records, rows_of, sample_table, write_files, write_source
+from tests.support import assert_matches_sql, csv_records, records, rows_of, sample_table, write_files, write_source
 
 
 def test_the_full_run_reads_real_files_and_a_rerun_doubles_nothing(spark, sample, tmp_path, target):
@@ -51,7 +52,10 @@ def test_the_full_run_can_be_strict_and_can_load_a_database(spark, tmp_path, tar
         "Licencias_Locales.csv": [b"id_local", b"1"],
     }
     source = write_files(tmp_path / "in", files)
-    with pytest.raises(UnreadableValuesError):
+    with pytest.raises(MissingInputError):
+        etl_full_run(spark, source, target.path, strict=True)
+    write_files(tmp_path / "in", {"Locales.csv": [b"id_local"], "books.json": [b"{}"]})
+    with pytest.raises(UnreadableValuesError, match="areas or dates"):
         etl_full_run(spark, source, target.path, strict=True)
     with pytest.raises(ConfigurationError):
         etl_full_run(spark, source, target.path, to_database=True)
@@ -63,6 +67,31 @@ def test_the_full_run_can_be_strict_and_can_load_a_database(spark, tmp_path, tar
         assert rows_of(database.read("Fact_Licencias_Terrazas", "id_local").select("superficie_to")) == [(5.0,)]
 
 
+def test_the_full_run_keeps_undeclared_columns_feeds_other_jobs_and_survives_a_wrong_folder(spark, tmp_path, target):
+    files = {
+        "Terrazas.csv": [b"id_local;m.2", b"1;5"],
+        "Locales.csv": [b"id_local", b"1"],
+        "Licencias_Locales.csv": [b"id_local;Codigo_Lote", b"1;a", b"1;b", b"1;b"],
+        "books.json": [b'{"summary": "Un  MAR", "published": {"$date": "2020"}, "shelf": %d}' % n for n in (1, 2)],
+    }
+    source = write_files(tmp_path / "in", files)
+    etl_full_run(spark, source, target.path)
+    assert rows_of(target.table("licences_merged").read().select("codigo_lote")) == [("a",), ("b",)]
+    assert rows_of(target.table("books_merged").read().select("other_fields")) == [('{"shelf":1}',), ('{"shelf":2}',)]
+
+    with pytest.raises(MissingInputError):
+        etl_full_run(spark, write_files(tmp_path / "wrong", {"readme.txt": [b"x"]}), target.path)
+    assert target.table("fact_licencias_terrazas").read().count() == 1
+
+    write_files(tmp_path / "in", {"Locales_later.csv": [b"id_local", b"2"]})
+    ingest_premises_csv(spark, source, target.path)
+    assert log_scale_premises(spark, target.path).count() == 2
+    ingest_terraces_csv(spark, source, target.path)
+    assert prepare_terraces(spark, target.path).count() == 1
+    books = clean_books(spark, target.path).select("long_description", "pub_info")
+    assert rows_of(books) == [("un mar", '{"date_text":"2020"}')] * 2
+
+
 def test_prepared_terraces_lose_only_unneeded_sparse_columns(spark, tmp_path, target):
     terraces = [{"hora_cierre": "01:00", "observaciones": "x"}, {"hora_cierre": "00:00"}, {}, {"superficie_es": "s/d"}]
     assert prepare_terraces(spark, write_source(tmp_path / "in", terraces=terraces), target.path).count() == 3
@@ -89,9 +118,7 @@ def test_missing_columns_are_named(spark, tmp_path, job):
 
 def test_the_area_report_is_a_sorted_csv(spark, sample, target):
     area_by_neighbourhood(spark, sample, target.path)
-    (folder,) = target.export("area_by_neighbourhood").folders()
-    files = (path.read_text(encoding="utf-8").split("\n") for path in sorted(Path(folder).glob("*.csv")))
-    names = [line["desc_barrio_local"] for lines in files for line in csv.DictReader(lines)]
+    names = [line["desc_barrio_local"] for line in csv_records(target.export("area_by_neighbourhood").path)]
     assert len(names) > 1 and names == sorted(names)
 
 
@@ -100,6 +127,21 @@ def test_a_second_export_replaces_the_first(spark, sample, tmp_path, target):
     newer = write_source(tmp_path / "in", licences=[{"rotulo": "NA", "observaciones": ""}])
     export_licences_csv(spark, newer, target.path)
     assert rows_of(target.export("licences").read().select("rotulo", "observaciones")) == [("NA", None)]
+    with pytest.raises(Exception, match="last row"):
+        target.export("licences").replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "last row").isNull()))
+    assert [line["rotulo"] for line in csv_records(f"{target.path}/exports")] == ["NA"]
+
+
+def test_a_release_is_replaced_whole_or_not_at_all(spark, target):
+    def published() -> list[list[dict]]:
+        return [csv_records(f"{target.path}/exports/release/{dataset}") for dataset in DATASETS]
+
+    publish([spark.range(1)] * 5, target)
+    with pytest.raises(ValueError, match="shorter"):
+        publish([spark.range(1, 2)] * 2, target)
+    assert published() == [[{"id": "0"}]] * 5
+    publish([spark.range(2, 3)] * 5, target)
+    assert published() == [[{"id": "2"}]] * 5
 
 
 def test_dense_tables_have_all_rows_and_the_kept_columns(spark, sample, target):

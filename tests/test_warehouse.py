@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from kerbstone.errors import SchemaError, UnresolvedFactsError
+from kerbstone.errors import SchemaError, StorageError, UnresolvedFactsError
 from kerbstone.plans.loading.inputs import read_batch
 from kerbstone.plans.loading.integrity import warehouse_integrity
 from kerbstone.sources.tables import read_tables
@@ -45,6 +45,14 @@ def test_a_refresh_keeps_keys_and_appends_only_surplus_facts(target, batches):
     assert warehouse.members(TERRACE).count() == 1
 
 
+def test_compaction_leaves_no_gap_in_the_load_runs(spark, target, monkeypatch):
+    monkeypatch.setattr("kerbstone.storage.table.MAX_PARTS", 2)
+    warehouse = Warehouse(target)
+    for number in range(4):
+        warehouse.extend(TERRACE, spark.range(number, number + 1).select(*["id"] * 5).toDF(*TERRACE.attributes))
+    assert rows_of(warehouse.members(TERRACE).select("load_run")) == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_batch_with_an_unknown_member_is_refused_whole(target, batches):
     warehouse, (first, later) = Warehouse(target), batches
     warehouse.load(first)
@@ -99,6 +107,9 @@ def test_the_integrity_check_passes_a_load_and_finds_damage(spark, odd, target):
     def violations() -> list[tuple]:
         return rows_of(warehouse_integrity(spark, odd, target.path).where("n_violations > 0 AND is_error"))
 
+    with pytest.raises(StorageError):
+        violations()
+    Warehouse(target).load(read_batch(spark, odd, scratch=Scratch(spark)))
     assert violations() == []
     dates, licences = target.table(DATE.name), target.table(LICENCE.name)
     n_orphans = target.table(FACT_TABLE).read().where("id_fecha = 1").count()
