@@ -18,14 +18,15 @@ from kerbstone.warehouse.store import Warehouse
 def warehouse_integrity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count, per dimension, the facts without a member and the repeated or unused keys and members.
 
-    The warehouse in `target` is checked; if there is none, it is loaded from `source` first. `is_error` is
-    false for findings that the model allows: unused keys, and repeated ids where no key is generated.
+    The warehouse in `target` is checked, streamed facts included, and never written to. Without a target, a trial
+    warehouse is loaded from `source`. `is_error` is false for findings that the model allows: unused keys, and
+    repeated ids where no key is generated.
     """
     warehouse = Warehouse(Target(spark, target))
-    if not warehouse.fact_table.exists():
+    if not target:
         with Scratch(spark) as scratch:
             warehouse.load(admit_batch(source, warehouse.target, scratch))
-    facts = warehouse.fact_table.read()
+    facts = warehouse.all_facts()
     return stack(_findings(dimension, warehouse.members(dimension), facts) for dimension in DIMENSIONS)
 
 

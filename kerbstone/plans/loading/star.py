@@ -1,5 +1,7 @@
 """Load, refresh and recover the whole star schema. There is one fact per pair of terrace and licence."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from kerbstone.session import small_table
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 from kerbstone.warehouse.batch import FactBatch
-from kerbstone.warehouse.model import KEYED_DIMENSIONS, TERRACE
+from kerbstone.warehouse.model import KEYED_DIMENSIONS
 from kerbstone.warehouse.resumable import LOAD_ORDER, ResumableLoad
 from kerbstone.warehouse.store import Warehouse
 
@@ -25,16 +27,12 @@ def load_star_schema(spark: SparkSession, source: str, target: str | None = None
 
 
 def refresh_warehouse(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    snapshots: tuple[str, ...] = ("licences", "licences_next", "licences_next"),
+    spark: SparkSession, source: str, target: str | None = None, snapshots: Sequence[str] = licences.SNAPSHOTS
 ) -> DataFrame:
     """Refresh the warehouse from each licence snapshot in turn, appending only new members and facts.
 
-    A changed fact becomes a new row and a vanished one stays. By default the later snapshot is offered
-    twice, as a scheduler would when no newer one has come; that run adds nothing. Returns all stored facts
-    with the `load_run` that added them.
+    A changed fact becomes a new row and a vanished one stays, and a snapshot that comes again adds nothing.
+    Returns all stored facts with the `load_run` that added them.
     """
     warehouse = Warehouse(Target(spark, target))
     with Scratch(spark) as scratch:
@@ -68,24 +66,10 @@ def _offer(warehouse: Warehouse, batch: FactBatch, name: str) -> tuple[str, int,
 
 
 def resume_warehouse_load(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    load_id: str = "initial",
-    stop_during: str | None = TERRACE.name,
+    spark: SparkSession, source: str, target: str | None = None, load_id: str = "initial"
 ) -> DataFrame:
-    """Finish a load that stopped halfway, and report each table's rows and the attempt that committed it.
-
-    As a recovery drill, a first attempt is abandoned while it has written but not committed the table
-    `stop_during`. Pass None to only finish what a real failure left in `target`.
-    """
+    """Finish the load `load_id` wherever it stopped, and report each table's rows and the attempt that committed it."""
     output = Target(spark, target)
-    if stop_during:
-        with Scratch(spark) as scratch:
-            for table_name in ResumableLoad(Warehouse(output), load_id).attempt(admit_batch(source, output, scratch)):
-                if table_name == stop_during:
-                    break
-
     load = ResumableLoad(Warehouse(output), load_id)
     with Scratch(spark) as scratch:
         load.finish(admit_batch(source, output, scratch))
