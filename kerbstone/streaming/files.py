@@ -2,26 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from kerbstone.session import session_settings
+from kerbstone.functions.names import column
+from kerbstone.session import session_settings, together
 from kerbstone.sources.families import Family
 from kerbstone.sources.landing import LINE_ID, LandedFiles
-from kerbstone.storage.keyed_table import KeyedTable
+from kerbstone.sources.parsed import Parsed, delivered_name
+from kerbstone.storage.keyed_table import DistinctTable, KeyedTable
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 from kerbstone.streaming.job import StreamJob
-from kerbstone.streaming.licences import append_new_rows
 
 
 class SnapshotIntake(StreamJob):
-    """Parses each new file of a family by its own header and adds its new rows to the merged table.
+    """Adds the new records of each arriving file of a family to a table, which gains any new column.
 
-    Start it with `arrivals()`. That stream carries only file names, and its checkpoint remembers them, so a
-    file is read once. Files must appear in the folder whole, for instance by a rename.
+    The result is that of merging all the files at once with `merge_family_files`. Start the job with `arrivals()`.
+    That stream carries only file names, and its checkpoint remembers them, so a file is read once. Files must
+    appear in the folder whole, for instance by a rename.
     """
 
     def __init__(self, target: Target, folder: str, family: Family):
-        super().__init__(target, f"{family.dataset}_merged", checkpoint_name=f"{family.dataset}_arrivals")
+        super().__init__(target, f"{family.dataset}_arrivals")
         self.rejected = KeyedTable(target.quarantine(f"{family.dataset}_arrivals"), LINE_ID, LINE_ID)
+        self._records = DistinctTable(self.table)
         self._folder = folder
         self._family = family
 
@@ -30,12 +33,13 @@ class SnapshotIntake(StreamJob):
         return LandedFiles(self.target.spark, self._folder).arriving_file_names(self._family.prefix)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.target.spark
+        spark, names = self.target.spark, [row.file_name for row in batch.collect()]
+        existing = self._records.read().columns if self.table.exists() else ()
         with Scratch(spark) as scratch, session_settings(spark, self._family.settings):
-            lines = LandedFiles(spark, self._folder, scratch).lines(self._family.prefix, only=batch)
-            accepted, rejected = self._family.parse(lines)
-            self.rejected.upsert(rejected)
-            append_new_rows(self.table, accepted.drop(*LINE_ID))
+            lines = self._family.lines(LandedFiles(spark, self._folder, scratch), scratch, names)
+            parsed = Parsed(scratch.keep(self._family.as_delivered(lines, scratch, existing).lines))
+            together(spark, lambda: self._records.add(parsed.values), lambda: self.rejected.upsert(parsed.rejected))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        records = self._records.read()
+        return records.select(*map(column, sorted(records.columns, key=delivered_name)))

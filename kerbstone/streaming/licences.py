@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from kerbstone.functions.dates import parse_date
 from kerbstone.functions.numbers import parse_number
 from kerbstone.functions.validity import unreadable
-from kerbstone.operators.duplicates import new_rows
-from kerbstone.operators.snapshots import consolidate, union_by_name
+from kerbstone.operators.snapshots import consolidate
 from kerbstone.registers import licences, sites
 from kerbstone.session import small_table, together
 from kerbstone.sources.tables import read_table
-from kerbstone.storage.keyed_table import KeyedTable
-from kerbstone.storage.table import Table
+from kerbstone.storage.keyed_table import DistinctTable, KeyedTable
 from kerbstone.storage.target import Target
 from kerbstone.streaming.backfill import backfill
 from kerbstone.streaming.feeds import LICENCE_FEED
@@ -41,13 +39,6 @@ def stream_intake_quality(spark: SparkSession, source: str, target: str | None =
     return backfill(IntakeQuality(Target(spark, target)), source)
 
 
-def append_new_rows(table: Table, rows: DataFrame) -> None:
-    """Append the distinct rows that a table lacks. Columns that `rows` lacks are null."""
-    stored = table.read() if table.exists() else rows.limit(0)
-    table.append(new_rows(union_by_name([stored.limit(0), rows]), stored))
-    table.compact()
-
-
 def rejected_licences(target: Target, name: str) -> KeyedTable:
     """A stream's quarantine, which holds each rejected row once however often it is delivered."""
     return KeyedTable(target.quarantine(name), ["row_no"], ["row_no"])
@@ -60,18 +51,19 @@ class MergedLicences(StreamJob):
 
     def __init__(self, target: Target):
         super().__init__(target, "licences_merged")
+        self._merged = DistinctTable(self.table)
 
     def seed(self, snapshot: DataFrame) -> None:
         """Start the table from a snapshot, with room for the feed's columns. An existing table stays as it is."""
         if not self.table.exists():
             feed_columns = small_table(self.target.spark, [], LICENCE_FEED.schema)
-            self.table.append(consolidate([snapshot, feed_columns], ignore=sites.LINEAGE))
+            self._merged.replace(consolidate([snapshot, feed_columns], ignore=sites.LINEAGE))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(self.table, batch.drop(*sites.LINEAGE))
+        self._merged.add(batch.drop(*sites.LINEAGE))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._merged.read()
 
 
 class FirstLicences(StreamJob):

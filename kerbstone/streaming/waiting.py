@@ -27,7 +27,8 @@ class LicencesAwaitingPremises(StreamJob):
     """Joins two feeds through two stored tables.
 
     A stream-stream join could not show a waiting licence without a watermark, and would keep all licences of
-    a busy premises in one partition of its state. Here licences are keyed by their own row number.
+    a busy premises in one partition of its state. Here licences are keyed by their own row number. Both
+    tables are sorted by premises, so a batch reads only the files that hold its premises.
     """
 
     feeds = (LICENCE_FEED.only("id_local"), PREMISES_FEED.only("id_local", "desc_barrio_local"))
@@ -35,8 +36,8 @@ class LicencesAwaitingPremises(StreamJob):
     def __init__(self, target: Target):
         super().__init__(target, "awaiting_licences")
         # `match` is a struct that sorts by arrival and then by row number.
-        self._premises = KeyedTable(target.table("earliest_premises"), ["id_local"], ["match"])
-        self._licences = KeyedTable(self.table, ["row_no"], [F.isnull("match"), "match"])
+        self._premises = KeyedTable(target.table("earliest_premises"), ["id_local"], ["match"], cluster_by="id_local")
+        self._licences = KeyedTable(self.table, ["row_no"], [F.isnull("match"), "match"], cluster_by="id_local")
 
     def transform(self, licence_stream: DataFrame, premises_stream: DataFrame) -> DataFrame:
         match = F.struct("landed_at", "row_no", clean("desc_barrio_local").alias("desc_barrio")).alias("match")
@@ -50,9 +51,9 @@ class LicencesAwaitingPremises(StreamJob):
 
         licences = batch.where(F.isnull("match")).withColumn("is_new", F.lit(True))
         if self.table.exists():
-            affected = self._licences.read_matching(new_premises, ["id_local"])
+            affected = self._licences.read_matching(new_premises)
             licences = licences.unionByName(affected.withColumn("is_new", F.lit(False)))
-        earliest = self._premises.read_matching(batch, ["id_local"])
+        earliest = self._premises.read_matching(batch)
         matched = attach(licences.withColumnRenamed("match", "before"), earliest, ["id_local"])
         changed = F.col("is_new") | ~F.col("match").eqNullSafe(F.col("before"))
         self._licences.upsert(matched.where(changed).select(*_LICENCE, "match"))

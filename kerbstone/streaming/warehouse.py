@@ -8,19 +8,16 @@ from kerbstone.registers import licences
 from kerbstone.registers.pairs import ROW_NUMBERS
 from kerbstone.session import together
 from kerbstone.sources.tables import read_table
-from kerbstone.storage.keyed_table import KeyedTable
-from kerbstone.storage.scratch import Scratch
+from kerbstone.storage.scratch import Scratch, materialise
 from kerbstone.storage.target import Target
 from kerbstone.streaming.backfill import backfill
 from kerbstone.streaming.feeds import LICENCE_FEED
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.licences import rejected_licences
-from kerbstone.warehouse.batch import TERRACE_INPUT, FactBatch
-from kerbstone.warehouse.model import FACT_COLUMNS, FACT_TABLE, NATURAL_KEYS, with_attributes
+from kerbstone.warehouse.batch import TERRACE_INPUT, FactBatch, clean_terraces
+from kerbstone.warehouse.model import FACT_COLUMNS, LIVE_FACT_TABLE, NATURAL_KEYS, with_attributes
 from kerbstone.warehouse.store import Warehouse
 
-_LIVE_FACTS = f"{FACT_TABLE}_live"
-
 
 def stream_load_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Join arriving licences to the terraces, store new members and then the facts; one fact per pair."""
@@ -36,17 +33,17 @@ class LiveWarehouse(StreamJob):
 
     A fact is identified by its terrace row and its licence's duplicate key, and the lowest licence row number
     wins. So a late first row replaces the facts of the duplicate that arrived before it, in one commit.
-    Dimensions only grow, so they keep the members of duplicates that lost.
+    Dimensions only grow, so they keep the members of duplicates that lost. The terraces are prepared once.
     """
 
     feeds = (LICENCE_FEED,)
 
     def __init__(self, target: Target, raw_terraces: DataFrame):
-        super().__init__(target, _LIVE_FACTS)
+        super().__init__(target, LIVE_FACT_TABLE)
         self.warehouse = Warehouse(target)
-        self.rejected = rejected_licences(target, _LIVE_FACTS)
-        self._facts = KeyedTable(self.table, ["terrace_row_no", "licence_key"], ["licence_row_no"])
-        self._terraces = raw_terraces
+        self.rejected = rejected_licences(target, LIVE_FACT_TABLE)
+        self._facts = self.warehouse.live_facts
+        self._terraces = materialise(clean_terraces(raw_terraces))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rejected = licences.screen(batch).rejected
@@ -59,7 +56,7 @@ class LiveWarehouse(StreamJob):
     def _load(self, arrived: DataFrame) -> None:
         identified = arrived.withColumn("licence_key", F.struct(*licences.DUPLICATE_KEY))
         with Scratch(self.target.spark) as scratch:
-            batch = FactBatch.of(self._terraces, identified, scratch, carry=["licence_key"])
+            batch = FactBatch.against(self._terraces, identified, scratch, carry=["licence_key"])
             self.warehouse.extend_dimensions(batch)
             pairs = batch.with_keys(lambda each: self.warehouse.members_for(each, batch.members(each), scratch)).pairs()
             self._facts.upsert(pairs.select(*ROW_NUMBERS, "licence_key", *FACT_COLUMNS))

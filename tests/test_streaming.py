@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbstone.plans.loading.integrity import warehouse_integrity
 from kerbstone.sources.families import LICENCES
 from kerbstone.sources.tables import read_table
 from kerbstone.streaming.backfill import backfill
@@ -144,9 +145,12 @@ def test_a_late_first_licence_replaces_its_facts_and_keys_stay(spark, tmp_path,
     assert rows_of(facts) == [(1, 3, date(2021, 1, 1)), (2, 3, date(2021, 1, 1))]
     assert rows_of(job.warehouse.members(DATE).select("id_fecha", "anio")) == [(1, 2022), (2, 2021)]
 
+    findings = warehouse_integrity(spark, source, target.path).where("n_violations > 0")
+    assert rows_of(findings) == [("dim_fecha", "unused keys", 1, False)] and not job.warehouse.fact_table.exists()
+
 
 def test_raw_files_are_read_once_each_by_their_own_header(tmp_path, target):
-    folder = write_files(tmp_path / "in", {"Licencias_Locales_1.csv": [b"id_local;rotulo", b"1;Bar", b"uno;Bar"]})
+    folder = write_files(tmp_path / "in", {"Licencias_Locales_1.csv": [b"id_local;rotulo", b"1;Bar", b"1;Bar;x"]})
     intake = SnapshotIntake(target, folder, LICENCES)
     intake.catch_up(intake.arrivals())
     later = {
@@ -156,8 +160,8 @@ def test_raw_files_are_read_once_each_by_their_own_header(tmp_path, target):
     }
     write_files(tmp_path / "in", later)
     intake.catch_up(intake.arrivals())
-    assert rows_of(intake.read().select("id_local", "rotulo")) == [(1, "Bar"), (2, "Bar")]
-    assert rows_of(intake.rejected.read().select("line_no", "reason")) == [(3, "unreadable id_local")]
+    assert rows_of(intake.read().select("id_local", "rotulo")) == [("1", "Bar"), ("2", "Bar")]
+    assert rows_of(intake.rejected.read().select("line_no", "reason")) == [(3, "more fields than the header")]
 
 
 def test_an_interrupted_backfill_goes_on_with_the_deliveries_that_it_planned(spark, sample, target):
