@@ -1,21 +1,22 @@
 """Fill gaps in the book catalogue from a book's other fields."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.errors import SchemaError
 from kerbstone.functions.numbers import positive
 from kerbstone.functions.text import clean_or_null, words
-from kerbstone.plans.learning.training import regress_positive, split, store_classified, train, with_split
+from kerbstone.operators.aggregates import most_voted, top_per_group
+from kerbstone.operators.joins import attach, null_safe_join
+from kerbstone.plans.learning.training import regress_positive, split, store_classified, with_split
 from kerbstone.sources.tables import read_table
+from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 
-WORD_FEATURES = 1 << 14
-# Every task holds the classifier, which has one weight per category and word feature.
-MAX_WEIGHTS = 1 << 24
-MAX_CATEGORIES = 1 << 16
+# A word speaks for a category that has it so many standard deviations more often than chance, and for so many at most.
+MIN_EXCESS = 4
+CATEGORIES_PER_WORD = 5
+# Added to a word's observed and expected count, so that a rare word weighs little.
+SMOOTHING = 3
 
 
 def learn_page_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -38,33 +39,40 @@ def learn_page_counts(spark: SparkSession, source: str, target: str | None = Non
 def learn_book_category(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predict every book's first category from all words of its title and descriptions.
 
-    Complement naive Bayes trains in one pass, scores without a shuffle and is fair to rare categories.
+    The model is a table of what each word speaks for, so neither words nor categories are limited in number. A book
+    gets the category with the most evidence or, without any, the commonest one.
     """
-    text = F.concat_ws(" ", "title", "short_description", "long_description")
+    text, output = F.concat_ws(" ", "title", "short_description", "long_description"), Target(spark, target)
     rows = read_table(spark, source, "books").select(
         "row_no", clean_or_null(F.get("categories", 0)).alias("known_category"), words(text).alias("words")
     )
-    rows, output = with_split(rows, "known_category"), Target(spark, target)
-    examples = split(rows, "train")
-    categories = _categories(examples)
-    if len(categories) < 2:
-        scored = rows.withColumn("predicted_category", F.lit(min(categories, default=None)).cast("string"))
-    else:
-        n_features = min(WORD_FEATURES, MAX_WEIGHTS // len(categories))
-        stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=n_features),
-            NaiveBayes(modelType="complement"),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-        ]
-        labelled = StringIndexerModel.from_labels(categories, "known_category", "label").transform(examples)
-        scored = train(stages, labelled, output, "book_category").transform(rows)
+    rows = with_split(rows, "known_category")
+    examples = split(rows, "train").withColumnRenamed("known_category", "category")
+    with Scratch(spark) as scratch:
+        model = output.table("book_category_model").store(fit_word_evidence(examples, scratch))
+
+    counts = rows.select("row_no", F.explode("words").alias("word")).groupBy("row_no", "word").count()
+    evidence = null_safe_join(counts, model, ["word"]).groupBy("row_no", "category")
+    totals = evidence.agg(F.sum(F.col("count") * F.col("weight")).alias("evidence"))
+    best = totals.groupBy("row_no").agg(most_voted("category", "evidence").alias("best"))
+    commonest = examples.groupBy("category").count().agg(most_voted("category", "count")).scalar()
+    scored = rows.join(best, "row_no", "left").withColumn("predicted_category", F.coalesce("best", commonest))
     return store_classified(scored, "known_category", "predicted_category", output, "book_category")
 
 
-def _categories(examples: DataFrame) -> list[str]:
-    """The categories, commonest first, which makes the commonest the answer for a book without any text."""
-    counted = examples.groupBy("known_category").count().orderBy(F.desc("count"), "known_category")
-    found = [row.known_category for row in counted.take(MAX_CATEGORIES + 1)]
-    if len(found) > MAX_CATEGORIES:
-        raise SchemaError(f"More than {MAX_CATEGORIES} different categories: the column holds free text, not labels")
-    return found
+def fit_word_evidence(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `weight` of a `word` for a `category`: the logarithm of its count there over what chance would give.
+
+    Weights are decimals, so the order in which they are added cannot tip a prediction.
+    """
+    uses = examples.select("category", F.explode("words").alias("word"))
+    counts = scratch.keep(uses.groupBy("word", "category").count())
+    n_all = counts.agg(F.sum("count")).scalar()
+    margins = counts
+    for name in ("word", "category"):
+        margins = attach(margins, counts.groupBy(name).agg(F.sum("count").alias(f"n_{name}")), [name])
+    observed, expected = F.col("count"), F.col("n_word") / n_all * F.col("n_category")
+    weight = F.log((observed + SMOOTHING) / (expected + SMOOTHING)).cast("decimal(9, 6)").alias("weight")
+    telling = margins.where(observed - expected > MIN_EXCESS * F.sqrt(expected)).select("word", "category", weight)
+    strongest_first = [F.desc("weight"), F.col("category")]
+    return top_per_group(telling, ["word"], strongest_first, CATEGORIES_PER_WORD, "place").drop("place")

@@ -17,12 +17,15 @@ from kerbstone.sources.tables import read_table
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
 
-# Each side is three times the one before, so the cells nest. The last grid is one cell that holds everything.
-CELL_SIDES = (20.0, 60.0, 180.0, 540.0, 4860.0, float("inf"))
+# Each side is an odd multiple of the one before, so the cells nest.
+CELL_SIDES = (20.0, 60.0, 180.0, 540.0, 4860.0)
 
 
 def learn_neighbourhood(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Predict the neighbourhood of every located premises from the smallest cell around it that has training rows."""
+    """Predict the neighbourhood of every located premises from the smallest cell around it that has training rows.
+
+    Far from all of them, the commonest neighbourhood stands in.
+    """
     raw, output = read_table(spark, source, "premises"), Target(spark, target)
     known = clean_or_null("desc_barrio_local").alias("known_barrio")
     with Scratch(spark) as scratch:
@@ -30,6 +33,9 @@ def learn_neighbourhood(spark: SparkSession, source: str, target: str | None = N
         rows = with_split(scratch.keep(points), "known_barrio")
         model = output.table("neighbourhood_model").store(fit_map(split(rows, "train")))
         scored = attach(rows, read_map(model, rows.select("plot").distinct()), ["plot"])
+        votes = split(rows, "train").groupBy("known_barrio").count()
+        commonest = votes.agg(most_voted("known_barrio", "count")).scalar()
+        scored = scored.withColumn("predicted_barrio", F.coalesce("predicted_barrio", commonest))
         return store_classified(scored, "known_barrio", "predicted_barrio", output, "neighbourhood")
 
 
