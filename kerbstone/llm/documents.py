@@ -26,6 +26,17 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words joined by one space each. Only irregular gaps match the pattern, which makes this cheap."""
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+
+
+def count_words(spaced: Column) -> Column:
+    """The number of words of a `single_spaced` text."""
+    n_spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    return n_spaces + (spaced != "").cast("bigint")
+
+
 def document_key() -> Column:
     """A never-null `key` to join a verdict back to its rows, even where ids are null or shared. It sorts by id."""
     doc_id, text_hash = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")

@@ -37,7 +37,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     strictness = {rule.licence: TERMS.index(rule.terms) for rule in RULES}
     strictest = F.array_max(F.transform("licences", lambda name: translate(name, strictness)))
     is_unclear = F.exists("sentence_ids", lambda name: ~name.isin("copyright", "no-warranty"))
-    terms = F.coalesce(F.lit(list(TERMS))[strictest], F.when(is_unclear, UNKNOWN).otherwise(NO_LICENCE))
+    terms = F.coalesce(F.get(F.lit(list(TERMS)), strictest), F.when(is_unclear, UNKNOWN).otherwise(NO_LICENCE))
     return ruled.select("doc_id", "licences", terms.alias("terms"), "sentence_ids")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import total
-from kerbstone.llm.documents import document_key, keyed_rows, text_or_empty, words_of, workspace
+from kerbstone.llm.documents import count_words, document_key, keyed_rows, single_spaced, text_or_empty, workspace
 from kerbstone.llm.skew import look_up, with_total_before
 from kerbstone.operators.joins import attach
 from kerbstone.operators.numbering import number_rows
@@ -88,7 +88,7 @@ def plan_mix(
     other, repeated rows are separate documents, and a row of size 0 or null is never taken. Ties in finish time
     go by source. The same rows and seed give the same mix, however they are partitioned.
     """
-    size = F.size(words_of(text_or_empty())) if size is None else F.greatest(size, F.lit(0))
+    size = count_words(single_spaced(text_or_empty())) if size is None else F.greatest(size, F.lit(0))
     sized = docs.select(document_key(), F.col("source").cast("string"), size.cast("bigint").alias("size"))
     with workspace(docs.sparkSession) as scratch:
         rows = materialise(sized.withColumn("row_id", F.monotonically_increasing_id()))

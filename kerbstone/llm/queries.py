@@ -97,7 +97,7 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
     """Archive all pages under `archives` in a new target, and report each page as the archives hold it."""
     folder = Target(spark, target).folder("archives").path
     write_archives(read_table(spark, source, "pages", ["page_id", "url", "html"]), folder)
-    return resolve_revisits(assemble_captures(read_records(spark, folder, with_payload=False)))
+    return resolve_revisits(assemble_captures(read_records(spark, folder, with_payload=False))).drop("url")
 
 
 def _documents(spark: SparkSession, source: str, *needed: str) -> DataFrame:
