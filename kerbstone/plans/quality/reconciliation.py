@@ -7,6 +7,7 @@ from kerbstone.functions.numbers import total
 from kerbstone.functions.text import clean
 from kerbstone.operators.aggregates import count_per_table
 from kerbstone.operators.columns import melt
+from kerbstone.operators.joins import matching
 from kerbstone.registers import licences, pairs, sites, terraces
 from kerbstone.session import small_table
 from kerbstone.sources.tables import read_tables
@@ -58,7 +59,7 @@ def shared_column_conflicts(spark: SparkSession, source: str) -> DataFrame:
     values = {name: _comparable(name) for name in sites.COLUMNS}
     cells = {
         "terraces": melt(terraces.prepare(raw_terraces), pairs.KEY, values),
-        "licences": melt(licences.prepare(pairs.licences_with_terrace(raw_licences, raw_terraces)), pairs.KEY, values),
+        "licences": melt(licences.prepare(matching(raw_licences, raw_terraces, pairs.KEY)), pairs.KEY, values),
     }
 
     def with_value(n_rows: Column) -> Column:
