@@ -27,6 +27,11 @@ WAVES = [
 ]
 
 
+def standard(text: str) -> str:
+    """JSON in one layout, in which 1 and 1.0 are the same number."""
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+
+
 def plain_records(source: str):
     headers = {}
     for line in sorted(records(source, "landing_lines"), key=lambda line: (line["file_name"], line["line_no"])):
@@ -50,10 +55,10 @@ def plain_records(source: str):
 def test_all_families_merge_to_what_plain_parsers_read(spark, odd, target):
     places = defaultdict(list)
     for family, name, number, record in plain_records(odd):
-        places[family, json.dumps(record, sort_keys=True)].append((name, number))
+        places[family, standard(json.dumps(record))].append((name, number))
     merged = merge_landing_families(spark, odd, target.path).collect()
     assert all(row.column_names == sorted(json.loads(row.record_json)) for row in merged)
-    found = [(*row[:4], json.dumps(json.loads(row.record_json), sort_keys=True)) for row in merged]
+    found = [(*row[:4], standard(row.record_json)) for row in merged]
     assert sorted(found) == sorted((family, *lines[0], len(lines), text) for (family, text), lines in places.items())
 
     lines = [line for line in records(odd, "landing_lines") if line["file_name"].startswith("Locales")]
