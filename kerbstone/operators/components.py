@@ -21,6 +21,8 @@ from kerbstone.storage.scratch import Scratch
 
 # A task holds this many Arrow batches of edges at a time, however large its partition is.
 BATCHES_PER_CHUNK = 100
+# Smaller partitions are merged, because the more edges a task sees, the further a step contracts them.
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(
@@ -40,7 +42,7 @@ def connected_components(
         if not n_edges:
             current.free()
             break
-        steps.append(scratch.keep(_leaders(edges, step, batches_per_chunk)))
+        steps.append(scratch.keep(_leaders(edges.coalesce(n_edges // EDGES_PER_TASK + 1), step, batches_per_chunk)))
         edges, spent = _relabel(_relabel(edges, "source", steps[-1]), "target", steps[-1]), current
 
     # Composing from the last and smallest step backwards touches each step's nodes once.
