@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.documents import document_key, keyed_rows, text_or_empty, workspace
+from kerbstone.llm.documents import KEY_TYPE, document_key, keyed_rows, text_or_empty, workspace
 from kerbstone.llm.string_tiling import greedy_tiles
 from kerbstone.llm.words import as_lists, fold_words, in_chunks
 from kerbstone.operators.joins import attach, matching
-from kerbstone.operators.tiling import tiled_join
+from kerbstone.operators.tiling import plan_grids, tiled_join
 from kerbstone.storage.scratch import Scratch, materialise
 
 MIN_TILE = 5
@@ -123,8 +123,7 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, min_tile: int) -> DataFr
         return pa.record_batch(columns).filter(np.diff(offsets) > 0)
 
     texts = docs.select(document_key(), text_or_empty().alias("text"))
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, seeds array<bigint>, words array<string>, positions array<int>"
+    schema = f"key {KEY_TYPE}, seeds array<bigint>, words array<string>, positions array<int>"
     return texts.mapInArrow(lambda batches: map(excerpt, in_chunks(batches)), schema)
 
 
@@ -147,7 +146,8 @@ def _candidates(
     probes = scratch.keep(seeds.join(harmless, "item", "left").where(is_probe).drop("skipped").fillna(0, "credit"))
 
     hits = excerpts.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = tiled_join(hits, probes, ["seed"]).groupBy("key", "item", "n_words", "credit")
+    shared = tiled_join(hits, probes, ["seed"], plan_grids(hits, probes, ["seed"], scratch))
+    pairs = shared.groupBy("key", "item", "n_words", "credit")
     reachable = ((n_covered + F.col("credit")) / F.col("n_words")).alias("reachable")
     return pairs.agg(reachable).where(F.col("reachable") >= min_coverage).select("key", "item")
 

@@ -11,6 +11,8 @@ from kerbstone.storage.scratch import Scratch
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# Exactly as it reads back from Parquet, so that a join needs no cast and can reuse a partitioning by the key.
+KEY_TYPE = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
 
 # Once a step's result is written, nothing reads its shuffle files again.
 _FREE_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -39,8 +41,7 @@ def count_words(spaced: Column) -> Column:
 
 def document_key() -> Column:
     """A never-null `key` to join a verdict back to its rows, even where ids are null or shared. It sorts by id."""
-    doc_id, text_hash = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), doc_id, text_hash).alias("key")
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.documents import document_key, keyed_rows, text_or_empty, workspace
+from kerbstone.llm.documents import KEY_TYPE, document_key, keyed_rows, text_or_empty, workspace
 from kerbstone.llm.probminhash import band_keys, signatures, similarity, similarity_bounds, weighted_shingles
 from kerbstone.llm.skew import look_up, with_total_before
 from kerbstone.llm.words import as_lists, in_chunks, offsets_of
@@ -72,7 +72,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class: the one with the smallest id."""
     keepers = find_near_duplicates(docs, likeness).where("kept").select("key")
-    return keyed_rows(docs).dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
+    return keyed_rows(docs).join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -88,8 +88,7 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     n_bytes = F.octet_length("text").cast("bigint") + NODE_BYTES
     measured = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "n_bytes": n_bytes})
-    key_type = texts.schema["key"].dataType.simpleString()
-    return measured.mapInArrow(sign, f"key {key_type}, digest binary, n_bytes bigint, buckets array<bigint>")
+    return measured.mapInArrow(sign, f"key {KEY_TYPE}, digest binary, n_bytes bigint, buckets array<bigint>")
 
 
 def _with_label(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -107,9 +106,9 @@ class _Linker:
         shared = scratch.keep(buckets.where(F.col("n_nodes") > 1))
         self._members = scratch.keep(look_up(entries, shared, ["bucket"], "n_nodes").dropna(subset="leader"))
 
-        families = connected_components(self._members.select("node", "leader").toDF("source", "target"))
+        families = connected_components(self._members.select("node", "leader").toDF("source", "target"), scratch)
         suspects = nodes.join(families.toDF("node", "family"), "node").withColumnRenamed("first", "key")
-        spelt = texts.dropDuplicates(["key"]).join(suspects, "key")
+        spelt = texts.join(suspects, "key").dropDuplicates(["key"])
         self._suspects = scratch.keep(spelt.select("node", "family", "n_bytes", "buckets", "text"))
 
     def components(self) -> DataFrame:
@@ -117,14 +116,14 @@ class _Linker:
         placed = self._in_blocks(self._suspects.withColumn("label", F.col("node")))
         members = self._members.join(placed, "node")
         links = self._links(members.withColumn("probes", F.col("node") == F.col("leader")), placed)
-        components = self._scratch.keep(connected_components(links))
+        components = self._scratch.keep(connected_components(links, self._scratch))
 
         unsettled, n_unsettled = self._scratch.keep_counted(self._unsettled(members.drop("label"), components))
         if not n_unsettled:
             return components
         placed = self._in_blocks(self._suspects.join(unsettled.select("node", "label").distinct(), "node"))
         further = self._links(unsettled.drop("label").join(placed, "node"), placed)
-        return connected_components(further.unionByName(components.toDF("source", "target")))
+        return connected_components(further.unionByName(components.toDF("source", "target")), self._scratch)
 
     def _in_blocks(self, nodes: DataFrame) -> DataFrame:
         """Each `node` with its `label` and a `block`. In a family, the nodes that head a class lie together."""
