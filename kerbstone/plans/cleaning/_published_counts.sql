@@ -1,3 +1,2 @@
-count(*) AS n_rows, coalesce(sum(n_empty), 0)::BIGINT AS n_empty
-FROM (SELECT len([field FOR field IN list_value(*COLUMNS(*)) IF coalesce(field, '') = '']) AS n_empty
-      FROM (SELECT COLUMNS(*)::VARCHAR FROM (@$1)))
+count(*) AS n_rows, coalesce(sum(list_sum(is_empty)), 0)::BIGINT AS n_empty
+FROM (SELECT list_value(*COLUMNS(*)) AS is_empty FROM (SELECT (coalesce(COLUMNS(*)::VARCHAR, '') = '')::INT FROM (@$1)))
