@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import total
-from kerbstone.llm.documents import count_words, document_key, keyed_rows, single_spaced, text_or_empty, workspace
+from kerbstone.llm.documents import (
+    KEY_TYPE,
+    count_words,
+    document_key,
+    keyed_rows,
+    single_spaced,
+    text_or_empty,
+    workspace,
+)
 from kerbstone.llm.skew import look_up, with_total_before
 from kerbstone.operators.joins import attach
 from kerbstone.operators.numbering import number_rows
@@ -128,4 +136,4 @@ def _with_finish_times(rows: DataFrame, sources: DataFrame, max_epochs: int, see
 
 
 def _identity(source: str) -> Column:
-    return F.struct("key", F.col(source).cast("string").alias("source")).alias("identity")
+    return F.struct("key", source).cast(f"struct<key: {KEY_TYPE}, source: string>").alias("identity")
