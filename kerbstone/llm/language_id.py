@@ -6,15 +6,16 @@ the model keeps the commonest entries of each language, so its size does not dep
 """
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.documents import text_or_empty, workspace
-from kerbstone.llm.words import NOT_LETTERS, fold_words, in_chunks, offsets_of, owners_of, ranges
+from kerbstone.llm.words import NOT_LETTERS, fold_words, in_chunks, ranges, run_offsets
 from kerbstone.storage.scratch import Scratch, materialise
 
 UNDETERMINED = "und"
@@ -27,8 +28,8 @@ MIN_SCORE = 0.5
 _WORD_ORDER = 0
 # What a language lacks counts as so many times rarer than the rarest entry of its order.
 _UNSEEN_RARITY = 10.0
-# Equally frequent entries fall into this many lots, so that a cut-off can pass between them.
-_TIE_LOTS = 64
+# Counts are graded on a logarithmic scale, so a language has at most a few thousand grades.
+_GRADES_PER_DOUBLING = 32
 # Spark finds a character by scanning from the start, so n-grams are taken from pieces of a bounded length.
 _PIECE = ".{1,256}"
 
@@ -57,7 +58,7 @@ def predicted_language(model: DataFrame) -> Column:
     mixed text or an unknown script scores low. A tie goes to the first language by code point. A null text, a
     text without a letter and any text under an empty model are 'und', with score 0.
     """
-    entries = model.sparkSession.sparkContext.broadcast(model.toArrow())
+    entries = model.sparkSession.sparkContext.broadcast(_by_feature(model.toArrow()))
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -101,33 +102,47 @@ def _count_ngrams(words: DataFrame, longest: int) -> DataFrame:
 def _commonest(counts: DataFrame, max_entries: int, scratch: Scratch) -> DataFrame:
     """The commonest features of each language and order, with their log frequency among all of that kind.
 
-    Cut-offs come from a histogram of the counts, so no vocabulary is sorted or gathered. Every admitted lot holds
-    an entry, which bounds their broadcast by `max_entries`.
+    Cut-offs come from a histogram of graded counts, so no vocabulary is sorted or gathered. A fraction from each
+    feature's hash is added to its count, which lets a cut-off pass between equally frequent ones.
     """
-    ranked = counts.withColumn("lot", F.pmod(F.xxhash64("feature"), F.lit(_TIE_LOTS)))
-    lots = scratch.keep(ranked.groupBy("lang", "order", "n", "lot").count())
-    quota = max_entries // max(lots.select("lang", "order").distinct().count(), 1)
-    kind = Window.partitionBy("lang", "order")
-    so_far, total = F.sum("count").over(kind.orderBy(F.desc("n"), "lot")), F.sum(F.expr("n * count")).over(kind)
-    admitted = lots.withColumns({"so_far": so_far, "total": total}).where(F.col("so_far") <= quota)
-    entries = ranked.join(F.broadcast(admitted), ["lang", "order", "n", "lot"])
+    fraction = F.pmod(F.xxhash64("feature"), F.lit(1024)) / 1024
+    graded = counts.withColumn("grade", F.floor(F.log2(F.col("n") + fraction) * _GRADES_PER_DOUBLING))
+    histogram = graded.groupBy("lang", "order", "grade").agg(F.count("*").alias("size"), F.sum("n").alias("n"))
+    grades = F.sort_array(F.collect_list(F.struct("grade", "size")), asc=False).alias("grades")
+    kinds, n_kinds = scratch.keep_counted(histogram.groupBy("lang", "order").agg(F.sum("n").alias("total"), grades))
+
+    def admit(so_far: Column, next_lower: Column) -> Column:
+        size = so_far["size"] + next_lower["size"]
+        lowest = F.when(size * n_kinds <= max_entries, next_lower["grade"]).otherwise(so_far["grade"])
+        return F.struct(lowest.alias("grade"), size.alias("size"))
+
+    nothing = F.struct(F.lit(None), F.lit(0)).cast("struct<grade: bigint, size: bigint>")
+    cut_offs = kinds.select("lang", "order", "total", F.aggregate("grades", nothing, admit)["grade"].alias("lowest"))
+    entries = graded.join(scratch.keep(cut_offs), ["lang", "order"]).where(F.col("grade") >= F.col("lowest"))
     return entries.select("lang", "order", "feature", F.log(F.col("n") / F.col("total")).alias("log_frequency"))
 
 
+def _by_feature(model: pa.Table) -> pa.Table:
+    """The entries in order of feature, each with its `gain`: its log frequency above that of something unseen."""
+    rarest = model.group_by("order").aggregate([("log_frequency", "min")])
+    entries = model.join(rarest, "order").sort_by([("order", "ascending"), ("feature", "ascending")])
+    gains = entries["log_frequency"].to_numpy() - entries["log_frequency_min"].to_numpy() + np.log(_UNSEEN_RARITY)
+    return entries.select(["lang", "order", "feature"]).append_column("gain", pa.array(gains)).combine_chunks()
+
+
 class _Scorer:
-    """A model inside a task. An entry's gain is its log frequency above that of something unseen."""
+    """A model inside a task. Feature i has the entries from `_offsets[i]` up to `_offsets[i + 1]`."""
 
     def __init__(self, entries: pa.Table):
-        frame = entries.to_pandas().sort_values(["order", "feature"])
-        self._languages, self._entry_languages = np.unique(frame["lang"].to_numpy(), return_inverse=True)
-        rarest = frame.groupby("order")["log_frequency"].transform("min")
-        self._gains = (frame["log_frequency"] - rarest).to_numpy() + np.log(_UNSEEN_RARITY)
-        features = frame.groupby(["order", "feature"], sort=False).size()
-        self._offsets = offsets_of(features.to_numpy())
-        self._longest = max(frame["order"], default=0)
-        self._words, self._ngrams = {}, {}
-        for number, (order, feature) in enumerate(features.index):
-            (self._words if order == _WORD_ORDER else self._ngrams)[feature] = number
+        languages = pc.unique(entries["lang"]).sort()
+        self._languages = languages.to_numpy(zero_copy_only=False)
+        self._entry_languages = pc.index_in(entries["lang"], languages).to_numpy()
+        self._gains, orders, features = (entries[name].to_numpy() for name in ("gain", "order", "feature"))
+        self._longest = int(orders.max(initial=0))
+        self._offsets = np.union1d(run_offsets(orders), run_offsets(features))
+        features, n_words = features[self._offsets[:-1]], np.sum(orders[self._offsets[:-1]] == _WORD_ORDER)
+        self._words = dict(zip(features[:n_words], range(n_words), strict=True))
+        self._ngrams = dict(zip(features[n_words:], range(n_words, len(features)), strict=True))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -145,20 +160,22 @@ class _Scorer:
         return self._languages[best], np.add.reduceat(beliefs[best[words.owners], words.codes], starts) / words.counts
 
     def _word_gains(self, vocabulary: pa.Array) -> np.ndarray:
-        """Per language and word, the mean gain of the features that stand for the word."""
-        found = [self._features(word) for word in vocabulary.to_numpy(zero_copy_only=False)]
-        n_found = np.fromiter(map(len, found), np.int64, len(found))
-        features = np.fromiter((number for numbers in found for number in numbers), np.int64)
+        """Per language and word, the word's own gain or, if no language knows it, the mean gain of its n-grams."""
+        words = vocabulary.to_numpy(zero_copy_only=False)
+        as_word = np.fromiter(map(self._words.get, words, repeat(-1)), np.int64, len(words))
+        known, unseen = np.flatnonzero(as_word >= 0), np.flatnonzero(as_word < 0)
+        ngrams, n_found = list(map(self._known_ngrams, words[unseen])), np.ones(len(words), np.int64)
+        n_found[unseen] = list(map(len, ngrams))
+        features = np.concatenate([as_word[known], np.fromiter(chain.from_iterable(ngrams), np.int64)])
+        owners = np.concatenate([known, np.repeat(unseen, n_found[unseen])])
+
         n_entries = self._offsets[features + 1] - self._offsets[features]
-        entries, words = ranges(self._offsets[features], n_entries), np.repeat(owners_of(n_found), n_entries)
-        gains = np.zeros((len(self._languages), len(found)))
-        np.add.at(gains, (self._entry_languages[entries], words), self._gains[entries])
+        entries, gains = ranges(self._offsets[features], n_entries), np.zeros((len(self._languages), len(words)))
+        np.add.at(gains, (self._entry_languages[entries], np.repeat(owners, n_entries)), self._gains[entries])
         return gains / np.maximum(n_found, 1)
 
-    def _features(self, word: str) -> list[int]:
-        """The word itself if it is known, or else its known n-grams of the greatest length that has any."""
-        if (number := self._words.get(word)) is not None:
-            return [number]
+    def _known_ngrams(self, word: str) -> list[int]:
+        """The word's known n-grams of the greatest length that has any."""
         padded = f" {word} "
         for length in range(self._longest, 0, -1):
             ngrams = [padded[start : start + length] for start in range(len(padded) - length + 1)]
