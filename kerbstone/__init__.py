@@ -1,3 +1,3 @@
 """Kerbstone cleans, integrates and warehouses registers of premises, terraces and licences on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
