@@ -23,6 +23,7 @@ from kerbstone.llm.skew import look_up, with_total_before
 from kerbstone.llm.words import as_lists, in_chunks, offsets_of
 from kerbstone.operators.components import connected_components
 from kerbstone.operators.joins import attach, null_safe_join
+from kerbstone.operators.snapshots import stack
 from kerbstone.storage.scratch import Scratch, materialise
 
 BLOCK_BYTES = 2 << 20
@@ -33,7 +34,7 @@ _ROUNDING = 1e-9
 
 
 class Likeness(NamedTuple):
-    """When texts are near duplicates. The default bands miss one pair in 300 at 0.8, and 1 in 8 million at 0.9."""
+    """When texts are near duplicates. The default bands miss one pair in 600 at 0.8, and 1 in 8 million at 0.9."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -148,14 +149,12 @@ class _Linker:
 
     def _links(self, members: DataFrame, placed: DataFrame) -> DataFrame:
         """Let each member that `probes` meet its whole bucket. A text travels once to each tile that needs it."""
-        cells = members.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes"))
-        probing = members.where("probes").groupBy("bucket", F.col("block").alias("from_block"))
-        met = null_safe_join(cells, probing.agg(F.collect_list("node").alias("probes")), ["bucket"])
-        seats = met.select(
-            F.least("block", "from_block").alias("low"),
-            F.greatest("block", "from_block").alias("high"),
-            F.explode(F.array_union("nodes", "probes")).alias("node"),
-        )
+        probes = members.where("probes").select("bucket", "node", F.col("block").alias("from_block"))
+        cells = members.select("bucket", "block").distinct(), probes.select("bucket", "from_block").distinct()
+        meetings = self._scratch.keep(null_safe_join(*cells, ["bucket"]))
+        met = members.join(meetings, ["bucket", "block"]), probes.join(meetings, ["bucket", "from_block"])
+        tile = F.least("block", "from_block").alias("low"), F.greatest("block", "from_block").alias("high")
+        seats = stack(rows.select(*tile, "node") for rows in met)
         guests = self._suspects.select("node", "buckets", "text").join(placed.drop("block"), "node")
         tiles = seats.distinct().join(guests, "node").groupBy("low", "high")
         likeness = self._likeness
