@@ -1,7 +1,6 @@
 """The recurring run: keep the star schema in step with a folder whose files arrive late or are withdrawn."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,12 @@ from kerbstone.warehouse.model import DIMENSIONS, LIVE_FACT_TABLE, PREMISES, TER
 from kerbstone.warehouse.store import Warehouse
 
 # The two lines that a fact comes from.
-ORIGIN = ("terrace_file", "terrace_line_no", "licence_file", "licence_line_no")
+ORIGIN = {
+    "terrace_file": "terrace_row_no.file",
+    "terrace_line_no": "terrace_row_no.line_no",
+    "licence_file": "licence_row_no.file",
+    "licence_line_no": "licence_row_no.line_no",
+}
 
 _FAMILIES = {"terrace": TERRACES, "licence": LICENCES}
 # Facts refer to these dimensions by an id that members can share, so they also carry a hash of their own member.
@@ -48,12 +52,15 @@ def synchronise(landing: Landing, target: Target, multiline: bool = False) -> Da
         raise ConfigurationError("A stream feeds this warehouse, and its facts would lose their members")
     spark, warehouse = target.spark, Warehouse(target)
     loaders = {side: FamilyLoader(landing, _FAMILIES[side].with_line_breaks(multiline), target) for side in _FAMILIES}
-    for_each(spark, FamilyLoader.require_files_for_stored_rows, loaders.values())
+    if warehouse.fact_table.version().n_rows:
+        for_each(spark, landing.require_files, (family.prefix for family in _FAMILIES.values()))
+    else:
+        for_each(spark, FamilyLoader.require_files_for_stored_rows, loaders.values())
     raw_terraces, raw_licences = for_each(spark, lambda loader: loader.load_new(withdraw=True), loaders.values())
 
     if any(_reflected(warehouse, side) != loader.progress() for side, loader in loaders.items()):
-        quarantines = partial(quarantine_terraces, raw_terraces), partial(quarantine_licences, raw_licences)
-        for_each(spark, lambda quarantine: quarantine(target), quarantines)
+        quarantine_terraces(raw_terraces, target)
+        quarantine_licences(raw_licences, target)
         _remake_facts(warehouse, loaders, (raw_terraces, raw_licences))
     pruned, receipt = target.folder("pruned"), f"{warehouse.fact_table.version().number}.done"
     if not pruned.has(receipt):
@@ -74,7 +81,7 @@ def _remake_facts(warehouse: Warehouse, loaders: Mapping[str, FamilyLoader], reg
     # A late file has high row numbers, but among duplicates it is the file's name that decides.
     place = F.struct(F.col("source_file").alias("file"), line_number())
     registers, staying = [rows.withColumn("row_no", place) for rows in registers], None
-    further = [F.col(name.replace("_", "_row_no.", 1)).alias(name) for name in ORIGIN]
+    further = [F.col(field).alias(name) for name, field in ORIGIN.items()]
     further += [F.xxhash64(*dimension.attributes).alias(name) for dimension, name in _MEMBER_HASHES.items()]
     marks = {f"{side} {name}": n for side, loader in loaders.items() for name, n in loader.progress().items()}
 
