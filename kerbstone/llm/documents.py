@@ -40,7 +40,7 @@ def count_words(spaced: Column) -> Column:
 
 
 def document_key() -> Column:
-    """A never-null `key` to join a verdict back to its rows, even where ids are null or shared. It sorts by id."""
+    """A never-null `key` to join an answer back to its rows, even where ids are null or shared. It sorts by id."""
     return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 

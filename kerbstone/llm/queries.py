@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.errors import ConfigurationError
 from kerbstone.llm.decontamination import find_leaks, flag_contaminated
-from kerbstone.llm.documents import words_of
+from kerbstone.llm.documents import count_words, single_spaced
 from kerbstone.llm.exact_dedup import find_exact_duplicates
 from kerbstone.llm.language_id import predicted_language, train_language_model
 from kerbstone.llm.licence_scan import scan_licences
@@ -62,12 +62,12 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Count the words that every document loses to earlier ones, and digest those that it keeps."""
-    cut = remove_repeated_passages(_documents(spark, source)).withColumn("kept", words_of(F.col("text")))
+    cut = remove_repeated_passages(_documents(spark, source)).withColumn("kept", single_spaced(F.col("text")))
     return cut.select(
         "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        (count_words(F.col("kept")) + F.col("n_removed")).alias("n_words"),
         "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 

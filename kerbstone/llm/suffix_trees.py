@@ -11,10 +11,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import total
+from kerbstone.llm.documents import KEY_TYPE
 from kerbstone.llm.words import owners_of, run_offsets, split_words
 from kerbstone.operators.joins import attach, broadcast_if_small
 from kerbstone.operators.snapshots import stack
@@ -24,7 +26,8 @@ SUFFIXES_PER_GROUP = 100_000
 # No partition holds more than a group's size over this, so hashing them to groups fills those about evenly.
 PARTITIONS_PER_GROUP = 4
 
-_BYTES_PER_ROW = 64
+_SAMPLES_PER_PARTITION = 200
+_ROW_BYTES = 32
 
 
 def repeated_suffixes(
@@ -47,35 +50,52 @@ def repeated_suffixes(
 
     n_suffixes = entered.agg(total(F.col("last_start") - F.col("start") + 1)).first()[0]
     partition_size = max(suffixes_per_group // PARTITIONS_PER_GROUP, 1)
-    partitioned, crowded = partition_by_prefix(_suffixes(entered, depth), depth, partition_size, scratch)
-    group = F.pmod(F.xxhash64("prefix"), F.lit(max(math.ceil(n_suffixes / suffixes_per_group), 1)))
-    groups = partitioned.select(group.alias("group"), "key", "start", "suffix").groupBy("group")
-    later = groups.applyInArrow(_later_leaves, entered.select("key", "start").schema)
-    later = later.unionByName(crowded.where(F.col("key.doc_id") > F.col("first_id")).select("key", "start"))
-    return later.select("key", F.array("start").alias("starts")).unionByName(
-        copies.select("key", F.sequence("start", "last_start").alias("starts"))
+    suffixes = partition_by_prefix(entered, depth, partition_size, scratch)
+    # A prefix that is crowded at the full depth cannot be lengthened, so its leaves are scattered over all groups.
+    place = F.coalesce("prefix", F.xxhash64("key", "start"))
+    group = F.pmod(place, F.lit(max(math.ceil(n_suffixes / suffixes_per_group), 1))).alias("group")
+    groups = suffixes.select(group, "key", "start", "suffix", F.isnull("prefix").alias("is_scattered")).groupBy("group")
+    leaves = groups.applyInArrow(_judge_leaves, f"key {KEY_TYPE}, start int, open_node string")
+    leaves = scratch.keep(leaves.groupBy("key", "open_node").agg(F.collect_list("start").alias("starts")))
+
+    undecided = leaves.where(F.isnotnull("open_node"))
+    nodes = undecided.groupBy("open_node").agg(F.min("key.doc_id").alias("first_id"))
+    repeats = (
+        leaves.where(F.isnull("open_node")),
+        attach(undecided, nodes, ["open_node"]).where(F.col("key.doc_id") > F.col("first_id")),
+        copies.withColumn("starts", F.sequence("start", "last_start")),
     )
+    return stack(found.select("key", "starts") for found in repeats)
 
 
-def partition_by_prefix(
-    suffixes: DataFrame, depth: int, max_size: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Give each suffix the shortest `prefix` of 1, 2, 4, ... words that at most `max_size` suffixes have.
+def partition_by_prefix(passages: DataFrame, depth: int, max_size: int, scratch: Scratch) -> DataFrame:
+    """Each `suffix`, cut to `depth` words, with the hash of its shortest `prefix` that is not crowded, if it has one.
 
-    Returns those suffixes, and the ones that are too many even at the full depth. The prefix of the latter is a deep
-    node already, so they come with its smallest document id as `first_id` and need never be brought together.
+    Prefixes have 1, 2, 4, ... words, and are crowded if more than about `max_size` suffixes share them. Their sizes
+    are estimated from a sample, as for a range partitioning. They decide only where a suffix goes.
     """
-    settled = []
-    for length in (min(1 << step, depth) for step in range((depth - 1).bit_length() + 1)):
-        suffixes = suffixes.drop("first_id").withColumn("prefix", F.substring_index("suffix", " ", length))
-        sizes = suffixes.groupBy("prefix").agg(F.count("*").alias("size"), F.min("key.doc_id").alias("first_id"))
-        crowded, n_crowded = scratch.keep_counted(sizes.where(F.col("size") > max_size).drop("size"))
-        if not n_crowded:
-            return stack([*settled, suffixes]), suffixes.join(crowded, "prefix").limit(0)
-        crowded = broadcast_if_small(crowded, crowded.agg(F.sum(F.octet_length("prefix") + _BYTES_PER_ROW)).first()[0])
-        settled.append(suffixes.join(crowded, "prefix", "left_anti"))
-        suffixes = scratch.keep(suffixes.join(crowded, "prefix"))
-    return stack(settled), suffixes
+    lengths = [min(1 << step, depth) for step in range((depth - 1).bit_length() + 1)]
+    words = F.split("words", " ")
+    hashed = passages.withColumns({"words": words, "hashes": F.transform(words, lambda word: F.xxhash64(word))})
+    starts = F.posexplode(F.sequence("start", "last_start")).alias("shift", "start")
+    suffixes = hashed.select("key", "words", "hashes", starts).select(
+        "key",
+        "start",
+        F.array_join(F.slice("words", F.col("shift") + 1, depth), " ").alias("suffix"),
+        F.array(*(F.xxhash64(F.slice("hashes", F.col("shift") + 1, length)) for length in lengths)).alias("prefixes"),
+    )
+
+    stride = max(max_size // _SAMPLES_PER_PARTITION, 1)
+    sampled = suffixes.where(F.xxhash64("key", "start") % stride == 0).select(F.explode("prefixes").alias("prefix"))
+    sizes = sampled.groupBy("prefix").count()
+    crowded, n_crowded = scratch.keep_counted(sizes.where(F.col("count") * stride > max_size).drop("count"))
+
+    marked = suffixes
+    for level in range(len(lengths)):
+        of_level = broadcast_if_small(crowded.select(F.col("prefix").alias(f"full_{level}")), n_crowded * _ROW_BYTES)
+        marked = marked.join(of_level, F.col("prefixes")[level] == F.col(f"full_{level}"), "left")
+    free = (F.when(F.isnull(f"full_{level}"), F.col("prefixes")[level]) for level in range(len(lengths)))
+    return marked.select("key", "start", "suffix", F.coalesce(*free).alias("prefix"))
 
 
 def deep_nodes(paths: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,15 +117,12 @@ def deep_nodes(paths: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.n
     return leaves, first_ids[nodes]
 
 
-def _suffixes(passages: DataFrame, depth: int) -> DataFrame:
-    """Every suffix of at least `depth` words, cut to that many."""
-    starts = F.posexplode(F.sequence("start", "last_start")).alias("shift", "start")
-    placed = passages.withColumn("words", F.split("words", " ")).select("key", "words", starts)
-    return placed.select("key", "start", F.array_join(F.slice("words", F.col("shift") + 1, depth), " ").alias("suffix"))
-
-
-def _later_leaves(group: pa.Table) -> pa.Table:
+def _judge_leaves(group: pa.Table) -> pa.Table:
+    """The leaves that repeat an earlier document, and with their `open_node` those that other groups may beat."""
     paths = split_words(group["suffix"].combine_chunks()).codes.reshape(len(group), -1)
     doc_ids = group["key"].combine_chunks().field("doc_id").to_numpy()
     leaves, first_ids = deep_nodes(paths, doc_ids)
-    return group.select(["key", "start"]).take(np.sort(leaves[doc_ids[leaves] > first_ids]))
+    is_repeat = np.zeros(len(group), bool)
+    is_repeat[leaves] = doc_ids[leaves] > first_ids
+    judged = group.select(["key", "start"]).append_column("open_node", pc.if_else(is_repeat, None, group["suffix"]))
+    return judged.filter(is_repeat | group["is_scattered"].to_numpy())
