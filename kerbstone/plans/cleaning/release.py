@@ -43,13 +43,13 @@ def publish_release(
 
 
 def release_datasets(source: str, snapshot: str, target: Target, scratch: Scratch) -> Iterator[DataFrame]:
-    """Quarantine the unreadable rows, and then make the datasets one by one, in the order of `DATASETS`."""
+    """Quarantine each unreadable row once, and then make the datasets one by one, in the order of `DATASETS`."""
     spark = target.spark
     raw_terraces = read_table(spark, source, "terraces", terraces.REQUIRED)
     raw_licences = read_table(spark, source, snapshot, licences.REQUIRED)
     raw_books = read_table(spark, source, "books", books.COLUMNS)
     quarantine_terraces(raw_terraces, target)
-    quarantine_licences(raw_licences, target, snapshot)
+    quarantine_licences(raw_licences.distinct(), target, snapshot)
     yield terraces.prepare(raw_terraces.select(*terraces.REQUIRED))
     yield licences.prepare(raw_licences.select(*licences.REQUIRED))
     yield books.prepare(raw_books.select("row_no", *books.COLUMNS), scratch)

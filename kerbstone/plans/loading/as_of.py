@@ -39,7 +39,7 @@ def load_facts_as_of_decision(
             spark,
             lambda: scratch.keep(_with_snapshot_month(licences.prepare(raw_licences), deliveries)),
             lambda: scratch.keep(listings.dropna(subset="id_local").select(*_MATCH, "id_terraza", *_MEASURES)),
-            lambda: quarantine_licences(raw_licences, output, snapshot),
+            lambda: quarantine_licences(raw_licences.distinct(), output, snapshot),
         )
         paired = tiled_join(decided, standing, _MATCH, plan_grids(decided, standing, _MATCH, scratch))
         facts = paired.unionByName(unmatched(decided, standing, _MATCH), allowMissingColumns=True)
