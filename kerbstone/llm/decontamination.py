@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.documents import KEY_TYPE, document_key, keyed_rows, text_or_empty, workspace
 from kerbstone.llm.string_tiling import greedy_tiles
 from kerbstone.llm.words import as_lists, fold_words, in_chunks
-from kerbstone.operators.joins import attach, matching
+from kerbstone.operators.joins import attach, broadcast_if_small, matching
 from kerbstone.operators.tiling import plan_grids, tiled_join
 from kerbstone.storage.scratch import Scratch, materialise
 
@@ -28,6 +28,7 @@ FILTER_BITS_PER_SEED = 1024
 # A seed that more items than this share is part of their template.
 TEMPLATE_ITEMS = 8
 
+_BYTES_PER_KEY = 128
 _TILE = pa.struct(dict.fromkeys(("item_start", "doc_start", "length"), pa.int32()))
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 
@@ -67,7 +68,8 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows that hold no item."""
-    return keyed_rows(docs).join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")
+    leaking = broadcast_if_small(leaks.select("key").distinct(), leaks.count() * _BYTES_PER_KEY)
+    return keyed_rows(docs).join(leaking, "key", "left_anti").select("row.*")
 
 
 def _items(benchmark: DataFrame, min_tile: int, scratch: Scratch) -> DataFrame:

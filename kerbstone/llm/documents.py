@@ -10,7 +10,6 @@ from kerbstone.session import session_settings
 from kerbstone.storage.scratch import Scratch
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
 # Exactly as it reads back from Parquet, so that a join needs no cast and can reuse a partitioning by the key.
 KEY_TYPE = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
 
@@ -23,11 +22,6 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space, unchanged."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def single_spaced(text: Column) -> Column:
     """The words joined by one space each. Only irregular gaps match the pattern, which makes this cheap."""
     return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
@@ -49,6 +43,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def per_document(answers: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the corpus, so that it takes the same spilling shuffle at every size."""
+    return answers.hint("merge")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Shared scratch space for an operator. A step's shuffle is freed when the step ends, its table with the block."""

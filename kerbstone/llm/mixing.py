@@ -17,6 +17,7 @@ from kerbstone.llm.documents import (
     count_words,
     document_key,
     keyed_rows,
+    per_document,
     single_spaced,
     text_or_empty,
     workspace,
@@ -55,7 +56,7 @@ class Mix(NamedTuple):
     def documents(self, docs: DataFrame) -> DataFrame:
         """The drawn rows of the planned table in training order. `epoch` and `mix_offset` replace any namesakes."""
         distinct = keyed_rows(docs).select(_identity("row.source"), "row").dropDuplicates(["identity"])
-        drawn = self.draws.select(_identity("source"), "epoch", "mix_offset").join(distinct, "identity")
+        drawn = self.draws.select(_identity("source"), "epoch", "mix_offset").join(per_document(distinct), "identity")
         row = F.col("row").withField("epoch", F.col("epoch")).withField("mix_offset", F.col("mix_offset"))
         return drawn.orderBy("mix_offset").select(row.alias("row")).select("row.*")
 

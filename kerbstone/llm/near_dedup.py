@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.documents import KEY_TYPE, document_key, keyed_rows, text_or_empty, workspace
+from kerbstone.llm.documents import KEY_TYPE, document_key, keyed_rows, per_document, text_or_empty, workspace
 from kerbstone.llm.probminhash import band_keys, signatures, similarity, similarity_bounds, weighted_shingles
 from kerbstone.llm.skew import look_up, with_total_before
 from kerbstone.llm.words import as_lists, in_chunks, offsets_of
@@ -73,7 +73,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class: the one with the smallest id."""
     keepers = find_near_duplicates(docs, likeness).where("kept").select("key")
-    return keyed_rows(docs).join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return keyed_rows(docs).join(per_document(keepers), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -109,7 +109,7 @@ class _Linker:
 
         families = connected_components(self._members.select("node", "leader").toDF("source", "target"), scratch)
         suspects = nodes.join(families.toDF("node", "family"), "node").withColumnRenamed("first", "key")
-        spelt = texts.join(suspects, "key").dropDuplicates(["key"])
+        spelt = texts.join(per_document(suspects), "key").dropDuplicates(["key"])
         self._suspects = scratch.keep(spelt.select("node", "family", "n_bytes", "buckets", "text"))
 
     def components(self) -> DataFrame:
