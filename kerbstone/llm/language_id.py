@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 MAX_WORDS = 200_000
 MAX_NGRAMS = 200_000
 LONGEST_NGRAM = 4
+# A longer word is always scored by its n-grams, which bounds the bytes of a model as well as its entries.
+LONGEST_WORD = 64
 MIN_SCORE = 0.5
 
 # The `order` of whole words in a model. An n-gram's order is its length.
@@ -47,7 +49,8 @@ def train_language_model(
         counted = texts.mapInArrow(_count_words, "lang string, feature string, n bigint")
         words = scratch.keep(counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
         ngrams = scratch.keep(_count_ngrams(words, longest_ngram))
-        common_words = _commonest(words.withColumn("order", F.lit(_WORD_ORDER)), max_words, scratch)
+        whole_words = words.where(F.length("feature") <= LONGEST_WORD).withColumn("order", F.lit(_WORD_ORDER))
+        common_words = _commonest(whole_words, max_words, scratch)
         return materialise(common_words.unionByName(_commonest(ngrams, max_ngrams, scratch)))
 
 
