@@ -64,7 +64,9 @@ class Delimited:
         # One wrongly encoded name should not cost a file all its other columns.
         text = F.coalesce(decoded(raw, self.encoding), F.make_valid_utf8(raw.cast("string")))
         header = F.lower(F.regexp_replace(text, _BYTE_ORDER_MARK, ""))
-        return lines.where(F.col("line_no") == 1).select("file_name", header.alias("header"))
+        # Asking for the record's number too spares Spark from joining the lines of all other records.
+        firsts = lines.where(F.col("record_no") == 0) if self.multiline else lines
+        return firsts.where(F.col("line_no") == 1).select("file_name", header.alias("header"))
 
     def parse(self, lines: DataFrame, declared: Mapping[str, str], scratch: Scratch | None = None) -> Parsed:
         """One row per data line, with the `declared` columns and then, as text, all others that any header names.
