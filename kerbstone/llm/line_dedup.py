@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.names import ColumnOrName, column
-from kerbstone.llm.documents import WHITE_SPACE, document_key, workspace
+from kerbstone.llm.documents import WHITE_SPACE, document_key, per_document, workspace
 from kerbstone.llm.skew import look_up
 from kerbstone.storage.scratch import Scratch, materialise
 
@@ -43,7 +43,7 @@ def strip_boilerplate(
         found = look_up(numbered.dropna(subset="digest"), boilerplate, ["site", "digest"], "n_with_line")
         per_page = found.dropna(subset="n_with_line").groupBy("page")
         removals = materialise(per_page.agg(F.collect_set("number").alias("removed")))
-    return _without_lines(pages.join(removals, "page", "left"), count_as)
+    return _without_lines(pages.join(per_document(removals), "page", "left"), count_as)
 
 
 def _digested_lines(pages: DataFrame) -> DataFrame:
