@@ -6,26 +6,27 @@ find the repeats. Hashes never decide that two passages are equal.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import total
-from kerbstone.llm.documents import WORD, document_key, text_or_empty, words_of, workspace
-from kerbstone.llm.suffix_trees import SUFFIXES_PER_GROUP, repeated_suffixes
-from kerbstone.llm.words import as_lists, in_chunks, run_offsets, scramble, split_words
+from kerbstone.llm.documents import KEY_TYPE, document_key, per_document, text_or_empty, workspace
+from kerbstone.llm.suffix_trees import SUFFIXES_PER_GROUP, maximal_repeats
+from kerbstone.llm.words import as_lists, in_chunks, run_offsets, scramble, split_words, word_starts
 from kerbstone.storage.scratch import Scratch, materialise
 
 MIN_WORDS = 13
 # A task of the sieve holds the hashes of about this much text at a time.
 BYTES_PER_BUCKET = 8 << 20
 
-# The tag of a window that its own chunk has already seen repeated.
-_REPEATED = 0
+# Many windows in one row. The `start` of a window that is known to repeat is stored as its complement, below 0.
+_DEALT = "bucket bigint, tags array<int>, doc_ids array<bigint>, starts array<int>"
+_RUNS = "doc_id bigint, runs array<struct<start: int, end: int, kin: int>>"
 
 
 def remove_repeated_passages(
@@ -45,85 +46,113 @@ def remove_repeated_passages(
     texts = docs.select(document_key(), text_or_empty().alias("text"))
     with workspace(docs.sparkSession) as scratch:
         passages = _suspect_passages(texts.where(~F.col("key.lacks_id")), min_words, bytes_per_bucket, scratch)
-        repeats = repeated_suffixes(passages, min_words, scratch, suffixes_per_group)
-        spans = materialise(_spans(repeats, ["key"], min_words, reach=min_words))
-    return _without_spans(texts.join(spans, "key", "left"))
+        repeats = materialise(maximal_repeats(passages, min_words, scratch, suffixes_per_group))
+
+    shortened = F.arrow_udf(_without_spans, "string")(F.when(F.isnotnull("spans"), F.col("text")), "spans")
+    spans = F.coalesce("spans", F.array())
+    return texts.join(per_document(repeats), "key", "left").select(
+        "key.doc_id",
+        F.coalesce(shortened, "text").alias("text"),
+        spans.alias("spans"),
+        F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
+    )
 
 
 def _suspect_passages(texts: DataFrame, length: int, bytes_per_bucket: int, scratch: Scratch) -> DataFrame:
-    """The maximal runs of windows that may repeat: the document's `key`, their `start` and their `words`."""
+    """The maximal runs of windows that may repeat. They hold every window that occurs twice, and few others."""
     texts = texts.withColumn("doc_id", F.col("key.doc_id"))
-    suspects = scratch.keep(_spans(_sieve(texts, length, bytes_per_bucket), ["doc_id"], length, reach=1))
-    spelt = texts.join(suspects, "doc_id").select("key", "spans", words_of(F.col("text")).alias("words"))
-    words = F.slice("words", F.col("start") + 1, F.col("end") - F.col("start"))
-    passages = spelt.select("key", "words", F.inline("spans")).select("key", "start", words.alias("words"))
-    # Rows that share an id get each other's suspects, which may lie beyond their end.
-    return scratch.keep(passages.where(F.size("words") >= length).withColumn("words", F.array_join("words", " ")))
-
-
-def _sieve(texts: DataFrame, length: int, bytes_per_bucket: int) -> DataFrame:
-    """Lists of `starts` per `doc_id` that include every window that occurs twice, and few others."""
     n_bytes = texts.agg(total(F.octet_length("text"))).first()[0]
     n_buckets = max(math.ceil(n_bytes / bytes_per_bucket), texts.sparkSession.sparkContext.defaultParallelism)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_tags_by_bucket(chunk, length, n_buckets) for chunk in in_chunks(batches))
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_tagged_windows(chunk, length, n_buckets) for chunk in in_chunks(batches))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_passages(chunk, length) for chunk in in_chunks(batches))
 
-    tagged = "bucket bigint, tags array<int>, doc_ids array<bigint>, starts array<int>"
-    buckets = texts.select("doc_id", "text").mapInArrow(deal, tagged).groupBy("bucket")
-    return buckets.applyInArrow(_shared_tags, "doc_id bigint, starts array<int>")
+    by_hash = texts.select("doc_id", "text").mapInArrow(tag, _DEALT).groupBy("bucket")
+    by_document = by_hash.applyInArrow(lambda bucket: _shared_windows(bucket, n_buckets), _DEALT).groupBy("bucket")
+    runs = scratch.keep(by_document.applyInArrow(lambda bucket: _runs(bucket, length), _RUNS))
+    suspects = texts.join(per_document(runs), "doc_id")
+    return scratch.keep(suspects.mapInArrow(cut, f"key {KEY_TYPE}, start int, kin int, text string"))
 
 
-def _tags_by_bucket(chunk: pa.RecordBatch, length: int, n_buckets: int) -> pa.RecordBatch:
+def _tagged_windows(chunk: pa.RecordBatch, length: int, n_buckets: int) -> pa.RecordBatch:
     """Deal a chunk's windows to buckets by one half of their hash, tagged with the other half.
 
     A window goes to its own bucket once per chunk. If the chunk has it more often, those occurrences need no
     witness and are scattered by document, so even a passage that is everywhere fills no bucket.
     """
     texts, starts, hashes = split_words(chunk["text"]).windows(length)
-    doc_ids = chunk["doc_id"].to_numpy()[texts]
-    _, firsts, kinds, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    firsts, repeated = np.sort(firsts), np.flatnonzero(counts[kinds] > 1)
-    sent = np.concatenate([firsts, repeated])
-    tags = np.concatenate([hashes[firsts].astype(np.int32), np.full(len(repeated), _REPEATED, np.int32)])
-    buckets = np.concatenate([hashes[firsts] >> np.uint64(32), scramble(doc_ids[repeated].view(np.uint64))]) % n_buckets
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    sent, buckets = sent[order], buckets[order].astype(np.int64)
-    offsets = run_offsets(buckets)
-    lists = {"tags": tags[order], "doc_ids": doc_ids[sent], "starts": starts[sent].astype(np.int32)}
-    return pa.record_batch({"bucket": buckets[offsets[:-1]]} | {name: as_lists(lists[name], offsets) for name in lists})
-
-
-def _shared_tags(bucket: pa.Table) -> pa.Table:
-    tags, doc_ids, starts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "doc_ids", "starts"))
-    order = np.argsort(tags)
-    counts = np.diff(run_offsets(tags[order]))
-    suspects = order[np.repeat(counts > 1, counts) | (tags[order] == _REPEATED)]
-    suspects = suspects[np.argsort(doc_ids[suspects])]
-    offsets = run_offsets(doc_ids[suspects])
-    return pa.table({"doc_id": doc_ids[suspects[offsets[:-1]]], "starts": as_lists(starts[suspects], offsets)})
-
-
-def _spans(windows: DataFrame, document: Sequence[str], length: int, reach: int) -> DataFrame:
-    """Merge each document's windows into `spans`, wherever one starts at most `reach` words after another."""
-    gathered = F.sort_array(F.flatten(F.collect_set("starts")))
-    starts = F.col("starts")
-    firsts = F.filter(starts, lambda start, i: F.coalesce(start - F.get(starts, i - 1) > reach, F.lit(True)))
-    lasts = F.filter(starts, lambda start, i: F.coalesce(F.get(starts, i + 1) - start > reach, F.lit(True)))
-    spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + length).alias("end")))
-    return windows.groupBy(*document).agg(gathered.alias("starts")).select(*document, spans.alias("spans"))
-
-
-def _without_spans(texts: DataFrame) -> DataFrame:
-    def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice("pieces", start + 1, end - start), "")
-
-    pieces = F.when(F.isnotnull("spans"), F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0))
-    kept = F.zip_with(F.array_prepend("spans.end", 0), F.array_append("spans.start", F.array_size("pieces")), between)
-    spans = F.coalesce("spans", F.array())
-    return texts.withColumn("pieces", pieces).select(
-        "key.doc_id",
-        F.coalesce(F.array_join(kept, ""), "text").alias("text"),
-        spans.alias("spans"),
-        F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
-    )
+    doc_ids, (witnesses, repeated) = chunk["doc_id"].to_numpy()[texts], _once_and_repeated(hashes)
+    sent = np.concatenate([witnesses, repeated])
+    places = np.concatenate([hashes[witnesses] >> np.uint64(32), scramble(doc_ids[repeated].view(np.uint64))])
+    return _deal(places, n_buckets, hashes[sent], doc_ids[sent], np.concatenate([starts[witnesses], ~starts[repeated]]))
+
+
+def _shared_windows(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    """The windows of a bucket that share their tag or are known to repeat, dealt anew by document."""
+    tags, doc_ids, starts = _undeal(bucket)
+    is_suspect = starts < 0
+    is_suspect[_once_and_repeated(tags)[1]] = True
+    tags, doc_ids, starts = tags[is_suspect], doc_ids[is_suspect], starts[is_suspect]
+    return pa.table(_deal(scramble(doc_ids.view(np.uint64)), n_buckets, tags, doc_ids, np.maximum(starts, ~starts)))
+
+
+def _runs(bucket: pa.Table, length: int) -> pa.Table:
+    """Each document's runs of consecutive windows. A run's smallest tag is its `kin`, which similar runs share."""
+    tags, doc_ids, starts = _undeal(bucket)
+    order = np.lexsort((starts, doc_ids))
+    tags, doc_ids, starts = tags[order], doc_ids[order], starts[order]
+    offsets = np.union1d(run_offsets(doc_ids), np.flatnonzero(np.diff(starts) > 1) + 1)
+    firsts, lasts = offsets[:-1], offsets[1:] - 1
+    fields = starts[firsts], starts[lasts] + length, np.minimum.reduceat(tags, firsts)
+    runs, of_documents = pa.StructArray.from_arrays(fields, ["start", "end", "kin"]), run_offsets(doc_ids[firsts])
+    return pa.table({"doc_id": doc_ids[firsts[of_documents[:-1]]], "runs": as_lists(runs, of_documents)})
+
+
+def _passages(chunk: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Cut out each text's runs. Rows that share an id get each other's too, which may reach beyond their end."""
+    passages = []
+    for row, (text, runs) in enumerate(zip(chunk["text"].cast(pa.binary()).to_pylist(), chunk["runs"], strict=True)):
+        places = word_starts(text)
+        for start, end, kin in zip(*(field.to_pylist() for field in runs.values.flatten()), strict=True):
+            if (end := min(end, len(places) - 1)) - start >= length:
+                passages.append((row, start, kin, text[places[start] : places[end]]))
+    layout = pa.struct({"row": pa.int32(), "start": pa.int32(), "kin": pa.int32(), "text": pa.string()})
+    found = pa.RecordBatch.from_struct_array(pa.array(passages, layout))
+    return found.set_column(0, "key", chunk["key"].take(found["row"]))
+
+
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def shorten(text: bytes, removed: pa.Array) -> bytes:
+        places = word_starts(text)
+        starts, ends = (places[field.to_numpy()] for field in removed.flatten())
+        return b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)], strict=True))
+
+    pairs = zip(texts.cast(pa.binary()), spans, strict=True)
+    return pa.array([shorten(text.as_py(), cut.values) if text.is_valid else None for text, cut in pairs], pa.string())
+
+
+def _once_and_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of one occurrence of every value, and of all occurrences of the values that repeat."""
+    order = np.argsort(values)
+    offsets = run_offsets(values[order])
+    counts = np.diff(offsets)
+    return np.sort(order[offsets[:-1]]), np.sort(order[np.repeat(counts > 1, counts)])
+
+
+def _deal(
+    places: np.ndarray, n_buckets: int, tags: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
+) -> pa.RecordBatch:
+    """One row per bucket. Windows keep their order in it, which lets their ids and starts compress."""
+    buckets = (places % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    offsets = run_offsets(buckets[order])
+    lists = (as_lists(values[order], offsets) for values in (tags.astype(np.int32), doc_ids, starts.astype(np.int32)))
+    names = ["bucket", "tags", "doc_ids", "starts"]
+    return pa.record_batch([pa.array(buckets[order[offsets[:-1]]], pa.int64()), *lists], names)
+
+
+def _undeal(bucket: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(lists).to_numpy() for lists in bucket.columns[1:]]

@@ -5,19 +5,23 @@ packed into groups (Mansour et al., "ERa", 2011). Each group grows its subtrees
 and Patel, "Practical suffix tree construction", 2004). An internal node as deep as the shortest wanted repeat
 stands for a repeat, and its leaves are the occurrences. The tree is not grown below that depth: a longer repeat
 shows as consecutive leaves of such nodes, which join up into the maximal one.
+
+Before the suffixes are dealt out, similar passages are brought together and each chunk of them grows a tree of its
+own. That combines the copies of a frequent passage, of which only the earliest needs to travel.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import total
 from kerbstone.llm.documents import KEY_TYPE
-from kerbstone.llm.words import owners_of, run_offsets, split_words
+from kerbstone.llm.words import as_lists, in_chunks, offsets_of, owners_of, ranges, run_offsets, split_words
 from kerbstone.operators.joins import attach, broadcast_if_small
 from kerbstone.operators.snapshots import stack
 from kerbstone.storage.scratch import Scratch
@@ -30,59 +34,54 @@ _SAMPLES_PER_PARTITION = 200
 _ROW_BYTES = 32
 
 
-def repeated_suffixes(
+def maximal_repeats(
     passages: DataFrame, depth: int, scratch: Scratch, suffixes_per_group: int = SUFFIXES_PER_GROUP
 ) -> DataFrame:
-    """Lists of `starts` per `key`: the suffixes whose first `depth` words also occur under a smaller document id.
+    """Per `key`, the `spans` of words that lie in a run of `depth` words that a smaller document id has too.
 
-    A passage has its document's `key`, its `start` there, and at least `depth` `words` joined by single spaces.
-    Equal passages would share all their leaves, so only those of the earliest document are entered.
+    A passage has its document's `key`, its `start` there, a `text` of at least `depth` words, and a number `kin`
+    that similar passages tend to share.
     """
-    earliest = passages.groupBy("words").agg(F.min("key.doc_id").alias("first_id"))
-    last_start = F.col("start") + F.size(F.split("words", " ")) - depth
-    is_entered = F.col("key.doc_id") == F.col("first_id")
-    passages = scratch.keep(
-        attach(passages, earliest, ["words"]).select(
-            "key", "start", last_start.alias("last_start"), F.when(is_entered, F.col("words")).alias("words")
-        )
-    )
-    entered, copies = passages.where(F.isnotnull("words")), passages.where(F.isnull("words"))
 
-    n_suffixes = entered.agg(total(F.col("last_start") - F.col("start") + 1)).first()[0]
-    partition_size = max(suffixes_per_group // PARTITIONS_PER_GROUP, 1)
-    suffixes = partition_by_prefix(entered, depth, partition_size, scratch)
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_judge_chunk(chunk, depth) for chunk in in_chunks(batches))
+
+    schema = f"key {KEY_TYPE}, start int, words string, open_shifts array<int>, starts array<int>, ends array<int>"
+    combined = scratch.keep(passages.orderBy("kin", "key").mapInArrow(combine, schema))
+    still_open = combined.where(F.isnotnull("words"))
+    n_suffixes = still_open.agg(total(F.size("open_shifts"))).first()[0]
+    suffixes = partition_by_prefix(still_open, depth, max(suffixes_per_group // PARTITIONS_PER_GROUP, 1), scratch)
+
     # A prefix that is crowded at the full depth cannot be lengthened, so its leaves are scattered over all groups.
     place = F.coalesce("prefix", F.xxhash64("key", "start"))
     group = F.pmod(place, F.lit(max(math.ceil(n_suffixes / suffixes_per_group), 1))).alias("group")
     groups = suffixes.select(group, "key", "start", "suffix", F.isnull("prefix").alias("is_scattered")).groupBy("group")
-    leaves = groups.applyInArrow(_judge_leaves, f"key {KEY_TYPE}, start int, open_node string")
+    leaves = groups.applyInArrow(lambda rows: _judge_group(rows, depth), f"key {KEY_TYPE}, start int, open_node string")
     leaves = scratch.keep(leaves.groupBy("key", "open_node").agg(F.collect_list("start").alias("starts")))
-
     undecided = leaves.where(F.isnotnull("open_node"))
     nodes = undecided.groupBy("open_node").agg(F.min("key.doc_id").alias("first_id"))
-    repeats = (
-        leaves.where(F.isnull("open_node")),
-        attach(undecided, nodes, ["open_node"]).where(F.col("key.doc_id") > F.col("first_id")),
-        copies.withColumn("starts", F.sequence("start", "last_start")),
-    )
-    return stack(found.select("key", "starts") for found in repeats)
+    beaten = attach(undecided, nodes, ["open_node"]).where(F.col("key.doc_id") > F.col("first_id"))
+
+    ends = F.transform("starts", lambda start: start + depth).alias("ends")
+    of_groups = [found.select("key", "starts", ends) for found in (leaves.where(F.isnull("open_node")), beaten)]
+    return _joined_up(stack([*of_groups, combined.where(F.size("starts") > 0).select("key", "starts", "ends")]))
 
 
 def partition_by_prefix(passages: DataFrame, depth: int, max_size: int, scratch: Scratch) -> DataFrame:
     """Each `suffix`, cut to `depth` words, with the hash of its shortest `prefix` that is not crowded, if it has one.
 
-    Prefixes have 1, 2, 4, ... words, and are crowded if more than about `max_size` suffixes share them. Their sizes
-    are estimated from a sample, as for a range partitioning. They decide only where a suffix goes.
+    Suffixes begin at the `open_shifts` of a passage's single-spaced `words`. Prefixes have 1, 2, 4, ... words, and are
+    crowded if more than about `max_size` suffixes share them. Their sizes are estimated from a sample, as for a range
+    partitioning. They decide only where a suffix goes.
     """
     lengths = [min(1 << step, depth) for step in range((depth - 1).bit_length() + 1)]
-    words = F.split("words", " ")
+    words, first = F.split("words", " "), F.col("shift") + 1
     hashed = passages.withColumns({"words": words, "hashes": F.transform(words, lambda word: F.xxhash64(word))})
-    starts = F.posexplode(F.sequence("start", "last_start")).alias("shift", "start")
-    suffixes = hashed.select("key", "words", "hashes", starts).select(
+    suffixes = hashed.select("key", "start", "words", "hashes", F.explode("open_shifts").alias("shift")).select(
         "key",
-        "start",
-        F.array_join(F.slice("words", F.col("shift") + 1, depth), " ").alias("suffix"),
-        F.array(*(F.xxhash64(F.slice("hashes", F.col("shift") + 1, length)) for length in lengths)).alias("prefixes"),
+        (F.col("start") + F.col("shift")).alias("start"),
+        F.array_join(F.slice("words", first, depth), " ").alias("suffix"),
+        F.array(*(F.xxhash64(F.slice("hashes", first, length)) for length in lengths)).alias("prefixes"),
     )
 
     stride = max(max_size // _SAMPLES_PER_PARTITION, 1)
@@ -98,31 +97,66 @@ def partition_by_prefix(passages: DataFrame, depth: int, max_size: int, scratch:
     return marked.select("key", "start", "suffix", F.coalesce(*free).alias("prefix"))
 
 
-def deep_nodes(paths: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Grow the tree of some suffixes, given as rows of word codes, level by level to their full length.
+def later_leaves(codes: np.ndarray, suffixes: np.ndarray, doc_ids: np.ndarray, depth: int) -> np.ndarray:
+    """Grow the tree of the `suffixes` that start at some positions of `codes`, level by level down to `depth`.
 
-    Returns the leaves under the deepest internal nodes, and for each the smallest document id under its node.
-    A branch is abandoned as soon as all its leaves lie in one document.
+    Says for each suffix whether it hangs under an internal node of that depth that also has a leaf with a smaller
+    document id. A branch is abandoned as soon as all its leaves lie in one document.
     """
-    n_words = int(paths.max()) + 1
-    leaves, nodes, first_ids = np.arange(len(paths)), np.zeros(len(paths), np.int64), doc_ids.min(keepdims=True)
-    for next_words in paths.T:
-        edges = nodes * n_words + next_words[leaves]
+    n_words = int(codes.max()) + 1
+    leaves, nodes, first_ids = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64), doc_ids.min(keepdims=True)
+    for level in range(depth):
+        edges = nodes * n_words + codes[suffixes[leaves] + level]
         order = np.argsort(edges, kind="stable")
         leaves, children = leaves[order], run_offsets(edges[order])
         first_ids, last_ids = (end.reduceat(doc_ids[leaves], children[:-1]) for end in (np.minimum, np.maximum))
         nodes = owners_of(np.diff(children))
         is_shared = (first_ids < last_ids)[nodes]
         leaves, nodes = leaves[is_shared], nodes[is_shared]
-    return leaves, first_ids[nodes]
-
-
-def _judge_leaves(group: pa.Table) -> pa.Table:
+    is_later = np.zeros(len(suffixes), bool)
+    is_later[leaves] = doc_ids[leaves] > first_ids[nodes]
+    return is_later
+
+
+def _judge_chunk(chunk: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+    """Per passage: where its repeats within the chunk start and end, and which of its suffixes are still open."""
+    words = split_words(chunk["text"])
+    n_suffixes, bounds = words.counts - depth + 1, np.arange(len(chunk) + 1)
+    passages, shifts = owners_of(n_suffixes), ranges(np.zeros_like(n_suffixes), n_suffixes).astype(np.int32)
+    doc_ids = chunk["key"].field("doc_id").to_numpy()[passages]
+    is_repeat = later_leaves(words.codes, words.offsets[passages] + shifts, doc_ids, depth)
+
+    runs, positions = run_offsets(passages * 2 + is_repeat), chunk["start"].to_numpy()[passages] + shifts
+    firsts, lasts = (ends[is_repeat[runs[:-1]]] for ends in (runs[:-1], runs[1:] - 1))
+    of_repeats, of_open = np.searchsorted(passages[firsts], bounds), np.searchsorted(passages[~is_repeat], bounds)
+    n_needed = words.counts * (np.diff(of_open) > 0)
+    needed = as_lists(words.vocabulary.take(words.codes[ranges(words.offsets[:-1], n_needed)]), offsets_of(n_needed))
+    columns = {
+        "words": pc.if_else(n_needed > 0, pc.binary_join(needed, " "), None),
+        "open_shifts": as_lists(shifts[~is_repeat], of_open),
+        "starts": as_lists(positions[firsts], of_repeats),
+        "ends": as_lists(positions[lasts] + depth, of_repeats),
+    }
+    return pa.record_batch({"key": chunk["key"], "start": chunk["start"], **columns})
+
+
+def _judge_group(group: pa.Table, depth: int) -> pa.Table:
     """The leaves that repeat an earlier document, and with their `open_node` those that other groups may beat."""
-    paths = split_words(group["suffix"].combine_chunks()).codes.reshape(len(group), -1)
+    codes = split_words(group["suffix"].combine_chunks()).codes
     doc_ids = group["key"].combine_chunks().field("doc_id").to_numpy()
-    leaves, first_ids = deep_nodes(paths, doc_ids)
-    is_repeat = np.zeros(len(group), bool)
-    is_repeat[leaves] = doc_ids[leaves] > first_ids
+    is_repeat = later_leaves(codes, np.arange(0, len(codes), depth), doc_ids, depth)
     judged = group.select(["key", "start"]).append_column("open_node", pc.if_else(is_repeat, None, group["suffix"]))
     return judged.filter(is_repeat | group["is_scattered"].to_numpy())
+
+
+def _joined_up(repeats: DataFrame) -> DataFrame:
+    """Merge each document's touching repeats. With both sorted, a gap is where a start exceeds the end before it."""
+
+    def is_gap(end: Column, next_start: Column) -> Column:
+        return F.coalesce(next_start > end, F.lit(True))
+
+    firsts = F.filter("starts", lambda start, i: is_gap(F.get("ends", i - 1), start))
+    lasts = F.filter("ends", lambda end, i: is_gap(end, F.get("starts", i + 1)))
+    spans = F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    gathered = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("starts", "ends"))
+    return repeats.groupBy("key").agg(*gathered).select("key", spans.alias("spans"))

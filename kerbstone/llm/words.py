@@ -76,6 +76,13 @@ def fold_words(texts: pa.Array, separator: str = NOT_LETTERS_OR_DIGITS) -> Words
     return Words(parts.vocabulary, codes, offsets_of(n_parts)[spellings.offsets])
 
 
+def word_starts(text: bytes) -> np.ndarray:
+    """The byte at which each word of `split_words` starts, followed by the length of the text."""
+    codes = np.frombuffer(text, np.uint8)
+    in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
+    return np.append(np.flatnonzero(np.diff(in_word, prepend=False))[::2], len(text))
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a never-null column `text` into chunks of about `CHUNK_BYTES`."""
     for batch in batches:

@@ -23,6 +23,8 @@ def spelt(found: words.Words) -> list[list[str]]:
 def test_words_are_those_of_a_plain_pattern_even_in_a_slice(texts):
     array = pa.array(["skipped text", *texts]).slice(1)
     assert spelt(words.split_words(array)) == list(map(plain_words, texts))
+    for text in map(str.encode, texts):
+        assert [text[start:end].rstrip() for start, end in pairwise(words.word_starts(text))] == text.split()
     assert spelt(words.fold_words(array)) == list(map(folded_words, texts))
 
 

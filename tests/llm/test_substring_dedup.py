@@ -6,7 +6,7 @@ from kerbstone.llm.substring_dedup import remove_repeated_passages
 from kerbstone.llm.suffix_trees import partition_by_prefix
 from kerbstone.storage.scratch import Scratch
 from tests.llm.corpus import documents, plain_words, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, overridden, rows_of
 
 
 def kept_words(rows: list[tuple], length: int) -> list[tuple]:
@@ -25,12 +25,15 @@ def kept_words(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("length", "n_kinds", "group_size"), [(13, 2, 100_000), (5, 4, 60), (1, 400, 8)])
-def test_removal_equals_brute_force_however_small_the_groups(spark, length, n_kinds, group_size):
+@pytest.mark.parametrize(
+    ("length", "n_kinds", "group_size", "rows_per_chunk"), [(13, 2, 100_000, 10_000), (5, 4, 60, 1), (1, 400, 8, 5)]
+)
+def test_removal_equals_brute_force_however_small_the_groups(spark, length, n_kinds, group_size, rows_per_chunk):
     everywhere = prose(0, 15)
     rows = [(number - 5, f"{prose(number, 40, n_kinds)} {everywhere} {number % 7}") for number in range(1, 40)]
     rows += [(50, None), (51, ""), (None, rows[0][1]), rows[3], (2, "ñ " * 40), (60, "ñ\t" * 500), (61, "x\xa0y " * 12)]
-    found = remove_repeated_passages(documents(spark, rows), length, group_size, bytes_per_bucket=500)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_chunk)}):
+        found = remove_repeated_passages(documents(spark, rows), length, group_size, bytes_per_bucket=500)
     kept = [(doc_id, plain_words(text), n_removed) for doc_id, text, _, n_removed in rows_of(found)]
     assert_same_rows(kept, kept_words(rows, length))
 
@@ -46,7 +49,7 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
 def test_prefixes_grow_only_where_they_are_crowded(spark):
     texts = ["rare a b c", "rare x y z", *(f"the a {n} c" for n in range(3)), "the b b c"]
     texts += [*(f"of the a {n}" for n in range(4)), *["a a a a"] * 4]
-    places = F.lit(0).alias("start"), F.lit(0).alias("last_start")
+    places = F.lit(0).alias("start"), F.lit([0]).alias("open_shifts")
     passages = documents(spark, enumerate(texts)).select(document_key(), F.col("text").alias("words"), *places)
     with Scratch(spark) as scratch:
         suffixes = partition_by_prefix(passages, 4, 3, scratch)
