@@ -1,7 +1,10 @@
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from kerbstone.llm import queries
+from kerbstone.llm.mixing import plan_mix, rotating_weights
+from kerbstone.llm.warc import read_records, write_archives
 from kerbstone.session import for_each
 from kerbstone.storage.scratch import materialise
 from tests.llm.corpus import CLASHING, assert_query_matches_sql, documents, plain_words
@@ -37,6 +40,22 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus):
     for_each(spark, check, LEADING_COLUMNS)
 
 
+def test_tasks_that_die_halfway_change_no_result(spark, odd_corpus, tmp_path):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("simulated loss of an executor")
+
+    def outcomes(docs, folder: str) -> list[list[tuple]]:
+        write_archives(docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html"), folder)
+        written = read_records(spark, folder).select("record_id", "payload_digest")
+        return [rows_of(written), rows_of(plan_mix(docs, rotating_weights([2, 1])).shares())]
+
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet").repartition(3, "doc_id")
+    shaky = docs.mapInArrow(die_on_the_first_attempt, docs.schema)
+    assert outcomes(shaky, str(tmp_path / "shaky")) == outcomes(docs, str(tmp_path / "steady"))
+
+
 def test_every_stage_takes_effect_and_hands_on_its_columns(spark, odd_corpus):
     sample = [row for row in records(odd_corpus, "documents") if row["lang"] == "en"]
     words = [word for text in dict.fromkeys(row["text"] for row in sample) for word in plain_words(text)]
