@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from kerbstone.functions.numbers import total
 from kerbstone.llm.documents import KEY_TYPE, document_key, per_document, text_or_empty, workspace
 from kerbstone.llm.suffix_trees import SUFFIXES_PER_GROUP, maximal_repeats
-from kerbstone.llm.words import as_lists, in_chunks, run_offsets, scramble, split_words, word_starts
+from kerbstone.llm.words import as_lists, in_chunks, offsets_of, run_offsets, scramble, split_words, word_starts
 from kerbstone.storage.scratch import Scratch, materialise
 
 MIN_WORDS = 13
 # A task of the sieve holds the hashes of about this much text at a time.
 BYTES_PER_BUCKET = 8 << 20
+# A chunk sends a bucket at most so many occurrences of one window. If it has more, the trees look at them.
+MAX_OWN_REPEATS = 64
 
-# Many windows in one row. The `start` of a window that is known to repeat is stored as its complement, below 0.
+# Many windows in one row. The `start` of a window that is a known suspect is stored as its complement, below 0.
 _DEALT = "bucket bigint, tags array<int>, doc_ids array<bigint>, starts array<int>"
 _RUNS = "doc_id bigint, runs array<struct<start: int, end: int, kin: int>>"
 
@@ -59,7 +61,7 @@ def remove_repeated_passages(
 
 
 def _suspect_passages(texts: DataFrame, length: int, bytes_per_bucket: int, scratch: Scratch) -> DataFrame:
-    """The maximal runs of windows that may repeat. They hold every window that occurs twice, and few others."""
+    """The maximal runs of windows that may repeat. They hold every window of two documents, and few others."""
     texts = texts.withColumn("doc_id", F.col("key.doc_id"))
     n_bytes = texts.agg(total(F.octet_length("text"))).first()[0]
     n_buckets = max(math.ceil(n_bytes / bytes_per_bucket), texts.sparkSession.sparkContext.defaultParallelism)
@@ -80,21 +82,26 @@ def _suspect_passages(texts: DataFrame, length: int, bytes_per_bucket: int, scra
 def _tagged_windows(chunk: pa.RecordBatch, length: int, n_buckets: int) -> pa.RecordBatch:
     """Deal a chunk's windows to buckets by one half of their hash, tagged with the other half.
 
-    A window goes to its own bucket once per chunk. If the chunk has it more often, those occurrences need no
-    witness and are scattered by document, so even a passage that is everywhere fills no bucket.
+    A window that several documents of the chunk have, or one has very often, is a suspect already. Its occurrences
+    are scattered by document and just one goes to its bucket, so even a passage that is everywhere fills none.
     """
     texts, starts, hashes = split_words(chunk["text"]).windows(length)
-    doc_ids, (witnesses, repeated) = chunk["doc_id"].to_numpy()[texts], _once_and_repeated(hashes)
-    sent = np.concatenate([witnesses, repeated])
-    places = np.concatenate([hashes[witnesses] >> np.uint64(32), scramble(doc_ids[repeated].view(np.uint64))])
-    return _deal(places, n_buckets, hashes[sent], doc_ids[sent], np.concatenate([starts[witnesses], ~starts[repeated]]))
+    doc_ids = chunk["doc_id"].to_numpy()[texts]
+    order, offsets, is_shared = _equal_windows(hashes, doc_ids)
+    is_suspect = is_shared | (np.diff(offsets) > MAX_OWN_REPEATS)
+    suspects, witnesses = order[np.repeat(is_suspect, np.diff(offsets))], order[offsets[:-1][is_suspect]]
+    sent = np.concatenate([np.arange(len(hashes)), witnesses])
+    places = hashes[sent] >> np.uint64(32)
+    places[suspects], starts[suspects] = scramble(doc_ids[suspects].view(np.uint64)), ~starts[suspects]
+    return _deal(places, n_buckets, hashes[sent], doc_ids[sent], starts[sent])
 
 
 def _shared_windows(bucket: pa.Table, n_buckets: int) -> pa.Table:
-    """The windows of a bucket that share their tag or are known to repeat, dealt anew by document."""
+    """The windows of a bucket whose tag is that of another document or of a known suspect, dealt anew by document."""
     tags, doc_ids, starts = _undeal(bucket)
-    is_suspect = starts < 0
-    is_suspect[_once_and_repeated(tags)[1]] = True
+    order, offsets, is_shared = _equal_windows(tags, doc_ids)
+    is_suspect = np.empty(len(tags), bool)
+    is_suspect[order] = np.repeat(is_shared | (np.minimum.reduceat(starts[order], offsets[:-1]) < 0), np.diff(offsets))
     tags, doc_ids, starts = tags[is_suspect], doc_ids[is_suspect], starts[is_suspect]
     return pa.table(_deal(scramble(doc_ids.view(np.uint64)), n_buckets, tags, doc_ids, np.maximum(starts, ~starts)))
 
@@ -134,12 +141,12 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([shorten(text.as_py(), cut.values) if text.is_valid else None for text, cut in pairs], pa.string())
 
 
-def _once_and_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of one occurrence of every value, and of all occurrences of the values that repeat."""
-    order = np.argsort(values)
-    offsets = run_offsets(values[order])
-    counts = np.diff(offsets)
-    return np.sort(order[offsets[:-1]]), np.sort(order[np.repeat(counts > 1, counts)])
+def _equal_windows(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts the hashes, where each run of equal ones starts in it, and whether a run spans documents."""
+    order = np.argsort(hashes)
+    offsets, doc_ids = run_offsets(hashes[order]), doc_ids[order]
+    n_changes = offsets_of(doc_ids[1:] != doc_ids[:-1])
+    return order, offsets, n_changes[offsets[1:] - 1] > n_changes[offsets[:-1]]
 
 
 def _deal(
