@@ -62,6 +62,7 @@ def predicted_language(model: DataFrame) -> Column:
     text without a letter and any text under an empty model are 'und', with score 0.
     """
     entries = model.sparkSession.sparkContext.broadcast(_by_feature(model.toArrow()))
+    pa.default_memory_pool().release_unused()
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -127,9 +128,9 @@ def _commonest(counts: DataFrame, max_entries: int, scratch: Scratch) -> DataFra
 
 def _by_feature(model: pa.Table) -> pa.Table:
     """The entries in order of feature, each with its `gain`: its log frequency above that of something unseen."""
-    rarest = model.group_by("order").aggregate([("log_frequency", "min")])
-    entries = model.join(rarest, "order").sort_by([("order", "ascending"), ("feature", "ascending")])
-    gains = entries["log_frequency"].to_numpy() - entries["log_frequency_min"].to_numpy() + np.log(_UNSEEN_RARITY)
+    entries = model.sort_by([("order", "ascending"), ("feature", "ascending")])
+    logs, of_orders = entries["log_frequency"].to_numpy(), run_offsets(entries["order"].to_numpy())
+    gains = logs - np.repeat(np.minimum.reduceat(logs, of_orders[:-1]), np.diff(of_orders)) + np.log(_UNSEEN_RARITY)
     return entries.select(["lang", "order", "feature"]).append_column("gain", pa.array(gains)).combine_chunks()
 
 
