@@ -1,15 +1,20 @@
 """Single WARC 1.1 records (ISO 28500) as bytes, and back."""
 
-import gzip
 import io
+import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
+from itertools import groupby
 from typing import BinaryIO, NamedTuple
 
 COMPRESSION_LEVEL = 4
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
+_GZIP_PADDING = re.compile(rb"\0*")
+_BYTES_PER_STEP = 8 << 10
+# So much of a member's end is held back until its checksum has been found right.
+_HELD_BYTES = 1 << 20
 _BLANK_LINES = (b"\r\n", b"\n")
 
 
@@ -31,13 +36,17 @@ def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
 def decode_records(archive: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive, inflated one at a time.
 
-    After a broken record, reading resumes at the next version line. Broken compression ends the archive.
+    After a broken record, reading resumes at the next version line, and after broken compression at the next gzip
+    member. So where each record is a member, damage costs only the records that it touches.
     """
-    stream = io.BytesIO(archive)
-    try:
-        yield from _records(gzip.GzipFile(fileobj=stream) if archive.startswith(_GZIP_MAGIC) else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield Record({}, error="broken compression")
+    if not archive.startswith(_GZIP_MAGIC):
+        yield from _records(io.BytesIO(archive))
+        return
+    for is_broken, pieces in groupby(_inflated(archive), lambda piece: piece is None):
+        if is_broken:
+            yield Record({}, error="broken compression")
+        else:
+            yield from _records(io.BufferedReader(_Joined(pieces)))
 
 
 def parse_fields(lines: bytes) -> dict[str, str]:
@@ -53,6 +62,49 @@ def parse_fields(lines: bytes) -> dict[str, str]:
     return fields
 
 
+def _inflated(archive: bytes) -> Iterator[bytearray | None]:
+    """The content of all gzip members in pieces of bounded size, with None for a member that is broken."""
+    start = 0
+    while 0 <= start < len(archive):
+        try:
+            end = yield from _member(archive, start)
+            start = _GZIP_PADDING.match(archive, end).end()
+        except (EOFError, zlib.error):
+            yield None
+            start = archive.find(_GZIP_MAGIC, start + 1)
+
+
+def _member(archive: bytes, position: int) -> Generator[bytearray, None, int]:
+    """Yield the content of the gzip member that starts at `position`, and return where it ends."""
+    inflater, content = zlib.decompressobj(_GZIP_FRAMING), bytearray()
+    while not inflater.eof:
+        if not (step := archive[position : position + _BYTES_PER_STEP]):
+            raise EOFError
+        content += inflater.decompress(step)
+        position += len(step)
+        if len(content) > 2 * _HELD_BYTES:
+            yield content[:-_HELD_BYTES]
+            del content[:-_HELD_BYTES]
+    yield content
+    return position - len(inflater.unused_data)
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes, read as one stream."""
+
+    def __init__(self, pieces: Iterator[bytearray]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        n_bytes = min(len(buffer), len(rest))
+        buffer[:n_bytes], self._rest = rest[:n_bytes], rest[n_bytes:]
+        return n_bytes
+
+
 def _records(stream: BinaryIO) -> Iterator[Record]:
     is_lost = False
     while line := stream.readline():

@@ -1,8 +1,11 @@
 """The addresses and the broken archives here are made up for the tests."""
 
 import gzip
+import random
 import zlib
 
+import pytest
+
 from kerbstone.llm.warc import assemble_captures, read_records, resolve_revisits, write_archives
 from kerbstone.llm.warc_records import decode_records, encode_record
 from tests.llm.corpus import documents
@@ -65,3 +68,28 @@ def test_broken_bytes_are_reported_and_reading_resumes():
     assert errors == ["bytes outside a record", "unusable Content-Length", None, "cut-off block"]
     assert [found.error for found in decode_records(sound + sound[:30])] == [None, "broken compression"]
     assert not list(decode_records(b""))
+
+
+def test_damage_to_any_byte_of_a_member_costs_no_other_record():
+    first, middle, last = (record("response", name) for name in "abc")
+    for place in range(1, len(middle)):
+        flipped = middle[:place] + bytes([middle[place] ^ 0xFF]) + middle[place + 1 :]
+        for damaged in (flipped, middle[:place]):
+            found = [one.error or one.block for one in decode_records(first + damaged + last)]
+            assert found in ([b"a", "broken compression", b"c"], [b"a", b"b", b"c"])
+
+
+@pytest.mark.parametrize("n_bytes", [0, 5 << 20])
+def test_a_record_that_fails_its_checksum_is_never_sound(n_bytes):
+    stored = gzip.compress(gzip.decompress(encode_record({}, b"true" + bytes(n_bytes))), compresslevel=0)
+    found = decode_records(stored.replace(b"true", b"fake") + record("response", "a"))
+    assert [one.block for one in found if not one.error] == [b"a"]
+
+
+@pytest.mark.parametrize("member_bytes", [1000, 1 << 30])
+def test_records_may_span_or_share_padded_members(member_bytes):
+    blocks = [b"", random.Random(1).randbytes(3 << 20), b"last"]
+    plain = gzip.decompress(b"".join(encode_record({}, block) for block in blocks))
+    members = [gzip.compress(plain[start : start + member_bytes], 1) for start in range(0, len(plain), member_bytes)]
+    archive = b"\0\0".join([gzip.compress(b""), *members, b""])
+    assert [one.error or one.block for one in decode_records(archive)] == blocks
