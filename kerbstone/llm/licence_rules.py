@@ -80,6 +80,7 @@ _CC_KINDS = {
     "BY-NC-ND": "restricted",
 }
 _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_CC_NAME = "cc|creative commons|creativecommons org licenses"
 
 
 class Rule(NamedTuple):
@@ -97,7 +98,8 @@ def _numbered(name: str, version: str) -> str:
 
 
 def _creative_commons(kind: str) -> str:
-    return "(?:cc|creative commons)" + "".join(f" (?:{_CC_ELEMENTS[element]})" for element in kind.split("-"))
+    elements = "".join(f" (?:{_CC_ELEMENTS[element]})" for element in kind.split("-"))
+    return rf"(?:{_CC_NAME}){elements}(?! (?:{'|'.join(_CC_ELEMENTS.values())})\b)"
 
 
 # Licences that a single granting sentence can name: the pattern of the name, and the terms.
@@ -121,9 +123,18 @@ _NAMED_GNU = {
     for family, (spelt_out, versions, terms) in _GNU.items()
     for version in versions
 }
+# Families whose versions all have the same terms, so that a sentence need not say which one it means.
+_FAMILIES = {
+    "Apache": ("apache(?: software)? license", "permissive"),
+    "BSD": ("bsd", "permissive"),
+    "MPL": ("mpl|mozilla public", "weak-copyleft"),
+    "EPL": ("epl|eclipse public", "weak-copyleft"),
+    **{family: (f"{family.lower()}|{spelt_out}", terms) for family, (spelt_out, _, terms) in _GNU.items()},
+    **{f"CC-{kind}": (_creative_commons(kind), terms) for kind, terms in _CC_KINDS.items()},
+}
 
 # Granting sentences, each by what follows the words of `GRANT`.
-GRANTS = {f"under-{licence}": name for licence, (name, _) in (_NAMED | _NAMED_GNU).items()} | {
+GRANTS = {f"under-{licence}": name for licence, (name, _) in (_NAMED | _NAMED_GNU | _FAMILIES).items()} | {
     "or-later": "or (?:at your option )?(?:any )?later"
 }
 
@@ -141,7 +152,7 @@ RULES = (
     Rule("Unlicense", "public-domain", ("unlicense-grant",)),
     *(Rule(f"{name}-or-later", terms, (f"under-{name}", "or-later")) for name, (_, terms) in _NAMED_GNU.items()),
     *(Rule(f"{name}-only", terms, (f"under-{name}",)) for name, (_, terms) in _NAMED_GNU.items()),
-    *(Rule(name, terms, (f"under-{name}",)) for name, (_, terms) in _NAMED.items()),
+    *(Rule(name, terms, (f"under-{name}",)) for name, (_, terms) in (_NAMED | _FAMILIES).items()),
     Rule("Public-Domain", "public-domain", ("dedication",)),
     Rule("All-Rights-Reserved", "reserved", ("rights-reserved",)),
 )

@@ -21,6 +21,8 @@ NO_LICENCE = "none"
 
 # Notices are wrapped, so a single line break ends no sentence. Neither does the point of a common abbreviation.
 _SENTENCE_END = r"[.!?](?<!\b(?:v|ver|inc|ltd|co)\.)\s|\n[^\p{L}\p{N}\n]*+\n"
+# A line such as "License: MIT" is a granting sentence of its own.
+_LABELLED_LINE = r"(?md)^[^\p{L}\p{N}\n]*+licen[cs]e[\"'* ]*+:([^\p{L}\n]*+\p{L}.*)"
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -28,7 +30,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     `terms` are the strictest of any licence found. Without one they are 'unknown' if the text has licensing
     sentences that fit no rule, and otherwise 'none', as for a null or empty text. "All rights reserved" directly
-    before a licence is taken for its customary opening. Repeated rows are scanned each on its own.
+    before a licence is taken for its customary opening. A licence that the text never gives a known version is
+    listed by its family, such as 'GPL'. Repeated rows are scanned each on its own.
     """
     texts = docs.select("doc_id", F.lower(text_or_empty()).alias("text"))
     identified = evaluate_once(texts, {"sentence_ids": _sentence_ids(F.col("text"))})
@@ -38,14 +41,17 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     strictest = F.array_max(F.transform("licences", lambda name: translate(name, strictness)))
     is_unclear = F.exists("sentence_ids", lambda name: ~name.isin("copyright", "no-warranty"))
     terms = F.coalesce(F.get(F.lit(list(TERMS)), strictest), F.when(is_unclear, UNKNOWN).otherwise(NO_LICENCE))
-    return ruled.select("doc_id", "licences", terms.alias("terms"), "sentence_ids")
+    versioned_families = F.transform("licences", lambda name: F.regexp_extract(name, r"\A(.+?)-\d", 1))
+    licences = F.array_except("licences", versioned_families)
+    return ruled.select("doc_id", licences.alias("licences"), terms.alias("terms"), "sentence_ids")
 
 
 def _sentence_ids(text: Column) -> Column:
     def with_granted_part(sentence: Column) -> Column:
         return F.struct(sentence.alias("whole"), F.regexp_extract(sentence, f"{GRANT}(.*)", 1).alias("granted"))
 
-    sentences = F.transform(F.filter(F.split(text, _SENTENCE_END), _is_legal), _normalised)
+    unlabelled = F.regexp_replace(text, _LABELLED_LINE, "\n\nlicensed under $1\n\n")
+    sentences = F.transform(F.filter(F.split(unlabelled, _SENTENCE_END), _is_legal), _normalised)
     identifiers = F.flatten(F.transform(F.transform(sentences, with_granted_part), _identifiers))
     return F.when(_is_legal(text), identifiers).otherwise(F.array())
 

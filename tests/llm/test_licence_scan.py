@@ -41,6 +41,13 @@ CASES = {
     "Available under Creative Commons Attribution-ShareAlike 2.5": (["CC-BY-SA-2.5"], "copyleft"),
     "This is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak-copyleft"),
     f"{prose(1, 50_000)}\nAll rights reserved": (["All-Rights-Reserved"], "reserved"),
+    "Released under the MIT License. Photos are licensed under CC BY-NC.": (["MIT", "CC-BY-NC"], "restricted"),
+    "Available under Creative Commons Attribution-NonCommercial-NoDerivatives": (["CC-BY-NC-ND"], "restricted"),
+    "All rights reserved. Distributed under the GNU General Public License.": (["GPL"], "copyleft"),
+    "Licensed under the GNU General Public License (GPL), version 2 or later.": (["GPL-2.0-or-later"], "copyleft"),
+    "Title\r\n# Licence: https://creativecommons.org/licenses/by-nd/4.0/\r\nText": (["CC-BY-ND-4.0"], "restricted"),
+    '{\n  "license": "BSD-3-Clause",\n  "name": "gpl"\n}': (["BSD-3-Clause"], "permissive"),
+    "License: ask us\nPublisher: MIT": ([], "unknown"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "Licensed under the Example Licence.": ([], "unknown"),
     "Sie kam mit dem Zug. The report was published by MIT. © 2020": ([], "none"),
