@@ -3,26 +3,54 @@
 Adaptive execution judges a join by its input, so it overlooks a key whose few thousand rows per side make
 millions of pairs. The pairs of such a key form a rectangle, which is cut here into a grid of tiles. A left
 row goes to all tiles of one grid row and a right row to all tiles of one grid column, so every pair meets
-exactly once. All other keys take an ordinary join, where adaptive execution splits those that are hot on one
-side only. As in `joins`, a null key equals a null key.
+exactly once. A tile is bounded in its rows as well as its pairs, so a key that is hot on one side only is cut
+too. As in `joins`, a null key equals a null key.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbstone.functions.names import column
+from kerbstone.functions.text import translate
 from kerbstone.operators.aggregates import count_per_table
-from kerbstone.operators.joins import broadcast_if_small, null_safe_join
-from kerbstone.storage.scratch import Counted, Scratch
+from kerbstone.operators.joins import broadcast_if_small, matching, null_safe_join
+from kerbstone.storage.scratch import Scratch
 
 PAIRS_PER_TILE = 1_000_000
+ROWS_PER_SLICE = 50_000
 
 _BYTES_PER_GRID = 64
+_FEW_GRIDS = 32
+_TILE = ("_left", "_right")
 
-# A written table with a row per heavy key: its `_hash`, and the slices `_n_left` and `_n_right` of its two sides.
-Grids = Counted
+
+class Grids(NamedTuple):
+    """A written table with a row per heavy key: its `_hash`, and the slices `_n_left` and `_n_right` of its two sides.
+
+    `multiplying` says whether any key needs more tiles for its pairs than for its rows. `few` holds the grids
+    themselves if there is only a handful.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    multiplying: bool
+    few: Sequence[Row]
+
+    def added_to(self, side: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Give rows the grid of their key, or nulls."""
+        if not self.few:
+            return self.joined_to(side, on, "left")
+        # A join would inflate the side's estimated size, so that even a small one could not be broadcast.
+        slices = {name: {grid["_hash"]: grid[name] for grid in self.few} for name in ("_n_left", "_n_right")}
+        return side.withColumns({name: translate(_hash(on), per_key) for name, per_key in slices.items()})
+
+    def joined_to(self, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        """Join rows to the grids of their keys."""
+        heavy = broadcast_if_small(self.rows, self.n_rows * _BYTES_PER_GRID)
+        return side.withColumn("_hash", _hash(on)).join(heavy, "_hash", how).drop("_hash")
 
 
 def plan_grids(
@@ -32,42 +60,69 @@ def plan_grids(
     scratch: Scratch | None = None,
     pairs_per_tile: int = PAIRS_PER_TILE,
 ) -> Grids:
-    """A grid for every key with more pairs than a tile holds, from one pass over the key columns.
+    """A grid for every key with more pairs or rows than a tile holds, from one pass over the key columns.
 
     Tiles are about square, which copies the fewest rows. Grids affect only how work is spread, so they may be
     planned on cheaper, rougher forms of the two sides.
     """
     hashes = {name: side.select(_hash(on).alias("_hash")) for name, side in {"left": left, "right": right}.items()}
     sizes = count_per_table(hashes, ["_hash"])
+    min_left, min_right = (F.greatest(F.ceil(F.col(name) / ROWS_PER_SLICE), F.lit(1)) for name in hashes)
     n_tiles = F.ceil(F.col("left").cast("double") * F.col("right") / pairs_per_tile)
-    n_left = F.least(F.greatest(F.floor(F.sqrt(F.col("left") / F.col("right") * n_tiles)), F.lit(1)), n_tiles)
-    slices = n_left.alias("_n_left"), F.ceil(n_tiles / n_left).alias("_n_right")
-    return (scratch or Scratch(left.sparkSession)).keep_counted(sizes.where(n_tiles > 1).select("_hash", *slices))
-
+    multiplies = n_tiles > min_left * min_right
+    square = F.least(F.floor(F.sqrt(F.try_divide("left", "right") * n_tiles)), n_tiles)
+    n_left = F.greatest(F.when(multiplies, square), min_left)
+    slices = n_left.alias("_n_left"), F.greatest(F.ceil(n_tiles / n_left), min_right).alias("_n_right")
+    is_heavy = F.greatest(n_tiles, min_left, min_right) > 1
+    planned = sizes.where(is_heavy).select("_hash", *slices, multiplies.alias("_many"))
+    heavy, n_heavy = (scratch or Scratch(left.sparkSession)).keep_counted(planned)
+    if n_heavy > _FEW_GRIDS:
+        return Grids(heavy.drop("_many"), n_heavy, not heavy.where("_many").isEmpty(), [])
+    few = heavy.collect() if n_heavy else []
+    return Grids(heavy.drop("_many"), n_heavy, any(grid["_many"] for grid in few), few)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], grids: Grids | None = None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """An inner join with the keys once. Without `grids`, they are planned from the two sides.
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], grids: Grids | None = None) -> DataFrame:
-    """An inner join with the keys once. Without `grids`, they are planned from the two sides."""
-    heavy, n_heavy = grids or plan_grids(left, right, on)
-    if not n_heavy:
+    `spread_by` names columns that tell a side's rows apart. A side that has none is spread by all its columns, which
+    must then be computed even if nothing else reads them.
+    """
+    grids = grids or plan_grids(left, right, on)
+    if not grids.n_rows:
         return null_safe_join(left, right, on)
 
-    spark, heavy = left.sparkSession, broadcast_if_small(heavy, n_heavy * _BYTES_PER_GRID)
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    tile = ["_key", "_left", "_right"]
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = grids.joined_to(side, on, "inner") if grids.multiplying else grids.added_to(side, on)
+        return sized.select(*map(column, side.columns), _own_slice(side, own, spread_by), _every_slice(other))
+
+    tiled = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left")
+    if not grids.multiplying:
+        # Every tile's input tells its work, so all keys share one join and each side is computed once.
+        return null_safe_join(*tiled, [*on, *_TILE]).drop(*_TILE)
 
-    def light(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", _hash(on)).join(heavy, "_hash", "left_anti").drop("_hash")
+    spark, tile = left.sparkSession, ["_key", *_TILE]
+    # A fixed number of partitions: tiles are small going in, and adaptive execution would merge them.
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    key = F.struct(*map(column, on))
+    heavy_left, heavy_right = (side.withColumn("_key", key).repartition(n_tasks, *tile) for side in tiled)
+    tiles = heavy_left.join(heavy_right.drop(*on).hint("merge"), tile)
+    light = (grids.joined_to(side, on, "left_anti") for side in (left, right))
+    return null_safe_join(*light, on).unionByName(tiles.drop(*tile))
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = side.withColumns({"_key": F.struct(*map(column, on)), "_hash": _hash(on)}).join(heavy, "_hash")
-        # Hashing the whole row, not drawing at random, sends a retried task's rows to the same tiles.
-        placed = sized.withColumn(own, F.pmod(_hash(side.columns), F.col(f"_n{own}")))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)))
-        # A fixed number of partitions: tiles are small going in, and adaptive execution would merge them.
-        return copied.select(*map(column, side.columns), *tile).repartition(n_tasks, *tile)
 
-    tiles = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").drop(*on).hint("merge"), tile)
-    return null_safe_join(light(left), light(right), on).unionByName(tiles.drop(*tile))
+def with_partner(
+    right: DataFrame, left: DataFrame, on: Sequence[str], grids: Grids, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of a `tiled_join`'s right side whose key occurs on the left. A heavy key is matched slice by slice."""
+    if not grids.n_rows:
+        return matching(right, left, on)
+    keys, values = list(map(column, on)), map(column, right.columns)
+    rows = grids.added_to(right, on).select(*values, _own_slice(right, "_right", spread_by))
+    slices = grids.added_to(left.select(*keys), on).select(*keys, _every_slice("_right"))
+    return matching(rows, slices, [*on, "_right"]).drop("_right")
 
 
 def join_suffixed(
@@ -76,6 +131,7 @@ def join_suffixed(
     on: Sequence[str],
     grids: Grids | None = None,
     suffixes: tuple[str, str] = ("_x", "_y"),
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A `tiled_join` in which other columns that both sides have get a suffix for their side."""
     shared = (set(left.columns) & set(right.columns)) - set(on)
@@ -83,7 +139,18 @@ def join_suffixed(
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
-    return tiled_join(left, right, on, grids)
+    return tiled_join(left, right, on, grids, spread_by)
+
+
+def _own_slice(side: DataFrame, axis: str, spread_by: Sequence[str]) -> Column:
+    """The slice of a row that has its grid, or 0 if its key has none."""
+    names = [name for name in spread_by if name in side.columns] or side.columns
+    # Hashing the row, not drawing at random, sends a retried task's rows to the same tiles.
+    return F.when(F.col(f"_n{axis}") > 1, F.pmod(_hash(names), F.col(f"_n{axis}"))).otherwise(0).alias(axis)
+
+
+def _every_slice(axis: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(f"_n{axis}", F.lit(1)).cast("bigint") - 1)).alias(axis)
 
 
 def _hash(names: Sequence[str]) -> Column:

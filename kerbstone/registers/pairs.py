@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 
 from kerbstone.functions.names import column
 from kerbstone.operators.cleaning import normalise_text
-from kerbstone.operators.joins import matching
-from kerbstone.operators.tiling import Grids, join_suffixed, plan_grids
+from kerbstone.operators.tiling import Grids, join_suffixed, plan_grids, with_partner
 from kerbstone.registers import licences, sites, terraces
 from kerbstone.storage.scratch import Scratch
 
@@ -24,15 +23,18 @@ def cleaned(prepared: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
     return normalise_text(prepared, sites.MISSING_TEXT, exclude=(*sites.LINEAGE, *untouched))
 
 
-def licence_side(raw_licences: DataFrame, terrace_side: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
+def licence_side(
+    raw_licences: DataFrame, terrace_side: DataFrame, grids: Grids, untouched: Sequence[str] = ()
+) -> DataFrame:
     """The licences that have a terrace, prepared and cleaned. Most have none, so they are dropped first."""
-    return cleaned(licences.prepare(matching(raw_licences, terrace_side, KEY)), untouched)
+    return cleaned(licences.prepare(with_partner(raw_licences, terrace_side, KEY, grids, ["row_no"])), untouched)
 
 
 def join_sides(terrace_side: DataFrame, licence_side: DataFrame, grids: Grids) -> DataFrame:
     """One row per pair. Shared columns end in _x for the terrace and _y for the licence."""
     sides = zip((terrace_side, licence_side), ROW_NUMBERS, strict=True)
-    joined = join_suffixed(*(side.withColumnRenamed("row_no", name) for side, name in sides), KEY, grids)
+    numbered = (side.withColumnRenamed("row_no", name) for side, name in sides)
+    joined = join_suffixed(*numbered, KEY, grids, spread_by=ROW_NUMBERS)
     return joined.select(*map(column, dict.fromkeys((*ROW_NUMBERS, *KEY, *joined.columns))))
 
 
@@ -40,4 +42,4 @@ def integrate(raw_terraces: DataFrame, raw_licences: DataFrame, scratch: Scratch
     """The pairs of two raw registers, with clean text."""
     terrace_side = cleaned(terraces.prepare(raw_terraces))
     grids = plan_grids(raw_terraces, raw_licences, KEY, scratch)
-    return join_sides(terrace_side, licence_side(raw_licences, terrace_side), grids)
+    return join_sides(terrace_side, licence_side(raw_licences, terrace_side, grids), grids)

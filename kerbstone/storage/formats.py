@@ -54,9 +54,11 @@ class Csv(FileFormat):
     }
     # Fields may hold line breaks, so a reader cannot split a file; small files keep reading parallel.
     ROWS_PER_FILE = 1_000_000
+    FIELDS_PER_FILE = 2_000_000
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**self.DIALECT, maxRecordsPerFile=self.ROWS_PER_FILE).csv(path)
+        n_rows = min(self.ROWS_PER_FILE, self.FIELDS_PER_FILE // max(len(rows.columns), 1))
+        rows.write.options(**self.DIALECT, maxRecordsPerFile=n_rows).csv(path)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
         # With a null marker that occurs nowhere, only unquoted empty fields are read as null.

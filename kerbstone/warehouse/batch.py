@@ -6,7 +6,6 @@ the sides, once per input row, so that only narrow rows of keys and measures are
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,6 @@ from kerbstone.operators.columns import require_columns
 from kerbstone.operators.joins import attach, matching
 from kerbstone.operators.tiling import Grids, plan_grids, tiled_join
 from kerbstone.registers import licences, pairs, terraces
-from kerbstone.session import together
 from kerbstone.storage.scratch import Scratch
 from kerbstone.warehouse.model import KEYED_DIMENSIONS, LICENCE_NAMES, TERRACE_NAMES, Dimension, MemberSource
 
@@ -28,7 +26,7 @@ LICENCE_INPUT = ("row_no", "id_local", *licences.DESCRIPTION, "fecha_dec_lic", "
 class FactBatch:
     """The cleaned terraces and licences that are part of at least one pair, under the warehouse's names.
 
-    `grids` says how to spread the pairs of heavy premises. It costs a job the first time it is called.
+    `grids` says how to spread the pairs of heavy premises.
     """
 
     terraces: DataFrame
@@ -45,10 +43,11 @@ class FactBatch:
         if scratch:
             return cls.against(terrace_side, raw_licences, scratch)
         raw_licences = _licence_input(raw_licences)
+        grids = plan_grids(raw_terraces, raw_licences, pairs.KEY)
         return cls.of_sides(
             matching(terrace_side, licences.screen(raw_licences).accepted, pairs.KEY),
-            pairs.licence_side(raw_licences, terrace_side),
-            cache(lambda: plan_grids(raw_terraces, raw_licences, pairs.KEY)),
+            pairs.licence_side(raw_licences, terrace_side, grids),
+            lambda: grids,
         )
 
     @classmethod
@@ -56,13 +55,11 @@ class FactBatch:
         cls, terrace_side: DataFrame, raw_licences: DataFrame, scratch: Scratch, carry: Sequence[str] = ()
     ) -> Self:
         """The batch of raw licences and `clean_terraces`, kept in `scratch`. The columns in `carry` pass through."""
-        # The licences are by far the larger register, so they are read once and the rest builds on the result.
-        kept = scratch.keep(pairs.licence_side(_licence_input(raw_licences, carry), terrace_side, carry))
-        paired, grids = together(
-            scratch.spark,
-            lambda: scratch.keep(matching(terrace_side, kept, pairs.KEY)),
-            lambda: plan_grids(terrace_side, kept, pairs.KEY, scratch),
-        )
+        raw_licences = _licence_input(raw_licences, carry)
+        grids = plan_grids(terrace_side, raw_licences, pairs.KEY, scratch)
+        # The licences are by far the larger register, so they are prepared once and the rest builds on the result.
+        kept = scratch.keep(pairs.licence_side(raw_licences, terrace_side, grids, carry))
+        paired = scratch.keep(matching(terrace_side, kept, pairs.KEY))
         return cls.of_sides(paired, kept, lambda: grids, carry)
 
     @classmethod
@@ -78,7 +75,7 @@ class FactBatch:
 
     def pairs(self) -> DataFrame:
         """One row per fact, with all columns of both sides."""
-        return tiled_join(self.terraces, self.licences, pairs.KEY, self.grids())
+        return tiled_join(self.terraces, self.licences, pairs.KEY, self.grids(), pairs.ROW_NUMBERS)
 
     def members(self, dimension: Dimension) -> DataFrame:
         """The distinct members of a dimension that the facts refer to."""

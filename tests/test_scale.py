@@ -9,12 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators import joins
+from kerbstone.operators import joins, tiling
 from kerbstone.operators.aggregates import top_per_group
 from kerbstone.operators.duplicates import keep_first, surplus_rows
 from kerbstone.operators.similarity import candidate_pairs, close_texts
 from kerbstone.operators.spatial import within_radius
 from kerbstone.operators.tiling import plan_grids, tiled_join
+from kerbstone.plans.cleaning.integration import integrate_licences_terraces
 from kerbstone.plans.loading.dimensions import load_dim_premises
 from kerbstone.plans.loading.inputs import read_batch
 from kerbstone.plans.loading.star import load_star_schema
@@ -88,6 +89,24 @@ def test_a_key_that_is_hot_on_one_side_is_split_beside_a_tiled_one(spark):
         assert largest_task_share(tiled) < 0.2
 
 
+def test_a_key_with_many_rows_and_few_partners_is_spread_without_adaptive_splitting(spark):
+    left = spark.range(4).select(F.when(F.col("id") < 2, F.col("id")).alias("key"), F.col("id").alias("a"))
+    right = spark.range(400_000).select(F.when(F.col("id").between(1, 9), F.col("id")).alias("key"), "id")
+    grids = plan_grids(left, right, ["key"])
+    with overridden(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = tiled_join(left, right, ["key"], grids)
+        assert joined.count() == 2 * 399_991 + 1 and largest_task_share(joined) < 0.4
+        assert plan_of(joined).count("Range (0, 400000") == 1
+        partnered = tiling.with_partner(right, left, ["key"], grids)
+        assert partnered.count() == 399_992 and largest_task_share(partnered) < 0.4
+
+
+@pytest.mark.parametrize("job", [integrate_licences_terraces, load_dim_premises])
+def test_premises_that_are_cut_into_slices_keep_their_pairs(spark, odd, monkeypatch, job):
+    monkeypatch.setattr(tiling, "ROWS_PER_SLICE", 2)
+    assert assert_matches_sql(job(spark, odd), job, odd) > 0
+
+
 def test_every_heavy_key_is_tiled_even_if_the_grids_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     left, right = (spark.range(4500).selectExpr("id % 1500 AS key", f"id AS {name}") for name in "ab")
