@@ -79,14 +79,23 @@ class FactBatch:
 
     def members(self, dimension: Dimension) -> DataFrame:
         """The distinct members of a dimension that the facts refer to."""
+        if len(parts := self._parts(dimension)) == 1:
+            return parts[0].distinct()
+        return self.mentions(dimension)
+
+    def mentions(self, dimension: Dimension) -> DataFrame:
+        """The `members`, each at least once. That saves a shuffle where they are grouped anyway."""
+        if len(parts := self._parts(dimension)) == 1:
+            return parts[0]
+        return tiled_join(*(part.distinct() for part in parts), pairs.KEY, self.grids()).select(*dimension.attributes)
+
+    def _parts(self, dimension: Dimension) -> list[DataFrame]:
+        """A dimension's attributes from the side that has them all, or else from both."""
         parts = [
-            side.select(*(name for name in dimension.attributes if name in side.columns)).distinct()
+            side.select(*(name for name in dimension.attributes if name in side.columns))
             for side in (self.terraces, self.licences)
         ]
-        for part in parts:
-            if len(part.columns) == len(dimension.attributes):
-                return part
-        return tiled_join(*parts, pairs.KEY, self.grids()).select(*dimension.attributes)
+        return [part for part in parts if len(part.columns) == len(dimension.attributes)][:1] or parts
 
     def with_keys(self, members: MemberSource, dimensions: Sequence[Dimension] = KEYED_DIMENSIONS) -> Self:
         """Add each dimension's key to the side that has its attributes. It is null where no member matches.

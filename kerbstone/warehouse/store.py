@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.errors import UnresolvedFactsError
 from kerbstone.functions.text import names_where
-from kerbstone.operators.duplicates import surplus_rows
+from kerbstone.operators.duplicates import new_rows, surplus_rows
 from kerbstone.operators.joins import matching, unmatched
 from kerbstone.operators.numbering import number_rows
 from kerbstone.operators.snapshots import stack
@@ -73,12 +73,12 @@ class Warehouse:
 
     def load(self, batch: FactBatch) -> int:
         """Make the fact table hold exactly the facts of a full snapshot, and return their number."""
-        self.extend_dimensions(batch)
+        self._extend_from_snapshot(batch)
         return self.fact_table.commit(self.stage_facts(batch), replace=True)
 
     def refresh(self, batch: FactBatch) -> int:
         """Append the facts that a full snapshot has beyond the stored ones, and return their number."""
-        self.extend_dimensions(batch)
+        self._extend_from_snapshot(batch)
         return self.fact_table.commit(self.stage_facts(batch, beyond_stored=True))
 
     def publish(self, batch: FactBatch, name: str) -> int:
@@ -107,16 +107,10 @@ class Warehouse:
 
         `order_by` names helper columns that decide which new member gets which key. They are not stored.
         """
-        table = self.target.table(dimension.name)
-        stored = table.version()
-        last_key = stored.marks.get(_LAST_KEY, stored.n_rows)
         with Scratch(self.target.spark) as scratch:
-            if stored.n_rows:
+            if self.target.table(dimension.name).version().n_rows:
                 members = unmatched(members, self.members_for(dimension, members, scratch), dimension.attributes)
-            if dimension.key:
-                members = number_rows(members, dimension.key, order_by, start=last_key + 1, scratch=scratch)
-            part = _stage_run(dimension.with_derived(members.drop(*order_by)), table)
-        return replace(part, marks={**part.marks, _LAST_KEY: last_key + part.n_rows})
+            return self._stage_new_members(dimension, members, order_by)
 
     def stage_facts(
         self,
@@ -145,6 +139,33 @@ class Warehouse:
             raise self._refusal(pairs)
         return part
 
+    def _extend_from_snapshot(self, batch: FactBatch) -> None:
+        """`extend_dimensions` for a full snapshot, which names most stored members, so that none can be skipped.
+
+        One aggregation over both finds the new ones, and shuffles each row once.
+        """
+
+        def extend(dimension: Dimension) -> None:
+            table = self.target.table(dimension.name)
+            table.compact()
+            if table.version().n_rows:
+                members = new_rows(batch.mentions(dimension), table.read().select(*dimension.attributes))
+            else:
+                members = batch.members(dimension)
+            table.commit(self._stage_new_members(dimension, members))
+
+        for_each(self.target.spark, extend, DIMENSIONS)
+
+    def _stage_new_members(self, dimension: Dimension, members: DataFrame, order_by: Sequence[str] = ()) -> Part:
+        table = self.target.table(dimension.name)
+        stored = table.version()
+        last_key = stored.marks.get(_LAST_KEY, stored.n_rows)
+        with Scratch(self.target.spark) as scratch:
+            if dimension.key:
+                members = number_rows(members, dimension.key, order_by, start=last_key + 1, scratch=scratch)
+            part = _stage_run(dimension.with_derived(members.drop(*order_by)), table)
+        return replace(part, marks={**part.marks, _LAST_KEY: last_key + part.n_rows})
+
     def _refusal(self, pairs: DataFrame) -> UnresolvedFactsError:
         lacking = names_where({dimension.name: F.col(dimension.key).isNull() for dimension in KEYED_DIMENSIONS})
         reason = F.concat(F.lit("no member in "), F.array_join(lacking, ", "))

@@ -29,8 +29,9 @@ from kerbstone.plans.snapshots.changes import premises_snapshot_diff
 from kerbstone.session import small_table
 from kerbstone.sources.families import LICENCES
 from kerbstone.sources.landing import open_landing
+from kerbstone.storage.formats import PARQUET
 from kerbstone.storage.scratch import Scratch
-from kerbstone.warehouse.model import DATE, PREMISES
+from kerbstone.warehouse.model import DATE, LICENCE, PREMISES
 from kerbstone.warehouse.store import Warehouse
 from tests.support import MANY_PARTITIONS, assert_matches_sql, overridden, rows_of
 
@@ -136,6 +137,23 @@ def test_a_tiled_load_stores_the_same_facts_and_members(spark, odd, target):
     assert_matches_sql(warehouse.members(PREMISES).drop("load_run"), load_dim_premises, odd)
 
 
+def test_a_refresh_finds_new_members_in_one_shuffle(spark, sample, target, monkeypatch):
+    batch, warehouse = read_batch(spark, sample, scratch=Scratch(spark)), Warehouse(target)
+    warehouse.extend(LICENCE, batch.members(LICENCE).limit(5))
+    plans, write = [], PARQUET.write
+
+    def write_and_note_plan(rows: DataFrame, path: str) -> int:
+        if "ref_licencia" in rows.columns:
+            plans.append(plan_of(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(PARQUET, "write", write_and_note_plan)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warehouse.refresh(batch)
+    assert "".join(plans).count("Exchange hashpartitioning") == 1
+    assert rows_of(warehouse.members(LICENCE).select(*LICENCE.attributes)) == rows_of(batch.members(LICENCE))
+
+
 def test_surplus_copies_of_one_row_are_spread_over_tasks(spark):
     copies = spark.range(10_000).select(F.lit("same").alias("name"))
     with overridden(spark, AS_IF_HUGE | MANY_PARTITIONS):
