@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from kerbstone.functions.text import names_where, translate
 from kerbstone.operators.aggregates import majority, tally, winners
 from kerbstone.operators.joins import attach, matching
+from kerbstone.operators.lots import heavy_keys, summarise_in_lots
 from kerbstone.operators.snapshots import stack
 from kerbstone.operators.spatial import grid_cell
+from kerbstone.operators.tiling import tiled_join
 from kerbstone.registers.addresses import NEXT_DOOR, PARTS, read_address
 from kerbstone.session import together
 from kerbstone.sources.tables import read_tables
@@ -62,14 +64,17 @@ def standardise_addresses(spark: SparkSession, source: str, target: str | None =
 def standardise(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Standardise rows that have a `dataset` and the columns of `read_address`."""
     rows = rows.withColumn("loose_row", F.when(F.isnull("id_local"), F.struct("dataset", "row_no")))
-    places = scratch.keep(_vote(rows))
+    heavy = heavy_keys(rows, _PLACE, scratch)
+    places = scratch.keep(summarise_in_lots(rows, _PLACE, _vote, heavy))
     filled = {part: F.coalesce(part, F.col("lent")[part]) for part in PARTS}
     lent = attach(_agree_on_doors(places), _loans_from_neighbours(places, scratch), _PLACE)
     places = scratch.keep(lent.withColumns(filled).drop("lent"))
     places = places.withColumn("house_number", F.col("house_number").cast("bigint"))
 
     own, complete = F.col("own"), F.least(*map(F.isnotnull, PARTS))
-    return attach(rows.select("dataset", "row_no", *_PLACE, F.struct(*PARTS).alias("own")), places, _PLACE).select(
+    rows = rows.select("dataset", "row_no", *_PLACE, F.struct(*PARTS).alias("own"))
+    # The rows of a huge premises are alike and compress so well that adaptive execution would leave them in one task.
+    return tiled_join(rows, places, _PLACE, heavy, ["row_no"]).select(
         "dataset",
         "row_no",
         "id_local",

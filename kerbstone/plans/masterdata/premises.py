@@ -9,6 +9,7 @@ from kerbstone.operators.aggregates import tally, winners
 from kerbstone.operators.columns import convert, evaluate_once
 from kerbstone.operators.components import connected_components
 from kerbstone.operators.joins import attach, null_safe_join
+from kerbstone.operators.lots import summarise_in_lots
 from kerbstone.operators.snapshots import stack
 from kerbstone.registers import licences, sites
 from kerbstone.sources.tables import read_table, read_tables
@@ -24,6 +25,10 @@ def premises_golden_record(spark: SparkSession, source: str) -> DataFrame:
     """
     registers = read_tables(spark, source, "premises", "terraces", "licences").values()
     rows = stack(raw.select("id_local", *_VOTED) for raw in registers).dropna(subset="id_local")
+    return summarise_in_lots(rows, ["id_local"], _vote)
+
+
+def _vote(rows: DataFrame) -> DataFrame:
     is_name = F.col("column_name") == "rotulo"
     return tally(convert(rows, _VOTED, clean_or_null), ["id_local"], _VOTED).groupBy("id_local").agg(
         *winners(_VOTED),

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators import joins, tiling
+from kerbstone.operators import aggregates, joins, lots, tiling
 from kerbstone.operators.aggregates import top_per_group
 from kerbstone.operators.duplicates import keep_first, surplus_rows
 from kerbstone.operators.similarity import candidate_pairs, close_texts
@@ -19,6 +19,7 @@ from kerbstone.plans.cleaning.integration import integrate_licences_terraces
 from kerbstone.plans.loading.dimensions import load_dim_premises
 from kerbstone.plans.loading.inputs import read_batch
 from kerbstone.plans.loading.star import load_star_schema
+from kerbstone.plans.masterdata.addresses import standardise_addresses
 from kerbstone.plans.masterdata.premises import fill_coordinates_from_street, premises_golden_record
 from kerbstone.plans.quality.profiles import column_profile
 from kerbstone.plans.quality.reconciliation import join_coverage, shared_column_conflicts
@@ -33,7 +34,7 @@ from kerbstone.storage.formats import PARQUET
 from kerbstone.storage.scratch import Scratch
 from kerbstone.warehouse.model import DATE, LICENCE, PREMISES
 from kerbstone.warehouse.store import Warehouse
-from tests.support import MANY_PARTITIONS, assert_matches_sql, overridden, rows_of
+from tests.support import MANY_PARTITIONS, assert_matches_sql, overridden, rows_of, write_source
 
 # No side is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -160,6 +161,25 @@ def test_surplus_copies_of_one_row_are_spread_over_tasks(spark):
         assert largest_task_share(surplus_rows(copies, copies.limit(1), copies_per_task=100)) < 0.2
 
 
+@pytest.mark.parametrize("job", [standardise_addresses, premises_golden_record])
+def test_votes_are_counted_in_bounded_lots_with_the_same_outcome(spark, tmp_path, monkeypatch, job):
+    ids = [*[7] * 600, *[None] * 50, *range(350)]
+    rows = [{"id_local": id_local, "desc_barrio_local": f"b{place % 7}"} for place, id_local in enumerate(ids)]
+    source = write_source(tmp_path, licences=rows)
+    expected, sizes = rows_of(job(spark, source)), []
+
+    def tally_and_note_sizes(voters: DataFrame, *arguments) -> DataFrame:
+        per_task = voters.groupBy(F.spark_partition_id()).agg(F.count_distinct("id_local"))
+        sizes.extend(n_premises for _, n_premises in per_task.collect())
+        return aggregates.tally(voters, *arguments)
+
+    monkeypatch.setattr(f"{job.__module__}.tally", tally_and_note_sizes)
+    monkeypatch.setattr(lots, "ROWS_PER_LOT", 100)
+    monkeypatch.setattr(tiling, "ROWS_PER_SLICE", 100)
+    assert rows_of(job(spark, source)) == expected
+    assert max(sizes) <= 100
+
+
 def test_ranking_is_cut_down_before_the_shuffle(spark):
     rows = skewed(spark, 100)
     for ranked in keep_first(rows, ["key"], ["id"]), top_per_group(rows, ["key"], [F.col("id")], 3, "place"):
