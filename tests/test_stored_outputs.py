@@ -1,6 +1,7 @@
 """What jobs leave in their target, beyond what they return."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from kerbstone.cli import main
 from kerbstone.errors import ConfigurationError, MissingInputError, SchemaError, UnreadableValuesError
 from kerbstone.plans.cleaning.datasets import clean_books, dedup_licences, export_licences_csv, prepare_terraces
 from kerbstone.plans.cleaning.integration import integrate_licences_terraces
-from kerbstone.plans.cleaning.release import DATASETS, publish
+from kerbstone.plans.cleaning.release import DATASETS, publish, published_counts
 from kerbstone.plans.cleaning.scaling import log_scale_datasets, log_scale_premises
 from kerbstone.plans.cleaning.sparse_columns import drop_sparse_columns
 from kerbstone.plans.full_run import etl_full_run
@@ -144,6 +145,14 @@ def test_a_release_is_replaced_whole_or_not_at_all(spark, target):
     assert published() == [[{"id": "2"}]] * 5
 
 
+def test_a_wide_dataset_is_published_in_files_that_several_tasks_can_read(spark, target):
+    wide = spark.range(120_000, numPartitions=1).select(*(F.lit(1).alias(f"c{number}") for number in range(40)))
+    publish([wide, *[spark.range(1)] * 4], target)
+    files = Path(target.export("release").path, DATASETS[0]).glob("*.csv")
+    assert sorted(len(path.read_text().splitlines()) - 1 for path in files) == [20_000, 50_000, 50_000]
+    assert (DATASETS[0], 120_000, 0) in rows_of(published_counts(target))
+
+
 def test_dense_tables_have_all_rows_and_the_kept_columns(spark, sample, target):
     decisions = rows_of(drop_sparse_columns(spark, sample, target.path).where("dataset = 'licences'"))
     dense = target.table("licences_dense").read()
