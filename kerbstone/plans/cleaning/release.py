@@ -12,7 +12,7 @@ from kerbstone.plans.cleaning.datasets import quarantine_licences, quarantine_te
 from kerbstone.plans.cleaning.integration import CORE_COLUMNS
 from kerbstone.plans.reports.areas import area_totals
 from kerbstone.registers import books, licences, pairs, terraces
-from kerbstone.session import small_table
+from kerbstone.session import session_settings, small_table
 from kerbstone.sources.tables import read_table
 from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.target import Target
@@ -26,6 +26,8 @@ DATASETS = (
     "Licencias_Terrazas_Integradas",
     "Superficies_Agregadas",
 )
+# Counting parses every field, which is slow per byte, so tasks take smaller shares of the files than usual.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def publish_release(
@@ -70,5 +72,6 @@ def published_counts(target: Target) -> DataFrame:
         n_empty = sum(F.count_if(column(name).isNull()) for name in rows.columns)
         return rows.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("n_rows"), n_empty.alias("n_empty"))
 
-    found = stack(map(counts, DATASETS))
-    return small_table(target.spark, found.collect(), found.schema)
+    with session_settings(target.spark, _SMALL_SPLITS):
+        found = stack(map(counts, DATASETS))
+        return small_table(target.spark, found.collect(), found.schema)

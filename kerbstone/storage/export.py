@@ -7,13 +7,15 @@ What it replaces is not deleted but set aside under `retired`, for a retention j
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from kerbstone.storage.folder import Folder, OwnFolder
 from kerbstone.storage.formats import CSV
 
 _SCHEMA_FILE = "_schema.json"
+# Marks a dataset whose files can be cut at any line end.
+_SPLITTABLE_FILE = "_SPLITTABLE"
 
 
 class Export:
@@ -34,9 +36,7 @@ class Export:
         draft = OwnFolder(spark, self._target / "drafts")
         try:
             for dataset, rows in datasets:
-                folder = Folder(spark, draft / dataset)
-                counts[dataset] = CSV.write(rows, folder.path)
-                folder.create_text(_SCHEMA_FILE, rows.schema.json())
+                counts[dataset] = _write(rows, Folder(spark, draft / dataset))
             self._swap_in(draft)
         finally:
             draft.remove()
@@ -45,7 +45,8 @@ class Export:
     def read(self, dataset: str = "") -> DataFrame:
         """The rows that the files hold, with the types that they were written from."""
         folder = Folder(self._target.spark, f"{self.path}/{dataset}")
-        return CSV.read(folder.spark, [folder.path], StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE))))
+        schema = StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
+        return CSV.read(folder.spark, [folder.path], schema, split=folder.has(_SPLITTABLE_FILE))
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the content and read it back."""
@@ -62,3 +63,13 @@ class Export:
         finally:
             if retired.has(predecessor) and not exports.has(self._name):
                 exports.move_in(retired / predecessor, self._name)
+
+
+def _write(rows: DataFrame, folder: Folder) -> int:
+    """Write a dataset with what a reader needs to know about it, in one pass, and return its number of rows."""
+    seen = Observation()
+    n_rows = CSV.write(rows.observe(seen, CSV.splittable(rows).alias("splittable")), folder.path)
+    folder.create_text(_SCHEMA_FILE, rows.schema.json())
+    if seen.get["splittable"]:
+        folder.create_text(_SPLITTABLE_FILE, "")
+    return n_rows

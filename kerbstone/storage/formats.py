@@ -4,9 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
+
+from kerbstone.functions.names import column
 
 
 class FileFormat(ABC):
@@ -52,7 +54,7 @@ class Csv(FileFormat):
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     }
-    # Fields may hold line breaks, so a reader cannot split a file; small files keep reading parallel.
+    # A reader cannot split a file whose fields hold line breaks; small files keep reading parallel even then.
     ROWS_PER_FILE = 1_000_000
     FIELDS_PER_FILE = 2_000_000
 
@@ -60,11 +62,25 @@ class Csv(FileFormat):
         n_rows = min(self.ROWS_PER_FILE, self.FIELDS_PER_FILE // max(len(rows.columns), 1))
         rows.write.options(**self.DIALECT, maxRecordsPerFile=n_rows).csv(path)
 
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def splittable(self, rows: DataFrame) -> Column:
+        """Aggregate: whether the files of `rows` read the same line by line as they do whole."""
+        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType | BinaryType)]
+        record = F.concat_ws("", *(column(name).cast("string") for name in texts))
+        all_plain = _plain_line(F.lit("".join(rows.columns))) & (F.count_if(~_plain_line(record)) == 0)
+        # A lone field can make a blank line, which a reader of lines would skip.
+        return all_plain & F.lit(len(rows.columns) > 1)
+
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, split: bool = False) -> DataFrame:
+        """Read folders of CSV files. With `split`, which is only for `splittable` rows, tasks can share a file."""
         # With a null marker that occurs nowhere, only unquoted empty fields are read as null.
-        options = {**self.DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid4().hex}
+        options = {**self.DIALECT, "multiLine": not split, "mode": "FAILFAST", "nullValue": uuid4().hex}
         return spark.read.schema(schema).options(**options).csv(list(paths))
 
 
+def _plain_line(text: Column) -> Column:
+    """Whether text is free of what a reader of lines garbles: line breaks, NUL and a leading byte order mark."""
+    return ~(text.contains("\n") | text.contains("\r") | text.contains("\0") | text.startswith("\ufeff"))
+
+
 PARQUET = Parquet()
 CSV = Csv()

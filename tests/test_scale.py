@@ -16,6 +16,7 @@ from kerbstone.operators.similarity import candidate_pairs, close_texts
 from kerbstone.operators.spatial import within_radius
 from kerbstone.operators.tiling import plan_grids, tiled_join
 from kerbstone.plans.cleaning.integration import integrate_licences_terraces
+from kerbstone.plans.cleaning.release import DATASETS, publish, published_counts
 from kerbstone.plans.loading.dimensions import load_dim_premises
 from kerbstone.plans.loading.inputs import read_batch
 from kerbstone.plans.loading.star import load_star_schema
@@ -180,6 +181,49 @@ def test_votes_are_counted_in_bounded_lots_with_the_same_outcome(spark, tmp_path
     assert max(sizes) <= 100
 
 
+def test_an_exported_file_without_line_breaks_is_read_by_many_tasks(spark, target):
+    # Made up for the test: control characters, punctuation and odd spaces, alone, around text and inside it.
+    marks = [chr(code) for code in (*range(1, 128), 0x85, 0xA0, 0x2028) if chr(code) not in "\n\r"]
+    texts = [None, "", "a\ufeff", *(shape.format(mark) for mark in marks for shape in ("{0}", "{0}ñ{0}", 'a{0},"b'))]
+    values = [("first", "last"), *((text, text) for text in texts)]
+    rows = small_table(spark, values, "first string, last string").coalesce(1)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        stored = target.export("texts").store(rows)
+        assert rows_of(stored) == rows_of(rows)
+        assert largest_task_share(stored) < 0.2
+
+
+# The garbled notes are made up for the test.
+@pytest.mark.parametrize(
+    ("values", "schema"),
+    [
+        *(([("whole", 1), (note, 2)], "note string, id int") for note in ("a,3\nb", "a,3\rb", "a\0", "\ufeffa")),
+        ([("whole", 1), ("whole", 2)], "`two\nlines` string, id int"),
+        ([("whole",), ("  ",)], "note string"),
+    ],
+)
+def test_an_export_that_a_reader_of_lines_would_garble_is_not_split(spark, target, values, schema):
+    rows, export = small_table(spark, values, schema).coalesce(1), target.export("notes")
+    export.replace(spark.range(1).withColumn("note", F.lit("earlier")))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4"}):
+        stored = export.store(rows)
+        assert rows_of(stored) == rows_of(rows)
+        assert largest_task_share(stored) == 1
+
+
+def test_a_release_of_long_texts_is_counted_in_bounded_splits(spark, target):
+    books = spark.range(1000, numPartitions=1).withColumns({"title": F.lit(""), "text": F.repeat(F.lit("x"), 70_000)})
+    publish([books, *[spark.range(1, numPartitions=1)] * 4], target)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        counts = published_counts(target)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    scans = [tracker.getStageInfo(job.stageIds[0]) for job in jobs if len(job.stageIds) == 1]
+    assert (DATASETS[0], 1000, 1000) in rows_of(counts)
+    assert max(scan.numTasks for scan in scans) == 3
+
+
 def test_ranking_is_cut_down_before_the_shuffle(spark):
     rows = skewed(spark, 100)
     for ranked in keep_first(rows, ["key"], ["id"]), top_per_group(rows, ["key"], [F.col("id")], 3, "place"):
