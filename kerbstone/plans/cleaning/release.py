@@ -1,7 +1,9 @@
 """Publish the five result datasets together, for tools that read plain CSV."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ DATASETS = (
 )
 # Counting parses every field, which is slow per byte, so tasks take smaller shares of the files than usual.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+# Held rows are read only a few times, so encoding their columns would cost more than it saves.
+_PLAIN_COLUMNS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def publish_release(
@@ -39,24 +43,32 @@ def publish_release(
     it was. Returns what the published files hold.
     """
     output = Target(spark, target)
-    with Scratch(spark) as scratch:
-        publish(release_datasets(source, snapshot, output, scratch), output)
+    with Scratch(spark) as scratch, closing(release_datasets(source, snapshot, output, scratch)) as datasets:
+        publish(datasets, output)
     return published_counts(output)
 
 
 def release_datasets(source: str, snapshot: str, target: Target, scratch: Scratch) -> Iterator[DataFrame]:
-    """Quarantine each unreadable row once, and then make the datasets one by one, in the order of `DATASETS`."""
+    """Quarantine each unreadable row once, and then make the datasets one by one, in the order of `DATASETS`.
+
+    Terraces and licences are prepared once, and held for the later datasets until the iterator ends or is closed.
+    """
     spark = target.spark
     raw_terraces = read_table(spark, source, "terraces", terraces.REQUIRED)
     raw_licences = read_table(spark, source, snapshot, licences.REQUIRED)
     raw_books = read_table(spark, source, "books", books.COLUMNS)
     quarantine_terraces(raw_terraces, target)
     quarantine_licences(raw_licences.distinct(), target, snapshot)
-    yield terraces.prepare(raw_terraces.select(*terraces.REQUIRED))
-    yield licences.prepare(raw_licences.select(*licences.REQUIRED))
-    yield books.prepare(raw_books.select("row_no", *books.COLUMNS), scratch)
-    yield pairs.integrate(raw_terraces, raw_licences, scratch).select(*CORE_COLUMNS)
-    yield area_totals(raw_terraces).orderBy("desc_barrio_local")
+    with (
+        _reused(terraces.prepare(raw_terraces.select(*terraces.REQUIRED))) as prepared_terraces,
+        _reused(licences.prepare(raw_licences.select(*licences.REQUIRED))) as prepared_licences,
+    ):
+        yield prepared_terraces
+        yield prepared_licences
+        yield books.prepare(raw_books.select("row_no", *books.COLUMNS), scratch)
+        prepared = prepared_terraces, prepared_licences
+        yield pairs.integrate(raw_terraces, raw_licences, scratch, prepared).select(*CORE_COLUMNS)
+        yield area_totals(prepared_terraces).orderBy("desc_barrio_local")
 
 
 def publish(datasets: Iterable[DataFrame], target: Target) -> None:
@@ -75,3 +87,13 @@ def published_counts(target: Target) -> DataFrame:
     with session_settings(target.spark, _SMALL_SPLITS):
         found = stack(map(counts, DATASETS))
         return small_table(target.spark, found.collect(), found.schema)
+
+
+@contextmanager
+def _reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows on the executors' disks from their first use to the end of the block. Lost ones are computed again."""
+    with session_settings(rows.sparkSession, _PLAIN_COLUMNS):
+        try:
+            yield rows.persist(StorageLevel.DISK_ONLY)
+        finally:
+            rows.unpersist()

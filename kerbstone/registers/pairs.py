@@ -24,10 +24,14 @@ def cleaned(prepared: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
 
 
 def licence_side(
-    raw_licences: DataFrame, terrace_side: DataFrame, grids: Grids, untouched: Sequence[str] = ()
+    rows: DataFrame, terrace_side: DataFrame, grids: Grids, untouched: Sequence[str] = (), prepared: bool = False
 ) -> DataFrame:
-    """The licences that have a terrace, prepared and cleaned. Most have none, so they are dropped first."""
-    return cleaned(licences.prepare(with_partner(raw_licences, terrace_side, KEY, grids, ["row_no"])), untouched)
+    """The licences that have a terrace, prepared and cleaned. Most have none, so they are dropped first.
+
+    With `prepared`, the rows have been through `licences.prepare` already.
+    """
+    paired = with_partner(rows, terrace_side, KEY, grids, ["row_no"])
+    return cleaned(paired if prepared else licences.prepare(paired), untouched)
 
 
 def join_sides(terrace_side: DataFrame, licence_side: DataFrame, grids: Grids) -> DataFrame:
@@ -38,8 +42,22 @@ def join_sides(terrace_side: DataFrame, licence_side: DataFrame, grids: Grids) -
     return joined.select(*map(column, dict.fromkeys((*ROW_NUMBERS, *KEY, *joined.columns))))
 
 
-def integrate(raw_terraces: DataFrame, raw_licences: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of two raw registers, with clean text."""
+def integrate(
+    raw_terraces: DataFrame,
+    raw_licences: DataFrame,
+    scratch: Scratch,
+    prepared: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """The pairs of two raw registers, with clean text.
+
+    A caller that holds the `prepared` terraces and licences passes them too, so that they are not prepared again.
+    """
+    if prepared:
+        prepared_terraces, prepared_licences = prepared
+        grids = plan_grids(prepared_terraces, prepared_licences, KEY, scratch)
+        # Raw ids are enough to thin out the licences, and Spark then chooses that join by the size of their files.
+        paired = licence_side(prepared_licences, raw_terraces, grids, prepared=True)
+        return join_sides(cleaned(prepared_terraces), paired, grids)
     terrace_side = cleaned(terraces.prepare(raw_terraces))
     grids = plan_grids(raw_terraces, raw_licences, KEY, scratch)
     return join_sides(terrace_side, licence_side(raw_licences, terrace_side, grids), grids)
