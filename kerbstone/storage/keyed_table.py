@@ -14,6 +14,8 @@ from kerbstone.storage.scratch import Scratch
 from kerbstone.storage.table import Table
 
 ROW_HASH = "row_hash"
+# From this share of a table's rows on, one pass over the whole table is in proportion to a batch.
+LARGE_BATCH_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,16 @@ class DistinctTable:
         return self.table.replace(_with_hash(distinct))
 
     def add(self, rows: DataFrame) -> None:
-        """Append the distinct rows that the table lacks. It gains their new columns, which are null in older rows."""
-        stored = self.read() if self.table.exists() else rows
+        """Append the distinct rows that the table lacks. It gains their new columns, which are null in older rows.
+
+        Rows are scattered over the files, so a large batch with repeats touches them all, and none can be skipped.
+        """
+        exists = self.table.exists()
+        stored = self.read() if exists else rows
         with Scratch(self.table.spark) as scratch:
-            offered = scratch.keep(_with_hash(union_by_name([stored.limit(0), rows])))
-            suspects = _rows_matching(self.table, offered, ROW_HASH) if self.table.exists() else offered.limit(0)
+            offered, n_offered = scratch.keep_counted(_with_hash(union_by_name([stored.limit(0), rows])))
+            skip_files = n_offered < LARGE_BATCH_SHARE * self.table.version().n_rows
+            suspects = _rows_matching(self.table, offered, ROW_HASH, skip_files) if exists else offered.limit(0)
             self.table.commit(self.table.stage(new_rows(offered, suspects)), widen=True)
         self.table.compact()
 
@@ -86,9 +93,15 @@ def _with_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ROW_HASH, F.xxhash64(F.lit(0), *map(column, sorted(rows.columns))))
 
 
-def _rows_matching(table: Table, wanted: DataFrame, key: str) -> DataFrame:
+def _rows_matching(table: Table, wanted: DataFrame, key: str, skip_files: bool = True) -> DataFrame:
+    """The stored rows whose key occurs in `wanted`. To `skip_files` without one takes an extra pass over both sides."""
+    rows = table.read()
+    return matching(_in_files_with_hit(rows, wanted, key) if skip_files else rows, wanted, [key])
+
+
+def _in_files_with_hit(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Scan only the key, and only where files' statistics allow a hit. Read whole rows just from files with one."""
-    rows, (low, high) = table.read(), wanted.agg(F.min(key), F.max(key)).first()
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
     in_range, file = rows.where(F.col(key).between(low, high)), F.col("_metadata.file_name")
     with_hit = matching(in_range.select(key, file.alias("file")), wanted, [key]).select("file").distinct()
-    return matching(in_range.where(file.isin([row.file for row in with_hit.collect()])), wanted, [key])
+    return in_range.where(file.isin([row.file for row in with_hit.collect()]))

@@ -11,7 +11,7 @@ from kerbstone.session import small_table
 from kerbstone.storage.database import Database, configured_database, embedded_database
 from kerbstone.storage.keyed_table import DistinctTable, KeyedTable
 from kerbstone.storage.scratch import Scratch, shared_folder
-from tests.support import csv_records, rows_of
+from tests.support import assert_same_rows, csv_records, rows_of
 
 
 def test_staged_rows_are_invisible_until_committed(spark, target):
@@ -86,6 +86,29 @@ def test_a_distinct_table_compares_only_stored_rows_with_an_offered_hash(spark,
     assert distinct.read().where("a = 'y'").count() == 2
 
 
+@pytest.mark.parametrize(("n_offered", "searches_files"), [(2, True), (100, False)])
+def test_files_with_a_repeat_are_searched_for_only_if_the_batch_is_small(
+    spark, target, monkeypatch, n_offered, searches_files
+):
+    distinct, staged = DistinctTable(target.table("rows")), []
+    distinct.replace(spark.range(100))
+    stage = distinct.table.stage
+    monkeypatch.setattr(distinct.table, "stage", lambda rows: staged.append(rows) or stage(rows))
+    distinct.add(spark.range(99, 99 + n_offered))
+    assert ("file_name" in staged[0]._jdf.queryExecution().optimizedPlan().toString()) == searches_files
+    assert rows_of(distinct.read()) == [(number,) for number in range(99 + n_offered)]
+
+
+@pytest.mark.parametrize("n_others", [0, 100])
+def test_large_and_small_batches_treat_nulls_copies_and_no_rows_alike(spark, target, n_others):
+    distinct, schema = DistinctTable(target.table("rows")), "a string, b string"
+    stored = [(None, None), ("x", None), *(("other", str(number)) for number in range(n_others))]
+    offered = [(None, None), ("x", None), (None, "x"), (None, "x"), ("", None), ("X", None)]
+    for batch in ([], stored, offered, [], offered):
+        distinct.add(small_table(spark, batch, schema))
+    assert_same_rows(rows_of(distinct.read()), {*stored, *offered})
+
+
 def test_appending_other_columns_is_refused(spark, target):
     table = target.table("numbers")
     table.append(spark.range(1))
