warehouse_licence_rollup: shuffle a reference once for all subtotals

Symptom: Counting distinct licence references shuffled each one four times, once for every grain of the report.
Evidence: At 0.03 GB the query wrote and read 82 MB of shuffle. That count was the largest part, 25.5 MB, and had the largest task, 79 MB.
Fix: Send each reference once with the set of its finest groups, which is never longer than the report, and work out the subtotals after the shuffle. Nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 443 -> 494 s, shuffle 0.96 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 279 -> 176 MB; at 6 GB of input CPU 1662 -> 1205 s, shuffle 7.24 -> 5.64 GB, spill 0.87 -> 0.00 GB, read 1.83 -> 1.86 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 856 -> 394 MB; with hot keys, at 1 GB of input CPU 500 -> 427 s, shuffle 0.98 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 321 -> 176 MB.

@@ -28,6 +28,28 @@ def count_per_table(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> Dat
     return tagged.groupBy(*map(column, keys)).agg(*(F.count_if(F.col("_table") == name).alias(name) for name in tables))
 
 
+def rollup_grain(levels: Sequence[str]) -> Column:
+    """In a rollup over `levels`: how many of them a row groups by."""
+    return len(levels) - F.bit_count(F.grouping_id())
+
+
+def rollup_distinct(rows: DataFrame, levels: Sequence[str], value: str, name: str) -> DataFrame:
+    """The number of distinct non-null values, as `name`, for each `grain` and group of a rollup over `levels`.
+
+    Spark's own distinct count shuffles a value anew for every grain. Here it travels once, with the set of its finest
+    groups. Each task reduces its own rows to such sets, and however frequent a value, none is longer than the result.
+    """
+    per_value = rows.groupBy(column(value)).agg(F.collect_set(F.struct(*map(column, levels))).alias("_groups"))
+    in_order = Window.partitionBy(column(value)).orderBy(*map(column, levels))
+    # Going through a value's groups in order, it is new to a subtotal from the first level that changes.
+    changed = (~F.lag(level).over(in_order).eqNullSafe(level) for level in map(column, levels))
+    starts = F.row_number().over(in_order) == 1, *changed
+    new_from = F.coalesce(*(F.when(start, grain) for grain, start in enumerate(starts)))
+    marked = per_value.select(column(value), F.inline("_groups")).withColumn("_new_from", new_from)
+    n_distinct = F.count(F.when(F.col("_new_from") <= rollup_grain(levels), column(value)))
+    return marked.rollup(*map(column, levels)).agg(rollup_grain(levels).alias("grain"), n_distinct.alias(name))
+
+
 def extremes(rows: DataFrame, key: str, value: str, decimals: int = 4) -> DataFrame:
     """The keys with the largest and the smallest value, marked 'max' and 'min' in the column `extreme`.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.dates import month_number, parse_date
 from kerbstone.functions.numbers import highest_first, positive, total
 from kerbstone.functions.text import clean
+from kerbstone.operators.aggregates import rollup_distinct, rollup_grain
 from kerbstone.operators.columns import convert, evaluate_once
 from kerbstone.operators.duplicates import first_by
 from kerbstone.operators.joins import attach, null_safe_join
@@ -38,11 +39,11 @@ def warehouse_licence_rollup(spark: SparkSession, source: str) -> DataFrame:
     by_licence = tiled_join(terrace_side.select(*pairs.KEY, *area).distinct(), licence_side, pairs.KEY, grids)
 
     levels = (*area, "anio")
-    grain = (len(levels) - F.bit_count(F.grouping_id())).alias("grain")
+    grain = rollup_grain(levels).alias("grain")
     n_facts = F.sum(F.col("n_rows") * F.col("n_licences")).alias("n_facts")
     report = null_safe_join(
         by_terrace.rollup(*levels).agg(grain, n_facts, F.count_distinct("id_terraza").alias("n_terraces")),
-        by_licence.rollup(*levels).agg(grain, F.count_distinct("ref_licencia").alias("n_references")),
+        rollup_distinct(by_licence, levels, "ref_licencia", "n_references"),
         ["grain", *levels],
     )
     return report.select("grain", *levels, "n_facts", "n_terraces", "n_references")

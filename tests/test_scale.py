@@ -224,6 +224,27 @@ def test_a_release_of_long_texts_is_counted_in_bounded_splits(spark, target):
     assert max(scan.numTasks for scan in scans) == 3
 
 
+def test_the_rollup_shuffles_a_reference_once_for_all_grains(spark, sample):
+    plan = plan_of(warehouse_licence_rollup(spark, sample))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*ref_licencia.*), \d+\)", plan)
+    assert re.fullmatch(r"ref_licencia#\d+", keys) and "partial_collect_set" in plan
+
+
+@pytest.mark.parametrize("n_rows", [0, 40, 3000])
+def test_distinct_values_per_subtotal_equal_the_built_in_count(spark, n_rows):
+    def drawn(n_values: int, seed: int):
+        return F.nullifzero(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n_values)))
+
+    # Null and a few frequent values, many rare ones, and one group that has nothing but null.
+    value = F.when(F.col("id") % 3 == 0, drawn(3, 0)).otherwise(drawn(900, 4)).cast("string")
+    columns = {"a": drawn(4, 1).cast("string"), "b": drawn(3, 2), "c": drawn(5, 3), "value": value}
+    rows, levels = spark.range(n_rows, numPartitions=4).withColumns(columns), ("a", "b", "c")
+    rows = rows.withColumn("value", F.when(~F.col("a").eqNullSafe("3"), F.col("value")))
+    expected = rows.rollup(*levels).agg(3 - F.bit_count(F.grouping_id()), F.count_distinct("value"))
+    with overridden(spark, MANY_PARTITIONS):
+        assert rows_of(aggregates.rollup_distinct(rows.union(rows), levels, "value", "n")) == rows_of(expected)
+
+
 def test_ranking_is_cut_down_before_the_shuffle(spark):
     rows = skewed(spark, 100)
     for ranked in keep_first(rows, ["key"], ["id"]), top_per_group(rows, ["key"], [F.col("id")], 3, "place"):
