warehouse_licence_rollup: deduplicate only repeated terrace ids

Symptom: Counting terraces shuffled every terrace id once per decision year and again for each subtotal.
Evidence: At 0.03 GB the query wrote and read 64.9 MB of shuffle. That count took 10.7 MB in 483,813 rows and had the largest task, 58 MB.
Fix: Count ids that have a single premises and neighbourhood directly, and keep the distinct count for the others. No broadcast is forced.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 443 -> 494 s, shuffle 0.96 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 279 -> 176 MB; at 6 GB of input CPU 1662 -> 1205 s, shuffle 7.24 -> 5.64 GB, spill 0.87 -> 0.00 GB, read 1.83 -> 1.86 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 856 -> 394 MB; with hot keys, at 1 GB of input CPU 500 -> 427 s, shuffle 0.98 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 321 -> 176 MB.

@@ -34,21 +34,40 @@ def warehouse_licence_rollup(spark: SparkSession, source: str) -> DataFrame:
     terrace_side, licence_side = for_each(spark, materialise, sides)
     grids = plan_grids(terrace_side, licence_side, pairs.KEY)
 
-    years = licence_side.groupBy(*pairs.KEY, "anio").agg(F.count("*").alias("n_licences"))
-    by_terrace = tiled_join(terrace_side, years, pairs.KEY, grids)
+    by_terrace = tiled_join(_with_shared_ids(terrace_side), _licences_per_year(licence_side), pairs.KEY, grids)
     by_licence = tiled_join(terrace_side.select(*pairs.KEY, *area).distinct(), licence_side, pairs.KEY, grids)
 
     levels = (*area, "anio")
     grain = rollup_grain(levels).alias("grain")
     n_facts = F.sum(F.col("n_rows") * F.col("n_licences")).alias("n_facts")
+    # Subtotals take only the rows for all years, so a sole id comes once per group and needs no distinct count.
+    n_terraces = (F.count_if("is_sole") + F.count_distinct("shared_id")).alias("n_terraces")
+    fits_grain = F.col("all_years") == (F.col("grain") < len(levels))
     report = null_safe_join(
-        by_terrace.rollup(*levels).agg(grain, n_facts, F.count_distinct("id_terraza").alias("n_terraces")),
+        by_terrace.rollup("all_years", *levels).agg(grain, n_facts, n_terraces).where(fits_grain),
         rollup_distinct(by_licence, levels, "ref_licencia", "n_references"),
         ["grain", *levels],
     )
     return report.select("grain", *levels, "n_facts", "n_terraces", "n_references")
 
 
+def _with_shared_ids(terrace_side: DataFrame) -> DataFrame:
+    """Repeat a terrace id as `shared_id` if several rows have it, or else mark it `is_sole`. A null id is neither."""
+    repeated = terrace_side.groupBy("id_terraza").count().where(F.col("count") > 1).drop("count")
+    # Written out, so that Spark chooses the join by their true size.
+    shared = materialise(repeated).withColumn("shared_id", F.col("id_terraza"))
+    marked = attach(terrace_side, shared, ["id_terraza"])
+    return marked.withColumn("is_sole", F.isnotnull("id_terraza") & F.isnull("shared_id"))
+
+
+def _licences_per_year(licence_side: DataFrame) -> DataFrame:
+    """Each premises' `n_licences` per decision year, and in one more row for `all_years` together."""
+    yearly = (*pairs.KEY, "anio")
+    return licence_side.groupingSets([yearly, pairs.KEY], *yearly).agg(
+        (F.grouping("anio") == 1).alias("all_years"), F.count("*").alias("n_licences")
+    )
+
+
 def licensed_capacity_by_neighbourhood(spark: SparkSession, source: str) -> DataFrame:
     """Total the area, tables and chairs per neighbourhood, with and without a granted licence; each terrace once."""
     raw_terraces, raw_licences = read_tables(spark, source, "terraces", "licences").values()

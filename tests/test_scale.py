@@ -230,6 +230,28 @@ def test_the_rollup_shuffles_a_reference_once_for_all_grains(spark, sample):
     assert re.fullmatch(r"ref_licencia#\d+", keys) and "partial_collect_set" in plan
 
 
+def test_the_rollup_shuffles_only_shared_terrace_ids_for_each_grain(spark, sample):
+    plan = plan_of(warehouse_licence_rollup(spark, sample))
+    keys = " ".join(re.findall(r"Exchange hashpartitioning\((.*spark_grouping_id.*), \d+\)", plan))
+    assert "shared_id" in keys and "id_terraza" not in keys
+
+
+def test_the_rollup_counts_a_terrace_once_however_many_years_and_places_it_has(spark, tmp_path):
+    # Terrace 1 has two equal rows, 2 two premises, 3 two districts, 4 nothing known, and 5 a row without licences.
+    places = [(1, 1, "a"), (1, 1, "a"), (2, 1, "a"), (2, 2, "a"), (3, 2, "a"), (3, 2, "b"), (4, None, None)]
+    places += [(5, 2, "b"), (5, 9, "b"), (None, 1, "a"), (None, 2, "c")]
+    decisions = [(1, "01/01/2019"), (1, "02/01/2019"), (1, "01/01/2020"), (1, None), (2, "01/01/2020"), (None, None)]
+    source = write_source(
+        tmp_path,
+        terraces=[dict(zip(("id_terraza", "id_local", "desc_distrito_local"), row, strict=True)) for row in places],
+        licences=[{"id_local": key, "fecha_dec_lic": day, "ref_licencia": day} for key, day in decisions],
+    )
+    with overridden(spark, AS_IF_HUGE):
+        report = warehouse_licence_rollup(spark, source)
+        assert_matches_sql(report, warehouse_licence_rollup, source)
+        assert rows_of(report)[0] == (0, None, None, None, 22, 5, 4)
+
+
 @pytest.mark.parametrize("n_rows", [0, 40, 3000])
 def test_distinct_values_per_subtotal_equal_the_built_in_count(spark, n_rows):
     def drawn(n_values: int, seed: int):
