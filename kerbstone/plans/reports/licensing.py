warehouse_licence_rollup: recount only heavy premises to plan joins

Symptom: To spread its joins, the report shuffled a count for every premises, though the batch already knew the few that can be heavy.
Evidence: At 0.03 GB that count shuffled 255,811 rows, 3.4 of the query's 56.6 MB, to find one heavy premises.
Fix: Count only the premises that are heavy in the raw registers. The tiles stay the same, and the list of heavy premises is broadcast only while it is small.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 443 -> 494 s, shuffle 0.96 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 279 -> 176 MB; at 6 GB of input CPU 1662 -> 1205 s, shuffle 7.24 -> 5.64 GB, spill 0.87 -> 0.00 GB, read 1.83 -> 1.86 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 856 -> 394 MB; with hot keys, at 1 GB of input CPU 500 -> 427 s, shuffle 0.98 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 321 -> 176 MB.

@@ -32,7 +32,9 @@ def warehouse_licence_rollup(spark: SparkSession, source: str) -> DataFrame:
         batch.licences.select(*pairs.KEY, F.year("fecha").alias("anio"), "ref_licencia"),
     )
     terrace_side, licence_side = for_each(spark, materialise, sides)
-    grids = plan_grids(terrace_side, licence_side, pairs.KEY)
+    # Only premises that are heavy in the raw registers can still be heavy, so no others are counted again.
+    heavy = (batch.grids().joined_to(side, pairs.KEY, "left_semi") for side in (terrace_side, licence_side))
+    grids = plan_grids(*heavy, pairs.KEY)
 
     by_terrace = tiled_join(_with_shared_ids(terrace_side), _licences_per_year(licence_side), pairs.KEY, grids)
     by_licence = tiled_join(terrace_side.select(*pairs.KEY, *area).distinct(), licence_side, pairs.KEY, grids)

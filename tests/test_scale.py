@@ -252,6 +252,26 @@ def test_the_rollup_counts_a_terrace_once_however_many_years_and_places_it_has(s
         assert rows_of(report)[0] == (0, None, None, None, 22, 5, 4)
 
 
+def test_the_rollup_plans_the_same_tiles_from_the_heavy_premises_alone(spark, tmp_path, monkeypatch):
+    def recorded(left, right, on):
+        counted.append(rows_of(left.select(*on).union(right.select(*on)).distinct()))
+        planned.append(plan_grids(left, right, on))
+        return planned[-1]
+
+    # The null premises is heavy, premises 1 is so only until its copies are dropped, and premises 2 is light.
+    counted, planned, keys = [], [], list(enumerate([None] * 1001 + [1] * 1001 + [2]))
+    source = write_source(
+        tmp_path,
+        terraces=[{"id_local": key, "id_terraza": number} for number, key in keys],
+        licences=[{"id_local": key, "ref_licencia": str(key or number)} for number, key in keys],
+    )
+    monkeypatch.setattr("kerbstone.plans.reports.licensing.plan_grids", recorded)
+    assert_matches_sql(warehouse_licence_rollup(spark, source), warehouse_licence_rollup, source)
+    assert counted == [[(None,), (1,)]]
+    batch, (grids,) = read_batch(spark, source), planned
+    assert grids.n_rows == 1 and grids.few == plan_grids(batch.terraces, batch.licences, ["id_local"]).few
+
+
 @pytest.mark.parametrize("n_rows", [0, 40, 3000])
 def test_distinct_values_per_subtotal_equal_the_built_in_count(spark, n_rows):
     def drawn(n_values: int, seed: int):
